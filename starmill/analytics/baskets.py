@@ -11,8 +11,9 @@ from starmill.operators.itemsets import frequent_itemsets
 from starmill.operators.joins import skew_join
 from starmill.operators.overlaps import memberships, neighbour_counts, overlapping_pairs
 from starmill.operators.pagerank import group_pagerank
-from starmill.session import run_together
+from starmill.session import materialize, run_together
 
+# Link weights are cosine similarities as integers, whose sums do not depend on their order.
 _WEIGHT_SCALE = 1_000_000
 
 
@@ -55,18 +56,27 @@ def copurchase_rank(baskets: DataFrame, iterations: int = 20) -> DataFrame:
     )
 
 
-def product_communities(baskets: DataFrame, products: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Each linked product's community, beside the category that most of that community has.
+def product_communities(
+    baskets: DataFrame, products: DataFrame, min_orders: int = 3, min_lift: float = 3
+) -> DataFrame:
+    """Each sold product's community, beside the category that most of that community has.
 
-    Products are linked by ``min_orders`` common baskets, so that chance meetings in big orders
-    don't count. Links are weighed by cosine similarity, so that a best seller, which turns up in
-    baskets of every kind, does not pull everything into one community.
+    Communities form from firm links: products that meet repeatedly, and several times more often
+    than their popularity explains. Otherwise chance meetings in big orders, and a best seller that
+    turns up in baskets of every kind, would pull everything together. A product without a firm
+    link is not ``is_core``, and joins the community that dominates most of its baskets.
     """
-    cosine = "shared / sqrt(double(groups_a) * groups_b)"
-    edges = overlapping_pairs(baskets, min_orders).selectExpr(
-        "item_a AS a", "item_b AS b", f"ceil({_WEIGHT_SCALE} * {cosine}) AS weight"
+    edges = (
+        pair_affinity(baskets, min_orders)
+        .where(f"lift >= {min_lift}")
+        .selectExpr(
+            "product_a AS a",
+            "product_b AS b",
+            f"ceil({_WEIGHT_SCALE} * sqrt(confidence_a * confidence_b)) AS weight",
+        )
     )
-    members = with_category(communities(edges).withColumnRenamed("node", "product_id"), products)
+    core = materialize(communities(edges).withColumnRenamed("node", "item"))
+    members = materialize(with_category(_with_followers(core, baskets), products))
     summaries = (
         members.groupBy("community", "category")
         .agg(*named(n="count(*)", first="min(product_id)"))
@@ -83,6 +93,7 @@ def product_communities(baskets: DataFrame, products: DataFrame, min_orders: int
         "product_id",
         "community_id",
         "community_size",
+        "is_core",
         "category",
         "main.category AS main_category",
         "main.n / community_size AS main_category_share",
@@ -109,3 +120,17 @@ def similar_products(fact: DataFrame, min_buyers: int = 5, min_similarity: float
             "shared / (groups_a + groups_b - shared) AS similarity",
         )
     )
+
+
+def _with_followers(core: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Extend the communities to all sold products. One that never meets a member stays alone."""
+
+    def commonest(rows: DataFrame, key: str) -> DataFrame:
+        vote = "max_by(community, struct(n, community)) FILTER (WHERE community IS NOT NULL)"
+        counts = rows.groupBy(key, "community").agg(*named(n="count(*)"))
+        return counts.groupBy(key).agg(*named(community=vote))
+
+    dominant = commonest(skew_join(baskets, core, "item"), "group")
+    loose = skew_join(skew_join(baskets, core, "item", "anti"), dominant, "group", "left")
+    followers = commonest(loose, "item").selectExpr("item", "ifnull(community, item)", "false")
+    return core.selectExpr("item AS product_id", "community", "true AS is_core").union(followers)

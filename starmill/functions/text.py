@@ -12,7 +12,11 @@ def cleaned(field: Field) -> str:
     """
     if field.kind is not Kind.TEXT:
         return field.name
-    return f"lower(trim({field.name}))" if field.fold_case else f"trim({field.name})"
+    trimmed = f"trim({field.name})"
+    if not field.fold_case:
+        return trimmed
+    # Without a collation, lower() follows the JVM's locale, and a Turkish one has a dotless i.
+    return f"collate(lower(collate({trimmed}, 'UNICODE')), 'UTF8_BINARY')"
 
 
 def cleaned_columns(dataset: Dataset) -> list[str]:

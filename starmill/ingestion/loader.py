@@ -75,6 +75,13 @@ class LoadReport(Report):
     def error(self) -> str | None:
         return next((f"{load.file.path}: {load.error}" for load in self.loads if load.error), None)
 
+    def details(self) -> list[str]:
+        return [
+            f"run {self.run_id}",
+            *(f"{file.name}: already loaded" for file in self.skipped),
+            *(f"{load.file.name}: {load.status}, {load.rows_loaded} rows" for load in self.loads),
+        ]
+
 
 def ingest_folder(
     warehouse: Warehouse,

@@ -22,11 +22,11 @@ from starmill.operators.sets import union_all
 from starmill.reports import Interrupted
 from starmill.session import scratch_folder, small_frame
 from starmill.sources.archive import drop_number, trial_drops, trial_files, with_drop_numbers
-from starmill.sources.extract import read_history, read_log, table_path
+from starmill.sources.extract import read_history, read_log
 from starmill.sources.fingerprint import fingerprints
 from starmill.sources.landing import all_files, dataset_files
 from starmill.sources.records import positional_names, read_by_position
-from starmill.sources.warehouse import Warehouse, trial_table
+from starmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -163,8 +163,7 @@ def ingest_restart(spark: SparkSession, extract: str) -> DataFrame:
 
 def incremental_append(spark: SparkSession, extract: str) -> DataFrame:
     """Reload every order item file regardless of the log, and return the appended rows."""
-    history = trial_table(spark, ORDER_ITEMS.raw_table)
-    history.clone(table_path(extract, ORDER_ITEMS.raw_table), ORDER_ITEMS.raw_schema)
+    history = Warehouse.trial(spark, extract).raw(ORDER_ITEMS)
     files = [file for file in trial_files(spark, extract) if file.dataset == ORDER_ITEMS]
     loads = _describe(spark, [loader.append_file(history, file) for file in files])
     rows = history.read()

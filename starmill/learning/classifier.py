@@ -2,34 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.columns import listed
 
 
-def with_features(rows: DataFrame, features: Iterable[str]) -> DataFrame:
-    """Add the ``features`` vector of some numeric or boolean SQL expressions; null counts as 0."""
-    values = listed(f"ifnull(double({feature}), 0)" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``features`` vector of some numeric or boolean SQL expressions."""
+    values = F.expr(f"array({listed(map(_as_number, features))})")
+    return rows.withColumn("features", array_to_vector(values))
 
 
 def predict_probability(
-    training: DataFrame, scored: DataFrame, features: Iterable[str], outcome: str
+    training: DataFrame, scored: DataFrame, features: Sequence[str], outcome: str
 ) -> DataFrame:
     """Add to ``scored`` the ``probability`` of the boolean ``outcome``, by logistic regression.
 
-    Without examples of both outcomes there is nothing to separate, and every row gets the
-    smoothed training rate.
+    The fitted model is applied as a plain expression, which stays inside generated code. Without
+    examples of both outcomes there is nothing to separate, and all rows get the smoothed rate.
     """
     examples, positives = training.selectExpr("count(*)", f"count_if({outcome})").first()
     if positives in (0, examples):
         return scored.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    labelled = with_features(training, features).selectExpr("features", f"double({outcome}) AS label")
+    labelled = with_features(training, features).withColumn("label", F.expr(f"double({outcome})"))
     model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(labelled)
-    predicted = model.transform(with_features(scored, features))
-    return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("probability"))
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"{weight!r}D * {_as_number(feature)}" for weight, feature in zip(weights, features)]
+    log_odds = " + ".join([f"{model.intercept!r}D", *terms])
+    return scored.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS probability")
+
+
+def _as_number(feature: str) -> str:
+    return f"ifnull(double({feature}), 0)"

@@ -26,45 +26,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        for end in ("a", "b"):
-            ends = leaders.selectExpr(f"node AS {end}", f"component AS new_{end}")
-            edges = skew_join(edges, ends, end)
-        contracted = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = materialize(contracted.where("a != b").distinct())
+        ends = _relabel(edges, leaders, "a", "b").where("a != b")
+        edges = materialize(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     components = passes.pop()
     for leaders in reversed(passes):
-        final = components.selectExpr("node AS component", "component AS final")
-        components = materialize(
-            skew_join(leaders, final, "component", "left").selectExpr(
-                "node", "ifnull(final, component) AS component"
-            )
-        )
+        components = materialize(_relabel(leaders, components, "component"))
     return components
 
 
-def communities(edges: DataFrame, max_iterations: int = 10) -> DataFrame:
-    """``node, community`` by label propagation over the edges ``a, b, weight``.
+def communities(edges: DataFrame, levels: int = 3) -> DataFrame:
+    """``node, community`` for the edges ``a, b, weight``, by agglomeration on modularity.
 
-    A node takes the label with the most weight around it (Raghavan, Albert and Kumara, 2007).
-    It also votes for its own label, as strongly as its best edge, and ties go to the lower label;
-    this keeps two partners from swapping labels for ever. Weights are integers, so that sums and
-    ties do not depend on the order of addition.
+    At each level every community joins the neighbour that gains it the most modularity (Clauset,
+    Newman and Moore, 2004), if any does. All of them do so at once, so a level shrinks the graph
+    several times over: first to tight bundles, then to families of those.
     """
-    arcs = edges.selectExpr(_BOTH_WAYS, "weight")
-    loops = arcs.groupBy("node").agg(*named(other="node", weight="max(weight)"))
-    arcs = materialize(arcs.union(loops))
-    labels = arcs.where("node = other").selectExpr("node", "node AS community")
-    for _ in range(max_iterations):
-        votes = (
-            skew_join(arcs, labels.selectExpr("node AS other", "community"), "other")
-            .groupBy("node", "community")
-            .agg(*named(weight="sum(weight)", held="bool_or(node = other)"))
+    arcs = materialize(edges.selectExpr(_BOTH_WAYS, "weight"))
+    total_weight = arcs.selectExpr("ifnull(sum(weight), 0)").first()[0]
+    labels = arcs.selectExpr("node", "node AS community").distinct()
+    for _ in range(levels):
+        links = arcs.where("node != other")
+        for end in ("node", "other"):
+            volumes = arcs.groupBy("node").agg(*named(**{f"{end}_volume": "double(sum(weight))"}))
+            links = skew_join(links, volumes.withColumnRenamed("node", end), end)
+        choices = (
+            links.selectExpr("*", f"weight - node_volume * other_volume / {total_weight} AS gain")
+            .where("gain > 0")
+            .groupBy(*named(a="node"))
+            .agg(*named(b="max_by(other, struct(gain, other))"))
         )
-        winners = votes.groupBy("node").agg(*named(best="min(struct(-weight, community, held))"))
-        labels = materialize(winners.select("node", "best.community", "best.held"))
-        if labels.where("NOT held").isEmpty():
-            break
-    return labels.select("node", "community")
+        merged = connected_components(choices)
+        labels = _relabel(labels, merged, "community")
+        between = _relabel(arcs, merged, "node", "other").groupBy("node", "other")
+        arcs = materialize(between.agg(*named(weight="sum(weight)")))
+    return labels
+
+
+def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their components; a node without one stays."""
+    for column in columns:
+        renamed = components.selectExpr(f"node AS {column}", "component AS _new")
+        kept = [f"ifnull(_new, {name}) AS {name}" if name == column else name for name in rows.columns]
+        rows = skew_join(rows, renamed, column, "left").selectExpr(*kept)
+    return rows
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

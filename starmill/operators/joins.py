@@ -17,13 +17,13 @@ def skew_join(
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """An equi-join whose oversized partitions adaptive execution is always able to split.
+    """An equi-join whose oversized partitions adaptive execution is able to split.
 
     Spark only splits a skewed join if both inputs come straight from a shuffle and nothing
     downstream counts on the join's partitioning. A side that was just deduplicated by the join
     key, as every dimension is, breaks the first condition, and a hot key then lands in one task.
-    Joining on the key *and its hash* matches the same rows but gives the join a partitioning of
-    its own, so both conditions hold. A side that Spark measures to be small is still broadcast.
+    Joining also on *whether the key is null* matches the same rows but gives the join its own
+    partitioning, so both conditions hold. A side that Spark finds to be small is still broadcast.
 
     The side that may repeat a key belongs on the left. Its key columns are the ones returned.
     """
@@ -31,7 +31,7 @@ def skew_join(
     twins = [f"_right_{key}" for key in keys]
     equals = "<=>" if nulls_match else "="
     conditions = [f"{key} {equals} {twin}" for key, twin in zip(keys, twins)]
-    conditions.append(f"hash({listed(keys)}) = hash({listed(twins)})")
+    conditions.append(f"isnull({keys[0]}) = isnull({twins[0]})")
     renamed = right.withColumnsRenamed(dict(zip(keys, twins)))
     return left.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*twins)
 

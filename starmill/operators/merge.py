@@ -45,7 +45,7 @@ def merge(
     else:
         with cached(rows):
             outgoing = (rows if replacing is None else replacing).select(*keys)
-            candidates = table.read(base)
+            candidates = base.read(table.spark)
             if not _is_small(table, base):
                 old_files = _files_to_rewrite(candidates, outgoing, nulls_match)
                 candidates = candidates.where(_in_files(old_files))

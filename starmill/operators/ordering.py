@@ -55,14 +55,11 @@ class Ordering:
             per_block[f"_carry_{name}"] = f"{over_blocks} ORDER BY _block) - sum({amount})"
             per_block[f"{name}_total"] = f"{over_blocks})"
             within_block = f"sum({amount}) OVER ({self._window('_block')})"
-            per_row.append(f"_carry_{name} + {within_block} AS {name}")
-        rows = rows.selectExpr("*", f"{self.block} AS _block")
-        carries = rows.groupBy(*self.keys, "_block").agg(*named(**per_block))
-        return (
-            skew_join(rows, carries, [*self.keys, "_block"], nulls_match=True)
-            .selectExpr("*", *per_row)
-            .drop("_block", *(f"_carry_{name}" for name in amounts))
-        )
+            per_row += [f"_carry_{name} + {within_block} AS {name}", f"{name}_total"]
+        blocked = rows.selectExpr("*", f"{self.block} AS _block")
+        carries = blocked.groupBy(*self.keys, "_block").agg(*named(**per_block))
+        joined = skew_join(blocked, carries, [*self.keys, "_block"], nulls_match=True)
+        return joined.selectExpr(*rows.columns, *per_row)
 
     def _with_neighbour(self, rows: DataFrame, shift: str, values: dict[str, str]) -> DataFrame:
         if self.block is None:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from starmill.ingestion.loader import LoadReport, ingest_folder
-from starmill.models.definitions import LAYERS, models_in
+from starmill.models.definitions import LAYERS, MODELS, models_in
 from starmill.models.star import Star
 from starmill.plans.environment import Environment
 from starmill.quality.checks import Check, QualityReport, run_checks
@@ -32,6 +32,10 @@ class RefreshReport(Report):
     def error(self) -> str | None:
         return next(iter(self._failures().values()), None)
 
+    def details(self) -> list[str]:
+        stages = filter(None, (self.delivery, self.ingestion, self.quality))
+        return [line for stage in stages for line in stage.details()]
+
     def _failures(self) -> dict[str, str]:
         stages = {
             "delivery_rejected": self.delivery,
@@ -47,6 +51,10 @@ class GatedReport(QualityReport):
 
     built: frozenset[str]
 
+    def details(self) -> list[str]:
+        models = [f"{name}: {'built' if name in self.built else 'skipped'}" for name in MODELS]
+        return [*models, *super().details()]
+
 
 def refresh(
     warehouse: Warehouse, folder: str, target: str = "dev", *, validate: bool = False

@@ -131,8 +131,11 @@ class QualityReport(Report):
     def error(self) -> str | None:
         if not self.failed:
             return None
-        details = listed(f"{check} ({self.failures[check]})" for check in self.failed)
-        return f"{len(self.failed)} of {len(self.failures)} checks failed: {details}"
+        names = listed(map(str, self.failed))
+        return f"{len(self.failed)} of {len(self.failures)} checks failed: {names}"
+
+    def details(self) -> list[str]:
+        return [f"{check}: {f'{n} failures' if n else 'passed'}" for check, n in self.failures.items()]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_frame(

@@ -73,6 +73,11 @@ class Verdict:
     outcome: str
     failures: int | None = None
 
+    def __str__(self) -> str:
+        rule = self.rule
+        count = f" in {self.failures} records" if self.failures else ""
+        return f"{rule.name} on {rule.column} of {rule.dataset.file_name}: {self.outcome}{count}"
+
 
 @dataclass(frozen=True)
 class DeliveryReport(Report):
@@ -91,10 +96,11 @@ class DeliveryReport(Report):
 
     @property
     def error(self) -> str | None:
-        if (verdict := self.first_error) is None:
-            return None
-        rule = verdict.rule
-        return f"{rule.dataset.file_name}, rule {rule.name} on {rule.column}: {verdict.outcome}"
+        return str(self.first_error) if self.first_error else None
+
+    def details(self) -> list[str]:
+        counts = [f"{dataset}: {count} records" for dataset, count in self.record_counts.items()]
+        return [*counts, *map(str, self.verdicts)]
 
 
 def validate_folder(spark: SparkSession, folder: str) -> DeliveryReport:
@@ -183,7 +189,6 @@ def first_records(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame
             f"inline(array({listed(_preview_cells(layout))}))",
         )
         for layout in layouts(spark, files)
-        if layout.header
     ]
     none = small_frame(
         spark,
@@ -197,7 +202,7 @@ def first_records(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame
 def _preview_cells(layout: Layout) -> list[str]:
     return [
         record(column_no=str(index + 1), column_name=literal(name or ""), value=f"fields[{index}]")
-        for index, name in enumerate(layout.header)
+        for index, name in enumerate(layout.header or [None])
     ]
 
 

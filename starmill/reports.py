@@ -21,6 +21,10 @@ class Report(ABC):
     def error(self) -> str | None:
         """Why the job failed, or None if it did not."""
 
+    @abstractmethod
+    def details(self) -> list[str]:
+        """One line for each thing that the job did or found."""
+
     @property
     def succeeded(self) -> bool:
         return self.error is None

@@ -42,7 +42,10 @@ def restore_drops(files: DataFrame, lines: DataFrame, landing_area: str) -> list
         )
         for file_id, drop_no, file_path, header in listing
     ]
-    _assemble(small_frame(spark, assemblies, "target string, parts string, header string"))
+    _assemble(
+        small_frame(spark, assemblies, "target string, parts string, header string"),
+        drafts_uri=arrow_uri(f"{landing_area}/.drafts"),
+    )
     return [f"{landing_area}/{no:06d}" for no in sorted({file.drop_no for file in listing})]
 
 
@@ -78,23 +81,28 @@ def _within_drop(file_path: str) -> str:
     return file_path
 
 
-def _assemble(assemblies: DataFrame) -> None:
+def _assemble(assemblies: DataFrame, drafts_uri: str) -> None:
+    def copy_parts(parts_uri, out):
+        storage, folder = arrow_fs.FileSystem.from_uri(parts_uri)
+        found = storage.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
+        parts = [part.path for part in found if part.base_name.startswith("part-")]
+        for part in sorted(parts, key=lambda path: (len(path), path)):
+            with storage.open_input_stream(part, compression=None) as content:
+                shutil.copyfileobj(content, out, COPY_BYTES)
+
     def write_files(batches):
+        storage, drafts = arrow_fs.FileSystem.from_uri(drafts_uri)
+        storage.create_dir(drafts)
         for batch in batches:
             for file in batch.to_pylist():
-                source, folder = arrow_fs.FileSystem.from_uri(file["parts"])
-                found = source.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
-                parts = [part.path for part in found if part.base_name.startswith("part-")]
-                storage, target = arrow_fs.FileSystem.from_uri(file["target"])
-                storage.create_dir(str(PurePosixPath(target).parent))
                 # Each attempt has a draft of its own, so a lost or repeated task does no harm.
-                draft = f"{folder}.{uuid.uuid4().hex}"
-                with source.open_output_stream(draft, compression=None) as out:
+                draft = f"{drafts}/{uuid.uuid4().hex}"
+                with storage.open_output_stream(draft, compression=None) as out:
                     if file["header"] is not None:
                         out.write(f"{file['header']}\n".encode())
-                        for part in sorted(parts, key=lambda path: (len(path), path)):
-                            with source.open_input_stream(part, compression=None) as content:
-                                shutil.copyfileobj(content, out, COPY_BYTES)
+                        copy_parts(file["parts"], out)
+                _, target = arrow_fs.FileSystem.from_uri(file["target"])
+                storage.create_dir(str(PurePosixPath(target).parent))
                 storage.move(draft, target)
             yield batch.select(["target"])
 

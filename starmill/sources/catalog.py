@@ -27,17 +27,14 @@ def publish_rebuilt_table(name: str, table: Table) -> None:
     spark, snapshot = table.spark, table.snapshot()
     (folder,) = snapshot.folders
     if spark.catalog.tableExists(name):
-        details = dict(row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
-        if details["Type"] != "EXTERNAL":
-            raise ValueError(f"The name {name} is taken by a {details['Type']} table.")
-        if f"[columns={snapshot.schema}" in details.get("Table Properties", ""):
+        if (kind := spark.catalog.getTable(name).tableType) != "EXTERNAL":
+            raise ValueError(f"The name {name} is taken by a {kind} table.")
+        columns = spark.sql(f"DESCRIBE TABLE {name}").collect()
+        if listed(f"{column} {data_type}" for column, data_type, _ in columns) == snapshot.schema:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({snapshot.schema}) USING parquet LOCATION {literal(folder)} "
-        f"TBLPROPERTIES ('columns' = {literal(snapshot.schema)})"
-    )
+    spark.sql(f"CREATE TABLE {name} ({snapshot.schema}) USING parquet LOCATION {literal(folder)}")
 
 
 def publish_growing_table(name: str, table: Table) -> None:

@@ -1,7 +1,8 @@
 """An extract: a folder with one ``<table>.parquet`` file or folder per source table.
 
 It holds the raw history, the audit log and the archived landing area. The ready-made queries
-take the path of an extract and never write to it.
+take the path of an extract and never write to it. Those that don't need the landing area take
+the location of a live warehouse just as well.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.datasets import DATASETS, LOG_SCHEMA, LOG_TABLE, Dataset
+from starmill.sources.table import Snapshot, Table
 
 LANDING_FILES = "landing_files"
 LANDING_LINES = "landing_lines"
@@ -27,9 +29,15 @@ def table_path(extract: str, name: str) -> str:
     return f"{extract}/{name}.parquet"
 
 
+def source_snapshot(spark: SparkSession, extract: str, name: str) -> Snapshot:
+    """The files of a source table, with its declared schema, which spares a job to infer it."""
+    live = Table(spark, f"{extract}/raw/{name}")
+    exported = live.files.qualify(table_path(extract, name))
+    return live.snapshot() or Snapshot(0, SCHEMAS[name], [exported])
+
+
 def read_table(spark: SparkSession, extract: str, name: str) -> DataFrame:
-    """Scan a source table with its declared schema, which spares a job to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(extract, name))
+    return source_snapshot(spark, extract, name).read(spark)
 
 
 def read_history(spark: SparkSession, extract: str, dataset: Dataset) -> DataFrame:

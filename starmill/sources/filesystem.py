@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -26,6 +27,11 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def without_globbing(path: str) -> str:
+    """Spark reads paths as patterns, while a folder may well be called ``export [2]``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def arrow_uri(path: str) -> str:
     """A qualified path as ``pyarrow.fs`` spells it, for tasks that stream bytes themselves."""
     scheme, rest = path.split(":", 1)

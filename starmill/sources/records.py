@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.datasets import Dataset
 from starmill.functions.columns import listed, literal, named
 from starmill.session import materialize, small_frame
-from starmill.sources.filesystem import FileSystem
+from starmill.sources.filesystem import FileSystem, without_globbing
 from starmill.sources.landing import LandedFile
 
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-_GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
 @dataclass(frozen=True)
@@ -118,15 +118,14 @@ def read_numbered_lines(spark: SparkSession, files: Sequence[LandedFile]) -> Dat
 
 
 def _header(spark: SparkSession, file: LandedFile) -> tuple[str | None, ...]:
-    line = (FileSystem(spark, file.path).first_line(file.path) or "").removeprefix("﻿")
+    line = (FileSystem(spark, file.path).first_line(file.path) or "").removeprefix(_BYTE_ORDER_MARK)
     if not line.strip(" \t"):
         return ()
     return tuple(name or None for name in next(csv.reader([line])))
 
 
 def _exact_paths(files: Sequence[LandedFile]) -> list[str]:
-    """Spark reads paths as glob patterns, and a folder may be called ``export [2]``."""
-    return [file.path.translate(_GLOB_ESCAPES) for file in files]
+    return [without_globbing(file.path) for file in files]
 
 
 def _drop_of_row(files: Sequence[LandedFile]) -> str:

@@ -17,12 +17,12 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.functions.columns import listed, literal
-from starmill.sources.filesystem import FileSystem
+from starmill.sources.filesystem import FileSystem, without_globbing
 
 FILE_NAME = "_metadata.file_name"
 
@@ -40,7 +40,7 @@ class Staged:
 
     @property
     def schema(self) -> str:
-        return listed(f"`{name}` {data_type}" for name, data_type in self.rows.dtypes)
+        return listed(f"{name} {data_type}" for name, data_type in self.rows.dtypes)
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,10 @@ class Snapshot:
             return "true"
         return f"{FILE_NAME} NOT IN ({listed(map(literal, self.retired))})"
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.schema(self.schema).parquet(*map(without_globbing, self.folders))
+        return rows.where(self.live_files) if self.retired else rows
+
 
 class Table:
     """The table stored under ``location``, which need not exist yet."""
@@ -84,13 +88,12 @@ class Table:
         snapshot = self.snapshot()
         return snapshot.notes if snapshot else {}
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of ``snapshot``, by default those committed by now."""
-        snapshot = snapshot or self.snapshot()
+    def read(self) -> DataFrame:
+        """The rows committed by now."""
+        snapshot = self.snapshot()
         if snapshot is None:
             raise FileNotFoundError(f"No table has been written to {self.location}")
-        rows = self.spark.read.schema(snapshot.schema).parquet(*snapshot.folders)
-        return rows.where(snapshot.live_files) if snapshot.retired else rows
+        return snapshot.read(self.spark)
 
     def stage(self, rows: DataFrame | Staged) -> Staged:
         """Write rows beside the table without showing them to readers."""
@@ -98,7 +101,7 @@ class Table:
             return rows
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
         rows.write.parquet(folder)
-        return Staged(folder, self.spark.read.schema(rows.schema).parquet(folder))
+        return Staged(folder, self.spark.read.schema(rows.schema).parquet(without_globbing(folder)))
 
     def replace(self, rows: DataFrame | Staged, notes: dict | None = None) -> Table:
         """Make ``rows`` the whole content. The old content stays readable until they are ready."""
@@ -128,10 +131,9 @@ class Table:
             Snapshot(base.version + 1, base.schema, folders, sorted(retired), notes or {})
         )
 
-    def clone(self, parquet_path: str, schema: str) -> Table:
-        """Start from existing Parquet data without copying it. That data is never written to."""
-        folder = FileSystem(self.spark, parquet_path).qualify(parquet_path)
-        return self.replace(Staged(folder, self.spark.read.schema(schema).parquet(folder)))
+    def clone(self, source: Snapshot) -> Table:
+        """Start from another table's files without copying them. They are never written to."""
+        return self._commit(replace(source, version=self._newest_version() + 1))
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which can go once no job or reader is using them."""

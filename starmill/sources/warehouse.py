@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.datasets import DATASETS, LOG_TABLE, Dataset
 from starmill.session import in_parallel, scratch_folder, small_frame
 from starmill.sources import catalog
-from starmill.sources.extract import SCHEMAS, table_path
+from starmill.sources.extract import SCHEMAS, source_snapshot
 from starmill.sources.table import Table
 
 RAW_SCHEMA = "RAW"
@@ -40,7 +40,7 @@ class Warehouse:
         warehouse = cls(spark, scratch_folder(spark, "warehouse"), prefix)
         if extract is not None:
             for name in RAW_TABLES:
-                warehouse.table(RAW_SCHEMA, name).clone(table_path(extract, name), SCHEMAS[name])
+                warehouse.table(RAW_SCHEMA, name).clone(source_snapshot(spark, extract, name))
         return warehouse
 
     def table(self, schema: str, name: str) -> Table:
