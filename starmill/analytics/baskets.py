@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 
 from starmill.functions.columns import named
@@ -101,15 +104,18 @@ def product_communities(
     )
 
 
-def similar_products(fact: DataFrame, min_buyers: int = 5, min_similarity: float = 0.3) -> DataFrame:
+def similar_products(
+    fact: DataFrame, min_buyers: int = 5, min_similarity: float = 0.3
+) -> DataFrame:
     """Product pairs whose sets of buyers have at least the given Jaccard similarity.
 
     Filtering on each product's least active buyers finds every such pair while comparing few, and
     unlike min-hashing it is not misled by a guest account that has bought nearly everything.
     """
     buyers = memberships(fact.where(COMPLETED), group="customer_id", item="product_id")
-    # Two sets of n or more members that are this similar overlap in at least so many.
-    min_shared = max(1, int(2 * min_buyers * min_similarity / (1 + min_similarity)))
+    # The least overlap that lets two sets of the minimum size reach the similarity.
+    threshold = Fraction(str(min_similarity))
+    min_shared = max(1, math.ceil(2 * min_buyers * threshold / (1 + threshold)))
     return (
         overlapping_pairs(buyers, min_shared, min_similarity)
         .where(f"least(groups_a, groups_b) >= {min_buyers}")

@@ -50,13 +50,13 @@ def cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFram
         per_order,
         ["customer_id", "category"],
         across=("order_year", 4),
-        measures={**sums, "order_count": "count(*)"},
+        measures=dict(sums, order_count="count(*)"),
     )
     return _with_subtotal(
         with_country(per_customer, customers),
         ["order_year", "category"],
         across=("country", 2),
-        measures={**sums, "order_count": "sum(order_count)", "customer_count": "count(customer_id)"},
+        measures=dict(sums, order_count="sum(order_count)", customer_count="count(customer_id)"),
     ).select(
         "total_level",
         "order_year",
@@ -151,6 +151,7 @@ def status_mix(orders: DataFrame, customers: DataFrame) -> DataFrame:
         cancelled_orders="count_if(status = 'cancelled')",
         all_orders="count(*)",
     )
+    lost_share = ratio("cancelled_orders", "cancelled_orders + completed_orders")
     return (
         with_country(orders.where("order_id IS NOT NULL"), customers)
         .groupBy(*named(month_start=month_of("order_date")), "country")
@@ -158,7 +159,7 @@ def status_mix(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .selectExpr(
             "* EXCEPT (all_orders)",
             "all_orders - completed_orders - pending_orders - cancelled_orders AS other_orders",
-            f"{ratio('cancelled_orders', 'cancelled_orders + completed_orders')} AS cancellation_rate",
+            f"{lost_share} AS cancellation_rate",
         )
     )
 

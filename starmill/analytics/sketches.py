@@ -93,7 +93,8 @@ def best_sellers(fact: DataFrame, min_share: float = 0.0015) -> DataFrame:
         fact.dropna(subset=["product_id", "order_date"])
         .groupBy(*named(month_start=month_of("order_date")))
         .agg(*named(leaders=leaders, month_lines="count(*)"))
-        .selectExpr("month_start", "inline(leaders) AS (product_id, estimated_lines)", "month_lines")
+        .selectExpr("month_start", "inline(leaders)", "month_lines")
+        .toDF("month_start", "product_id", "estimated_lines", "month_lines")
         .where(f"estimated_lines >= {min_share} * month_lines")
     )
 

@@ -18,7 +18,7 @@ from starmill.models.star import Star
 from starmill.plans import runs
 from starmill.plans.environment import Environment
 from starmill.plans.sampling import write_sample
-from starmill.quality.deliveries import first_records, validate_folder
+from starmill.quality.deliveries import validate_folder
 from starmill.query_index import ready_made_queries
 from starmill.reports import Report
 from starmill.session import create_session, small_frame
@@ -60,7 +60,6 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def validate(spark: SparkSession, args: Namespace) -> Report:
     """Preview a drop and apply the delivery rules, loading nothing."""
-    first_records(spark, dataset_files(spark, [args.folder])).show(SHOWN_ROWS)
     return validate_folder(spark, args.folder)
 
 

@@ -8,6 +8,9 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The dollar sign is among these because Spark would expand ``${name}`` even inside a string.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def named(**expressions: str) -> list[Column]:
     """Turn ``name="expression"`` pairs into columns for ``select``, ``groupBy`` or ``agg``."""
@@ -20,8 +23,7 @@ def literal(value: str | date | datetime) -> str:
         return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    return f"'{value.translate(_ESCAPES)}'"
 
 
 def listed(expressions: Iterable[str]) -> str:

@@ -73,9 +73,10 @@ def status_transitions(order_history: DataFrame) -> DataFrame:
         )
     )
     kind = ["from_status", "to_status"]
-    totals = moves.groupBy(*kind).agg(
-        *named(transitions="count(*)", order_count="count(DISTINCT order_id)", mean_hours="avg(hours)")
+    measures = named(
+        transitions="count(*)", order_count="count(DISTINCT order_id)", mean_hours="avg(hours)"
     )
+    totals = moves.groupBy(*kind).agg(*measures)
     medians = exact_median(moves, kind, "hours", "median_hours")
     return skew_join(totals, medians, kind, nulls_match=True)
 
@@ -91,7 +92,7 @@ def version_conflicts(histories: dict[Dataset, DataFrame]) -> DataFrame:
             f"{literal(dataset.name)} AS dataset",
             f"{dataset.key} AS business_key",
             f"{INGESTED_AT} AS loaded_at",
-            f"array({listed(text_form(cleaned(field)) for field in dataset.attributes)}) AS variant",
+            f"array({listed(map(text_form, map(cleaned, dataset.attributes)))}) AS variant",
             RUN_ID,
         )
         for dataset, history in histories.items()

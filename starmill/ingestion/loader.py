@@ -123,6 +123,8 @@ def ingest_folder(
         loads.append(load)
         if load.error:
             break
+    for table in (log, *(warehouse.raw(file.dataset) for file in due)):
+        table.tidy()
     return LoadReport(run_id, loads, [file for file in files if file not in due])
 
 
@@ -134,7 +136,9 @@ def append_file(table: Table, file: LandedFile) -> FileLoad:
     return load
 
 
-def bulk_load(warehouse: Warehouse, folders: Sequence[str], run_id: str = BULK_RUN_ID) -> LoadReport:
+def bulk_load(
+    warehouse: Warehouse, folders: Sequence[str], run_id: str = BULK_RUN_ID
+) -> LoadReport:
     """Reset the raw layer and fill it with every record of the drops, as a first load or backfill.
 
     Nothing is skipped, compared or logged. A file that fails stops no other.

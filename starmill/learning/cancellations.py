@@ -38,6 +38,7 @@ def cancellation_risk(
     customer's country cancelled in the training period.
     """
     sizes = items.groupBy("order_id").agg(*named(lines="count(*)", amount=f"sum({LINE_AMOUNT})"))
+    is_training = f"order_date < {literal(first_scored_day)}"
     closed = (
         orders.where("status IN ('completed', 'cancelled')")
         .dropna(subset=["order_id", "order_date"])
@@ -46,7 +47,7 @@ def cancellation_risk(
             "customer_id",
             "order_date",
             "status = 'cancelled' AS was_cancelled",
-            f"IF(order_date < {literal(first_scored_day)}, pmod(hash(order_id), {FOLDS}), NULL) AS fold",
+            f"IF({is_training}, pmod(hash(order_id), {FOLDS}), NULL) AS fold",
         )
         .join(sizes, "order_id", "left")
     )

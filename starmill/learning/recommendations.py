@@ -39,11 +39,13 @@ def recommend(fact: DataFrame, today: date, per_customer: int = 10) -> DataFrame
     )
     bought = materialize(lines.select("customer_id", "product_id").distinct())
     rules, chart = run_together(fact.sparkSession, lambda: _rules(lines), lambda: _chart(bought))
-    by_rule = skew_join(bought, rules, "product_id")
+    by_rule = skew_join(bought, rules, "product_id").selectExpr(
+        "customer_id", "partner AS product_id", "strength"
+    )
     by_popularity = skew_join(_chart_places(bought, per_customer), chart, "place")
     evidence = union_all(
         [
-            by_rule.selectExpr("customer_id", "partner AS product_id", "strength", "false AS owned"),
+            by_rule.selectExpr("*", "false AS owned"),
             by_popularity.selectExpr(*bought.columns, "0D AS strength", "false AS owned"),
             bought.selectExpr("*", "0D AS strength", "true AS owned"),
         ]
@@ -81,7 +83,8 @@ def _chart(bought: DataFrame) -> DataFrame:
     ranked = Ordering([], "buyers DESC, product_id", RANGE_BLOCK).with_running_sums(
         with_range_blocks(buyers, F.desc("buyers"), "product_id"), place="1", sold="buyers"
     )
-    return materialize(ranked.selectExpr("product_id", "place", "buyers / sold_total AS popularity"))
+    chart = ranked.selectExpr("product_id", "place", "buyers / sold_total AS popularity")
+    return materialize(chart)
 
 
 def _chart_places(bought: DataFrame, wanted: int) -> DataFrame:

@@ -59,7 +59,9 @@ def _mart(name: str, materialization: str, key: str, *sources: Dataset) -> Model
 
 
 FULL_FACT = _mart("fact_sales", TABLE, ORDER_ITEMS.key, ORDERS, ORDER_ITEMS)
-INCREMENTAL_FACT = _mart("fact_sales_incremental", INCREMENTAL, ORDER_ITEMS.key, ORDERS, ORDER_ITEMS)
+INCREMENTAL_FACT = _mart(
+    "fact_sales_incremental", INCREMENTAL, ORDER_ITEMS.key, ORDERS, ORDER_ITEMS
+)
 
 MODELS = {
     model.name: model

@@ -79,15 +79,14 @@ def volume_anomalies(
         lower, upper = (baseline_days - 1) // 2, baseline_days // 2
         return f"(sort_array({values})[{lower}] + sort_array({values})[{upper}]) / 2"
 
+    deviation = median("transform(past, n -> abs(n - usual_rows))")
+    is_far = f"abs(row_count - usual_rows) > {tolerance} * greatest(usual_deviation, 1)"
     return (
         calendar.selectExpr("*", f"collect_list(row_count) OVER ({days_before}) AS seen")
         .selectExpr("* EXCEPT (seen)", f"IF(size(seen) = {baseline_days}, seen, NULL) AS past")
         .selectExpr("*", f"{median('past')} AS usual_rows")
-        .selectExpr("*", f"{median('transform(past, n -> abs(n - usual_rows))')} AS usual_deviation")
-        .selectExpr(
-            "* EXCEPT (past)",
-            f"abs(row_count - usual_rows) > {tolerance} * greatest(usual_deviation, 1) AS is_anomaly",
-        )
+        .selectExpr("*", f"{deviation} AS usual_deviation")
+        .selectExpr("* EXCEPT (past)", f"{is_far} AS is_anomaly")
     )
 
 
@@ -123,6 +122,6 @@ def late_parents(histories: dict[Dataset, DataFrame]) -> DataFrame:
 
 def _arrivals(histories: dict[Dataset, DataFrame]) -> DataFrame:
     return union_all(
-        history.select(*named(dataset=literal(dataset.name), key=dataset.key, loaded_at=INGESTED_AT))
-        for dataset, history in histories.items()
+        rows.select(*named(dataset=literal(dataset.name), key=dataset.key, loaded_at=INGESTED_AT))
+        for dataset, rows in histories.items()
     )

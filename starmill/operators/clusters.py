@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmill.functions.columns import named
 from starmill.operators.joins import skew_join
@@ -34,12 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def communities(edges: DataFrame, levels: int = 3) -> DataFrame:
+def communities(edges: DataFrame, levels: int = 2) -> DataFrame:
     """``node, community`` for the edges ``a, b, weight``, by agglomeration on modularity.
 
     At each level every community joins the neighbour that gains it the most modularity (Clauset,
     Newman and Moore, 2004), if any does. All of them do so at once, so a level shrinks the graph
-    several times over: first to tight bundles, then to families of those.
+    several times over: first to tight bundles, then to families of those. Further levels still
+    raise modularity a little, but mostly by gluing unrelated families together.
     """
     arcs = materialize(edges.selectExpr(_BOTH_WAYS, "weight"))
     total_weight = arcs.selectExpr("ifnull(sum(weight), 0)").first()[0]
@@ -66,8 +68,8 @@ def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame
     """Replace the nodes in ``columns`` by their components; a node without one stays."""
     for column in columns:
         renamed = components.selectExpr(f"node AS {column}", "component AS _new")
-        kept = [f"ifnull(_new, {name}) AS {name}" if name == column else name for name in rows.columns]
-        rows = skew_join(rows, renamed, column, "left").selectExpr(*kept)
+        joined = skew_join(rows, renamed, column, "left")
+        rows = joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
     return rows
 
 
@@ -78,20 +80,23 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         batches = list(batches)
         if not batches:
             return
-        arcs = {name: pa.chunked_array([b[name] for b in batches]) for name in batches[0].schema.names}
+        arcs = pa.Table.from_batches(batches)
         ids = np.concatenate([arcs["node"], arcs["other"]])
         lots = np.concatenate([arcs["node_lot"], arcs["other_lot"]])
-        nodes, ends = np.unique(np.rec.fromarrays([lots, ids], names="lot,id"), return_inverse=True)
-        near, far = np.split(ends, 2)
-        leader = np.arange(len(nodes))
+        ids, first_seen, ends = np.unique(ids, return_index=True, return_inverse=True)
+        lots = lots[first_seen]
+        # Number the nodes by lot, so that the least number in a component is its leader.
+        by_lot = np.argsort(lots)
+        near, far = np.split(np.argsort(by_lot)[ends], 2)
+        leader = np.arange(len(ids))
         while (leader[near] != leader[far]).any():
             roots = np.stack([leader[near], leader[far]])
             np.minimum.at(leader, roots.max(axis=0), roots.min(axis=0))
             while (leader != leader[leader]).any():
                 leader = leader[leader]
-        own = np.unique(near)
-        chosen = nodes[leader[own]]
-        yield pa.record_batch({"node": nodes["id"][own], "leader": chosen["id"], "lot": chosen["lot"]})
+        sources = np.unique(near)
+        own, chosen = by_lot[sources], by_lot[leader[sources]]
+        yield pa.record_batch({"node": ids[own], "leader": ids[chosen], "lot": lots[chosen]})
 
     # Rebalancing bounds the size of a partition, splitting the arcs of a hub if it has to.
     return (

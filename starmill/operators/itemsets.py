@@ -30,9 +30,8 @@ def frequent_itemsets(members: DataFrame, min_support: int) -> DataFrame:
         )
     )
     in_a_pair = steps.selectExpr("explode(array(last, item)) AS item").distinct()
-    members = materialize(
-        skew_join(members.where("group_size > 1").select("group", "item"), in_a_pair, "item", "semi")
-    )
+    with_company = members.where("group_size > 1").select("group", "item")
+    members = materialize(skew_join(with_company, in_a_pair, "item", "semi"))
     occurrences = members.selectExpr("group", "array(item) AS items")
     extensions = steps.selectExpr("array(last) AS items", "item")
     levels = []
@@ -51,7 +50,8 @@ def frequent_itemsets(members: DataFrame, min_support: int) -> DataFrame:
 
 def _extensions(frequent: DataFrame, steps: DataFrame) -> DataFrame:
     """The ``items, item`` worth trying: swapping the last item for the new one is frequent too."""
-    proposed = skew_join(frequent.selectExpr("items", "element_at(items, -1) AS last"), steps, "last")
+    ends = frequent.selectExpr("items", "element_at(items, -1) AS last")
+    proposed = skew_join(ends, steps, "last")
     sibling = "array_append(array_remove(items, last), item) AS sibling"
     return skew_join(
         proposed.selectExpr("items", "item", sibling),

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.columns import listed, literal
 from starmill.operators.joins import skew_join
-from starmill.session import cached
-from starmill.sources.table import FILE_NAME, Snapshot, Table
+from starmill.sources.table import FILE_NAME, Table
 
 # Rewriting less than this is cheaper than finding out whether it has to be rewritten.
 SMALL_TABLE_BYTES = 128 << 20
@@ -35,29 +34,29 @@ def merge(
     committed together with the rows. ``before_commit`` runs when all data is written but not yet
     visible, and abandons the merge by raising.
 
-    Files are clustered by key, and only those that hold an affected key are rewritten. Ids grow
-    with time, so a batch of recent changes leaves the bulk of a large table alone.
+    ``rows`` is computed once. The files of a large table are clustered by key, and only those with
+    an affected key are rewritten. Ids grow with time, so recent changes leave most files alone.
     """
-    base = table.snapshot()
-    old_files = None
-    if base is None:
-        staged = table.stage(clustered(rows, keys))
-    else:
-        with cached(rows):
-            outgoing = (rows if replacing is None else replacing).select(*keys)
-            candidates = base.read(table.spark)
-            if not _is_small(table, base):
-                old_files = _files_to_rewrite(candidates, outgoing, nulls_match)
-                candidates = candidates.where(_in_files(old_files))
-            kept = skew_join(candidates, outgoing, keys, "anti", nulls_match)
-            merged = kept.unionByName(rows)
-            staged = table.stage(merged if old_files is None else clustered(merged, keys))
+    base, old_files = table.snapshot(), None
+    staged = table.stage(rows)
+    is_large = _is_large(table, [staged.folder, *(base.folders if base else ())])
+    merged = staged.rows
+    if base:
+        outgoing = (staged.rows if replacing is None else replacing).select(*keys)
+        candidates = base.read(table.spark)
+        if is_large:
+            old_files = _files_to_rewrite(candidates, outgoing, nulls_match)
+            candidates = candidates.where(_in_files(old_files))
+        merged = skew_join(candidates, outgoing, keys, "anti", nulls_match).unionByName(merged)
+    if base or is_large:
+        staged = table.stage(clustered(merged, keys) if is_large else merged)
     if before_commit:
         before_commit()
     if old_files is None:
         table.replace(staged, notes)
     else:
         table.exchange(base, old_files, staged, notes)
+    table.tidy()
 
 
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,9 +64,9 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*keys, F.hash(*rows.columns))
 
 
-def _is_small(table: Table, snapshot: Snapshot) -> bool:
-    sizes = accumulate(map(table.files.total_size, snapshot.folders))
-    return all(size <= SMALL_TABLE_BYTES for size in sizes)
+def _is_large(table: Table, folders: Sequence[str]) -> bool:
+    sizes = accumulate(map(table.files.total_size, folders))
+    return any(size > SMALL_TABLE_BYTES for size in sizes)
 
 
 def _files_to_rewrite(stored: DataFrame, outgoing: DataFrame, nulls_match: bool) -> list[str]:

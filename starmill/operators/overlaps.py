@@ -61,7 +61,8 @@ def overlapping_pairs(members: DataFrame, min_shared: int, min_jaccard: float =
     )
     set_aside = tagged.where("group_size > cutoff").selectExpr("item AS item_a", "group")
     probed = tagged.where(f"group_size > {SMALL_GROUP}").selectExpr("item AS item_b", "group")
-    hits = skew_join(skew_join(candidates, set_aside, "item_a"), probed, ["item_b", "group"], "semi")
+    probes = skew_join(candidates, set_aside, "item_a")
+    hits = skew_join(probes, probed, ["item_b", "group"], "semi")
     return (
         candidates.select(*pair, "shared")
         .union(hits.selectExpr(*pair, "1"))
@@ -88,24 +89,30 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     words = members.groupBy("group", "group_size", *named(word="shiftright(item, 6)")).agg(
         *named(bits="bit_or(shiftleft(1L, int(item & 63)))")
     )
+    large_words = words.where(f"group_size > {LARGE_GROUP}")
+    largest_first = members.where(f"group_size > {LARGE_GROUP}").selectExpr(
+        "*", f"{descending_rank(['item'], ['group_size', 'group'])} AS place"
+    )
     combinations = materialize(
-        members.where(f"group_size > {LARGE_GROUP}")
-        .selectExpr("*", f"{descending_rank(['item'], ['group_size', 'group'])} AS place")
-        .where(f"place <= {SHARED_UNION_DEPTH}")
+        largest_first.where(f"place <= {SHARED_UNION_DEPTH}")
         .groupBy("item")
         .agg(*named(large="sort_array(collect_list(group))"))
     )
     united = combinations.select("large").distinct().selectExpr("large", "explode(large) AS group")
-    shared = (
-        skew_join(united, words.where(f"group_size > {LARGE_GROUP}"), "group")
+    shared = materialize(
+        skew_join(united, large_words, "group")
         .groupBy("large", "word")
         .agg(*named(shared_bits="bit_or(bits)"))
     )
     others = skew_join(members, combinations, "item", "left").where(
         "array_contains(large, group) IS NOT TRUE"
     )
+    left_over = others.where(f"group_size > {LARGE_GROUP}").select("group").distinct()
+    needed_words = words.where(f"group_size <= {LARGE_GROUP}").union(
+        skew_join(large_words, left_over, "group", "semi")
+    )
     own = (
-        _join_within_groups(others, "item", words)
+        _join_within_groups(others, "item", needed_words)
         .groupBy("item", "large", "word")
         .agg(*named(bits="bit_or(bits)"))
     )

@@ -24,7 +24,8 @@ def copies_on_each_side(left: DataFrame, right: DataFrame) -> DataFrame:
 
     One aggregation gives the differences in both directions, where ``exceptAll`` would need two.
     """
-    both = left.selectExpr("*", "true AS _left").unionByName(right.selectExpr("*", "false AS _left"))
+    sides = left.selectExpr("*", "true AS _left"), right.selectExpr("*", "false AS _left")
+    both = union_all(sides)
     return both.groupBy(*left.columns).agg(
         *named(left_copies="count_if(_left)", right_copies="count_if(NOT _left)")
     )

@@ -13,8 +13,11 @@ from starmill.models import incremental
 from starmill.models.definitions import (
     FULL_FACT,
     INCREMENTAL_FACT,
+    INTERMEDIATE,
     LAYERS,
+    MARTS,
     MODELS,
+    STAGING,
     TABLE,
     VIEW,
     Model,
@@ -33,7 +36,7 @@ ISOLATED_TARGETS = ("dev", "ci", "prod")
 
 
 def schema_name(target: str, layer: str | None, default_schema: str = "default") -> str:
-    """``DEV_MARTS`` for an isolated target, ``MARTS`` for any other, and the default for no layer."""
+    """``DEV_MARTS`` for an isolated target, ``MARTS`` for others, the default for no layer."""
     if layer is None:
         return default_schema
     prefix = f"{target.upper()}_" if target in ISOLATED_TARGETS else ""
@@ -41,7 +44,7 @@ def schema_name(target: str, layer: str | None, default_schema: str = "default")
 
 
 class Environment:
-    """Builds and reads the models of ``target``. It writes to no other target, nor to raw tables."""
+    """Builds and reads the models of ``target``. It changes no other target and no raw table."""
 
     def __init__(self, warehouse: Warehouse, target: str = "dev"):
         self.spark = warehouse.spark
@@ -66,15 +69,15 @@ class Environment:
         return self.table_of(model).read()
 
     def build(self, star: Star | None = None, full_refresh: bool = False) -> None:
-        """Build and publish all models, layer by layer.
+        """Build all models and publish them in dependency order.
 
         The marts come from ``star``, by default the whole stored history. The incremental fact
         is merged into, unless ``full_refresh`` asks for it to be replaced.
         """
-        star = star or Star(self.warehouse.history)
-        self.prepare()
-        for layer in LAYERS:
-            self.build_models(models_in(layer), star, full_refresh)
+        star, marts = star or Star(self.warehouse.history), models_in(MARTS)
+        write_marts = partial(self._write, marts, star, full_refresh)
+        run_together(self.spark, self._publish_views, write_marts)
+        in_parallel(self.spark, self._publish, marts)
 
     def prepare(self) -> None:
         """Create the target's schemas and name the raw tables that its views read."""
@@ -84,6 +87,21 @@ class Environment:
 
     def build_models(self, models: Sequence[Model], star: Star, full_refresh: bool = False) -> None:
         """Build and publish models that do not depend on each other, side by side."""
+        self._write(models, star, full_refresh)
+        in_parallel(self.spark, self._publish, models)
+
+    def attach(self) -> None:
+        """Publish what earlier builds stored, for a session whose catalog starts out empty."""
+        self._publish_views()
+        stored = [model for model in models_in(MARTS) if self.table_of(model).exists()]
+        in_parallel(self.spark, self._publish, stored)
+
+    def _publish_views(self) -> None:
+        self.prepare()
+        for layer in (STAGING, INTERMEDIATE):
+            in_parallel(self.spark, self._publish, models_in(layer))
+
+    def _write(self, models: Sequence[Model], star: Star, full_refresh: bool) -> None:
         facts = [model for model in models if model in (FULL_FACT, INCREMENTAL_FACT)]
         writes = [partial(self._write_facts, facts, star, full_refresh)] if facts else []
         writes += [
@@ -92,14 +110,6 @@ class Environment:
             if model.materialization == TABLE and model not in facts
         ]
         run_together(self.spark, *writes)
-        in_parallel(self.spark, self._publish, models)
-
-    def attach(self) -> None:
-        """Publish what earlier builds stored, for a session whose catalog starts out empty."""
-        self.prepare()
-        for model in MODELS.values():
-            if model.materialization == VIEW or self.table_of(model).exists():
-                self._publish(model)
 
     def _write_dimension(self, model: Model, star: Star) -> None:
         self.table_of(model).replace(model.rows(star))

@@ -1,4 +1,4 @@
-"""One-off assertions on any DataFrame, for notebooks and custom jobs. Each raises ``ValueError``."""
+"""One-off assertions on any DataFrame, for notebooks and scripts. Each raises ``ValueError``."""
 
 from __future__ import annotations
 

@@ -135,7 +135,7 @@ class QualityReport(Report):
         return f"{len(self.failed)} of {len(self.failures)} checks failed: {names}"
 
     def details(self) -> list[str]:
-        return [f"{check}: {f'{n} failures' if n else 'passed'}" for check, n in self.failures.items()]
+        return [f"{check}: {count or 'no'} failures" for check, count in self.failures.items()]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_frame(
@@ -173,7 +173,7 @@ def offending_rows(checks: Iterable[RowCheck], read: ReadModel) -> DataFrame:
     parts = []
     for model, row_checks in _row_checks_by_model(checks).items():
         rows = read(model)
-        cases = [(check.offending, record(column_name=literal(check.column))) for check in row_checks]
+        cases = [(one.offending, record(column_name=literal(one.column))) for one in row_checks]
         parts.append(
             rows.where(" OR ".join(f"({check.offending})" for check in row_checks)).selectExpr(
                 f"{literal(model)} AS model", row_per_match(cases), f"{rows.columns[0]} AS row_key"

@@ -19,7 +19,7 @@ from starmill.quality.checks import outside
 from starmill.reports import Report
 from starmill.session import small_frame
 from starmill.sources.landing import LandedFile, dataset_files, drop_name
-from starmill.sources.records import Layout, layouts
+from starmill.sources.records import Layout, first_record, layouts
 
 NOT_NULL, UNIQUE, POSITIVE, ACCEPTED_VALUES = "not_null", "unique", "positive", "accepted_values"
 MISSING_FILE, EMPTY_FILE, MISSING_COLUMN = "missing_file", "empty_file", "missing_column"
@@ -81,10 +81,11 @@ class Verdict:
 
 @dataclass(frozen=True)
 class DeliveryReport(Report):
-    """The verdict on every rule for one drop, and the record count of each file in it."""
+    """The verdict on every rule for one drop, and each file's record count and first record."""
 
     drop: str
     record_counts: dict[str, int]
+    previews: dict[str, tuple[str | None, ...]]
     verdicts: Sequence[Verdict]
 
     @property
@@ -99,8 +100,11 @@ class DeliveryReport(Report):
         return str(self.first_error) if self.first_error else None
 
     def details(self) -> list[str]:
-        counts = [f"{dataset}: {count} records" for dataset, count in self.record_counts.items()]
-        return [*counts, *map(str, self.verdicts)]
+        files = [
+            f"{dataset}: {count} records, starting with {self.previews[dataset]}"
+            for dataset, count in self.record_counts.items()
+        ]
+        return [*files, *map(str, self.verdicts)]
 
 
 def validate_folder(spark: SparkSession, folder: str) -> DeliveryReport:
@@ -111,7 +115,8 @@ def validate_folder(spark: SparkSession, folder: str) -> DeliveryReport:
 
 def validate_folders(spark: SparkSession, folders: Sequence[str]) -> list[DeliveryReport]:
     """Apply every rule to differently named drops, reading each file once."""
-    found = layouts(spark, dataset_files(spark, folders))
+    files = dataset_files(spark, folders)
+    found = layouts(spark, files)
     layout_of = {(file.drop, layout.dataset): layout for layout in found for file in layout.files}
     tallies = (
         _findings(spark, found, RULES, count_records=True)
@@ -134,14 +139,16 @@ def validate_folders(spark: SparkSession, folders: Sequence[str]) -> list[Delive
         failures = counts.get((drop, rule.dataset.name, rule.column, rule.name), 0)
         return Verdict(rule, FAILED if failures else PASSED, failures)
 
-    return [
-        DeliveryReport(
+    def report(drop: str) -> DeliveryReport:
+        own_files = [file for file in files if file.drop == drop]
+        return DeliveryReport(
             drop,
-            {dataset.name: records(drop, dataset) for home, dataset in layout_of if home == drop},
-            [judge(drop, rule) for rule in RULES],
+            record_counts={file.dataset.name: records(drop, file.dataset) for file in own_files},
+            previews={file.dataset.name: first_record(spark, file) for file in own_files},
+            verdicts=[judge(drop, rule) for rule in RULES],
         )
-        for drop in (drop_name(spark, folder) for folder in folders)
-    ]
+
+    return [report(drop_name(spark, folder)) for folder in folders]
 
 
 def invalid_values(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
@@ -163,9 +170,9 @@ def duplicate_keys(spark: SparkSession, files: Sequence[LandedFile]) -> DataFram
         for layout in layouts(spark, files)
         if (key := layout.column_for(layout.dataset.key))
     ]
-    none = small_frame(spark, [], "drop string, dataset string, key_text string, others array<string>")
+    schema = "drop string, dataset string, key_text string, others array<string>"
     return (
-        union_all([none, *parts])
+        union_all(parts or [small_frame(spark, [], schema)])
         .groupBy("drop", "dataset", "key_text", "others")
         .agg(*named(copies="count(*)"))
         .groupBy("drop", "dataset", "key_text")
@@ -174,38 +181,6 @@ def duplicate_keys(spark: SparkSession, files: Sequence[LandedFile]) -> DataFram
     )
 
 
-def first_records(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
-    """A preview: ``drop, dataset, record_count, column_no, column_name, value`` of each first record."""
-    position = "struct(_metadata.file_block_start, monotonically_increasing_id())"
-    parts = [
-        layout.read(spark)
-        .selectExpr("drop", f"{position} AS position", f"array({listed(layout.columns)}) AS fields")
-        .groupBy("drop")
-        .agg(*named(record_count="count(*)", fields="min_by(fields, position)"))
-        .selectExpr(
-            "drop",
-            f"{literal(layout.dataset.name)} AS dataset",
-            "record_count",
-            f"inline(array({listed(_preview_cells(layout))}))",
-        )
-        for layout in layouts(spark, files)
-    ]
-    none = small_frame(
-        spark,
-        [],
-        "drop string, dataset string, record_count bigint, column_no int, column_name string, "
-        "value string",
-    )
-    return union_all([none, *parts])
-
-
-def _preview_cells(layout: Layout) -> list[str]:
-    return [
-        record(column_no=str(index + 1), column_name=literal(name or ""), value=f"fields[{index}]")
-        for index, name in enumerate(layout.header or [None])
-    ]
-
-
 def _findings(
     spark: SparkSession, found: Sequence[Layout], rules: Sequence[Rule], count_records: bool
 ) -> DataFrame:

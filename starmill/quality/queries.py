@@ -43,8 +43,16 @@ def validate_sources(spark: SparkSession, extract: str) -> DataFrame:
 
 
 def source_preview(spark: SparkSession, extract: str) -> DataFrame:
-    """The record count and first record of every delivered dataset file, under its own header."""
-    return with_drop_numbers(deliveries.first_records(spark, trial_files(spark, extract)))
+    """The record count of every delivered dataset file, and the fields of its first record."""
+    rows = [
+        (drop_number(report.drop), dataset, report.record_counts[dataset], field_no, value)
+        for report in deliveries.validate_folders(spark, trial_drops(spark, extract))
+        for dataset, fields in report.previews.items()
+        for field_no, value in enumerate(fields, start=1)
+    ]
+    return small_frame(
+        spark, rows, "drop_no int, dataset string, record_count bigint, field_no int, value string"
+    )
 
 
 def source_duplicate_keys(spark: SparkSession, extract: str) -> DataFrame:

@@ -1,6 +1,6 @@
 -- uses: sources/landed_records
-SELECT drop_no, dataset, count(*) AS record_count, column_no::INT AS column_no,
-    coalesce(header[column_no], '') AS column_name, first(value ORDER BY line_no) AS value
-FROM fields
-WHERE column_no <= len(header)
-GROUP BY ALL
+SELECT drop_no, dataset, record_count, generate_subscripts(fields, 1)::INT AS field_no,
+    unnest(fields) AS value
+FROM (
+    SELECT drop_no, dataset, count(*) AS record_count, first(fields ORDER BY line_no) AS fields
+    FROM records GROUP BY ALL)

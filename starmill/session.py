@@ -49,8 +49,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = f"file:{tempfile.gettempdir()}"
-    files = FileSystem(spark, shared)
-    return files.make_temporary_folder(f"{shared}/starmill-{purpose}-{uuid.uuid4().hex[:12]}")
+    path = f"{shared}/starmill-{purpose}-{uuid.uuid4().hex[:12]}"
+    return FileSystem(spark, shared).make_folder(path, temporary=True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

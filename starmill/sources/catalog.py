@@ -19,6 +19,9 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a view, unless it already has this very query."""
+    if spark.catalog.tableExists(name) and _describe(spark, name).get("View Text") == query:
+        return
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
@@ -27,7 +30,7 @@ def publish_rebuilt_table(name: str, table: Table) -> None:
     spark, snapshot = table.spark, table.snapshot()
     (folder,) = snapshot.folders
     if spark.catalog.tableExists(name):
-        if (kind := spark.catalog.getTable(name).tableType) != "EXTERNAL":
+        if (kind := _describe(spark, name)["Type"]) != "EXTERNAL":
             raise ValueError(f"The name {name} is taken by a {kind} table.")
         columns = spark.sql(f"DESCRIBE TABLE {name}").collect()
         if listed(f"{column} {data_type}" for column, data_type, _ in columns) == snapshot.schema:
@@ -54,3 +57,7 @@ def publish_growing_table(name: str, table: Table) -> None:
         for pattern in patterns
     ]
     publish_view(table.spark, name, " UNION ALL ".join(scans))
+
+
+def _describe(spark: SparkSession, name: str) -> dict[str, str]:
+    return {item: value for item, value, _ in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}

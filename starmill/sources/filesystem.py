@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cache, partial
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -38,16 +41,22 @@ def arrow_uri(path: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
 
+@cache
+def _java(jvm, class_name: str, method: str | None = None):
+    """A JVM class or static method. Looking one up is a call to the JVM, so it is done once."""
+    found = getattr(jvm, class_name)
+    return getattr(found, method) if method else found
+
+
 class FileSystem:
-    """The Hadoop file system that holds ``location``."""
+    """The Hadoop file system that holds ``location``. It can remove only what it has made."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
+        context = spark.sparkContext
+        self._java = partial(_java, context._jvm)
         self._path = self._java("org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _java(self, class_name: str):
-        return getattr(self._jvm, class_name)
+        self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def qualify(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
@@ -71,42 +80,48 @@ class FileSystem:
         if not self.exists(folder):
             return []
         statuses = self._fs.listStatus(self._path(folder))
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        braced = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        paths = self._java("org.apache.hadoop.fs.FileUtil", "stat2Paths")(statuses)
+        braced = self._java("org.apache.commons.lang3.ArrayUtils", "toString")(paths)
         separator = f",{self._fs.getUri().getScheme()}:"
         return [base_name(path) for path in braced[1:-1].split(separator) if path]
 
     def total_size(self, path: str) -> int:
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def first_line(self, path: str) -> str | None:
-        """The first line of a UTF-8 file, or None if the file has no bytes."""
+    def lines(self, path: str) -> Iterator[str]:
+        """The lines of a UTF-8 file, fetched one by one. This is only for peeking at its start."""
         text = self._java("java.io.InputStreamReader")(self._fs.open(self._path(path)), "UTF-8")
-        try:
-            return self._java("java.io.BufferedReader")(text).readLine()
-        finally:
-            text.close()
+        with closing(self._java("java.io.BufferedReader")(text)) as reader:
+            yield from iter(reader.readLine, None)
+
+    def first_line(self, path: str) -> str:
+        with closing(self.lines(path)) as lines:
+            return next(lines, "")
 
     def write_new(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move(draft, path)
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
-    def make_temporary_folder(self, path: str) -> str:
-        """Create a folder that does not exist yet, and have it removed when the JVM ends."""
-        if self.exists(path):
+    def make_folder(self, path: str, temporary: bool = False) -> str:
+        """Create a folder that does not exist yet. A ``temporary`` one goes when the JVM ends."""
+        folder = self._fs.makeQualified(self._path(path))
+        if self._fs.exists(folder):
             raise FileExistsError(path)
-        self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
-        return self.qualify(path)
+        self._fs.mkdirs(folder)
+        if temporary:
+            self._fs.deleteOnExit(folder)
+        qualified = folder.toString()
+        self._made.add(qualified)
+        return qualified
+
+    def remove_own_folders(self, keep: set[str]) -> None:
+        """Remove the folders that ``make_folder`` created through this object, except ``keep``."""
+        for folder in self._made - keep:
+            self._fs.delete(self._path(folder), True)
+            self._made.remove(folder)
 
     def move(self, source: str, target: str) -> None:
         if self.exists(target):

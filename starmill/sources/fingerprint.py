@@ -37,7 +37,8 @@ def fingerprints(
                     for chunk in iter(lambda: content.read(chunk_bytes), b""):
                         digest.update(chunk)
                 hashes.append(digest.hexdigest())
-            yield batch.drop_columns("uri").append_column("file_hash", pa.array(hashes, pa.string()))
+            column = pa.array(hashes, pa.string())
+            yield batch.drop_columns("uri").append_column("file_hash", column)
 
     listing = [(file.drop, file.name, file.size, arrow_uri(file.path)) for file in files]
     return small_frame(spark, listing, f"{_FILE_COLUMNS}, uri string").mapInArrow(

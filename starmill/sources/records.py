@@ -10,12 +10,15 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.datasets import Dataset
 from starmill.functions.columns import listed, literal, named
+from starmill.operators.sets import union_all
 from starmill.session import materialize, small_frame
 from starmill.sources.filesystem import FileSystem, without_globbing
 from starmill.sources.landing import LandedFile
@@ -82,10 +85,7 @@ def read_by_position(
     own_layouts = layouts(spark, [file for file in files if file.dataset == dataset])
     if not own_layouts:
         return small_frame(spark, [], text_schema(["drop", *dataset.columns]))
-    records, *others = (layout.read(spark, dataset.columns) for layout in own_layouts)
-    for more in others:
-        records = records.union(more)
-    return records
+    return union_all(layout.read(spark, dataset.columns) for layout in own_layouts)
 
 
 def read_numbered_lines(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
@@ -112,16 +112,24 @@ def read_numbered_lines(spark: SparkSession, files: Sequence[LandedFile]) -> Dat
     split = ["drop", "file_name", "split"]
     lines_so_far = "sum(count(*)) OVER (PARTITION BY drop, file_name ORDER BY split)"
     shifts = lines.groupBy(*split).agg(*named(shift=f"{lines_so_far} - max(row_id)"))
-    return lines.join(shifts, split).selectExpr(
+    return lines.join(materialize(shifts), split).selectExpr(
         "drop", "file_name", "row_id + shift AS line_no", "line_text"
     )
 
 
+def first_record(spark: SparkSession, file: LandedFile) -> tuple[str | None, ...]:
+    """The fields of a file's first record, if it has one. The rest of the file is not read."""
+    with closing(FileSystem(spark, file.path).lines(file.path)) as lines:
+        return next(filter(None, map(_split, islice(lines, 1, None))), ())
+
+
 def _header(spark: SparkSession, file: LandedFile) -> tuple[str | None, ...]:
-    line = (FileSystem(spark, file.path).first_line(file.path) or "").removeprefix(_BYTE_ORDER_MARK)
-    if not line.strip(" \t"):
-        return ()
-    return tuple(name or None for name in next(csv.reader([line])))
+    return _split(FileSystem(spark, file.path).first_line(file.path).removeprefix(_BYTE_ORDER_MARK))
+
+
+def _split(line: str) -> tuple[str | None, ...]:
+    fields = next(csv.reader([line])) if line.strip(" \t") else ()
+    return tuple(field or None for field in fields)
 
 
 def _exact_paths(files: Sequence[LandedFile]) -> list[str]:

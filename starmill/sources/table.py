@@ -8,7 +8,7 @@ commit file then names the folders that make up the table::
     <table>/commits/00000007.json
 
 Readers follow the newest commit. A job that stops early leaves a folder that no commit names.
-Nothing is overwritten or deleted, so a DataFrame stays valid while the table moves on.
+Files are never overwritten, so a DataFrame stays valid while the table moves on.
 A table has one writer at a time.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 
@@ -26,6 +27,9 @@ from starmill.sources.filesystem import FileSystem, without_globbing
 
 FILE_NAME = "_metadata.file_name"
 
+# How many commits a slow reader may fall behind before ``tidy`` can take its files away.
+RETAINED_COMMITS = 20
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -72,16 +76,20 @@ class Table:
         self.spark = spark
         self.files = FileSystem(spark, location)
         self.location = self.files.qualify(location)
+        self._seen: Snapshot | None = None
+        self._recent: deque[Snapshot] = deque(maxlen=RETAINED_COMMITS)
 
     def snapshot(self) -> Snapshot | None:
         """The newest committed state, or None if the table was never written."""
-        version = self._newest_version()
-        if not version:
-            return None
-        return Snapshot(**json.loads(self.files.first_line(self._commit_path(version))))
+        if self._seen and not self.files.exists(self._commit_path(self._seen.version + 1)):
+            return self._seen
+        commits = f"{self.location}/commits"
+        if names := [name for name in self.files.names(commits) if name.endswith(".json")]:
+            self._seen = Snapshot(**json.loads(self.files.first_line(f"{commits}/{max(names)}")))
+        return self._seen
 
     def exists(self) -> bool:
-        return self._newest_version() > 0
+        return self.snapshot() is not None
 
     def notes(self) -> dict:
         """What the last writer recorded together with its rows, such as a batch number."""
@@ -99,15 +107,19 @@ class Table:
         """Write rows beside the table without showing them to readers."""
         if isinstance(rows, Staged):
             return rows
-        folder = f"{self.location}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        folder = self.files.make_folder(f"{self.location}/data/{uuid.uuid4().hex}")
+        rows.write.mode("append").parquet(folder)
         return Staged(folder, self.spark.read.schema(rows.schema).parquet(without_globbing(folder)))
 
     def replace(self, rows: DataFrame | Staged, notes: dict | None = None) -> Table:
         """Make ``rows`` the whole content. The old content stays readable until they are ready."""
         staged = self.stage(rows)
-        version = self._newest_version() + 1
-        return self._commit(Snapshot(version, staged.schema, [staged.folder], notes=notes or {}))
+        return self.clone(Snapshot(0, staged.schema, [staged.folder], notes=notes or {}))
+
+    def clone(self, source: Snapshot) -> Table:
+        """Make existing files the whole content, without copying or ever changing them."""
+        base = self.snapshot()
+        return self._commit(replace(source, version=base.version + 1 if base else 1))
 
     def append(self, rows: DataFrame | Staged) -> Table:
         """Add ``rows``, creating the table if need be."""
@@ -131,9 +143,10 @@ class Table:
             Snapshot(base.version + 1, base.schema, folders, sorted(retired), notes or {})
         )
 
-    def clone(self, source: Snapshot) -> Table:
-        """Start from another table's files without copying them. They are never written to."""
-        return self._commit(replace(source, version=self._newest_version() + 1))
+    def tidy(self) -> None:
+        """Remove the folders that this very object staged and that no recent commit names."""
+        states = filter(None, [self.snapshot(), *self._recent])
+        self.files.remove_own_folders(keep={path for state in states for path in state.folders})
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which can go once no job or reader is using them."""
@@ -145,13 +158,11 @@ class Table:
     def _data_files(self, folder: str) -> set[str]:
         return {name for name in self.files.names(folder) if not name.startswith(("_", "."))}
 
-    def _newest_version(self) -> int:
-        names = self.files.names(f"{self.location}/commits")
-        return max((int(name.split(".")[0]) for name in names if name.endswith(".json")), default=0)
-
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:08d}.json"
 
     def _commit(self, snapshot: Snapshot) -> Table:
         self.files.write_new(self._commit_path(snapshot.version), json.dumps(asdict(snapshot)))
+        self._seen = snapshot
+        self._recent.append(snapshot)
         return self

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.catalog_prefix = catalog_prefix
+        self._table_at = cache(partial(Table, spark))
 
     @classmethod
     def trial(cls, spark: SparkSession, extract: str | None = None) -> Warehouse:
@@ -44,7 +45,7 @@ class Warehouse:
         return warehouse
 
     def table(self, schema: str, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{schema.lower()}/{name}")
+        return self._table_at(f"{self.location}/{schema.lower()}/{name}")
 
     def raw(self, dataset: Dataset) -> Table:
         return self.table(RAW_SCHEMA, dataset.raw_table)
@@ -61,13 +62,12 @@ class Warehouse:
 
     def create_raw_tables(self, reset: bool = False) -> None:
         """Create the raw tables and the log where they are missing; ``reset`` empties them all."""
+        due = [name for name in RAW_TABLES if reset or not self.table(RAW_SCHEMA, name).exists()]
 
         def create(name: str) -> None:
-            table = self.table(RAW_SCHEMA, name)
-            if reset or not table.exists():
-                table.replace(small_frame(self.spark, [], SCHEMAS[name]))
+            self.table(RAW_SCHEMA, name).replace(small_frame(self.spark, [], SCHEMAS[name]))
 
-        in_parallel(self.spark, create, RAW_TABLES)
+        in_parallel(self.spark, create, due)
 
     def catalog_name(self, schema: str, name: str) -> str:
         return f"{self.catalog_prefix}{schema}.{name}"
@@ -77,7 +77,7 @@ class Warehouse:
         location = f"{self.location}/catalog/{schema.lower()}"
         catalog.create_schema(self.spark, f"{self.catalog_prefix}{schema}", location)
 
-    def publish_raw(self, names: Iterable[str] = RAW_TABLES) -> None:
+    def publish_raw(self) -> None:
         """Make the raw layer's present state readable by name, and so by every model view."""
         self.create_schema(RAW_SCHEMA)
 
@@ -86,7 +86,7 @@ class Warehouse:
             if table.exists():
                 catalog.publish_growing_table(self.catalog_name(RAW_SCHEMA, name), table)
 
-        in_parallel(self.spark, publish, names)
+        in_parallel(self.spark, publish, RAW_TABLES)
 
 
 def trial_table(spark: SparkSession, name: str) -> Table:

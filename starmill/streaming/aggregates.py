@@ -30,9 +30,7 @@ class _RunningAggregate(StreamJob):
     key: str
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch first runs the stateful step once, however often the merge reads it.
-        changed = self.result.stage(batch).rows
-        merge(self.result, changed, [self.key], nulls_match=True)
+        merge(self.result, batch, [self.key], nulls_match=True)
 
 
 class CurrentOrders(_RunningAggregate):

@@ -19,7 +19,6 @@ from starmill.operators.joins import skew_join
 from starmill.operators.merge import merge
 from starmill.operators.sets import union_all
 from starmill.operators.versions import versions_of
-from starmill.session import materialize
 from starmill.streaming.job import HistoryJob
 
 
@@ -44,7 +43,7 @@ class _DeadlineAlerts(HistoryJob):
             f"{deadline} >= {literal(before)} AND {deadline} < {literal(now)}"
         )
         orders = union_all(rows.select(ORDERS.key) for rows in (*arrived.values(), expired))
-        orders = materialize(orders.distinct())
+        orders = self.for_this_batch(orders.distinct())
         histories = {one: versions_of(self.history(one), orders) for one in self.datasets}
         alerts = self.alerts(histories, literal(now))
         merge(self.result, alerts, [ORDERS.key], replacing=orders, notes={"clock": str(now)})

@@ -36,10 +36,17 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._tables: dict[str, Table] = {}
         self.result = self.table("result")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}")
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.location}/{name}")
+        return self._tables[name]
+
+    def for_this_batch(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, into files that are removed when the batch is done."""
+        return self.table("working").stage(rows).rows
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: poll ``every`` so often, or else stop once caught up."""
@@ -48,7 +55,7 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -61,6 +68,11 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring ``result`` up to date with one batch."""
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        for table in self._tables.values():
+            table.tidy()
+
 
 class HistoryJob(StreamJob):
     """A job that keeps the versions it has seen, and recomputes only what a batch touches.

@@ -11,7 +11,6 @@ from starmill.models.marts import FACT_COLUMNS, sales_lines
 from starmill.operators.merge import merge
 from starmill.operators.sets import union_all
 from starmill.operators.versions import latest_values, versions_of
-from starmill.session import materialize
 from starmill.streaming.job import HistoryJob
 
 _LINE_KEY = ORDER_ITEMS.key
@@ -33,8 +32,8 @@ class LiveSales(HistoryJob):
         """The ids of the items that a batch may have affected, and the lines they now make."""
         item_history = self.history(ORDER_ITEMS)
         of_arrived_orders = versions_of(item_history, arrived[ORDERS].select(ORDERS.key))
-        keys = materialize(arrived[ORDER_ITEMS].union(of_arrived_orders).select(_LINE_KEY))
-        items = materialize(
+        keys = self.for_this_batch(arrived[ORDER_ITEMS].union(of_arrived_orders).select(_LINE_KEY))
+        items = self.for_this_batch(
             latest_values(versions_of(item_history, keys, nulls_match=True), ORDER_ITEMS)
         )
         orders = latest_values(versions_of(self.history(ORDERS), items.select(ORDERS.key)), ORDERS)
@@ -52,14 +51,16 @@ class DailyRevenue(LiveSales):
     def update(self, arrived: dict[Dataset, DataFrame], batch_id: int) -> None:
         fact = self.table("fact_sales")
         keys, lines = self._rebuild_touched(arrived)
-        lines = materialize(lines)
+        lines = self.for_this_batch(lines)
         if self.result.notes().get("batch", -1) < batch_id:
             entries = [_as_entries(lines, sign=1)]
             if fact.exists():
                 withdrawn = versions_of(fact.read(), keys, nulls_match=True)
                 entries += [_as_entries(withdrawn, sign=-1), self.result.read()]
             sums = named(
-                line_count="sum(line_count)", units="ifnull(sum(units), 0)", revenue=total("revenue")
+                line_count="sum(line_count)",
+                units="ifnull(sum(units), 0)",
+                revenue=total("revenue"),
             )
             totals = union_all(entries).groupBy("order_date", "status").agg(*sums)
             self.result.replace(totals.where("line_count > 0"), notes={"batch": batch_id})

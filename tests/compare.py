@@ -28,7 +28,8 @@ def run_sql(extract: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 def from_models(extract: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement that may name any model, and ``completed`` sales lines."""
-    return run_sql(extract, with_shared_definitions(f"-- uses: models/current_models\n{statement}"))[1]
+    complete = with_shared_definitions(f"-- uses: models/current_models\n{statement}")
+    return run_sql(extract, complete)[1]
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -75,8 +75,9 @@ def write_messy_shop(folder: Path, seed: int = 1) -> str:
     }
     sizes = {"customers": 110, "products": 50, "orders": 650, "order_items": 2800}
     stored = {}
-    for name, make in makers.items():
-        rows = [(*make(), f"{name}.csv", pick(LOAD_TIMES), pick(RUN_IDS)) for _ in range(sizes[name])]
+    for name, size in sizes.items():
+        make = makers[name]
+        rows = [(*make(), f"{name}.csv", pick(LOAD_TIMES), pick(RUN_IDS)) for _ in range(size)]
         again = [(*row[:-3], "copy.csv", pick(LOAD_TIMES), row[-1]) for row in rows[::9]]
         stored[name] = [*rows, *again, *rows[::20]]
 
@@ -96,7 +97,7 @@ def write_messy_shop(folder: Path, seed: int = 1) -> str:
             "order_items.csv": export("order_items"),
         },
         {
-            "customers.csv": ['"id","email",,"email"', *export("customers")[1:]],
+            "customers.csv": ['"${env:HOME}","email",,"email"', *export("customers")[1:]],
             "products.csv": first["products.csv"],
             "Orders.csv": export("orders"),
             "order_items.csv": export("order_items"),
@@ -132,6 +133,6 @@ def _log(chance: random.Random, loaded_before: list[str]) -> list[tuple]:
         status = chance.choice(["SUCCESS", "FAILED", "FAILED", "success"])
         target = chance.choice(["RAW_ORDERS", "RAW_CUSTOMERS", "raw_orders"])
         error = chance.choice([None, f"error {number}"])
-        logged_at = chance.choice(LOAD_TIMES)
-        rows.append(("x.csv", chance.choice("ab"), target, f"r{number}", status, 0, logged_at, error))
+        file_hash, logged_at = chance.choice("ab"), chance.choice(LOAD_TIMES)
+        rows.append(("x.csv", file_hash, target, f"r{number}", status, 0, logged_at, error))
     return rows

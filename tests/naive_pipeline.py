@@ -99,7 +99,7 @@ class NaiveWarehouse:
         return attempts
 
     def merge_fact(self) -> None:
-        """Keep ``(item id, order id, customer id, product id, date, load time)`` per merged line."""
+        """Keep ``(item id, order id, customer id, product id, date, load time)`` per line."""
         orders = self.current(ORDERS)
         watermark = max((line[-1] for line in self.merged_fact), default=datetime.min)
         lines = [

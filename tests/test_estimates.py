@@ -69,8 +69,8 @@ def test_quantiles_are_real_order_values_of_the_right_rank(spark, shop):
 
 
 def test_best_sellers(spark, shop):
-    lines = from_models(shop, "SELECT date_trunc('month', order_date)::DATE, product_id FROM fact_sales")
-    sold = Counter(line for line in lines if None not in line)
+    statement = "SELECT date_trunc('month', order_date)::DATE, product_id FROM fact_sales"
+    sold = Counter(line for line in from_models(shop, statement) if None not in line)
     monthly = Counter(month for month, _ in sold.elements())
     reported = {row[:2]: row[2:] for row in rows_of(queries.approx_best_sellers(spark, shop))}
     assert reported.keys() >= {key for key, n in sold.items() if n >= 0.002 * monthly[key[0]]}

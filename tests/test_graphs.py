@@ -96,7 +96,8 @@ def test_huge_groups_are_not_expanded_into_pairs(spark):
     """Pairing the members of these two groups would take ten billion rows."""
     size = 100_000
     huge = spark.range(2 * size).selectExpr(f"id DIV {size} AS g", f"id % {size} * 64 AS i")
-    members = overlaps.memberships(huge.union(small_frame(spark, [(9, 0), (9, 64)], "g int, i int")), "g", "i")
+    small = small_frame(spark, [(9, 0), (9, 64)], "g bigint, i bigint")
+    members = overlaps.memberships(huge.union(small), "g", "i")
     assert_same_rows(overlaps.overlapping_pairs(members, 3), [(0, 64, 3, 3, 3)])
     counts = overlaps.neighbour_counts(members).groupBy("neighbours").count()
     assert_same_rows(counts, [(size - 1, size)])
@@ -124,7 +125,8 @@ def test_frequent_product_sets(spark, tmp_path):
     orders = [version(n or None, 1, None, chance.choice(statuses)) for n in range(150)]
     products = [None, -5, 9, 9, 9, 10, 10, 2**40, 2**40, 77]
     items = [
-        version(n or None, chance.randrange(155), chance.choice(products), 0, None) for n in range(900)
+        version(n or None, chance.randrange(155), chance.choice(products), 0, None)
+        for n in range(900)
     ]
     extract = write_extract(tmp_path, raw_orders=orders, raw_order_items=items * 2)
     expected = [
@@ -145,7 +147,8 @@ def partition_of(frame):
 def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
     chain = list(range(2**40, 2**40 + 600))
     random.Random(2).shuffle(chain)
-    edges = [*zip(chain, chain[1:]), *((-1, n) for n in range(300)), (900, 901), (901, 900), (950, 950)]
+    edges = [*zip(chain, chain[1:]), *((-1, n) for n in range(300))]
+    edges += [(900, 901), (901, 900), (950, 950)]
     found = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
     assert partition_of(found) == [list(range(-1, 300)), [900, 901], [950], sorted(chain)]
 
@@ -165,7 +168,8 @@ def test_product_communities_describe_their_members(spark, request, shop):
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     rows = queries.product_communities(spark, extract).collect()
     sold = Counter(product for basket in baskets for product in basket)
-    firm = [(a, b) for (a, b), n in shared.items() if n >= max(3, 3 * sold[a] * sold[b] / len(baskets))]
+    by_chance = {(a, b): sold[a] * sold[b] / len(baskets) for a, b in shared}
+    firm = [pair for pair, orders in shared.items() if orders >= max(3, 3 * by_chance[pair])]
     assert sorted(row.product_id for row in rows) == sorted(sold)
     assert {row.product_id for row in rows if row.is_core} == set().union(*firm)
     for row in rows:

@@ -120,7 +120,8 @@ def test_repurchase_probability_is_informative(spark, shop):
 
 def test_forecast_beats_repeating_the_last_week(spark, shop):
     statement = """
-        SELECT category, order_date, sum(quantity) FROM completed JOIN dim_products USING (product_id)
+        SELECT category, order_date, sum(quantity)
+        FROM completed JOIN dim_products USING (product_id)
         WHERE quantity > 0 AND category NOT NULL AND order_date NOT NULL GROUP BY ALL"""
     demand = Counter({row[:2]: row[2] for row in from_models(shop, statement)})
     categories = {category for category, day in demand if HISTORY_START <= day < LAST_QUARTER}

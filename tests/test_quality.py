@@ -71,6 +71,7 @@ def test_a_clean_delivery_passes(spark, tmp_path):
     report = validate_folder(spark, write_drop(tmp_path, **CLEAN_DELIVERY))
     assert report.succeeded
     assert report.record_counts == {name: len(lines) for name, lines in CLEAN_DELIVERY.items()}
+    assert report.previews["products"] == ("10", "Lamp", "Decor", "4.50")
 
 
 def test_an_unreadable_file_outranks_an_earlier_broken_rule(spark, tmp_path):

@@ -10,6 +10,7 @@ from starmill.operators.merge import merge
 from starmill.reports import Interrupted
 from starmill.session import scratch_folder, small_frame
 from starmill.sources import catalog
+from starmill.sources import table as tables
 from starmill.sources.table import Table
 from tests.compare import assert_same_rows
 
@@ -60,6 +61,18 @@ def test_other_columns_and_lost_updates_are_refused(spark, table):
         table.exchange(stale, (), table.stage(frame(spark, (3, "c"))))
 
 
+def test_tidying_removes_only_its_own_unneeded_folders(spark, table, monkeypatch):
+    table.replace(frame(spark, (0, "from an earlier run")))
+    earlier = table.snapshot().folders
+    monkeypatch.setattr(tables, "RETAINED_COMMITS", 1)
+    later_run = Table(spark, table.location)
+    later_run.stage(frame(spark, (1, "never committed")))
+    later_run.replace(frame(spark, (2, "superseded"))).replace(frame(spark, (3, "current")))
+    later_run.tidy()
+    assert table.unused_folders() == earlier
+    assert_same_rows(table.read(), [(3, "current")])
+
+
 def test_a_clone_leaves_its_source_alone(spark, table, tmp_path):
     table.replace(frame(spark, (1, "a")))
     clone = Table(spark, str(tmp_path / "clone")).clone(table.snapshot())
