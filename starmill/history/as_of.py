@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
+from starmill.datasets import CUSTOMERS, INGESTED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
 from starmill.functions.columns import named
 from starmill.functions.dates import day_of, month_of
 from starmill.functions.money import LINE_AMOUNT, as_money, total
@@ -38,6 +38,18 @@ def with_list_prices(fact: DataFrame, product_history: DataFrame) -> DataFrame:
     )
 
 
+def with_country_at_purchase(purchases: DataFrame, customer_history: DataFrame) -> DataFrame:
+    """Add ``country_then``: the customer's country as loaded by the end of the order date.
+
+    The customer dimension holds only current values, so through it a move rewrites past sales.
+    """
+    day = day_of(INGESTED_AT)
+    countries = latest_values(customer_history, CUSTOMERS, per=day).selectExpr(
+        "customer_id", f"{day} AS known_from", "country AS country_then"
+    )
+    return as_of_join(purchases, countries, "customer_id", "order_date", "known_from")
+
+
 def revenue_restatement(order_history: DataFrame, item_history: DataFrame) -> DataFrame:
     """Each month's completed revenue as it stood when the month closed, against today's figure.
 

@@ -12,6 +12,7 @@ from starmill.history.timeline import load_order, states, status_spells, without
 from starmill.operators.joins import skew_join
 from starmill.operators.ordering import exact_median
 from starmill.operators.sets import union_all
+from starmill.operators.versions import latest_versions
 from starmill.session import materialize
 
 
@@ -61,6 +62,29 @@ def attribute_changes(history: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def run_effects(history: DataFrame, dataset: Dataset) -> DataFrame:
+    """What the versions that each run made current amounted to.
+
+    A cosmetic change vanishes in cleaning, and an unchanged version does not even differ as
+    stored. Many of either mean that a source has changed its formatting and is bloating history.
+    """
+    stored = f"struct({listed(dataset.attribute_names)})"
+    clean = record(**{field.name: cleaned(field) for field in dataset.attributes})
+    keyed = history.where(f"{dataset.key} IS NOT NULL")
+    counts = named(
+        new_keys="count_if(was IS NULL)",
+        real_changes=f"count_if(was_clean != {clean})",
+        cosmetic_changes=f"count_if(was_clean = {clean} AND was != {stored})",
+        unchanged_versions=f"count_if(was = {stored})",
+    )
+    return (
+        load_order(history, dataset)
+        .with_previous(latest_versions(keyed, dataset, INGESTED_AT), was=stored, was_clean=clean)
+        .groupBy(*named(dataset=literal(dataset.name), run_id=RUN_ID))
+        .agg(*counts)
+    )
+
+
 def status_transitions(order_history: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and after how many hours."""
     spells = status_spells(order_history, load_order(order_history, ORDERS))

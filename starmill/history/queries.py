@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
 from starmill.history import as_of, changes, maintenance
+from starmill.models.marts import with_country
 from starmill.models.star import Star
 from starmill.operators.sets import union_all
-from starmill.session import in_parallel
+from starmill.session import in_parallel, materialize
 from starmill.sources.extract import read_histories, read_history
 from starmill.sources.warehouse import Warehouse, stored
 
@@ -25,11 +27,12 @@ def customer_history_scd2(spark: SparkSession, extract: str) -> DataFrame:
 
 def attribute_change_feed(spark: SparkSession, extract: str) -> DataFrame:
     """Which attribute changed from what to what, when and in which run, in all four datasets."""
+    return _for_every_dataset(spark, extract, changes.attribute_changes)
 
-    def feed(dataset: Dataset) -> DataFrame:
-        return changes.attribute_changes(read_history(spark, extract, dataset), dataset)
 
-    return union_all(in_parallel(spark, feed, DATASETS))
+def run_change_summary(spark: SparkSession, extract: str) -> DataFrame:
+    """How many new keys, real changes and needless versions each run brought to each dataset."""
+    return _for_every_dataset(spark, extract, changes.run_effects)
 
 
 def order_status_transitions(spark: SparkSession, extract: str) -> DataFrame:
@@ -70,3 +73,17 @@ def sales_at_list_price(spark: SparkSession, extract: str) -> DataFrame:
     """Each sales line with the list price in force on its order date, and its discount."""
     star = Star.of_extract(spark, extract)
     return as_of.with_list_prices(star.fact_sales, star.history(PRODUCTS))
+
+
+def purchases_at_customer_country(spark: SparkSession, extract: str) -> DataFrame:
+    """Each completed order with the customer's country on the order date and today."""
+    star = Star.of_extract(spark, extract)
+    dated = as_of.with_country_at_purchase(materialize(star.purchases), star.history(CUSTOMERS))
+    return with_country(dated, star.dim_customers).withColumnRenamed("country", "country_now")
+
+
+def _for_every_dataset(
+    spark: SparkSession, extract: str, report: Callable[[DataFrame, Dataset], DataFrame]
+) -> DataFrame:
+    histories = read_histories(spark, extract)
+    return union_all(in_parallel(spark, lambda one: report(histories[one], one), DATASETS))

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.monitoring import arrivals, audit
+from starmill.datasets import DATASETS
+from starmill.functions.columns import literal
+from starmill.monitoring import arrivals, audit, deliveries
+from starmill.operators.sets import union_all
+from starmill.sources.archive import trial_files, with_drop_numbers
 from starmill.sources.extract import read_histories, read_log
 
 
@@ -31,3 +35,25 @@ def load_volume_anomalies(spark: SparkSession, extract: str) -> DataFrame:
 def late_arriving_parents(spark: SparkSession, extract: str) -> DataFrame:
     """How often rows arrive before the order, product or customer they name, and by how long."""
     return arrivals.late_parents(read_histories(spark, extract))
+
+
+def delivery_turnover(spark: SparkSession, extract: str) -> DataFrame:
+    """The keys that each delivered file adds, drops and changes against the delivery before."""
+    files = trial_files(spark, extract)
+    return with_drop_numbers(union_all(deliveries.turnover(spark, files, one) for one in DATASETS))
+
+
+def delivery_orphans(spark: SparkSession, extract: str) -> DataFrame:
+    """The orders, products and customers that a drop names before they are stored or delivered."""
+    files, histories = trial_files(spark, extract), read_histories(spark, extract)
+    orphans = union_all(
+        deliveries.unknown_parents(files, child, parent, histories[parent]).selectExpr(
+            "drop",
+            f"{literal(name)} AS relation_name",
+            "parent_id",
+            "records",
+            "int(arrives_in) AS arrives_in_drop",
+        )
+        for name, (child, parent) in arrivals.RELATIONS.items()
+    )
+    return with_drop_numbers(orphans)

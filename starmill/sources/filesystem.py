@@ -86,7 +86,9 @@ class FileSystem:
         return [base_name(path) for path in braced[1:-1].split(separator) if path]
 
     def total_size(self, path: str) -> int:
-        return self._fs.getContentSummary(self._path(path)).getLength()
+        """The bytes under ``path``, which may lie on other storage, as a clone's source can."""
+        target = self._path(path)
+        return target.getFileSystem(self._fs.getConf()).getContentSummary(target).getLength()
 
     def lines(self, path: str) -> Iterator[str]:
         """The lines of a UTF-8 file, fetched one by one. This is only for peeking at its start."""

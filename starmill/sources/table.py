@@ -29,6 +29,9 @@ FILE_NAME = "_metadata.file_name"
 
 # How many commits a slow reader may fall behind before ``tidy`` can take its files away.
 RETAINED_COMMITS = 20
+# Every so many commits, an append packs the folders below this size into one.
+PACKING_INTERVAL = 25
+SMALL_FOLDER_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -125,7 +128,11 @@ class Table:
         """Add ``rows``, creating the table if need be."""
         staged = self.stage(rows)
         base = self.snapshot()
-        return self.exchange(base, (), staged) if base else self.replace(staged)
+        if base is None:
+            return self.replace(staged)
+        if base.version % PACKING_INTERVAL == 0:
+            base = self._packed(base)
+        return self.exchange(base, (), staged)
 
     def exchange(
         self, base: Snapshot, old_files: Collection[str], staged: Staged, notes: dict | None = None
@@ -155,6 +162,15 @@ class Table:
         present = {f"{data}/{name}" for name in self.files.names(data)}
         return sorted(present - set(snapshot.folders if snapshot else ()))
 
+    def _packed(self, snapshot: Snapshot) -> Snapshot:
+        """The same rows in fewer folders, so that years of small loads don't slow every scan."""
+        sizes = {folder: self.files.total_size(folder) for folder in snapshot.folders}
+        small = [folder for folder, size in sizes.items() if size < SMALL_FOLDER_BYTES]
+        if len(small) < 2:
+            return snapshot
+        packed = self.stage(replace(snapshot, folders=small).read(self.spark).hint("rebalance"))
+        return replace(snapshot, folders=[*sorted(sizes.keys() - set(small)), packed.folder])
+
     def _data_files(self, folder: str) -> set[str]:
         return {name for name in self.files.names(folder) if not name.startswith(("_", "."))}
 

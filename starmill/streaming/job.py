@@ -13,9 +13,6 @@ from starmill.functions.columns import literal
 from starmill.session import in_parallel
 from starmill.sources.table import Table
 
-# After so many appended batches, a job's history is rewritten into one folder of full-size files.
-MAX_HISTORY_FOLDERS = 100
-
 
 def read_versions(spark: SparkSession, inbox: str, dataset: Dataset) -> DataFrame:
     """The Parquet files of raw rows that appear anywhere under ``inbox``, as a stream."""
@@ -103,8 +100,7 @@ class HistoryJob(StreamJob):
         table = self.table(dataset.raw_table)
         own_rows = batch.where(f"dataset = {literal(dataset.name)}")
         staged = table.stage(own_rows.selectExpr(*dataset.columns, *LINEAGE))
-        if len(table.append(staged).snapshot().folders) > MAX_HISTORY_FOLDERS:
-            table.replace(table.read())
+        table.append(staged)
         return staged.rows
 
 

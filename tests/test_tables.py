@@ -43,6 +43,14 @@ def test_a_reader_keeps_its_state_while_the_table_moves_on(spark, table):
     assert len(table.unused_folders()) == 2
 
 
+def test_small_appends_are_packed_from_time_to_time(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "PACKING_INTERVAL", 3)
+    for number in range(4):
+        table.append(frame(spark, (number, "a")))
+    assert len(table.snapshot().folders) == 2
+    assert_same_rows(table.read(), [(number, "a") for number in range(4)])
+
+
 def test_a_failed_write_shows_nothing(spark, table):
     table.replace(frame(spark, (1, "a")))
     failing = spark.range(100).selectExpr("id", "string(1 / (id - 99)) AS label")
