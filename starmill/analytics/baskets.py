@@ -62,12 +62,12 @@ def copurchase_rank(baskets: DataFrame, iterations: int = 20) -> DataFrame:
 def product_communities(
     baskets: DataFrame, products: DataFrame, min_orders: int = 3, min_lift: float = 3
 ) -> DataFrame:
-    """Each sold product's community, beside the category that most of that community has.
+    """Each firmly linked product's community, beside the category that most of it has.
 
     Communities form from firm links: products that meet repeatedly, and several times more often
     than their popularity explains. Otherwise chance meetings in big orders, and a best seller that
     turns up in baskets of every kind, would pull everything together. A product without a firm
-    link is not ``is_core``, and joins the community that dominates most of its baskets.
+    link belongs to no group and is not listed.
     """
     edges = (
         pair_affinity(baskets, min_orders)
@@ -78,8 +78,8 @@ def product_communities(
             f"ceil({_WEIGHT_SCALE} * sqrt(confidence_a * confidence_b)) AS weight",
         )
     )
-    core = materialize(communities(edges).withColumnRenamed("node", "item"))
-    members = materialize(with_category(_with_followers(core, baskets), products))
+    labels = communities(edges).withColumnRenamed("node", "product_id")
+    members = materialize(with_category(labels, products))
     summaries = (
         members.groupBy("community", "category")
         .agg(*named(n="count(*)", first="min(product_id)"))
@@ -96,7 +96,6 @@ def product_communities(
         "product_id",
         "community_id",
         "community_size",
-        "is_core",
         "category",
         "main.category AS main_category",
         "main.n / community_size AS main_category_share",
@@ -126,17 +125,3 @@ def similar_products(
             "shared / (groups_a + groups_b - shared) AS similarity",
         )
     )
-
-
-def _with_followers(core: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Extend the communities to all sold products. One that never meets a member stays alone."""
-
-    def commonest(rows: DataFrame, key: str) -> DataFrame:
-        vote = "max_by(community, struct(n, community)) FILTER (WHERE community IS NOT NULL)"
-        counts = rows.groupBy(key, "community").agg(*named(n="count(*)"))
-        return counts.groupBy(key).agg(*named(community=vote))
-
-    dominant = commonest(skew_join(baskets, core, "item"), "group")
-    loose = skew_join(skew_join(baskets, core, "item", "anti"), dominant, "group", "left")
-    followers = commonest(loose, "item").selectExpr("item", "ifnull(community, item)", "false")
-    return core.selectExpr("item AS product_id", "community", "true AS is_core").union(followers)

@@ -170,8 +170,7 @@ def test_product_communities_describe_their_members(spark, request, shop):
     sold = Counter(product for basket in baskets for product in basket)
     by_chance = {(a, b): sold[a] * sold[b] / len(baskets) for a, b in shared}
     firm = [pair for pair, orders in shared.items() if orders >= max(3, 3 * by_chance[pair])]
-    assert sorted(row.product_id for row in rows) == sorted(sold)
-    assert {row.product_id for row in rows if row.is_core} == set().union(*firm)
+    assert sorted(row.product_id for row in rows) == sorted(set().union(*firm))
     for row in rows:
         members = [other for other in rows if other.community_id == row.community_id]
         categories = Counter(member.category for member in members if member.category)
