@@ -8,8 +8,8 @@ from starmill.datasets import Dataset, Kind
 from starmill.functions.columns import listed, record
 from starmill.functions.parsing import is_bad_value, parse
 from starmill.functions.text import text_form
-from starmill.operators.joins import skew_join
-from starmill.operators.versions import latest_versions, versions_of
+from starmill.operators.joins import narrowed_to, skew_join
+from starmill.operators.versions import latest_versions
 
 
 def changed_records(records: DataFrame, history: DataFrame, dataset: Dataset) -> DataFrame:
@@ -21,10 +21,11 @@ def changed_records(records: DataFrame, history: DataFrame, dataset: Dataset) ->
     with null read as empty. So case, spacing and ``4.5`` against ``4.50`` are changes. A null key
     is always new, and each copy of a repeated key is judged against the history alone.
 
-    Only the versions of the delivered keys are ranked, not the whole history.
+    The history is narrowed to the delivered keys as it is scanned, so the shuffles grow with the
+    file and not with the history.
     """
     keyed = records.selectExpr("*", f"{parse(dataset.key, Kind.INTEGER)} AS business_key")
-    delivered = versions_of(history, keyed.selectExpr(f"business_key AS {dataset.key}"))
+    delivered = narrowed_to(history, keyed.selectExpr(f"business_key AS {dataset.key}"))
     as_text = {name: text_form(name) for name in dataset.attribute_names}
     current = latest_versions(delivered, dataset).selectExpr(
         f"{dataset.key} AS business_key", f"{record(**as_text)} AS _stored"

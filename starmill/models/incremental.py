@@ -17,11 +17,10 @@ from starmill.functions.columns import literal
 from starmill.ingestion.lineage import newest_load
 from starmill.models.marts import FACT_COLUMNS, INCREMENTAL_COLUMNS, sales_lines
 from starmill.models.star import Star
-from starmill.operators.joins import skew_join
+from starmill.operators.joins import narrowed_to, skew_join
 from starmill.operators.merge import clustered, merge
 from starmill.operators.sets import copies_on_each_side
-from starmill.operators.versions import latest_values, versions_of
-from starmill.session import materialize
+from starmill.operators.versions import latest_values
 from starmill.sources.table import Table
 
 LINE_KEY = ORDER_ITEMS.key
@@ -36,6 +35,13 @@ def newer_than(rows: DataFrame, watermark: datetime | None) -> DataFrame:
     return rows.where(_exceeds(INGESTED_AT, watermark))
 
 
+def affected_items(history: DataFrame, new_items: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The current values of at least the items that got a version, or whose order may have."""
+    of_new_orders = narrowed_to(history, new_orders.select(ORDERS.key))
+    item_ids = new_items.select(LINE_KEY).union(of_new_orders.select(LINE_KEY))
+    return latest_values(narrowed_to(history, item_ids), ORDER_ITEMS)
+
+
 def changed_lines(star: Star, watermark: datetime | None) -> DataFrame:
     """The sales lines whose item or order was loaded strictly after ``watermark``.
 
@@ -45,11 +51,11 @@ def changed_lines(star: Star, watermark: datetime | None) -> DataFrame:
     if watermark is None:
         return star.lines
     items, orders = star.history(ORDER_ITEMS), star.history(ORDERS)
-    of_new_orders = versions_of(items, newer_than(orders, watermark).select(ORDERS.key))
-    links = materialize(newer_than(items, watermark).union(of_new_orders)[[LINE_KEY, ORDERS.key]])
+    new_items, new_orders = newer_than(items, watermark), newer_than(orders, watermark)
+    order_ids = new_orders.select(ORDERS.key).union(new_items.select(ORDERS.key))
     lines = sales_lines(
-        latest_values(versions_of(items, links.select(LINE_KEY), nulls_match=True), ORDER_ITEMS),
-        latest_values(versions_of(orders, links.select(ORDERS.key)), ORDERS),
+        affected_items(items, new_items, new_orders),
+        latest_values(narrowed_to(orders, order_ids), ORDERS),
     )
     return newer_than(lines, watermark)
 
@@ -57,7 +63,7 @@ def changed_lines(star: Star, watermark: datetime | None) -> DataFrame:
 def merge_lines(
     target: Table, lines: DataFrame, before_commit: Callable[[], None] | None = None
 ) -> None:
-    merge(target, lines.selectExpr(*INCREMENTAL_COLUMNS), [LINE_KEY], before_commit=before_commit)
+    merge(target, lines.selectExpr(*INCREMENTAL_COLUMNS), LINE_KEY, before_commit=before_commit)
 
 
 def merge_changes(
@@ -69,7 +75,7 @@ def merge_changes(
 
 def full_refresh(target: Table, lines: DataFrame) -> None:
     """Replace the target by ``lines``, which is what removes stale rows."""
-    target.replace(clustered(lines.selectExpr(*INCREMENTAL_COLUMNS), [LINE_KEY]))
+    target.replace(clustered(lines.selectExpr(*INCREMENTAL_COLUMNS), LINE_KEY))
 
 
 def pending_changes(target: DataFrame, star: Star) -> DataFrame:

@@ -157,7 +157,7 @@ def merge_upsert(spark: SparkSession, extract: str, batch_start: datetime = MID_
     known = target.read().selectExpr(CUSTOMERS.key, "true AS _known")
     batch = skew_join(star.since(batch_start).dim_customers, known, CUSTOMERS.key, "left")
     action = "IF(_known, 'updated', 'inserted') AS merge_action"
-    merge(target, batch.selectExpr(*CUSTOMERS.columns, action), [CUSTOMERS.key])
+    merge(target, batch.selectExpr(*CUSTOMERS.columns, action), CUSTOMERS.key)
     return target.read()
 
 

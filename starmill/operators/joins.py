@@ -1,4 +1,4 @@
-"""Joins that tolerate hot keys."""
+"""Joins that tolerate hot keys and huge tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.columns import listed
+from starmill.functions.columns import listed, named
+
+# A prime just under 2**28, so that ids with a common stride still spread over the whole bitmap.
+BITMAP_BITS = 268_435_399
 
 
 def skew_join(
@@ -36,6 +39,26 @@ def skew_join(
     return left.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*twins)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
+    """Exactly the rows that match one of ``keys``, on all its columns."""
+    return skew_join(rows, keys.distinct(), keys.columns, "semi", nulls_match)
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of ``keys``, an integer column, and possibly all rows of some other keys.
+
+    This lets a small batch pick its part of a huge table during the scan. A semi join would
+    shuffle the whole table as soon as the batch is too large to broadcast. Here the keys are
+    folded into a bitmap of at most 4.2 million words, whatever their number, so it can always be
+    broadcast; a very large batch only lets more strangers through. Null is a key like any other.
+    """
+    (key,) = keys.columns
+    position = f"pmod(ifnull({key}, 0), {BITMAP_BITS})"
+    word, bit = f"{position} DIV 64", f"shiftleft(1L, int({position} % 64))"
+    bitmap = keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND {bit} & _bits != 0"), "semi")
+
+
 def as_of_join(
     rows: DataFrame, states: DataFrame, key: str, day: str, valid_from: str
 ) -> DataFrame:

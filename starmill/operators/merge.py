@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.columns import listed, literal
-from starmill.operators.joins import skew_join
+from starmill.operators.joins import narrowed_to, skew_join
 from starmill.sources.table import FILE_NAME, Table
 
 # Rewriting less than this is cheaper than finding out whether it has to be rewritten.
@@ -20,19 +20,19 @@ SMALL_FILE_BYTES = 4 << 20
 def merge(
     table: Table,
     rows: DataFrame,
-    keys: Sequence[str],
+    key: str,
     *,
-    replacing: DataFrame | None = None,
+    also_remove: DataFrame | None = None,
     nulls_match: bool = False,
     notes: dict | None = None,
     before_commit: Callable[[], None] | None = None,
 ) -> None:
-    """Replace the stored rows that share a key with ``rows``, and insert the rest.
+    """Replace the stored rows that share a ``key`` with ``rows``, and insert the rest.
 
-    ``replacing`` names the keys to take out, if there are more than ``rows`` brings back; that is
-    how rows are deleted. A null key matches nothing unless ``nulls_match``. ``notes`` are
-    committed together with the rows. ``before_commit`` runs when all data is written but not yet
-    visible, and abandons the merge by raising.
+    Stored rows with a key in ``also_remove`` go even if ``rows`` brings nothing in their place.
+    A null key matches nothing unless ``nulls_match``. ``notes`` are committed together with the
+    rows. ``before_commit`` runs when all data is written but not yet visible, and abandons the
+    merge by raising.
 
     ``rows`` is computed once. The files of a large table are clustered by key, and only those with
     an affected key are rewritten. Ids grow with time, so recent changes leave most files alone.
@@ -42,14 +42,16 @@ def merge(
     is_large = _is_large(table, [staged.folder, *(base.folders if base else ())])
     merged = staged.rows
     if base:
-        outgoing = (staged.rows if replacing is None else replacing).select(*keys)
+        outgoing = staged.rows.select(key)
+        if also_remove is not None:
+            outgoing = outgoing.union(also_remove.select(key)).distinct()
         candidates = base.read(table.spark)
         if is_large:
             old_files = _files_to_rewrite(candidates, outgoing, nulls_match)
             candidates = candidates.where(_in_files(old_files))
-        merged = skew_join(candidates, outgoing, keys, "anti", nulls_match).unionByName(merged)
+        merged = skew_join(candidates, outgoing, key, "anti", nulls_match).unionByName(merged)
     if base or is_large:
-        staged = table.stage(clustered(merged, keys) if is_large else merged)
+        staged = table.stage(clustered(merged, key) if is_large else merged)
     if before_commit:
         before_commit()
     if old_files is None:
@@ -59,9 +61,9 @@ def merge(
     table.tidy()
 
 
-def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def clustered(rows: DataFrame, key: str) -> DataFrame:
     """Arrange rows so that each file covers a narrow range of keys; a hot key spans several."""
-    return rows.repartitionByRange(*keys, F.hash(*rows.columns))
+    return rows.repartitionByRange(key, F.hash(*rows.columns))
 
 
 def _is_large(table: Table, folders: Sequence[str]) -> bool:
@@ -71,9 +73,10 @@ def _is_large(table: Table, folders: Sequence[str]) -> bool:
 
 def _files_to_rewrite(stored: DataFrame, outgoing: DataFrame, nulls_match: bool) -> list[str]:
     """The files with an outgoing key, and the undersized ones, so that those never pile up."""
-    keys = outgoing.columns
-    located = stored.selectExpr(*keys, f"{FILE_NAME} AS _file")
-    touched = skew_join(located, outgoing, keys, "semi", nulls_match).select("_file")
+    (key,) = outgoing.columns
+    located = stored.selectExpr(key, f"xxhash64({key}) AS _hash", f"{FILE_NAME} AS _file")
+    likely = narrowed_to(located, outgoing.selectExpr(f"xxhash64({key}) AS _hash"))
+    touched = skew_join(likely, outgoing, key, "semi", nulls_match).select("_file")
     undersized = stored.where(f"_metadata.file_size < {SMALL_FILE_BYTES}").select(FILE_NAME)
     return [name for (name,) in touched.union(undersized).distinct().collect()]
 

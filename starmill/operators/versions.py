@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from starmill.datasets import INGESTED_AT, RUN_ID, SOURCE_FILE, Dataset, Kind
 from starmill.functions.columns import listed, record
 from starmill.functions.text import cleaned, cleaned_columns
-from starmill.operators.joins import skew_join
 
 
 def version_order(dataset: Dataset) -> list[str]:
@@ -56,8 +55,3 @@ def latest_values(history: DataFrame, dataset: Dataset, per: str | None = None)
     keys = [dataset.key, per] if per else [dataset.key]
     values = history.selectExpr(*cleaned_columns(dataset), INGESTED_AT, RUN_ID)
     return greatest_per_key(values, keys, [INGESTED_AT, RUN_ID, *dataset.attribute_names])
-
-
-def versions_of(history: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
-    """The rows of ``history`` that carry one of ``keys``: the part of it that a batch concerns."""
-    return skew_join(history, keys.distinct(), keys.columns, "semi", nulls_match)

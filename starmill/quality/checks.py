@@ -109,8 +109,8 @@ class Relationship(Check):
 
     def failures(self, read: ReadModel) -> DataFrame:
         # Counting first means that one row per id is shuffled, not one per fact line.
-        references = value_counts(read(self.model), self.column)
-        return self._orphans(references, read).selectExpr("occurrences AS failures")
+        mentions = value_counts(read(self.model), self.column)
+        return self._orphans(mentions, read).selectExpr("occurrences AS failures")
 
     def _orphans(self, rows: DataFrame, read: ReadModel) -> DataFrame:
         parents = read(self.parent).select(self.column)

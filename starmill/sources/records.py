@@ -69,6 +69,8 @@ def text_schema(columns: Sequence[str]) -> str:
 
 def layouts(spark: SparkSession, files: Sequence[LandedFile]) -> list[Layout]:
     """Group dataset files by dataset and header. Only their first lines are read."""
+    if len({(file.drop, file.name) for file in files}) < len(files):
+        raise ValueError("Drops that are read together need folders with different names.")
     groups = defaultdict(list)
     for file in files:
         groups[file.dataset, _header(spark, file)].append(file)

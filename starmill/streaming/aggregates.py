@@ -30,7 +30,7 @@ class _RunningAggregate(StreamJob):
     key: str
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge(self.result, batch, [self.key], nulls_match=True)
+        merge(self.result, batch, self.key, nulls_match=True)
 
 
 class CurrentOrders(_RunningAggregate):

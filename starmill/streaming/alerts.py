@@ -15,10 +15,9 @@ from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS, Dataset
 from starmill.functions.columns import literal, named
 from starmill.history.timeline import split_by_day, status_spells
 from starmill.ingestion.lineage import newest_load
-from starmill.operators.joins import skew_join
+from starmill.operators.joins import narrowed_to, skew_join
 from starmill.operators.merge import merge
 from starmill.operators.sets import union_all
-from starmill.operators.versions import versions_of
 from starmill.streaming.job import HistoryJob
 
 
@@ -43,10 +42,9 @@ class _DeadlineAlerts(HistoryJob):
             f"{deadline} >= {literal(before)} AND {deadline} < {literal(now)}"
         )
         orders = union_all(rows.select(ORDERS.key) for rows in (*arrived.values(), expired))
-        orders = self.for_this_batch(orders.distinct())
-        histories = {one: versions_of(self.history(one), orders) for one in self.datasets}
+        histories = {one: narrowed_to(self.history(one), orders) for one in self.datasets}
         alerts = self.alerts(histories, literal(now))
-        merge(self.result, alerts, [ORDERS.key], replacing=orders, notes={"clock": str(now)})
+        merge(self.result, alerts, ORDERS.key, also_remove=orders, notes={"clock": str(now)})
 
     def deadline(self, start: str) -> str:
         return f"{start} + INTERVAL {self.patience // timedelta(seconds=1)} SECONDS"

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from starmill.datasets import ORDER_ITEMS, ORDERS, Dataset
 from starmill.functions.columns import named
 from starmill.functions.money import total
+from starmill.models.incremental import LINE_KEY, affected_items
 from starmill.models.marts import FACT_COLUMNS, sales_lines
+from starmill.operators.joins import narrowed_to, skew_join
 from starmill.operators.merge import merge
 from starmill.operators.sets import union_all
-from starmill.operators.versions import latest_values, versions_of
+from starmill.operators.versions import latest_values
 from starmill.streaming.job import HistoryJob
 
-_LINE_KEY = ORDER_ITEMS.key
-
 
 class LiveSales(HistoryJob):
     """Keeps ``result`` equal to a full build of the sales fact from all versions seen so far.
@@ -26,18 +26,14 @@ class LiveSales(HistoryJob):
 
     def update(self, arrived: dict[Dataset, DataFrame], batch_id: int) -> None:
         keys, lines = self._rebuild_touched(arrived)
-        merge(self.result, lines, [_LINE_KEY], replacing=keys, nulls_match=True)
+        merge(self.result, lines, LINE_KEY, also_remove=keys, nulls_match=True)
 
     def _rebuild_touched(self, arrived: dict[Dataset, DataFrame]) -> tuple[DataFrame, DataFrame]:
         """The ids of the items that a batch may have affected, and the lines they now make."""
-        item_history = self.history(ORDER_ITEMS)
-        of_arrived_orders = versions_of(item_history, arrived[ORDERS].select(ORDERS.key))
-        keys = self.for_this_batch(arrived[ORDER_ITEMS].union(of_arrived_orders).select(_LINE_KEY))
-        items = self.for_this_batch(
-            latest_values(versions_of(item_history, keys, nulls_match=True), ORDER_ITEMS)
-        )
-        orders = latest_values(versions_of(self.history(ORDERS), items.select(ORDERS.key)), ORDERS)
-        return items.select(_LINE_KEY), sales_lines(items, orders).selectExpr(*FACT_COLUMNS)
+        affected = affected_items(self.history(ORDER_ITEMS), arrived[ORDER_ITEMS], arrived[ORDERS])
+        items = self.for_this_batch(affected)
+        orders = latest_values(narrowed_to(self.history(ORDERS), items.select(ORDERS.key)), ORDERS)
+        return items.select(LINE_KEY), sales_lines(items, orders).selectExpr(*FACT_COLUMNS)
 
 
 class DailyRevenue(LiveSales):
@@ -55,7 +51,8 @@ class DailyRevenue(LiveSales):
         if self.result.notes().get("batch", -1) < batch_id:
             entries = [_as_entries(lines, sign=1)]
             if fact.exists():
-                withdrawn = versions_of(fact.read(), keys, nulls_match=True)
+                likely = narrowed_to(fact.read(), keys)
+                withdrawn = skew_join(likely, keys, LINE_KEY, "semi", nulls_match=True)
                 entries += [_as_entries(withdrawn, sign=-1), self.result.read()]
             sums = named(
                 line_count="sum(line_count)",
@@ -64,7 +61,7 @@ class DailyRevenue(LiveSales):
             )
             totals = union_all(entries).groupBy("order_date", "status").agg(*sums)
             self.result.replace(totals.where("line_count > 0"), notes={"batch": batch_id})
-        merge(fact, lines, [_LINE_KEY], replacing=keys, nulls_match=True)
+        merge(fact, lines, LINE_KEY, also_remove=keys, nulls_match=True)
 
 
 def _as_entries(lines: DataFrame, sign: int) -> DataFrame:

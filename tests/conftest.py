@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from starmill.query_index import ready_made_queries
 from starmill.session import create_session
 from starmill.sources.warehouse import Warehouse
 from tests.builders import write_extract
@@ -15,7 +17,7 @@ def spark(tmp_path_factory):
     session = create_session(
         "starmill-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -53,6 +55,26 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture(scope="module")
+def start_selected(request):
+    """Start a check for each query ``name`` that this module's selected tests ask for.
+
+    Tiny Spark jobs mostly wait, so several run at once. Those that publish names share a lane.
+    """
+    queries = ready_made_queries()
+    cases = [item for item in request.session.items if item.module is request.module]
+    names = [case.callspec.params["name"] for case in cases if hasattr(case, "callspec")]
+    shared_lane, publishing_lane = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+
+    def lane(name: str) -> ThreadPoolExecutor:
+        publishes = ".plans." in queries[name].__module__ or name == "stream_ingest_drops"
+        return publishing_lane if publishes else shared_lane
+
+    yield lambda check: {name: lane(name).submit(check, queries[name]) for name in names}
+    for pool in (shared_lane, publishing_lane):
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

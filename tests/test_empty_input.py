@@ -17,6 +17,11 @@ FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize(("name", "query"), ready_made_queries().items())
-def test_query_without_any_rows(spark, empty_shop, name, query):
-    assert len(query(spark, empty_shop).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.fixture(scope="module")
+def results(spark, empty_shop, start_selected):
+    return start_selected(lambda query: query(spark, empty_shop).collect())
+
+
+@pytest.mark.parametrize("name", ready_made_queries())
+def test_query_without_any_rows(results, name):
+    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)

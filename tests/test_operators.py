@@ -9,12 +9,13 @@ import pytest
 
 from starmill.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS
 from starmill.functions.dates import seconds_between
-from starmill.history import queries as history_queries
 from starmill.history import timeline
 from starmill.models import views
 from starmill.models.star import Star
+from starmill.operators import joins
 from starmill.operators.joins import as_of_join, skew_join
 from starmill.operators.ordering import Ordering, exact_median
+from starmill.query_index import ready_made_queries
 from starmill.session import small_frame
 from tests.builders import history, version
 from tests.compare import assert_matches_plain_sql, assert_same_rows
@@ -47,6 +48,22 @@ def test_skew_join_matches_keys_of_different_widths(spark):
     assert skew_join(narrow, wide, "id").count() == 1
 
 
+def test_narrowing_keeps_every_wanted_key_without_shuffling_the_table(spark, as_if_large, capsys):
+    wanted = [None, -(2**63), -1, 63, 64, 2**63 - 1]
+    keys = small_frame(spark, [[key] for key in wanted], "id bigint")
+    narrowed = joins.narrowed_to(spark.range(100, 5000).union(keys), keys.union(keys))
+    assert_same_rows(narrowed, keys.collect())
+    assert "SortMergeJoin" not in executed_plan(narrowed, capsys)
+
+
+@pytest.mark.parametrize(
+    "name", ["detect_changes", "high_watermark_filter", "stream_items_awaiting_order"]
+)
+def test_strangers_that_pass_the_bitmap_change_no_result(spark, messy_shop, monkeypatch, name):
+    monkeypatch.setattr(joins, "BITMAP_BITS", 101)
+    assert_matches_plain_sql(spark, ready_made_queries()[name], messy_shop)
+
+
 def test_the_fact_join_splits_a_hot_order(spark, as_if_large, configure, capsys):
     configure(
         {
@@ -126,7 +143,7 @@ def test_blocks_do_not_change_neighbours_or_running_sums(spark, block):
 @pytest.mark.parametrize("name", ["customer_history_scd2", "history_compaction"])
 def test_long_timelines_are_split_with_the_same_result(spark, messy_shop, monkeypatch, name):
     monkeypatch.setattr(timeline, "MAX_UNSPLIT_LOADS", 0)
-    assert_matches_plain_sql(spark, getattr(history_queries, name), messy_shop)
+    assert_matches_plain_sql(spark, ready_made_queries()[name], messy_shop)
 
 
 def test_exact_median_across_partitions(spark, as_if_large):

@@ -7,12 +7,17 @@ from starmill.plain_sql import plain_sql
 from starmill.query_index import ready_made_queries
 from tests.compare import assert_matches_plain_sql
 
-STATED = {name: query for name, query in ready_made_queries().items() if plain_sql(query)}
+STATED = [name for name, query in ready_made_queries().items() if plain_sql(query)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, messy_shop, start_selected):
+    return start_selected(lambda query: assert_matches_plain_sql(spark, query, messy_shop))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_on_messy_rows(spark, messy_shop, name):
-    assert_matches_plain_sql(spark, STATED[name], messy_shop)
+def test_query_on_messy_rows(comparisons, name):
+    comparisons[name].result()
 
 
 def test_sales_fact_on_a_realistic_shop(spark, small_shop):

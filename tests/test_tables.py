@@ -89,11 +89,11 @@ def test_a_clone_leaves_its_source_alone(spark, table, tmp_path):
 
 
 def test_merge_updates_inserts_and_deletes(spark, table, merge_route):
-    merge(table, frame(spark, (1, "a"), (2, "b"), (None, "x")), ["id"])
-    merge(table, frame(spark, (2, None), (3, "c"), (None, "y")), ["id"])
+    merge(table, frame(spark, (1, "a"), (2, "b"), (None, "x")), "id")
+    merge(table, frame(spark, (2, None), (3, "c"), (None, "y")), "id")
     assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "c"), (None, "x"), (None, "y")])
     gone = frame(spark, (1, None), (None, None))
-    merge(table, frame(spark), ["id"], replacing=gone, nulls_match=True, notes={"batch": 7})
+    merge(table, frame(spark), "id", also_remove=gone, nulls_match=True, notes={"batch": 7})
     assert_same_rows(table.read(), [(2, None), (3, "c")])
     assert table.notes() == {"batch": 7}
 
@@ -102,17 +102,17 @@ def test_a_stopped_merge_leaves_the_old_rows(spark, table, merge_route):
     def stop():
         raise Interrupted
 
-    merge(table, frame(spark, (1, "a")), ["id"])
+    merge(table, frame(spark, (1, "a")), "id")
     with pytest.raises(Interrupted):
-        merge(table, frame(spark, (1, "b")), ["id"], before_commit=stop)
+        merge(table, frame(spark, (1, "b")), "id", before_commit=stop)
     assert_same_rows(table.read(), [(1, "a")])
 
 
 @pytest.mark.parametrize("merge_route", ["file by file"], indirect=True)
 def test_a_large_merge_keeps_untouched_files(spark, table, merge_route, as_if_large):
-    merge(table, frame(spark, *((n, "old") for n in range(400))), ["id"])
+    merge(table, frame(spark, *((n, "old") for n in range(400))), "id")
     files_before = set(table.read().select("_metadata.file_name").collect())
-    merge(table, frame(spark, (399, "new"), (400, "new")), ["id"])
+    merge(table, frame(spark, (399, "new"), (400, "new")), "id")
     files_after = set(table.read().select("_metadata.file_name").collect())
     assert len(files_before) == 4 and len(files_before - files_after) == 1
     catalog.publish_growing_table("merged_rows", table)
