@@ -13,10 +13,12 @@ def cleaned(field: Field) -> str:
     if field.kind is not Kind.TEXT:
         return field.name
     trimmed = f"trim({field.name})"
-    if not field.fold_case:
-        return trimmed
-    # Without a collation, lower() follows the JVM's locale, and a Turkish one has a dotless i.
-    return f"collate(lower(collate({trimmed}, 'UNICODE')), 'UTF8_BINARY')"
+    return lower_case(trimmed) if field.fold_case else trimmed
+
+
+def lower_case(text: str) -> str:
+    """By Unicode rules alone. A bare ``lower`` follows the JVM's locale, as with a Turkish I."""
+    return f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
 
 
 def cleaned_columns(dataset: Dataset) -> list[str]:

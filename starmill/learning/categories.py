@@ -8,12 +8,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.text import lower_case
 from starmill.session import materialize
 
 HASHED_WORDS = 1 << 16
 SMOOTHING = 0.02
 
-_WORDS = r"regexp_extract_all(lower(ifnull(product_name, '')), r'\p{L}+', 0)"
+_NAME = lower_case("ifnull(product_name, '')")
+_WORDS = rf"regexp_extract_all({_NAME}, r'\pL+', 0)"
 _PRICE_BAND = "concat('price ', ifnull(floor(log2(price)), -1))"
 
 

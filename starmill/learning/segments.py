@@ -21,7 +21,7 @@ def with_segments(rfm_measures: DataFrame, segments: int = 5, seed: int = 7) ->
     points = with_features(measures, FEATURES)
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True)
     points = scaler.fit(points).transform(points)
-    clustering = KMeans(
-        featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01
-    )
+    # Spark's default solver fails when there are fewer distinct points than segments.
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+    clustering.setFeaturesCol("point").setPredictionCol("segment")
     return clustering.fit(points).transform(points).select(*measures.columns, "segment")

@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmill.sources.filesystem import FileSystem
+from starmill.sources.filesystem import FileSystem, write_into
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -59,9 +59,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors. It also tells the optimizer
     the true size of the rows, so later joins broadcast them only if they really are small.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    return write_into(spark, scratch_folder(spark, "rows"), rows)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import cache, partial
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,12 @@ def without_globbing(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def write_into(spark: SparkSession, new_folder: str, rows: DataFrame) -> DataFrame:
+    """Write Parquet into a folder that was just made for it, and return a scan of that."""
+    rows.write.mode("append").parquet(new_folder)
+    return spark.read.schema(rows.schema).parquet(without_globbing(new_folder))
+
+
 def arrow_uri(path: str) -> str:
     """A qualified path as ``pyarrow.fs`` spells it, for tasks that stream bytes themselves."""
     scheme, rest = path.split(":", 1)

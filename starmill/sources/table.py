@@ -23,7 +23,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.functions.columns import listed, literal
-from starmill.sources.filesystem import FileSystem, without_globbing
+from starmill.sources.filesystem import FileSystem, without_globbing, write_into
 
 FILE_NAME = "_metadata.file_name"
 
@@ -111,8 +111,7 @@ class Table:
         if isinstance(rows, Staged):
             return rows
         folder = self.files.make_folder(f"{self.location}/data/{uuid.uuid4().hex}")
-        rows.write.mode("append").parquet(folder)
-        return Staged(folder, self.spark.read.schema(rows.schema).parquet(without_globbing(folder)))
+        return Staged(folder, write_into(self.spark, folder, rows))
 
     def replace(self, rows: DataFrame | Staged, notes: dict | None = None) -> Table:
         """Make ``rows`` the whole content. The old content stays readable until they are ready."""

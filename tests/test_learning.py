@@ -12,7 +12,7 @@ from starmill.datasets import DATASETS
 from starmill.learning import queries
 from starmill.learning.queries import HISTORY_START, LAST_QUARTER, MID_YEAR
 from starmill.plain_sql import plain_sql
-from tests.builders import read_rows, write_extract
+from tests.builders import read_rows, version, write_extract
 from tests.compare import assert_same_rows, from_models, rows_of, run_sql
 
 PURCHASES = """
@@ -152,6 +152,31 @@ def test_proposed_categories_beat_the_commonest_one(spark, shop):
         assert mistakes <= sum(label != commonest for label, _ in held_out) / 2
 
 
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (queries.customer_segments, 2),
+        (queries.product_recommendations, 0),
+        (queries.order_cancellation_risk, 1),
+        (queries.customer_repurchase_model, 2),
+        (queries.product_category_fill, 1),
+    ],
+)
+def test_a_shop_with_next_to_nothing_to_learn_from(spark, tmp_path, query, rows):
+    day = MID_YEAR - timedelta(1)
+    extract = write_extract(
+        tmp_path,
+        raw_products=[version(1, "Lamp", "Decor", None), version(2, None, None, None)],
+        raw_orders=[
+            *(version(n, n, day, "completed") for n in (1, 2)),
+            version(3, None, MID_YEAR, "cancelled"),
+        ],
+        raw_order_items=[version(n, n, 1, 1, None) for n in (1, 2)],
+    )
+    result = rows_of(query(spark, extract))
+    assert len(result) == rows and all(row[-1] is not None for row in result)
+
+
 @pytest.mark.parametrize(
     ("query", "first_hidden_day", "outcome"),
     [
