@@ -20,7 +20,7 @@ from starmill.plans.environment import Environment
 from starmill.plans.sampling import write_sample
 from starmill.quality.deliveries import validate_folder
 from starmill.query_index import ready_made_queries
-from starmill.reports import Report
+from starmill.reports import JobFailed, Report
 from starmill.session import create_session, small_frame
 from starmill.sources.landing import dataset_files
 from starmill.sources.warehouse import Warehouse
@@ -96,6 +96,7 @@ def rollback(spark: SparkSession, args: Namespace) -> None:
     effects = maintenance.roll_back(warehouse, run_ids)
     warehouse.publish_raw()
     effects.groupBy("dataset", "effect").count().show()
+    print("Rebuild each target with --full-refresh; a merge does not see removed rows.")
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -173,14 +174,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = make_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmill").setLevel(logging.INFO)
-    report = args.run(create_session(), args)
-    if report is None:
-        return 0
-    print(*report.details(), sep="\n")
-    if report.succeeded:
-        return 0
-    print(f"Failed: {report.error}", file=sys.stderr)
-    return 1
+    try:
+        if report := args.run(create_session(), args):
+            print(*report.details(), sep="\n")
+            report.raise_on_failure()
+    except (JobFailed, FileNotFoundError) as error:
+        print(f"Failed: {error}", file=sys.stderr)
+        return 1
+    return 0
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

@@ -5,13 +5,13 @@ Every name is a view or an external table, so no catalog operation ever removes
 
 from __future__ import annotations
 
-from collections import defaultdict
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starmill.functions.columns import listed, literal
-from starmill.sources.table import Table
+from starmill.sources.table import Table, write_id
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -20,44 +20,57 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace a view, unless it already has this very query."""
-    if spark.catalog.tableExists(name) and _describe(spark, name).get("View Text") == query:
-        return
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    if _describe(spark, name).get("View Text") != query:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
 def publish_rebuilt_table(name: str, table: Table) -> None:
     """Point an external table at the one folder that a full rebuild has written."""
-    spark, snapshot = table.spark, table.snapshot()
+    snapshot = table.snapshot()
     (folder,) = snapshot.folders
-    if spark.catalog.tableExists(name):
-        if (kind := _describe(spark, name)["Type"]) != "EXTERNAL":
-            raise ValueError(f"The name {name} is taken by a {kind} table.")
-        columns = spark.sql(f"DESCRIBE TABLE {name}").collect()
-        if listed(f"{column} {data_type}" for column, data_type, _ in columns) == snapshot.schema:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
-            return
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({snapshot.schema}) USING parquet LOCATION {literal(folder)}")
+    if not _define_table(table.spark, name, snapshot.schema, f"LOCATION {literal(folder)}"):
+        table.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
 
 
 def publish_growing_table(name: str, table: Table) -> None:
     """Name a table that appends or merges have spread over many folders.
 
-    The name is a view over the committed files, so readers switch to a new state in one step.
+    Each folder becomes a partition of the helper table ``<name>__writes``. The name itself is a
+    view of the committed partitions, so readers switch to a new state in one step.
     """
-    snapshot = table.snapshot()
-    siblings = defaultdict(list)
-    for folder in snapshot.folders:
-        parent, child = folder.rsplit("/", 1)
-        siblings[parent].append(child)
+    spark, snapshot, helper = table.spark, table.snapshot(), f"{name}__writes"
+    writes = {literal(found): path for path in snapshot.folders if (found := write_id(path))}
+    sources = [f"parquet.`{path}` WHERE" for path in snapshot.folders if not write_id(path)]
+    if writes:
+        sources.append(f"{helper} WHERE _write IN ({listed(writes)}) AND")
     columns = listed(StructType.fromDDL(snapshot.schema).names)
-    patterns = [f"{parent}/{{{','.join(children)}}}" for parent, children in siblings.items()]
-    scans = [
-        f"SELECT {columns} FROM parquet.`{pattern}` WHERE {snapshot.live_files}"
-        for pattern in patterns
-    ]
-    publish_view(table.spark, name, " UNION ALL ".join(scans))
+    query = " UNION ALL ".join(f"SELECT {columns} FROM {s} {snapshot.live_files}" for s in sources)
+    if _describe(spark, name).get("View Text") == query:
+        return
+    if writes:
+        layout = f"PARTITIONED BY (_write) LOCATION {literal(table.location)}"
+        _define_table(spark, helper, f"{snapshot.schema}, _write string", layout)
+        parts = [f"PARTITION (_write = {one}) LOCATION {literal(writes[one])}" for one in writes]
+        spark.sql(f"ALTER TABLE {helper} ADD IF NOT EXISTS {' '.join(parts)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def _define_table(spark: SparkSession, name: str, schema: str, layout: str) -> bool:
+    """Create an external table unless it exists with these columns, and say whether it did."""
+    if existing := _describe(spark, name):
+        if existing["Type"] != "EXTERNAL":
+            raise ValueError(f"The name {name} is taken by a {existing['Type']} table.")
+        if existing["Columns"] == schema:
+            return False
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout}")
+    return True
 
 
 def _describe(spark: SparkSession, name: str) -> dict[str, str]:
-    return {item: value for item, value, _ in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    """What the catalog says about a name, without touching its files; empty if it is unknown."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    rows = [(item, value) for item, value, _ in spark.sql(f"DESCRIBE EXTENDED {name}").collect()]
+    columns = takewhile(lambda row: row[0].isidentifier(), rows)
+    return {**dict(rows), "Columns": listed(f"{column} {kind}" for column, kind in columns)}

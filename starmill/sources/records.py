@@ -46,17 +46,20 @@ class Layout:
         """The first field whose header is exactly ``name``."""
         return self.columns[self.header.index(name)] if name in self.header else None
 
-    def read(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame:
-        """The records: ``drop``, then the leading fields as text under the given names."""
-        columns = columns or self.columns
-        # Spark skips blank lines before it looks for a header, so a blank one is already gone.
+    def read(self, spark: SparkSession, by_position: bool = False) -> DataFrame:
+        """``drop``, then as text the fields under the header, or else the dataset's columns."""
+        columns = self.dataset.columns if by_position else self.columns
+        # Spark logs a warning for every file whose header differs from the names it is read under.
+        names = self.header if list(self.header) == self.dataset.columns else columns
+        # It skips blank lines before it looks for a header, so a blank one is already gone.
         has_header = self.header != ()
         records = (
-            spark.read.schema(text_schema(columns))
+            spark.read.schema(text_schema(names))
             .options(header=has_header, **CSV_DIALECT)
             .csv(_exact_paths(self.files))
         )
-        return records.selectExpr(f"{_drop_of_row(self.files)} AS drop", *columns)
+        renamed = [f"{name} AS {column}" for name, column in zip(names, columns, strict=True)]
+        return records.selectExpr(f"{_drop_of_row(self.files)} AS drop", *renamed)
 
 
 def positional_names(width: int) -> list[str]:
@@ -87,7 +90,7 @@ def read_by_position(
     own_layouts = layouts(spark, [file for file in files if file.dataset == dataset])
     if not own_layouts:
         return small_frame(spark, [], text_schema(["drop", *dataset.columns]))
-    return union_all(layout.read(spark, dataset.columns) for layout in own_layouts)
+    return union_all(layout.read(spark, by_position=True) for layout in own_layouts)
 
 
 def read_numbered_lines(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:

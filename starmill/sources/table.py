@@ -15,6 +15,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import deque
 from collections.abc import Collection
@@ -34,6 +35,12 @@ PACKING_INTERVAL = 25
 SMALL_FOLDER_BYTES = 128 << 20
 
 
+def write_id(folder: str) -> str | None:
+    """The ID of a folder that some table has staged; None for cloned data from elsewhere."""
+    found = re.search(r"/data/([0-9a-f]{32})$", folder)
+    return found[1] if found else None
+
+
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written but not yet part of the table, and a scan of them."""

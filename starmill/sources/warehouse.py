@@ -11,6 +11,7 @@ from starmill.datasets import DATASETS, LOG_TABLE, Dataset
 from starmill.session import in_parallel, scratch_folder, small_frame
 from starmill.sources import catalog
 from starmill.sources.extract import SCHEMAS, source_snapshot
+from starmill.sources.filesystem import without_globbing
 from starmill.sources.table import Table
 
 RAW_SCHEMA = "RAW"
@@ -25,6 +26,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, location: str, catalog_prefix: str = ""):
+        if without_globbing(location) != location:
+            raise ValueError(f"The catalog would read the location {location!r} as a pattern.")
         self.spark = spark
         self.location = location.rstrip("/")
         self.catalog_prefix = catalog_prefix
