@@ -4,7 +4,9 @@ WITH RECURSIVE holders AS (
     WHERE customer_id IS NOT NULL AND email != ''
     QUALIFY count(*) OVER (PARTITION BY email) <= 10
 ),
-links AS (SELECT a.customer_id AS a, b.customer_id AS b FROM holders a JOIN holders b USING (email)),
+links AS (
+    SELECT a.customer_id AS a, b.customer_id AS b FROM holders a JOIN holders b USING (email)
+),
 reached(customer_id, other) AS (
     SELECT customer_id, customer_id FROM stg_customers WHERE customer_id IS NOT NULL
     UNION

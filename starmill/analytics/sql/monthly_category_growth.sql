@@ -10,6 +10,8 @@ SELECT n.*, m.revenue AS prior_month_revenue, y.revenue AS prior_year_revenue,
     CASE WHEN y.revenue > 0 THEN (n.revenue - y.revenue)::DOUBLE / y.revenue END AS year_growth
 FROM monthly n
 LEFT JOIN monthly m
-    ON m.category IS NOT DISTINCT FROM n.category AND m.month_start = n.month_start - INTERVAL 1 MONTH
+    ON m.category IS NOT DISTINCT FROM n.category
+    AND m.month_start = n.month_start - INTERVAL 1 MONTH
 LEFT JOIN monthly y
-    ON y.category IS NOT DISTINCT FROM n.category AND y.month_start = n.month_start - INTERVAL 1 YEAR
+    ON y.category IS NOT DISTINCT FROM n.category
+    AND y.month_start = n.month_start - INTERVAL 1 YEAR

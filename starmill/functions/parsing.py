@@ -43,7 +43,7 @@ def is_number(text: str) -> str:
 
 
 def is_positive_number(text: str) -> str:
-    """Judged on the digits, so that no number is too long or too small to be judged."""
+    """Read off the digits, so that no number is too long or too close to zero."""
     return f"({is_number(text)} AND {text} RLIKE '^[+0.]*[1-9]')"
 
 

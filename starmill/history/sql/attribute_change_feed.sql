@@ -5,7 +5,8 @@ WITH states AS (
         PARTITION BY dataset, business_key, loaded_at ORDER BY version_no DESC) = 1
 ),
 steps AS (
-    SELECT *, lag(cleaned_values) OVER (PARTITION BY dataset, business_key ORDER BY loaded_at) AS old
+    SELECT *, lag(cleaned_values) OVER (PARTITION BY dataset,
+        business_key ORDER BY loaded_at) AS old
     FROM states QUALIFY old IS NOT NULL
 )
 FROM (

@@ -19,7 +19,7 @@ def changed_records(records: DataFrame, history: DataFrame, dataset: Dataset) ->
 
     The file's text is compared with the stored value written as text, before any cleaning and
     with null read as empty. So case, spacing and ``4.5`` against ``4.50`` are changes. A null key
-    is always new, and each copy of a repeated key is judged against the history alone.
+    is always new, and each copy of a repeated key is compared with the history alone.
 
     The history is narrowed to the delivered keys as it is scanned, so the shuffles grow with the
     file and not with the history.

@@ -57,9 +57,9 @@ def _split(records: DataFrame, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
         )
         for field in dataset.typed_fields
     }
-    judged = fields.selectExpr("*", row_per_match(reasons.items(), keep_unmatched=True))
-    sound = judged.where("bad_value IS NULL")
-    bad = judged.where("bad_value IS NOT NULL")
+    examined = fields.selectExpr("*", row_per_match(reasons.items(), keep_unmatched=True))
+    sound = examined.where("bad_value IS NULL")
+    bad = examined.where("bad_value IS NOT NULL")
     return (
         sound.selectExpr(*_POSITION, *map(typed_column, dataset.fields)),
         bad.select(*_POSITION, "column_name", "expected_type", "bad_value", "line_text"),

@@ -17,7 +17,8 @@ compared AS (
     LEFT JOIN stored USING (dataset, business_key)
     GROUP BY ALL
 )
-SELECT drop_no, dataset, business_key, CASE WHEN is_new THEN 'new' ELSE 'changed' END AS change_type,
+SELECT drop_no, dataset, business_key,
+    CASE WHEN is_new THEN 'new' ELSE 'changed' END AS change_type,
     CASE WHEN NOT is_new THEN differing END AS changed_columns
 FROM compared
 WHERE is_new OR differing IS NOT NULL

@@ -1,4 +1,5 @@
 -- uses: sources/landed_records
-SELECT drop_no, file_name, line_no, column_name, kind AS expected_type, value AS bad_value, line_text
+SELECT drop_no, file_name, line_no, column_name, kind AS expected_type, value AS bad_value,
+    line_text
 FROM cells
 WHERE is_bad

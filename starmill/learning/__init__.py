@@ -1 +1 @@
-"""Models learned from the star schema. Each holds out later or other rows to be judged on."""
+"""Models learned from the star schema. Each holds out later or other rows to be scored on."""

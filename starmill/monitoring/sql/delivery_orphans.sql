@@ -4,7 +4,8 @@ WITH mentions AS (
     SELECT drop_no, relation_name, parent, as_integer AS parent_id, count(*) AS records
     FROM cells JOIN (VALUES
         ('item_order', 'order_items', 2, 'orders'), ('item_product', 'order_items', 3, 'products'),
-        ('order_customer', 'orders', 2, 'customers')) AS t(relation_name, dataset, column_no, parent)
+        ('order_customer', 'orders', 2, 'customers'))
+            AS t(relation_name, dataset, column_no, parent)
         USING (dataset, column_no)
     WHERE as_integer IS NOT NULL
     GROUP BY ALL

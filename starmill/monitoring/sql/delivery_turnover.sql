@@ -8,10 +8,13 @@ WITH keyed AS (
     GROUP BY ALL
 ),
 successive AS (
-    SELECT drop_no, dataset, file_id, lag(file_id) OVER (PARTITION BY dataset ORDER BY drop_no) AS prior
+    SELECT drop_no, dataset, file_id,
+        lag(file_id) OVER (PARTITION BY dataset ORDER BY drop_no) AS prior
     FROM dataset_files QUALIFY prior IS NOT NULL
 ),
-earlier AS (SELECT drop_no, dataset, key, variants FROM successive JOIN keyed k ON k.file_id = prior),
+earlier AS (
+    SELECT drop_no, dataset, key, variants FROM successive JOIN keyed k ON k.file_id = prior
+),
 later AS (SELECT drop_no, dataset, key, variants FROM successive JOIN keyed USING (file_id))
 SELECT drop_no, dataset, count(*) FILTER (earlier.variants IS NULL) AS added_keys,
     count(*) FILTER (later.variants IS NULL) AS dropped_keys,

@@ -4,7 +4,8 @@ WITH links AS (
         min(loaded_at) AS linked_at
     FROM raw_rows JOIN (VALUES
         ('item_order', 'order_items', 2, 'orders'), ('item_product', 'order_items', 3, 'products'),
-        ('order_customer', 'orders', 2, 'customers')) AS t(relation_name, dataset, column_no, parent)
+        ('order_customer', 'orders', 2, 'customers'))
+            AS t(relation_name, dataset, column_no, parent)
         USING (dataset)
     WHERE business_key IS NOT NULL AND parent_id IS NOT NULL
     GROUP BY ALL

@@ -6,7 +6,8 @@ WITH logged AS (
     FROM ingestion_file_log GROUP BY ALL
 ),
 found AS (
-    SELECT run_id, upper('raw_' || dataset) AS target_table, count(*) AS n FROM raw_rows GROUP BY ALL
+    SELECT run_id, upper('raw_' || dataset) AS target_table, count(*) AS n FROM raw_rows
+    GROUP BY ALL
 )
 SELECT run_id, target_table, logged_rows, coalesce(failures, 0) AS failed_attempts,
     coalesce(n, 0) AS stored_rows,

@@ -1,5 +1,7 @@
 -- uses: history/raw_cells
-WITH loaded AS (SELECT dataset, loaded_at::DATE AS load_day, count(*) AS n FROM raw_rows GROUP BY ALL),
+WITH loaded AS (
+    SELECT dataset, loaded_at::DATE AS load_day, count(*) AS n FROM raw_rows GROUP BY ALL
+),
 days AS (
     SELECT dataset, load_day, coalesce(n, 0) AS row_count
     FROM (SELECT dataset,

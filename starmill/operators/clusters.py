@@ -76,7 +76,7 @@ def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Point each node at the node with the lowest lot among those its task can connect it to."""
 
-    def contract_partition(batches):
+    def leaders_in_partition(batches):
         batches = list(batches)
         if not batches:
             return
@@ -103,7 +103,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         edges.selectExpr(_BOTH_WAYS)
         .hint("rebalance", "node")
         .selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_lot" for end in ("node", "other")))
-        .mapInArrow(contract_partition, "node bigint, leader bigint, lot bigint")
+        .mapInArrow(leaders_in_partition, "node bigint, leader bigint, lot bigint")
         .groupBy("node")
         .agg(*named(component="min_by(leader, lot)"))
     )

@@ -2,7 +2,8 @@
 -- uses: quality/check_failures
 -- uses: plans/model_sizes
 WITH skipped AS (
-    SELECT DISTINCT unnest(['dim_date', 'fact_sales', 'fact_sales_incremental']) AS model, true AS gone
+    SELECT DISTINCT unnest(['dim_date', 'fact_sales', 'fact_sales_incremental']) AS model,
+        true AS gone
     FROM check_failures c WHERE c.model = 'int_orders_deduped' AND failures > 0
 ),
 steps(model, column_name, step_name, result, n) AS (

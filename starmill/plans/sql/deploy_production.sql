@@ -11,7 +11,8 @@ mart_rows(model, moment, content) AS (
         to_json(row(product_id, product_name, category, price))::TEXT
     FROM products_at
     UNION ALL SELECT DISTINCT 'dim_date', moment, order_date::TEXT FROM orders_at
-    UNION ALL SELECT model, moment, row(order_item_id, order_id, customer_id, product_id, order_date,
+    UNION ALL SELECT model, moment, row(order_item_id, order_id, customer_id, product_id,
+        order_date,
         status, quantity, unit_price, if(model = 'fact_sales', NULL, _ingestion_timestamp))::TEXT
     FROM (
         SELECT 'fact_sales' AS model, * FROM lines_at

@@ -1,6 +1,7 @@
 -- The rows, keys and null cells of every model after a first build.
 model_cells(model, key, filled) AS (
-    SELECT 'stg_customers', customer_id, [*COLUMNS(*)] FROM (SELECT COLUMNS(*)::TEXT FROM stg_customers)
+    SELECT 'stg_customers', customer_id, [*COLUMNS(*)]
+    FROM (SELECT COLUMNS(*)::TEXT FROM stg_customers)
     UNION ALL SELECT 'stg_products', product_id, [*COLUMNS(*)]
     FROM (SELECT COLUMNS(*)::TEXT FROM stg_products)
     UNION ALL SELECT 'stg_orders', order_id, [*COLUMNS(*)]

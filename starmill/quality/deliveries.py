@@ -128,7 +128,7 @@ def validate_folders(spark: SparkSession, folders: Sequence[str]) -> list[Delive
     def records(drop: str, dataset: Dataset) -> int:
         return counts.get((drop, dataset.name, "", _EVERY_RECORD), 0)
 
-    def judge(drop: str, rule: Rule) -> Verdict:
+    def verdict_on(drop: str, rule: Rule) -> Verdict:
         layout = layout_of.get((drop, rule.dataset))
         if layout is None:
             return Verdict(rule, MISSING_FILE)
@@ -145,7 +145,7 @@ def validate_folders(spark: SparkSession, folders: Sequence[str]) -> list[Delive
             drop,
             record_counts={file.dataset.name: records(drop, file.dataset) for file in own_files},
             previews={file.dataset.name: first_record(spark, file) for file in own_files},
-            verdicts=[judge(drop, rule) for rule in RULES],
+            verdicts=[verdict_on(drop, rule) for rule in RULES],
         )
 
     return [report(drop_name(spark, folder)) for folder in folders]

@@ -23,7 +23,8 @@ required_cells AS (
     FROM both_facts
 ),
 check_failures(model, column_name, check_name, failures) AS (
-    SELECT model, column_name, 'not_null', count(*) FILTER (is_null) FROM required_cells GROUP BY ALL
+    SELECT model, column_name, 'not_null', count(*) FILTER (is_null) FROM required_cells
+    GROUP BY ALL
     UNION ALL
     SELECT 'dim_customers', 'customer_id', 'unique', count(*)
     FROM (SELECT 1 FROM dim_customers GROUP BY customer_id HAVING count(customer_id) > 1)

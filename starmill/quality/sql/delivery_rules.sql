@@ -10,7 +10,7 @@ rules(rule_no, dataset, column_name, rule_name) AS (VALUES
     (13, 'order_items', 'product_id', 'not_null'), (14, 'order_items', 'quantity', 'positive'),
     (15, 'order_items', 'unit_price', 'positive')
 ),
-judged AS (
+examined AS (
     SELECT drop_no, rules.*, value, coalesce(as_integer::TEXT, value) AS key_text,
         CASE rule_name WHEN 'not_null' THEN value IS NULL
             WHEN 'positive' THEN NOT is_number OR try_cast(value AS DOUBLE) <= 0

@@ -4,7 +4,7 @@ WITH counts AS (
     SELECT drop_no, rule_no,
         CASE WHEN rule_name = 'unique' THEN count(*) - count(DISTINCT [key_text])
             ELSE count(*) FILTER (offends) END AS failures
-    FROM judged GROUP BY drop_no, rule_no, rule_name
+    FROM examined GROUP BY drop_no, rule_no, rule_name
 ),
 outcomes AS (
     SELECT drop_no, rule_no, dataset, column_name, rule_name,
@@ -13,7 +13,8 @@ outcomes AS (
             WHEN failures IS NULL THEN 'missing_column'
             WHEN failures > 0 THEN 'failed' ELSE 'passed' END AS outcome,
         failures
-    FROM (SELECT *, unnest((SELECT list(DISTINCT drop_no) FROM landing_files)) AS drop_no FROM rules)
+    FROM (SELECT *,
+        unnest((SELECT list(DISTINCT drop_no) FROM landing_files)) AS drop_no FROM rules)
     LEFT JOIN dataset_files USING (drop_no, dataset)
     LEFT JOIN counts USING (drop_no, rule_no)
 )

@@ -18,14 +18,17 @@ COPY_BYTES = 8 << 20
 
 
 def restore_drops(files: DataFrame, lines: DataFrame, landing_area: str) -> list[str]:
-    """Write one folder per drop under ``landing_area`` and return the folders in order of arrival.
+    """Write a new folder per drop under ``landing_area``, and return them in order of arrival.
 
     A file is its header and then its lines by ``line_id``, each followed by LF; a null header
     means a file without bytes. Spark sorts the lines into ranges, so a huge file is sorted and
     encoded by many tasks. One task per file then only strings the finished parts together.
     """
     spark = files.sparkSession
-    landing_area = FileSystem(spark, landing_area).qualify(landing_area)
+    storage = FileSystem(spark, landing_area)
+    listing = files.select("file_id", "drop_no", "file_path", "header_line").collect()
+    numbers = sorted({file.drop_no for file in listing})
+    folders = {no: storage.make_folder(f"{landing_area}/{no:06d}") for no in numbers}
     parts = f"{scratch_folder(spark, 'parts')}/lines"
     (
         lines.orderBy("file_id", "line_id")
@@ -33,10 +36,9 @@ def restore_drops(files: DataFrame, lines: DataFrame, landing_area: str) -> list
         .write.partitionBy("file_id")
         .text(parts)
     )
-    listing = files.select("file_id", "drop_no", "file_path", "header_line").collect()
     assemblies = [
         (
-            arrow_uri(f"{landing_area}/{drop_no:06d}/{_within_drop(file_path)}"),
+            arrow_uri(f"{folders[drop_no]}/{_within_drop(file_path)}"),
             arrow_uri(f"{parts}/file_id={file_id}"),
             header,
         )
@@ -44,9 +46,9 @@ def restore_drops(files: DataFrame, lines: DataFrame, landing_area: str) -> list
     ]
     _assemble(
         small_frame(spark, assemblies, "target string, parts string, header string"),
-        drafts_uri=arrow_uri(f"{landing_area}/.drafts"),
+        drafts_uri=arrow_uri(storage.qualify(f"{landing_area}/.drafts")),
     )
-    return [f"{landing_area}/{no:06d}" for no in sorted({file.drop_no for file in listing})]
+    return list(folders.values())
 
 
 def restore_extract(spark: SparkSession, extract: str, landing_area: str) -> list[str]:

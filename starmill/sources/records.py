@@ -7,7 +7,7 @@ is trimmed. Empty and missing fields are null, extra fields are dropped, blank l
 
 from __future__ import annotations
 
-import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import closing
@@ -26,6 +26,7 @@ from starmill.sources.landing import LandedFile
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,]*)),')
 _FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
 
 
@@ -133,8 +134,8 @@ def _header(spark: SparkSession, file: LandedFile) -> tuple[str | None, ...]:
 
 
 def _split(line: str) -> tuple[str | None, ...]:
-    fields = next(csv.reader([line])) if line.strip(" \t") else ()
-    return tuple(field or None for field in fields)
+    fields = _FIELD.findall(f"{line},") if line.strip(" \t") else ()
+    return tuple(quoted.replace('""', '"') or bare or None for quoted, bare in fields)
 
 
 def _exact_paths(files: Sequence[LandedFile]) -> list[str]:

@@ -20,7 +20,7 @@ def logged(warehouse):
     return warehouse.log.read().select("file_name", "status", "rows_loaded")
 
 
-def test_changes_are_judged_on_text_against_the_current_version(spark):
+def test_changes_are_detected_on_text_against_the_current_version(spark):
     price = Decimal("4.50")
     stored = [
         version(1, "Lamp", "", price),
