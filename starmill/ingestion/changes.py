@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from starmill.datasets import Dataset, Kind
-from starmill.functions.columns import listed, record
+from pyspark.sql import DataFrame, SparkSession
+
+from starmill.datasets import DATASETS, Dataset, Kind
+from starmill.functions.columns import listed, literal, record
 from starmill.functions.parsing import is_bad_value, parse
 from starmill.functions.text import text_form
 from starmill.operators.joins import narrowed_to, skew_join
+from starmill.operators.sets import union_all
 from starmill.operators.versions import latest_versions
+from starmill.sources.landing import LandedFile
+from starmill.sources.records import read_by_position
 
 
 def changed_records(records: DataFrame, history: DataFrame, dataset: Dataset) -> DataFrame:
@@ -45,9 +50,13 @@ def changed_records(records: DataFrame, history: DataFrame, dataset: Dataset) ->
     )
 
 
-def loadable_records(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Leave out every drop whose file has a bad value, since the loader would reject it whole."""
-    any_bad_value = " OR ".join(map(is_bad_value, dataset.typed_fields))
-    rejected = records.where(any_bad_value).select("drop").distinct()
-    # One row per listed folder at most, so the broadcast does not grow with the files.
-    return records.join(rejected.hint("broadcast"), "drop", "anti")
+def loadable_files(spark: SparkSession, files: Sequence[LandedFile]) -> list[LandedFile]:
+    """The dataset files without a bad value; the loader would reject each of the others whole."""
+
+    def bad_records(dataset: Dataset) -> DataFrame:
+        any_bad_value = " OR ".join(map(is_bad_value, dataset.typed_fields))
+        records = read_by_position(spark, files, dataset).where(any_bad_value)
+        return records.selectExpr("drop", f"{literal(dataset.file_name)} AS file_name")
+
+    rejected = set(map(tuple, union_all(map(bad_records, DATASETS)).distinct().collect()))
+    return [file for file in files if (file.drop, file.name) not in rejected]

@@ -34,13 +34,14 @@ BULK_RUN_ID = "run_001"
 
 @dataclass(frozen=True)
 class FileLoad:
-    """What became of one file. It has either staged rows or an error."""
+    """What became of one file. It has staged rows or an error, which a ``crash`` may explain."""
 
     file: LandedFile
     lineage: Lineage
     rows_loaded: int = 0
     staged: Staged | None = None
     error: str | None = None
+    crash: Exception | None = None
 
     @property
     def status(self) -> str:
@@ -93,7 +94,8 @@ def ingest_folder(
     """Load one drop under a new run ID, appending only new and changed rows.
 
     Files whose bytes have loaded before are skipped without a log row, unless ``force`` is set.
-    The first file that fails is logged and ends the run; earlier files stay loaded.
+    The first file that fails is logged and ends the run; earlier files stay loaded. Bad values
+    give a failed report. Any other failure is raised once it is logged, as a retry may well work.
 
     Rows are committed before their log row, and ``before_logging`` is called in between. A run
     that stops there loses nothing: the next one compares the file again and finds its rows stored.
@@ -110,7 +112,10 @@ def ingest_folder(
     lineages = {file: Lineage(file.name, next(times), run_id) for file in due}
 
     def prepare(file: LandedFile) -> tuple[FileLoad, Staged]:
-        load = _prepare(warehouse.raw(file.dataset), file, lineages[file], changes_only=True)
+        try:
+            load = _prepare(warehouse.raw(file.dataset), file, lineages[file], changes_only=True)
+        except (Py4JJavaError, PySparkException) as crash:
+            load = FileLoad(file, lineages[file], error=str(crash), crash=crash)
         entry = load.log_entry(decisions[file.name].file_hash)
         return load, log.stage(small_frame(spark, [entry], LOG_SCHEMA))
 
@@ -121,6 +126,8 @@ def ingest_folder(
             before_logging(load)
         log.append(log_row)
         loads.append(load)
+        if load.crash:
+            raise load.crash
         if load.error:
             break
     for table in (log, *(warehouse.raw(file.dataset) for file in due)):
@@ -168,19 +175,15 @@ def _prepare(table: Table, file: LandedFile, lineage: Lineage, changes_only: boo
         f"THEN concat('{field.name} \"', {field.name}, '\" is no {field.kind.name.lower()}')"
         for field in dataset.typed_fields
     )
-    tally = Observation()
-    try:
-        records = read_by_position(table.spark, [file], dataset)
-        if changes_only:
-            records = changed_records(records, table.read(), dataset)
-        typed = (
-            records.selectExpr(*map(typed_column, dataset.fields), f"CASE {complaints} END AS _bad")
-            .observe(tally, *named(rows="count(*)", bad="count(_bad)", example="min(_bad)"))
-            .drop("_bad")
-        )
-        staged = table.stage(lineage.stamp(typed))
-    except (Py4JJavaError, PySparkException) as error:
-        return FileLoad(file, lineage, error=str(error))
+    records, tally = read_by_position(table.spark, [file], dataset), Observation()
+    if changes_only:
+        records = changed_records(records, table.read(), dataset)
+    typed = (
+        records.selectExpr(*map(typed_column, dataset.fields), f"CASE {complaints} END AS _bad")
+        .observe(tally, *named(rows="count(*)", bad="count(_bad)", example="min(_bad)"))
+        .drop("_bad")
+    )
+    staged = table.stage(lineage.stamp(typed))
     found = tally.get
     if found["bad"]:
         message = f"Bad values in {found['bad']} record(s); for example, {found['example']}."

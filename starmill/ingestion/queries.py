@@ -15,7 +15,7 @@ from starmill.functions.columns import literal, named, null_cells
 from starmill.functions.money import or_zero
 from starmill.ingestion import loader
 from starmill.ingestion.audit import load_decisions
-from starmill.ingestion.changes import changed_records, loadable_records
+from starmill.ingestion.changes import changed_records, loadable_files
 from starmill.ingestion.inference import inspect_drops
 from starmill.ingestion.quarantine import QUARANTINE, quarantine_files
 from starmill.operators.sets import union_all
@@ -93,10 +93,10 @@ def csv_inferred_scan(spark: SparkSession, extract: str) -> DataFrame:
 
 def detect_changes(spark: SparkSession, extract: str) -> DataFrame:
     """The records of each loadable file that are new or changed against the stored history."""
-    files = trial_files(spark, extract)
+    files = loadable_files(spark, trial_files(spark, extract))
 
     def changes(dataset: Dataset) -> DataFrame:
-        records = loadable_records(read_by_position(spark, files, dataset), dataset)
+        records = read_by_position(spark, files, dataset)
         return changed_records(records, read_history(spark, extract, dataset), dataset).selectExpr(
             "drop",
             f"{literal(dataset.name)} AS dataset",

@@ -89,8 +89,12 @@ class AcceptedValues(Check):
     values: tuple[str, ...]
     name = "accepted_values"
 
+    @property
+    def offending(self) -> str:
+        return outside(self.column, self.values)
+
     def violations(self, read: ReadModel) -> DataFrame:
-        return value_counts(read(self.model).where(outside(self.column, self.values)), self.column)
+        return value_counts(read(self.model).where(self.offending), self.column)
 
 
 @dataclass(frozen=True)

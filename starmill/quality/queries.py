@@ -11,6 +11,7 @@ from starmill.models.star import Star
 from starmill.operators.sets import union_all
 from starmill.quality import coverage, deliveries, suite
 from starmill.quality.checks import ReadModel, Unique, offending_rows
+from starmill.quality.origins import violations_by_run
 from starmill.quality.profile import profile_columns
 from starmill.session import small_frame
 from starmill.sources.archive import drop_number, trial_drops, trial_files, with_drop_numbers
@@ -112,6 +113,11 @@ def non_positive_sales_lines(spark: SparkSession, extract: str) -> DataFrame:
     return lines.select("order_item_id", "quantity", "unit_price")
 
 
+def failed_checks_by_run(spark: SparkSession, extract: str) -> DataFrame:
+    """Which runs loaded the rows that now fail each check, to know what to repair or roll back."""
+    return violations_by_run(Star.of_extract(spark, extract), suite.SUITE)
+
+
 def unmatched_orders_and_items(spark: SparkSession, extract: str) -> DataFrame:
     """What the fact silently drops: items without an order and orders without items."""
     star = Star.of_extract(spark, extract)

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.plain_sql import plain_sql, with_shared_definitions
 from starmill.sources.extract import SCHEMAS, table_path
 
+# Plan nodes that pair every row with every other, or call Python once per row.
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     columns = [column.to_pylist() for column in frame.toArrow().columns]
@@ -45,6 +48,8 @@ def assert_matches_plain_sql(spark: SparkSession, query: Callable, extract: str)
     columns, expected = run_sql(extract, plain_sql(query))
     result = query(spark, extract)
     assert result.columns == columns
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
     assert_same_rows(result, expected)
 
 

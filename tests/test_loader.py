@@ -4,9 +4,11 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starmill.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from starmill.history.maintenance import compact, failed_runs, roll_back
+from starmill.ingestion import loader
 from starmill.ingestion.changes import changed_records
 from starmill.ingestion.loader import bulk_load, ingest_folder
 from starmill.reports import Interrupted, JobFailed
@@ -62,6 +64,14 @@ def test_a_bad_file_ends_the_run_and_is_tried_again(warehouse, tmp_path):
     assert_same_rows(logged(warehouse), successes + [("orders.csv", "FAILED", 0)] * 2)
 
 
+def test_a_storage_failure_is_logged_and_raised(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(loader, "changed_records", lambda *_: spark.read.csv(f"{tmp_path}/gone"))
+    with pytest.raises(AnalysisException):
+        ingest_folder(warehouse, write_drop(tmp_path / "drop", orders=["1"]))
+    [entry] = warehouse.log.read().collect()
+    assert entry.status == "FAILED" and "PATH_NOT_FOUND" in entry.error_message
+
+
 def test_a_stop_before_logging_loses_and_repeats_nothing(warehouse, tmp_path):
     folder = write_drop(tmp_path / "drop", orders=CLEAN_DELIVERY["orders"])
 
