@@ -10,5 +10,7 @@ from starmill.query_index import ready_made_queries
 def test_every_query_is_listed_with_its_summary():
     page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     listed = dict(re.findall(r"^\| \[?`(\w+)`[^|]* \| (.*) \|$", page, re.MULTILINE))
-    queries = ready_made_queries()
-    assert listed == {name: inspect.getdoc(queries[name]).splitlines()[0] for name in queries}
+    assert listed == {
+        name: inspect.getdoc(query).splitlines()[0].replace("``", "`")
+        for name, query in ready_made_queries().items()
+    }
