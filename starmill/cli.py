@@ -71,12 +71,17 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build and publish all models of a target."""
-    Environment(_warehouse(spark, args), args.target).build(full_refresh=args.full_refresh)
+    _environment(spark, args).build(full_refresh=args.full_refresh)
+
+
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge recent changes into a target's incremental fact, rebuilding nothing."""
+    _environment(spark, args).merge_fact()
 
 
 def check(spark: SparkSession, args: Namespace) -> Report:
     """Run the checks on a built target."""
-    return runs.check_environment(Environment(_warehouse(spark, args), args.target))
+    return runs.check_environment(_environment(spark, args))
 
 
 def ci(spark: SparkSession, args: Namespace) -> Report:
@@ -106,6 +111,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     warehouse.publish_raw()
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that no table needs any more. Nothing is deleted."""
+    for folder in _warehouse(spark, args).unused_folders():
+        print(folder)
+
+
 def sample(spark: SparkSession, args: Namespace) -> None:
     """Copy a share of the customers, with all their rows, into a development warehouse."""
     write_sample(Star(_warehouse(spark, args).history), Warehouse(spark, args.into), args.share)
@@ -149,11 +160,13 @@ def make_parser() -> ArgumentParser:
         validate: ("folder",),
         quarantine: ("folder", "--into"),
         build: (*stored, "--target", "--full-refresh"),
+        merge: (*stored, "--target"),
         check: (*stored, "--target"),
         ci: stored,
         deploy: stored,
         rollback: ("run_ids", *stored),
         compact: ("dataset", *stored),
+        unused: stored,
         sample: (*stored, "--into", "--share"),
         query: ("name", "source", "--output"),
     }
@@ -186,3 +199,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.catalog_prefix)
+
+
+def _environment(spark: SparkSession, args: Namespace) -> Environment:
+    return Environment(_warehouse(spark, args), args.target)

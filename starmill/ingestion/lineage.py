@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from starmill.datasets import INGESTED_AT, RUN_ID, SOURCE_FILE
 from starmill.functions.columns import literal
-from starmill.operators.sets import union_all
+from starmill.operators.versions import newest_load
 
 TICK = timedelta(microseconds=1)
 
@@ -43,12 +43,6 @@ def new_run_id() -> str:
     return f"run_{utc_now():%Y%m%d_%H%M%S}_{secrets.token_hex(4)}"
 
 
-def newest_load(tables: Iterable[DataFrame]) -> datetime | None:
-    """The greatest load time in any of the tables, or None if they are all empty."""
-    times = union_all(table.select(INGESTED_AT) for table in tables)
-    return times.selectExpr(f"max({INGESTED_AT})").first()[0]
-
-
 def load_times(histories: Iterable[DataFrame]) -> Iterator[datetime]:
     """Strictly increasing load times, later than every stored row even if the clock went back.
 

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 
 from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS
 from starmill.functions.columns import literal
-from starmill.ingestion.lineage import newest_load
 from starmill.models.marts import FACT_COLUMNS, INCREMENTAL_COLUMNS, sales_lines
 from starmill.models.star import Star
 from starmill.operators.joins import narrowed_to, skew_join
 from starmill.operators.merge import clustered, merge
 from starmill.operators.sets import copies_on_each_side
-from starmill.operators.versions import latest_values
+from starmill.operators.versions import latest_values, newest_load
 from starmill.sources.table import Table
 
 LINE_KEY = ORDER_ITEMS.key

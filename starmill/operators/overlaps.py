@@ -49,7 +49,7 @@ def overlapping_pairs(members: DataFrame, min_shared: int, min_jaccard: float =
         either = f"(groups_a + groups_b - {shared})"
         return f"{shared} >= {min_shared} AND {shared} >= {min_jaccard} * {either}"
 
-    # Side a has the lower cutoff, so every common group not yet counted is one that a set aside.
+    # Side a has the lower cutoff, so every common group not yet counted was set aside by a.
     pair = ["item_a", "item_b", "groups_a", "groups_b"]
     candidates = materialize(
         _join_within_groups(side("a"), "item_a", side("b"))

@@ -6,13 +6,15 @@ with null lowest. The order is total, so the loader and every model agree on whi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from starmill.datasets import INGESTED_AT, RUN_ID, SOURCE_FILE, Dataset, Kind
 from starmill.functions.columns import listed, record
 from starmill.functions.text import cleaned, cleaned_columns
+from starmill.operators.sets import union_all
 
 
 def version_order(dataset: Dataset) -> list[str]:
@@ -55,3 +57,9 @@ def latest_values(history: DataFrame, dataset: Dataset, per: str | None = None)
     keys = [dataset.key, per] if per else [dataset.key]
     values = history.selectExpr(*cleaned_columns(dataset), INGESTED_AT, RUN_ID)
     return greatest_per_key(values, keys, [INGESTED_AT, RUN_ID, *dataset.attribute_names])
+
+
+def newest_load(tables: Iterable[DataFrame]) -> datetime | None:
+    """The greatest load time in any of the tables, or None if they are all empty."""
+    times = union_all(table.select(INGESTED_AT) for table in tables)
+    return times.selectExpr(f"max({INGESTED_AT})").first()[0]

@@ -79,6 +79,15 @@ class Environment:
         run_together(self.spark, self._publish_views, write_marts)
         in_parallel(self.spark, self._publish, marts)
 
+    def merge_fact(self) -> None:
+        """Update only the incremental fact, shuffling the changes and not the history.
+
+        This suits frequent runs between the full builds.
+        """
+        incremental.merge_changes(self.table_of(INCREMENTAL_FACT), Star(self.warehouse.history))
+        self.prepare()
+        self._publish(INCREMENTAL_FACT)
+
     def prepare(self) -> None:
         """Create the target's schemas and name the raw tables that its views read."""
         self.warehouse.publish_raw()

@@ -11,7 +11,7 @@ from starmill.datasets import DATASETS, LOG_TABLE, Dataset
 from starmill.session import in_parallel, scratch_folder, small_frame
 from starmill.sources import catalog
 from starmill.sources.extract import SCHEMAS, source_snapshot
-from starmill.sources.filesystem import without_globbing
+from starmill.sources.filesystem import FileSystem, without_globbing
 from starmill.sources.table import Table
 
 RAW_SCHEMA = "RAW"
@@ -72,6 +72,16 @@ class Warehouse:
 
         in_parallel(self.spark, create, due)
 
+    def unused_folders(self) -> list[str]:
+        """The superseded and abandoned data folders of the raw layer and of all marts."""
+        files = FileSystem(self.spark, self.location)
+        return [
+            folder
+            for schema in files.entries(self.location)
+            for name in files.names(schema.path)
+            for folder in self.table(schema.name, name).unused_folders()
+        ]
+
     def catalog_name(self, schema: str, name: str) -> str:
         return f"{self.catalog_prefix}{schema}.{name}"
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS, Dataset
 from starmill.functions.columns import literal, named
 from starmill.history.timeline import split_by_day, status_spells
-from starmill.ingestion.lineage import newest_load
 from starmill.operators.joins import narrowed_to, skew_join
 from starmill.operators.merge import merge
 from starmill.operators.sets import union_all
+from starmill.operators.versions import newest_load
 from starmill.streaming.job import HistoryJob
 
 

@@ -81,6 +81,18 @@ def test_the_command_line_gates_on_failed_checks(spark, warehouse, tmp_path, cap
     assert capsys.readouterr().out.count(": built") == len(MODELS)
     assert not (tmp_path / "warehouse" / "prod_marts").exists()
 
+    assert run("ingest", write_drop(tmp_path / "3", orders=["101,2,2025-03-03,cancelled"])) == 0
+    assert run("merge", "--target", "ci") == 0
+    assert spark.table("ci_marts.fact_sales_incremental").where("status = 'cancelled'").count() == 1
+    assert spark.table("ci_marts.fact_sales").where("status = 'cancelled'").isEmpty()
+
+    capsys.readouterr()
+    assert run("unused") == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert any("/ci_marts/dim_customers/" in folder for folder in listed)
+    assert not set(listed) & set(warehouse.raw(ORDERS).snapshot().folders)
+    assert run("check", "--target", "prod") == 1
+
     output = str(tmp_path / "totals")
     assert cli.main(["query", "order_totals", warehouse.location, "--output", output]) == 0
     assert_same_rows(spark.read.parquet(output).select("order_total"), [[21], [4]])
