@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
-from starmill.history import as_of, changes, maintenance
+from starmill.history import as_of, changes, maintenance, snapshots
 from starmill.models.marts import with_country
 from starmill.models.star import Star
 from starmill.operators.sets import union_all
@@ -40,6 +40,17 @@ def order_status_transitions(spark: SparkSession, extract: str) -> DataFrame:
     return changes.status_transitions(read_history(spark, extract, ORDERS))
 
 
+def order_lifecycle(spark: SparkSession, extract: str) -> DataFrame:
+    """Build a fact with each order's milestones: when it was first seen, closed and reopened."""
+    lifecycles = snapshots.order_lifecycle(read_history(spark, extract, ORDERS))
+    return stored("fact_order_lifecycle", lifecycles)
+
+
+def daily_order_backlog(spark: SparkSession, extract: str) -> DataFrame:
+    """How many orders entered, left and remained in each status, day by day."""
+    return snapshots.daily_backlog(read_history(spark, extract, ORDERS))
+
+
 def version_conflicts(spark: SparkSession, extract: str) -> DataFrame:
     """Keys with rival versions at one load time."""
     return changes.version_conflicts(read_histories(spark, extract))

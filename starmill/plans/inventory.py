@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from starmill.functions.columns import literal, named, null_cells
+from starmill.functions.columns import listed, literal, named, null_cells, record
 from starmill.models.definitions import MODELS, Model
 from starmill.operators.sets import copies_on_each_side, union_all
 from starmill.plans.environment import Environment
@@ -46,3 +46,26 @@ def summarize_change(before: DataFrame, after: DataFrame) -> DataFrame:
     return copies_on_each_side(before, after).agg(
         *named(**{name: f"ifnull(sum({copies}), 0)" for name, copies in totals.items()})
     )
+
+
+def column_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Per column: for how many keys of both states it differs, was filled, or was emptied.
+
+    ``key`` is unique on both sides. The states can as well be one model in two environments.
+    """
+    columns = [column for column in after.columns if column != key]
+    old, new = (
+        rows.selectExpr(key, f"struct({listed(columns)}) AS {name}")
+        for rows, name in ((before, "old"), (after, "new"))
+    )
+    counts = listed(
+        record(
+            column_name=literal(column),
+            compared_rows="count(*)",
+            changed_rows=f"count_if(old.{column} IS DISTINCT FROM new.{column})",
+            filled_rows=f"count_if(old.{column} IS NULL AND new.{column} IS NOT NULL)",
+            emptied_rows=f"count_if(old.{column} IS NOT NULL AND new.{column} IS NULL)",
+        )
+        for column in columns
+    )
+    return old.join(new, key).selectExpr(f"inline(array({counts}))")

@@ -15,7 +15,7 @@ from starmill.models.star import Star
 from starmill.operators.sets import union_all
 from starmill.plans import runs
 from starmill.plans.environment import Environment
-from starmill.plans.inventory import describe_models, summarize_change
+from starmill.plans.inventory import column_changes, describe_models, summarize_change
 from starmill.plans.sampling import write_sample
 from starmill.quality.checks import WHOLE_ROW
 from starmill.quality.suite import SUITE
@@ -99,6 +99,20 @@ def deploy_production(
     )
 
 
+def deployment_preview(
+    spark: SparkSession, extract: str, last_deployment: datetime = LAST_DEPLOYMENT
+) -> DataFrame:
+    """Which columns of already published rows the next deployment would change, and how often."""
+    now = Star.of_extract(spark, extract)
+    then = now.before(last_deployment)
+    return union_all(
+        column_changes(model.rows(then), model.rows(now), model.key).selectExpr(
+            f"{literal(model.name)} AS model", "*"
+        )
+        for model in (MODELS["dim_customers"], MODELS["dim_products"], FULL_FACT)
+    )
+
+
 def publish_environments(spark: SparkSession, extract: str) -> DataFrame:
     """Build four targets while their shared raw layer grows, then count every published model.
 

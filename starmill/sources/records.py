@@ -23,7 +23,8 @@ from starmill.session import materialize, small_frame
 from starmill.sources.filesystem import FileSystem, without_globbing
 from starmill.sources.landing import LandedFile
 
-CSV_DIALECT = {"quote": '"', "escape": '"'}
+# Without the last option, Spark's parser would swallow NUL characters inside quotes.
+CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,]*)),')

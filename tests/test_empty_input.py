@@ -10,6 +10,7 @@ FIXED_ROWS = {
     "ci_gated_build": 44,
     "column_profile": 19,
     "deploy_production": 5,
+    "deployment_preview": 16,
     "fact_merge_restart": 5,
     "publish_environments": 52,
     "quality_suite": 31,

@@ -1,6 +1,7 @@
 """Finding, hashing, reading and typing delivered files. Corrupted values are made up."""
 
 import hashlib
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -97,6 +98,26 @@ def test_fields_are_read_by_position_and_left_untouched(spark, tmp_path):
     )
 
 
+def test_any_properly_quoted_text_survives_both_readers(spark, tmp_path):
+    chance = random.Random(8)
+    alphabet = ['"', '"', ",", " ", "\t", "\\", "#", "a", "é", "😀", "\0", "\x85", "\ufeff", "'"]
+
+    def written(text):
+        needs_quotes = text.startswith('"') or "," in text or chance.random() < 0.3
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    def any_text():
+        return "".join(chance.choices(alphabet, k=chance.randrange(6)))
+
+    records = [(number, any_text(), any_text()) for number in range(3000)]
+    lines = [f"{number},{written(name)},{written(category)}" for number, name, category in records]
+    files = dataset_files(spark, [write_drop(tmp_path / "drop", products=lines)])
+    expected = [(number, name or None, category or None) for number, name, category in records]
+    typed = quarantine_files(spark, files, str(tmp_path / "sorted"))[PRODUCTS.name].read()
+    for rows in (read_by_position(spark, files, PRODUCTS), typed):
+        assert_same_rows(rows.selectExpr("int(product_id)", "product_name", "category"), expected)
+
+
 def test_windows_files_with_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "orders.csv").write_bytes(b"\xef\xbb\xbforder_id,status\r\n1,pending\r\n2,done")
     rows = read_inferred(spark, str(tmp_path), "orders.csv")
