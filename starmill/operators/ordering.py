@@ -51,9 +51,10 @@ class Ordering:
             return rows
         per_block, per_row = {}, []
         for name, amount in amounts.items():
-            over_blocks = f"sum(sum({amount})) OVER ({self._partition()}"
-            per_block[f"_carry_{name}"] = f"{over_blocks} ORDER BY _block) - sum({amount})"
-            per_block[f"{name}_total"] = f"{over_blocks})"
+            block_sum, group = f"sum({amount})", self._partition()
+            through_block = f"sum({block_sum}) OVER ({group} ORDER BY _block)"
+            per_block[f"_carry_{name}"] = f"{through_block} - {block_sum}"
+            per_block[f"{name}_total"] = f"sum({block_sum}) OVER ({group})"
             within_block = f"sum({amount}) OVER ({self._window('_block')})"
             per_row += [f"_carry_{name} + {within_block} AS {name}", f"{name}_total"]
         blocked = rows.selectExpr("*", f"{self.block} AS _block")

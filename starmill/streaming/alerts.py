@@ -7,7 +7,7 @@ alert wrong, so alerts are a table that is corrected, not a log of events.
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +27,8 @@ class _DeadlineAlerts(HistoryJob):
     The clock is committed together with the alerts, so no deadline is lost in a restart.
     """
 
-    patience: timedelta
+    # How long a wait may last, as a SQL interval, and the dataset whose rows can start one.
+    patience: str
     waiting: Dataset
 
     @abstractmethod
@@ -37,25 +38,20 @@ class _DeadlineAlerts(HistoryJob):
     def update(self, arrived: dict[Dataset, DataFrame], batch_id: int) -> None:
         before = datetime.fromisoformat(self.result.notes().get("clock", str(datetime.min)))
         now = max(before, newest_load(arrived.values()) or before)
-        deadline = self.deadline(INGESTED_AT)
-        expired = self.history(self.waiting).where(
-            f"{deadline} >= {literal(before)} AND {deadline} < {literal(now)}"
-        )
+        earliest, latest = (f"{literal(clock)} - {self.patience}" for clock in (before, now))
+        expired = self.history(self.waiting).where(f"{INGESTED_AT} BETWEEN {earliest} AND {latest}")
         orders = union_all(rows.select(ORDERS.key) for rows in (*arrived.values(), expired))
         histories = {one: narrowed_to(self.history(one), orders) for one in self.datasets}
         alerts = self.alerts(histories, literal(now))
         merge(self.result, alerts, ORDERS.key, also_remove=orders, notes={"clock": str(now)})
 
-    def deadline(self, start: str) -> str:
-        return f"{start} + INTERVAL {self.patience // timedelta(seconds=1)} SECONDS"
-
 
 class ItemsAwaitingOrder(_DeadlineAlerts):
     """The items whose order came more than a day after them, or is still missing after a day."""
 
     datasets = (ORDERS, ORDER_ITEMS)
     waiting = ORDER_ITEMS
-    patience = timedelta(hours=24)
+    patience = "INTERVAL 24 HOURS"
 
     def alerts(self, histories: dict[Dataset, DataFrame], clock: str) -> DataFrame:
         link, first_seen = [ORDER_ITEMS.key, ORDERS.key], f"min({INGESTED_AT})"
@@ -63,7 +59,7 @@ class ItemsAwaitingOrder(_DeadlineAlerts):
         links = items.groupBy(*link).agg(*named(item_loaded_at=first_seen))
         orders = histories[ORDERS].groupBy(ORDERS.key).agg(*named(order_loaded_at=first_seen))
         return skew_join(links, orders, ORDERS.key, "left").where(
-            f"ifnull(order_loaded_at, {clock}) > {self.deadline('item_loaded_at')}"
+            f"ifnull(order_loaded_at, {clock}) > item_loaded_at + {self.patience}"
         )
 
 
@@ -72,11 +68,11 @@ class OverduePendingOrders(_DeadlineAlerts):
 
     datasets = (ORDERS,)
     waiting = ORDERS
-    patience = timedelta(hours=168)
+    patience = "INTERVAL 168 HOURS"
 
     def alerts(self, histories: dict[Dataset, DataFrame], clock: str) -> DataFrame:
         return (
             status_spells(histories[ORDERS], split_by_day(ORDERS))
-            .where(f"status = 'pending' AND ifnull(until, {clock}) > {self.deadline('since')}")
+            .where(f"status = 'pending' AND ifnull(until, {clock}) > since + {self.patience}")
             .selectExpr("order_id", "since AS pending_since", "until AS resolved_at", "next_status")
         )
