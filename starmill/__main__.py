@@ -1,3 +1,5 @@
+"""Makes ``python -m starmill`` run the command line."""
+
 import sys
 
 from starmill.cli import main

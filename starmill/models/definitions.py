@@ -18,7 +18,7 @@ VIEW, TABLE, INCREMENTAL = "view", "table", "incremental"
 
 @dataclass(frozen=True)
 class Model:
-    """A view also has ``sql``, which writes its query given the catalog name of each raw table."""
+    """A view also has its ``dataset``, and ``sql`` to write its query over that raw table."""
 
     name: str
     layer: str
@@ -26,7 +26,8 @@ class Model:
     key: str
     parents: tuple[str, ...]
     rows: Callable[[Star], DataFrame]
-    sql: Callable[[Callable[[Dataset], str]], str] | None = None
+    dataset: Dataset | None = None
+    sql: Callable[[str, Dataset], str] | None = None
 
 
 def _staging(dataset: Dataset) -> Model:
@@ -37,7 +38,8 @@ def _staging(dataset: Dataset) -> Model:
         dataset.key,
         parents=(),
         rows=lambda star: views.staging(star.history(dataset), dataset),
-        sql=lambda raw_name: views.staging_sql(raw_name(dataset), dataset),
+        dataset=dataset,
+        sql=views.staging_sql,
     )
 
 
@@ -49,7 +51,8 @@ def _deduped(dataset: Dataset) -> Model:
         dataset.key,
         parents=(_staging(dataset).name,),
         rows=lambda star: views.deduped(star.history(dataset), dataset),
-        sql=lambda raw_name: views.deduped_sql(raw_name(dataset), dataset),
+        dataset=dataset,
+        sql=views.deduped_sql,
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.datasets import CUSTOMERS, INGESTED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
 from starmill.functions.columns import literal
-from starmill.models import marts
+from starmill.models import marts, views
+from starmill.operators.joins import narrowed_to
 from starmill.operators.versions import latest_values
 from starmill.sources.extract import read_history
 
@@ -33,6 +34,21 @@ class Star:
         """The models of only those rows that were loaded at ``moment`` or later."""
         return self._from_rows(f"{INGESTED_AT} >= {literal(moment)}")
 
+    def focused_on(self, dataset: Dataset, condition: str) -> Star:
+        """The models cut down to the keys of ``dataset`` that ever met a rare ``condition``.
+
+        A filter on attributes cannot move below the choice of current versions. But a key can only
+        meet it now if some version does, so all other keys are dropped before they are shuffled.
+        Filtering the resulting models on the condition gives what the whole ones would.
+        """
+        history = self.history(dataset)
+        suspects = views.staging(history, dataset).where(condition)
+        narrowed = {dataset: narrowed_to(history, suspects.select(dataset.key))}
+        if dataset == ORDER_ITEMS:
+            order_ids = suspects.select(ORDERS.key)
+            narrowed[ORDERS] = narrowed_to(self.history(ORDERS), order_ids)
+        return Star(lambda one: narrowed[one] if one in narrowed else self.history(one))
+
     def _from_rows(self, condition: str) -> Star:
         return Star(lambda dataset: self.history(dataset).where(condition))
 

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmill.datasets import INGESTED_AT, Dataset
+from starmill.datasets import INGESTED_AT
 from starmill.models import incremental
 from starmill.models.definitions import (
     FULL_FACT,
@@ -142,12 +142,10 @@ class Environment:
     def _publish(self, model: Model) -> None:
         name = self.name_of(model)
         if model.materialization == VIEW:
-            catalog.publish_view(self.spark, name, model.sql(self._raw_name))
+            source = self.warehouse.catalog_name(RAW_SCHEMA, model.dataset.raw_table)
+            catalog.publish_view(self.spark, name, model.sql(source, model.dataset))
         elif model.materialization == TABLE:
             catalog.publish_rebuilt_table(name, self.table_of(model))
         else:
             catalog.publish_growing_table(name, self.table_of(model))
         logger.info("Published %s", name)
-
-    def _raw_name(self, dataset: Dataset) -> str:
-        return self.warehouse.catalog_name(RAW_SCHEMA, dataset.raw_table)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from starmill.ingestion.loader import LoadReport, ingest_folder
-from starmill.models.definitions import LAYERS, MODELS, models_in
+from starmill.models.definitions import INTERMEDIATE, LAYERS, MODELS, models_in
 from starmill.models.star import Star
 from starmill.plans.environment import Environment
-from starmill.quality.checks import Check, QualityReport, run_checks
+from starmill.quality.checks import Check, QualityReport, RowWise, run_checks
 from starmill.quality.deliveries import DeliveryReport, validate_folder
 from starmill.quality.suite import SUITE
 from starmill.reports import Report
@@ -77,8 +79,20 @@ def refresh(
 
 
 def check_environment(environment: Environment, checks: Sequence[Check] = SUITE) -> QualityReport:
-    """Run every check on a built environment, changing nothing."""
-    return run_checks(checks, environment.read)
+    """Run every check on a built environment, changing nothing.
+
+    A current-state view is costly to compute in full. If its checks all look at single rows, it is
+    computed only for the keys that could offend them.
+    """
+
+    def read(name: str) -> DataFrame:
+        model, readers = MODELS[name], [check for check in checks if name in check.reads]
+        if model.layer != INTERMEDIATE or not all(isinstance(one, RowWise) for one in readers):
+            return environment.read(name)
+        offending = " OR ".join(f"({check.offending})" for check in readers)
+        return model.rows(Star(environment.warehouse.history).focused_on(model.dataset, offending))
+
+    return run_checks(checks, read)
 
 
 def gated_build(

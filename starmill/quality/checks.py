@@ -97,6 +97,10 @@ class AcceptedValues(Check):
         return value_counts(read(self.model).where(self.offending), self.column)
 
 
+# The checks that a single row can break, as their ``offending`` predicate says.
+RowWise = RowCheck | AcceptedValues
+
+
 @dataclass(frozen=True)
 class Relationship(Check):
     """Violated by each row whose value is absent from the same column of the ``parent`` model."""

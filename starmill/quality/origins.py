@@ -12,7 +12,7 @@ from starmill.functions.money import LINE_AMOUNT
 from starmill.models.star import Star
 from starmill.operators.joins import skew_join
 from starmill.operators.sets import union_all
-from starmill.quality.checks import AcceptedValues, Check, Relationship, RowCheck
+from starmill.quality.checks import Check, Relationship, RowWise
 
 
 def violations_by_run(star: Star, checks: Sequence[Check]) -> DataFrame:
@@ -38,7 +38,7 @@ def violations_by_run(star: Star, checks: Sequence[Check]) -> DataFrame:
                 parents = traceable[check.parent].selectExpr(check.column, f"true AS {known}")
                 rows = skew_join(rows, parents, check.column, "left")
                 cases.append((f"{check.column} IS NOT NULL AND {known} IS NULL", _origin(check)))
-            elif isinstance(check, RowCheck | AcceptedValues):
+            elif isinstance(check, RowWise):
                 cases.append((check.offending, _origin(check)))
         return rows.selectExpr(row_per_match(cases))
 

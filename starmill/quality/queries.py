@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.datasets import CUSTOMERS, PRODUCTS
+from starmill.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from starmill.functions.columns import literal
 from starmill.models.definitions import MODELS, STAGING, models_in
 from starmill.models.star import Star
@@ -69,12 +69,12 @@ def source_invalid_values(spark: SparkSession, extract: str) -> DataFrame:
 def null_violations(spark: SparkSession, extract: str) -> DataFrame:
     """The model rows behind every failed not-null check."""
     checks = [check for check in suite.SUITE if check.name == "not_null"]
-    return offending_rows(checks, _models(spark, extract))
+    return offending_rows(checks, _models(Star.of_extract(spark, extract)))
 
 
 def repeated_keys(spark: SparkSession, extract: str) -> DataFrame:
     """The keys that repeat in staging, where versions are expected, and in marts, where not."""
-    read = _models(spark, extract)
+    read = _models(Star.of_extract(spark, extract))
     checks = [Unique(model.name, model.key) for model in models_in(STAGING)]
     checks += [check for check in suite.SUITE if isinstance(check, Unique)]
     return union_all(
@@ -90,12 +90,14 @@ def repeated_keys(spark: SparkSession, extract: str) -> DataFrame:
 
 def unexpected_statuses(spark: SparkSession, extract: str) -> DataFrame:
     """The statuses of current orders that are not among the known ones, with their counts."""
-    return suite.KNOWN_STATUS.violations(_models(spark, extract))
+    check = suite.KNOWN_STATUS
+    star = Star.of_extract(spark, extract).focused_on(ORDERS, check.offending)
+    return check.violations(_models(star))
 
 
 def orphaned_sales_lines(spark: SparkSession, extract: str) -> DataFrame:
     """The sales lines whose customer or product is missing from its dimension."""
-    read = _models(spark, extract)
+    read = _models(Star.of_extract(spark, extract))
     return union_all(
         check.violations(read).selectExpr(
             "order_item_id",
@@ -109,8 +111,9 @@ def orphaned_sales_lines(spark: SparkSession, extract: str) -> DataFrame:
 
 def non_positive_sales_lines(spark: SparkSession, extract: str) -> DataFrame:
     """The sales lines with a quantity of zero or less, or a negative price."""
-    lines = suite.POSITIVE_SALES_VALUES.violations(_models(spark, extract))
-    return lines.select("order_item_id", "quantity", "unit_price")
+    check = suite.POSITIVE_SALES_VALUES
+    star = Star.of_extract(spark, extract).focused_on(ORDER_ITEMS, check.offending)
+    return check.violations(_models(star)).select("order_item_id", "quantity", "unit_price")
 
 
 def failed_checks_by_run(spark: SparkSession, extract: str) -> DataFrame:
@@ -140,6 +143,5 @@ def column_profile(spark: SparkSession, extract: str) -> DataFrame:
     return profile_columns(read_histories(spark, extract))
 
 
-def _models(spark: SparkSession, extract: str) -> ReadModel:
-    star = Star.of_extract(spark, extract)
+def _models(star: Star) -> ReadModel:
     return lambda name: MODELS[name].rows(star)

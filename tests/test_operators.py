@@ -97,6 +97,17 @@ def test_ties_between_versions_go_by_run_then_cleaned_then_stored_values(spark):
     )
 
 
+def test_focusing_keeps_the_version_that_repaired_a_suspect(spark):
+    rows = [
+        version(1, 1, None, " Lost"),
+        version(1, 1, None, "completed", hour=1),
+        version(None, 1, None, "LOST"),
+        version(2, 1, None, "completed"),
+    ]
+    star = Star(lambda _: history(spark, ORDERS, rows)).focused_on(ORDERS, "status = 'lost'")
+    assert_same_rows(star.orders.select("order_id", "status"), [(1, "completed"), (None, "lost")])
+
+
 def test_cleaning_ignores_the_default_locale(spark):
     locale = spark.sparkContext._jvm.java.util.Locale
     original = locale.getDefault()
