@@ -140,6 +140,7 @@ def append_file(table: Table, file: LandedFile) -> FileLoad:
     lineage = Lineage(file.name, next(load_times([table.read()])), new_run_id())
     load = _prepare(table, file, lineage, changes_only=True)
     _commit(table, load)
+    table.tidy()
     return load
 
 
@@ -161,6 +162,8 @@ def bulk_load(
     loads = in_parallel(warehouse.spark, prepare, files)
     for load in loads:
         _commit(warehouse.raw(load.file.dataset), load)
+    for dataset in {file.dataset for file in files}:
+        warehouse.raw(dataset).tidy()
     return LoadReport(run_id, loads)
 
 

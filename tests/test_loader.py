@@ -101,6 +101,7 @@ def test_bulk_load_starts_over_and_keeps_repeats(warehouse, tmp_path):
     for _ in range(2):
         report = bulk_load(warehouse, [folder])
     assert [load.status for load in report.loads] == ["FAILED", "SUCCESS"]
+    assert len(warehouse.raw(PRODUCTS).unused_folders()) == 1, "only the first, empty table is left"
     assert_same_rows(
         warehouse.history(ORDERS).drop("_ingestion_timestamp"),
         [(1, 2, date(2025, 1, 1), " Done", "orders.csv", "run_001")] * 2,
