@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.columns import named
 from starmill.operators.joins import skew_join
-from starmill.session import materialize
+from starmill.session import Scratch, materialize
 
 _BOTH_WAYS = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
 
@@ -22,17 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a constant factor in expectation (Bögeholz, Brand and Todor, 2020), so even a chain takes
     only a logarithmic number of passes.
     """
-    edges = materialize(edges)
-    passes = []
-    while not passes or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        ends = _relabel(edges, leaders, "a", "b").where("a != b")
-        edges = materialize(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    components = passes.pop()
-    for leaders in reversed(passes):
-        components = materialize(_relabel(leaders, components, "component"))
-    return components
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.store(edges)
+        passes = []
+        while not passes or not edges.isEmpty():
+            passes.append(scratch.store(_choose_leaders(edges, seed=len(passes))))
+            ends = _relabel(edges, passes[-1], "a", "b").where("a != b")
+            between = ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+            edges = scratch.store(between, edges)
+        components = passes.pop()
+        for leaders in reversed(passes):
+            components = _relabel(leaders, components, "component")
+        return materialize(components)
 
 
 def communities(edges: DataFrame, levels: int = 2) -> DataFrame:

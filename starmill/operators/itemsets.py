@@ -12,7 +12,7 @@ from starmill.functions.columns import named
 from starmill.operators.joins import skew_join
 from starmill.operators.overlaps import overlapping_pairs
 from starmill.operators.sets import union_all
-from starmill.session import materialize
+from starmill.session import Scratch, materialize
 
 
 def frequent_itemsets(members: DataFrame, min_support: int) -> DataFrame:
@@ -24,28 +24,27 @@ def frequent_itemsets(members: DataFrame, min_support: int) -> DataFrame:
     groups of a best seller are never the starting point of a search.
     """
     a_is_rarer = "groups_a <= groups_b"
-    steps = materialize(
-        overlapping_pairs(members, min_support).selectExpr(
-            f"IF({a_is_rarer}, item_a, item_b) AS last", f"IF({a_is_rarer}, item_b, item_a) AS item"
-        )
+    pairs = overlapping_pairs(members, min_support).selectExpr(
+        f"IF({a_is_rarer}, item_a, item_b) AS last", f"IF({a_is_rarer}, item_b, item_a) AS item"
     )
-    in_a_pair = steps.selectExpr("explode(array(last, item)) AS item").distinct()
-    with_company = members.where("group_size > 1").select("group", "item")
-    members = materialize(skew_join(with_company, in_a_pair, "item", "semi"))
-    occurrences = members.selectExpr("group", "array(item) AS items")
-    extensions = steps.selectExpr("array(last) AS items", "item")
-    levels = []
-    while not levels or not extensions.isEmpty():
-        tried = skew_join(occurrences, extensions, "items")
-        occurrences = materialize(
-            skew_join(tried, members, ["group", "item"], "semi").selectExpr(
+    with Scratch(members.sparkSession) as scratch:
+        steps = scratch.store(pairs)
+        in_a_pair = steps.selectExpr("explode(array(last, item)) AS item").distinct()
+        with_company = members.where("group_size > 1").select("group", "item")
+        members = scratch.store(skew_join(with_company, in_a_pair, "item", "semi"))
+        occurrences = members.selectExpr("group", "array(item) AS items")
+        extensions = steps.selectExpr("array(last) AS items", "item")
+        levels = []
+        while not levels or not extensions.isEmpty():
+            tried = skew_join(occurrences, extensions, "items")
+            grown = skew_join(tried, members, ["group", "item"], "semi").selectExpr(
                 "group", "array_append(items, item) AS items"
             )
-        )
-        supports = occurrences.groupBy("items").agg(*named(support="count(*)"))
-        levels.append(supports.where(f"support >= {min_support}"))
-        extensions = materialize(_extensions(levels[-1], steps))
-    return _mark_maximal(materialize(union_all(levels)))
+            occurrences = scratch.store(grown, occurrences, extensions)
+            supports = occurrences.groupBy("items").agg(*named(support="count(*)"))
+            levels.append(scratch.store(supports.where(f"support >= {min_support}")))
+            extensions = scratch.store(_extensions(levels[-1], steps))
+        return _mark_maximal(materialize(union_all(levels)))
 
 
 def _extensions(frequent: DataFrame, steps: DataFrame) -> DataFrame:

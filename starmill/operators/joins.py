@@ -11,6 +11,8 @@ from starmill.functions.columns import listed, named
 
 # A prime just under 2**28, so that ids with a common stride still spread over the whole bitmap.
 BITMAP_BITS = 268_435_399
+# About 50 MB in an executor's memory, for rows of a few numbers.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def skew_join(
@@ -39,6 +41,11 @@ def skew_join(
     return left.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*twins)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow, stored ``rows`` and mark them for broadcast only if there are few enough."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def having_keys(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
     """Exactly the rows that match one of ``keys``, on all its columns."""
     return skew_join(rows, keys.distinct(), keys.columns, "semi", nulls_match)

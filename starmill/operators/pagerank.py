@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starmill.functions.columns import named
 from starmill.operators.joins import skew_join
 from starmill.operators.overlaps import LARGE_GROUP
-from starmill.session import cached, materialize
+from starmill.session import Scratch, cached, materialize
 
 # The most scores that are broadcast, about 100 MB in memory. More are joined by a shuffle.
 MAX_BROADCAST_ITEMS = 2_000_000
@@ -36,9 +36,13 @@ def group_pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -
     # Large groups read the scores twice, which would double the plan with every iteration.
     checkpoint_every = ITERATIONS_PER_CHECKPOINT if large is None else 1
     by_group = linked.where(f"group_size <= {LARGE_GROUP}").repartition("group")
-    with cached(by_group.sortWithinPartitions("group")) as small:
+    with (
+        cached(by_group.sortWithinPartitions("group")) as small,
+        Scratch(members.sparkSession) as scratch,
+    ):
         small.count()
         scores = linked.groupBy("item").agg(*named(total_weight=total_weight, score=even_share))
+        saved = scores
         for done in range(1, iterations + 1):
             received = with_offers(small, scores).selectExpr(
                 "*", "sum(offer) OVER (PARTITION BY group) AS offers"
@@ -49,6 +53,6 @@ def group_pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -
                 received = received.unionByName(skew_join(offered, sums, "group"))
             score = f"(1 - {damping}D) * {even_share} + {damping}D * sum(offers - offer)"
             scores = received.groupBy("item").agg(*named(total_weight=total_weight, score=score))
-            if done % checkpoint_every == 0 or done == iterations:
-                scores = materialize(scores)
-    return scores
+            if done % checkpoint_every == 0 and done < iterations:
+                scores = saved = scratch.store(scores, saved)
+        return materialize(scores)

@@ -20,6 +20,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
+RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,28 +43,76 @@ def create_session(app_name: str = "starmill", settings: dict | None = None) ->
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach. It is removed when the application ends.
+@contextmanager
+def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a setting for the length of a block, unless the session's owner has chosen a value."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+class Scratch:
+    """Intermediate results in a folder that every executor can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
+    They lie under ``spark.checkpoint.dir``, which only a local session may leave unset. They go
+    when they are freed, when the ``with`` block ends, or else when the application does.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = f"file:{tempfile.gettempdir()}"
-    path = f"{shared}/starmill-{purpose}-{uuid.uuid4().hex[:12]}"
-    return FileSystem(spark, shared).make_folder(path, temporary=True)
 
+    def __init__(self, spark: SparkSession):
+        context = spark.sparkContext
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not shared:
+            if context.master.partition("[")[0] != "local":
+                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+            shared = f"file:{tempfile.gettempdir()}"
+        self._shared = shared
+        self._files = FileSystem(spark, shared)
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.remove_own_folders()
+
+    def folder(self, purpose: str) -> str:
+        path = f"{self._shared}/starmill-{purpose}-{uuid.uuid4().hex[:12]}"
+        return self._files.make_folder(path, temporary=True)
+
+    def store(self, rows: DataFrame, *superseded: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, return a scan of the result and free what it has ``superseded``.
+
+        This cuts lineage in a way that survives the loss of executors, so the shuffle files
+        behind the rows are released at once. It also tells the optimizer the true size of the
+        rows, so later joins broadcast them only if they really are small.
+        """
+        spark, folder = rows.sparkSession, self.folder("rows")
+        with configured(spark, RELEASE_SHUFFLE_FILES, "true"):
+            stored = write_into(spark, folder, rows)
+        self._folders[stored] = folder
+        self.free(*superseded)
+        return stored
+
+    def free(self, *frames: DataFrame) -> None:
+        """Remove the files of those ``frames`` that were stored here."""
+        for frame in frames:
+            if frame in self._folders:
+                self._files.remove_own_folder(self._folders.pop(frame))
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into scratch storage and return a scan of the result.
 
-    This cuts lineage in a way that survives the loss of executors. It also tells the optimizer
-    the true size of the rows, so later joins broadcast them only if they really are small.
-    """
-    spark = rows.sparkSession
-    return write_into(spark, scratch_folder(spark, "rows"), rows)
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder that lasts as long as the application."""
+    return Scratch(spark).folder(purpose)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``Scratch.store`` for a result that lasts as long as the application."""
+    return Scratch(rows.sparkSession).store(rows)
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cache, partial
@@ -125,11 +125,18 @@ class FileSystem:
         self._made.add(qualified)
         return qualified
 
-    def remove_own_folders(self, keep: set[str]) -> None:
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that ``make_folder`` created through this object; refuse any other."""
+        if folder not in self._made:
+            raise PermissionError(f"{folder} was not made here.")
+        self._fs.delete(self._path(folder), True)
+        self._fs.cancelDeleteOnExit(self._path(folder))
+        self._made.remove(folder)
+
+    def remove_own_folders(self, keep: Collection[str] = ()) -> None:
         """Remove the folders that ``make_folder`` created through this object, except ``keep``."""
-        for folder in self._made - keep:
-            self._fs.delete(self._path(folder), True)
-            self._made.remove(folder)
+        for folder in self._made.difference(keep):
+            self.remove_own_folder(folder)
 
     def move(self, source: str, target: str) -> None:
         if self.exists(target):
