@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plain_sql import plain_sql, with_shared_definitions
-from starmill.sources.extract import SCHEMAS, table_path
 
 # Plan nodes that pair every row with every other, or call Python once per row.
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -23,8 +23,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def run_sql(extract: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over an extract."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{table_path(extract, name)}'")
+        for table in Path(extract).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.sql(statement)
         return list(result.columns), result.fetchall()
 
