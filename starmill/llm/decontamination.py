@@ -28,12 +28,11 @@ from starmill.llm.arrays import (
     utf8_of,
     window_hashes,
 )
-from starmill.llm.documents import per_text, share, spare_name, with_fields
+from starmill.llm.documents import WORD_PATTERN, per_text, share, spare_name, with_fields
 from starmill.session import Scratch
 
 WINDOW = 10
 MAX_BROADCAST_BYTES = 128 << 20
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Stands in for a removed passage. It is a word, so the words around it cannot form a new window.
 ELLIPSIS = "\N{HORIZONTAL ELLIPSIS}"
 

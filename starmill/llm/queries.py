@@ -6,12 +6,31 @@ operator to a whole table. Digests stand in for long results, so that two runs a
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.functions.columns import listed, literal, named
-from starmill.llm import credentials, decontamination, language, quality, search
+from starmill.llm import (
+    credentials,
+    decontamination,
+    language,
+    licenses,
+    lines,
+    mixing,
+    near_duplicates,
+    quality,
+    search,
+    token_files,
+)
 from starmill.llm.convnet import ByteConvNet
 from starmill.llm.documents import in_fold, read_corpus_table
+from starmill.llm.license_rules import BASE_PHRASES, RULES
+from starmill.llm.tokenizing import Encoder
+from starmill.session import scratch_folder
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 # The folds that the classifiers never learn from, so that their accuracy can be measured there.
 QUALITY_HOLDOUT = {"fold": 2, "folds": 4}
@@ -41,6 +60,13 @@ def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each text without the lines that are within one edit of an earlier line of the corpus."""
+    return lines.deduplicate_lines(_documents(spark, corpus)).selectExpr(
+        "doc_id", "text", "n_lines", "size(removed_lines) AS n_removed", "removed_lines"
+    )
+
+
 def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
     """How many words of each document are from benchmark items, and from which items."""
     benchmark = read_corpus_table(spark, corpus, "benchmark")
@@ -55,6 +81,13 @@ def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document."""
+    return mixing.plan_mix(_documents(spark, corpus, "source")).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "inclusion"
+    )
+
+
 def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
     """Where each document holds what looks like a secret, without revealing it."""
 
@@ -75,6 +108,34 @@ def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def stored_token_digests(
+    documents: DataFrame, store: str | None = None, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Write a token store, and read each document's place and checksum back from its files.
+
+    The store defaults to scratch storage, and the tokenizer's folder to ``$TOKENIZER_DIR``.
+    """
+    spark = documents.sparkSession
+    store = store or scratch_folder(spark, "tokens")
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoder = Encoder.from_file(tokenizer, END_OF_DOCUMENT, by_piece=True)
+    token_files.write_tokens(documents, encoder, store)
+    return token_files.read_tokens(spark, store).select(
+        "doc_id", "start", "n_tokens", token_files.ids_crc32("ids").alias("ids_crc32")
+    )
+
+
+def token_positions(spark: SparkSession, corpus: str) -> DataFrame:
+    """Where each document's token ids lie in ORC files of the whole corpus, and their checksum."""
+    return stored_token_digests(_documents(spark, corpus))
+
+
+def near_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:
+    """The group of each document, where three-word shingles link at a similarity of 0.85."""
+    similarity = near_duplicates.Similarity(shingle_words=3, threshold=0.85)
+    return near_duplicates.duplicate_groups(_documents(spark, corpus), similarity)
+
+
 def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
     """The language of each document, as learned from the labelled ones that are not held out."""
     documents, held_out = _documents(spark, corpus, "lang"), in_fold(**LANGUAGE_HOLDOUT)
@@ -83,5 +144,26 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def license_findings(spark: SparkSession, corpus: str) -> DataFrame:
+    """The licenses that each document names, and the places of the three plainest names."""
+
+    def joined(labels: str) -> str:
+        return f"array_join(sort_array(array_distinct({labels})), ',')"
+
+    base_rules = (str(number) for number, rule in enumerate(RULES) if rule.pattern in BASE_PHRASES)
+    base = f"filter(detections, found -> found.rule IN ({listed(base_rules)})) AS base"
+    scanned = licenses.scan_licenses(_documents(spark, corpus)).selectExpr("*", base)
+    return scanned.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.first)) AS first_word",
+        "bigint(array_max(base.first)) AS last_word",
+        f"{joined('base.label')} AS base_labels",
+        f"{joined('concat(base.label, licenses)')} AS labels",
+        "score",
+    )
+
+
 def _documents(spark: SparkSession, corpus: str, *more: str) -> DataFrame:
     return read_corpus_table(spark, corpus, "documents").select("doc_id", "text", *more)
