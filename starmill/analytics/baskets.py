@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from starmill.functions.columns import named
 from starmill.models.marts import COMPLETED, with_category
-from starmill.operators.clusters import communities
+from starmill.operators.clusters import communities, connected_components
 from starmill.operators.itemsets import frequent_itemsets
 from starmill.operators.joins import skew_join
 from starmill.operators.overlaps import memberships, neighbour_counts, overlapping_pairs
@@ -60,14 +60,19 @@ def copurchase_rank(baskets: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def product_communities(
-    baskets: DataFrame, products: DataFrame, min_orders: int = 3, min_lift: float = 3
+    baskets: DataFrame,
+    products: DataFrame,
+    resolution: float = 1,
+    min_orders: int = 3,
+    min_lift: float = 3,
 ) -> DataFrame:
-    """Each firmly linked product's community, beside the category that most of it has.
+    """The community of every product that shares a basket, beside the category most of it has.
 
-    Communities form from firm links: products that meet repeatedly, and several times more often
-    than their popularity explains. Otherwise chance meetings in big orders, and a best seller that
-    turns up in baskets of every kind, would pull everything together. A product without a firm
-    link belongs to no group and is not listed.
+    The cores of communities form from firm links: products that meet repeatedly, and several times
+    more often than their popularity explains. Otherwise chance meetings in big orders, and a best
+    seller that turns up in baskets of every kind, would pull everything together. Every other
+    product then goes where its baskets vote; ``is_core`` tells the two apart. A higher
+    ``resolution`` gives smaller communities.
     """
     edges = (
         pair_affinity(baskets, min_orders)
@@ -78,7 +83,7 @@ def product_communities(
             f"ceil({_WEIGHT_SCALE} * sqrt(confidence_a * confidence_b)) AS weight",
         )
     )
-    labels = communities(edges).withColumnRenamed("node", "product_id")
+    labels = _attached(baskets.where("group_size > 1"), communities(edges, resolution))
     members = materialize(with_category(labels, products))
     summaries = (
         members.groupBy("community", "category")
@@ -96,6 +101,7 @@ def product_communities(
         "product_id",
         "community_id",
         "community_size",
+        "is_core",
         "category",
         "main.category AS main_category",
         "main.n / community_size AS main_category_share",
@@ -103,6 +109,36 @@ def product_communities(
     )
 
 
+def _attached(baskets: DataFrame, cores: DataFrame) -> DataFrame:
+    """``product_id, community, is_core`` for all products of the baskets, without forming pairs.
+
+    A basket votes for the core that has most of its products, with the weight of that share, and
+    the less the larger it is. One without a core product votes, more weakly than any other, for a
+    fellow product. Each outsider follows its winner. As it follows only one, it never joins two
+    cores, and outsiders that lead to none make communities of their own.
+    """
+    members = skew_join(baskets, cores.selectExpr("node AS item", "community"), "item", "left")
+    shares = members.groupBy("group", "community").agg(
+        *named(n="count(community)", least="min(item)", greatest="max(item)")
+    )
+    ballots = shares.groupBy("group").agg(
+        *named(main="max(struct(n, community))", least="min(least)", greatest="max(greatest)")
+    )
+    choice = "coalesce(main.community, IF(item = least, greatest, least))"
+    weight = f"ceil({_WEIGHT_SCALE} * main.n / ((group_size - 1) * sqrt(group_size)))"
+    following = (
+        skew_join(members.where("community IS NULL"), ballots, "group")
+        .groupBy(*named(a="item", choice=choice))
+        .agg(*named(votes=f"sum({weight})", orders="count(*)"))
+        .groupBy("a")
+        .agg(*named(b="max_by(choice, struct(votes, orders, choice))"))
+    )
+    groups = connected_components(following.union(cores.select("node", "community")))
+    return groups.join(cores, "node", "left").selectExpr(
+        "node AS product_id", "component AS community", "community IS NOT NULL AS is_core"
+    )
+
+
 def similar_products(
     fact: DataFrame, min_buyers: int = 5, min_similarity: float = 0.3
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,33 +38,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(components)
 
 
-def communities(edges: DataFrame, levels: int = 2) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1) -> DataFrame:
     """``node, community`` for the edges ``a, b, weight``, by agglomeration on modularity.
 
     At each level every community joins the neighbour that gains it the most modularity (Clauset,
     Newman and Moore, 2004), if any does. All of them do so at once, so a level shrinks the graph
-    several times over: first to tight bundles, then to families of those. Further levels still
-    raise modularity a little, but mostly by gluing unrelated families together.
+    several times over. Levels follow each other for as long as modularity rises. A higher
+    ``resolution`` asks more of a merger, and so gives smaller groups (Reichardt and Bornholdt,
+    2006). Weights are integers, and a community is one of its nodes.
     """
-    arcs = materialize(edges.selectExpr(_BOTH_WAYS, "weight"))
-    total_weight = arcs.selectExpr("ifnull(sum(weight), 0)").first()[0]
-    labels = arcs.selectExpr("node", "node AS community").distinct()
-    for _ in range(levels):
-        links = arcs.where("node != other")
-        for end in ("node", "other"):
-            volumes = arcs.groupBy("node").agg(*named(**{f"{end}_volume": "double(sum(weight))"}))
-            links = skew_join(links, volumes.withColumnRenamed("node", end), end)
-        choices = (
-            links.selectExpr("*", f"weight - node_volume * other_volume / {total_weight} AS gain")
-            .where("gain > 0")
-            .groupBy(*named(a="node"))
-            .agg(*named(b="max_by(other, struct(gain, other))"))
-        )
-        merged = connected_components(choices)
-        labels = _relabel(labels, merged, "community")
-        between = _relabel(arcs, merged, "node", "other").groupBy("node", "other")
-        arcs = materialize(between.agg(*named(weight="sum(weight)")))
-    return labels
+    with Scratch(edges.sparkSession) as scratch:
+        arcs = scratch.store(edges.selectExpr(_BOTH_WAYS, "weight"))
+        labels = scratch.store(arcs.selectExpr("node", "node AS community").distinct())
+        modularity, total_weight = _modularity(arcs, resolution)
+        while total_weight:
+            merged = connected_components(_best_neighbours(arcs, resolution / total_weight))
+            between = _relabel(arcs, merged, "node", "other").groupBy("node", "other")
+            arcs = scratch.store(between.agg(*named(weight="sum(weight)")), arcs)
+            before, (modularity, _) = modularity, _modularity(arcs, resolution)
+            if modularity <= before:
+                break
+            labels = scratch.store(_relabel(labels, merged, "community"), labels)
+        return materialize(labels)
+
+
+def _modularity(arcs: DataFrame, resolution: float) -> tuple[Fraction, int]:
+    """The exact modularity if each node is a community, and the weight of all arcs."""
+    by_node = arcs.groupBy("node").agg(
+        *named(inside="sum(IF(node = other, weight, 0))", volume="sum(weight)")
+    )
+    squares = "sum(CAST(volume AS decimal(19)) * volume)"
+    inside, total, squared = by_node.selectExpr("sum(inside)", "sum(volume)", squares).first()
+    if not total:
+        return Fraction(0), 0
+    return Fraction(inside, total) - Fraction(resolution) * int(squared) / total**2, total
+
+
+def _best_neighbours(arcs: DataFrame, by_chance: float) -> DataFrame:
+    """Each node ``a`` with the neighbour ``b`` to which it is most over-linked, if there is one."""
+    links = arcs.where("node != other")
+    for end in ("node", "other"):
+        volumes = arcs.groupBy("node").agg(*named(**{f"{end}_volume": "double(sum(weight))"}))
+        links = skew_join(links, volumes.withColumnRenamed("node", end), end)
+    return (
+        links.selectExpr("*", f"weight - node_volume * other_volume * {by_chance!r}D AS gain")
+        .where("gain > 0")
+        .groupBy(*named(a="node"))
+        .agg(*named(b="max_by(other, struct(gain, other))"))
+    )
 
 
 def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 import pytest
 
 from starmill.analytics import queries
+from starmill.analytics.baskets import baskets_of, product_communities
 from starmill.operators import overlaps, pagerank
 from starmill.operators.clusters import communities, connected_components
 from starmill.operators.itemsets import frequent_itemsets
@@ -161,16 +162,40 @@ def test_communities_part_at_weak_links(spark):
     assert partition_of(found) == [list(clique) for clique in cliques]
 
 
+def test_communities_take_as_many_levels_as_raise_modularity(spark):
+    """Two distant trees of 16 nodes each, in which every level can only pair up the last one's."""
+    edges = [
+        (first, first + 2**level, 100 - 10 * level)
+        for level in range(4)
+        for first in range(0, 32, 2 ** (level + 1))
+    ]
+    graph = small_frame(spark, [*edges, (100, 101, 10**6)], "a bigint, b bigint, weight bigint")
+    assert partition_of(communities(graph)) == [list(range(16)), list(range(16, 32)), [100, 101]]
+    halves = [list(range(first, first + 8)) for first in range(0, 32, 8)]
+    assert partition_of(communities(graph, resolution=200)) == [*halves, [100], [101]]
+
+
+def test_products_without_a_firm_link_go_where_their_baskets_vote(spark):
+    orders = [[1, 2]] * 3 + [[3, 4]] * 3 + [[5, 1], [5, 3, 4], [5, 3], [6, 5], [7, 8]]
+    orders += [[alone] for alone in range(100, 130)]
+    lines = [(no, product, "completed") for no, order in enumerate(orders) for product in order]
+    fact = small_frame(spark, lines, "order_id bigint, product_id bigint, status string")
+    catalogue = small_frame(spark, [], "product_id bigint, category string")
+    found = product_communities(baskets_of(fact), catalogue)
+    assert partition_of(found.select("product_id", "community_id")) == [[1, 2], [3, 4, 5, 6], [7, 8]]
+
+
 @pytest.mark.parametrize("shop", ["messy_shop", "small_shop"])
 def test_product_communities_describe_their_members(spark, request, shop):
     extract = request.getfixturevalue(shop)
     baskets = baskets_in(extract)
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     rows = queries.product_communities(spark, extract).collect()
+    assert sorted(row.product_id for row in rows) == sorted(set().union(*shared))
     sold = Counter(product for basket in baskets for product in basket)
     by_chance = {(a, b): sold[a] * sold[b] / len(baskets) for a, b in shared}
     firm = [pair for pair, orders in shared.items() if orders >= max(3, 3 * by_chance[pair])]
-    assert sorted(row.product_id for row in rows) == sorted(set().union(*firm))
+    assert {row.product_id for row in rows if row.is_core} == set().union(*firm)
     for row in rows:
         members = [other for other in rows if other.community_id == row.community_id]
         categories = Counter(member.category for member in members if member.category)
@@ -180,6 +205,11 @@ def test_product_communities_describe_their_members(spark, request, shop):
 
 
 def test_communities_recover_categories_that_they_never_saw(spark, medium_shop):
-    rows = queries.product_communities(spark, medium_shop).where("category != ''").collect()
+    found = queries.product_communities(spark, medium_shop).collect()
+    ranked = queries.product_copurchase_rank(spark, medium_shop).select("product_id")
+    assert_same_rows(ranked, [[row.product_id] for row in found])
+    rows = [row for row in found if row.category]
+    cores = [row for row in rows if row.is_core]
     assert 10 <= len({row.community_id for row in rows}) <= len(rows) / 5
-    assert sum(row.in_main_category for row in rows) > 0.8 * len(rows)
+    assert sum(row.in_main_category for row in cores) > 0.8 * len(cores)
+    assert sum(row.in_main_category for row in rows) > 0.7 * len(rows)
