@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.datasets import DATASETS, Dataset
 from starmill.functions.columns import literal, record, row_per_match
@@ -13,7 +12,7 @@ from starmill.functions.parsing import is_bad_value, typed_column
 from starmill.operators.sets import union_all
 from starmill.session import in_parallel
 from starmill.sources.landing import LandedFile
-from starmill.sources.records import CSV_DIALECT, read_numbered_lines, text_schema
+from starmill.sources.records import NOT_BLANK, read_numbered_lines, with_fields
 from starmill.sources.table import Table
 
 QUARANTINE = "quarantine"
@@ -29,7 +28,7 @@ def quarantine_files(
     ``quarantine`` has one row per bad value, with its reason, line number and whole line. The
     table named after each dataset has the other records, typed.
     """
-    records = read_numbered_lines(spark, files).where(r"line_no > 1 AND line_text RLIKE '[^ \t]'")
+    records = read_numbered_lines(spark, files).where(f"line_no > 1 AND {NOT_BLANK}")
     outputs, rejected = {}, []
     for dataset in DATASETS:
         outputs[dataset.name], bad_values = _split(records, dataset)
@@ -44,11 +43,8 @@ def quarantine_files(
 
 def _split(records: DataFrame, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
     """The dataset's sound records, typed, and the bad values in its other records."""
-    fields = (
-        records.where(f"file_name = {literal(dataset.file_name)}")
-        .withColumn("_fields", F.from_csv("line_text", text_schema(dataset.columns), CSV_DIALECT))
-        .select(*_POSITION, "line_text", "_fields.*")
-    )
+    own_records = records.where(f"file_name = {literal(dataset.file_name)}")
+    fields = with_fields(own_records, dataset.columns)
     reasons = {
         is_bad_value(field): record(
             column_name=literal(field.name),

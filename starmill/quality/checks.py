@@ -190,6 +190,20 @@ def offending_rows(checks: Iterable[RowCheck], read: ReadModel) -> DataFrame:
     return union_all(parts)
 
 
+def orphans(checks: Sequence[Relationship], read: ReadModel) -> DataFrame:
+    """One model's rows with ``column_name, missing_id`` for each parent they lack, in one pass."""
+    (model,) = {check.model for check in checks}
+    rows, cases = read(model), []
+    columns = rows.columns
+    for check in checks:
+        known = f"_known_{check.column}"
+        parents = read(check.parent).selectExpr(check.column, f"true AS {known}").distinct()
+        rows = skew_join(rows, parents, check.column, "left")
+        missing = record(column_name=literal(check.column), missing_id=check.column)
+        cases.append((f"{check.column} IS NOT NULL AND {known} IS NULL", missing))
+    return rows.selectExpr(*columns, row_per_match(cases))
+
+
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(*named(occurrences="count(*)"))
 

@@ -10,13 +10,13 @@ from starmill.models.definitions import MODELS, STAGING, models_in
 from starmill.models.star import Star
 from starmill.operators.sets import union_all
 from starmill.quality import coverage, deliveries, suite
-from starmill.quality.checks import ReadModel, Unique, offending_rows
+from starmill.quality.checks import ReadModel, Unique, offending_rows, orphans
 from starmill.quality.origins import violations_by_run
 from starmill.quality.profile import profile_columns
 from starmill.session import small_frame
 from starmill.sources.archive import drop_number, trial_drops, trial_files, with_drop_numbers
 from starmill.sources.extract import read_histories
-from starmill.sources.records import read_by_position
+from starmill.sources.records import first_record, read_by_position, read_records
 
 
 def validate_sources(spark: SparkSession, extract: str) -> DataFrame:
@@ -45,11 +45,13 @@ def validate_sources(spark: SparkSession, extract: str) -> DataFrame:
 
 def source_preview(spark: SparkSession, extract: str) -> DataFrame:
     """The record count of every delivered dataset file, and the fields of its first record."""
+    files = trial_files(spark, extract)
+    per_file = read_records(spark, files).groupBy("drop", "file_name").count()
+    counts = {(drop, name): count for drop, name, count in per_file.collect()}
     rows = [
-        (drop_number(report.drop), dataset, report.record_counts[dataset], field_no, value)
-        for report in deliveries.validate_folders(spark, trial_drops(spark, extract))
-        for dataset, fields in report.previews.items()
-        for field_no, value in enumerate(fields, start=1)
+        (drop_number(file.drop), file.dataset.name, counts[file.drop, file.name], field_no, value)
+        for file in files
+        for field_no, value in enumerate(first_record(spark, file), start=1)
     ]
     return small_frame(
         spark, rows, "drop_no int, dataset string, record_count bigint, field_no int, value string"
@@ -98,15 +100,8 @@ def unexpected_statuses(spark: SparkSession, extract: str) -> DataFrame:
 def orphaned_sales_lines(spark: SparkSession, extract: str) -> DataFrame:
     """The sales lines whose customer or product is missing from its dimension."""
     read = _models(Star.of_extract(spark, extract))
-    return union_all(
-        check.violations(read).selectExpr(
-            "order_item_id",
-            "order_id",
-            f"{literal(check.column)} AS column_name",
-            f"{check.column} AS missing_id",
-        )
-        for check in suite.fact_relationships("fact_sales")
-    )
+    found = orphans(suite.fact_relationships("fact_sales"), read)
+    return found.select("order_item_id", "order_id", "column_name", "missing_id")
 
 
 def non_positive_sales_lines(spark: SparkSession, extract: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 Files are UTF-8 with one header line and one record per line, so Spark splits a large file over
 many tasks. Quoted fields may hold commas and doubled quotes, and backslash is ordinary. Nothing
-is trimmed. Empty and missing fields are null, extra fields are dropped, blank lines are skipped.
+is trimmed. Empty and missing fields are null, extra fields are dropped, and a line of nothing but
+spaces and tabs is skipped.
+
+Every job reads them as lines and splits those in SQL. Spark's CSV source would silently skip a
+line of control characters, and fail on a record with very many fields.
 """
 
 from __future__ import annotations
@@ -23,17 +27,17 @@ from starmill.session import materialize, small_frame
 from starmill.sources.filesystem import FileSystem, without_globbing
 from starmill.sources.landing import LandedFile
 
-# Without the last option, Spark's parser would swallow NUL characters inside quotes.
-CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+NOT_BLANK = r"btrim(line_text, ' \t') != ''"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,]*)),')
-_FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+# A field with the comma after it. The quantifiers never backtrack, so no field is too long.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_LINES = "drop string, file_name string, split bigint, row_id bigint, line_text string"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Files of one dataset with the same header, which one scan can read together."""
+    """Files of one dataset with the same header, which can be read together."""
 
     dataset: Dataset
     header: tuple[str | None, ...]
@@ -48,20 +52,9 @@ class Layout:
         """The first field whose header is exactly ``name``."""
         return self.columns[self.header.index(name)] if name in self.header else None
 
-    def read(self, spark: SparkSession, by_position: bool = False) -> DataFrame:
-        """``drop``, then as text the fields under the header, or else the dataset's columns."""
-        columns = self.dataset.columns if by_position else self.columns
-        # Spark logs a warning for every file whose header differs from the names it is read under.
-        names = self.header if list(self.header) == self.dataset.columns else columns
-        # It skips blank lines before it looks for a header, so a blank one is already gone.
-        has_header = self.header != ()
-        records = (
-            spark.read.schema(text_schema(names))
-            .options(header=has_header, **CSV_DIALECT)
-            .csv(_exact_paths(self.files))
-        )
-        renamed = [f"{name} AS {column}" for name, column in zip(names, columns, strict=True)]
-        return records.selectExpr(f"{_drop_of_row(self.files)} AS drop", *renamed)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """``drop``, then the fields under the header as text."""
+        return _read_fields(spark, self.files, self.columns)
 
 
 def positional_names(width: int) -> list[str]:
@@ -74,8 +67,7 @@ def text_schema(columns: Sequence[str]) -> str:
 
 def layouts(spark: SparkSession, files: Sequence[LandedFile]) -> list[Layout]:
     """Group dataset files by dataset and header. Only their first lines are read."""
-    if len({(file.drop, file.name) for file in files}) < len(files):
-        raise ValueError("Drops that are read together need folders with different names.")
+    _require_distinct(files)
     groups = defaultdict(list)
     for file in files:
         groups[file.dataset, _header(spark, file)].append(file)
@@ -89,10 +81,13 @@ def read_by_position(
 
     The n-th field feeds the n-th column, whatever the header says.
     """
-    own_layouts = layouts(spark, [file for file in files if file.dataset == dataset])
-    if not own_layouts:
-        return small_frame(spark, [], text_schema(["drop", *dataset.columns]))
-    return union_all(layout.read(spark, by_position=True) for layout in own_layouts)
+    return _read_fields(spark, [file for file in files if file.dataset == dataset], dataset.columns)
+
+
+def read_records(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
+    """``drop, file_name, line_text`` for every line that is neither a header nor blank."""
+    records = _read_lines(spark, files).where(f"row_id > 0 AND {NOT_BLANK}")
+    return records.select("drop", "file_name", "line_text")
 
 
 def read_numbered_lines(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
@@ -101,21 +96,7 @@ def read_numbered_lines(spark: SparkSession, files: Sequence[LandedFile]) -> Dat
     Each task numbers the lines of its own file split. Only the splits' line counts are shuffled
     to turn those into positions in the file, so no file passes through a single task.
     """
-    if not files:
-        return small_frame(
-            spark, [], "drop string, file_name string, line_no bigint, line_text string"
-        )
-    lines = materialize(
-        spark.read.text(_exact_paths(files)).select(
-            *named(
-                drop=_drop_of_row(files),
-                file_name="_metadata.file_name",
-                split="_metadata.file_block_start",
-                row_id="monotonically_increasing_id()",
-                line_text="value",
-            )
-        )
-    )
+    lines = materialize(_read_lines(spark, files))
     split = ["drop", "file_name", "split"]
     lines_so_far = "sum(count(*)) OVER (PARTITION BY drop, file_name ORDER BY split)"
     shifts = lines.groupBy(*split).agg(*named(shift=f"{lines_so_far} - max(row_id)"))
@@ -124,27 +105,62 @@ def read_numbered_lines(spark: SparkSession, files: Sequence[LandedFile]) -> Dat
     )
 
 
+def with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the first fields of each ``line_text`` as these text ``columns``."""
+    fields = f"""IF(contains(line_text, '"'),
+        regexp_extract_all(line_text || ',', {literal(_FIELD)}),
+        split(line_text, ',', {len(columns) + 1})) AS _fields"""
+
+    def value(position: int) -> str:
+        field = f"get(_fields, {position})"
+        is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"') AND {field} != '"'"""
+        inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+        return f"""CASE WHEN {field} NOT IN ('', '""') THEN IF({is_quoted}, {inside}, {field}) END"""
+
+    values = [f"{value(position)} AS {column}" for position, column in enumerate(columns)]
+    return records.selectExpr("*", fields).selectExpr("* EXCEPT (_fields)", *values)
+
+
 def first_record(spark: SparkSession, file: LandedFile) -> tuple[str | None, ...]:
     """The fields of a file's first record, if it has one. The rest of the file is not read."""
     with closing(FileSystem(spark, file.path).lines(file.path)) as lines:
         return next(filter(None, map(_split, islice(lines, 1, None))), ())
 
 
-def _header(spark: SparkSession, file: LandedFile) -> tuple[str | None, ...]:
-    return _split(FileSystem(spark, file.path).first_line(file.path).removeprefix(_BYTE_ORDER_MARK))
+def _read_fields(
+    spark: SparkSession, files: Sequence[LandedFile], columns: Sequence[str]
+) -> DataFrame:
+    return with_fields(read_records(spark, files), columns).drop("file_name", "line_text")
+
+
+def _read_lines(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
+    """Each file has a scan of its own, which begins at its start. So its header has ``row_id`` 0."""
+    _require_distinct(files)
+    scans = [
+        spark.read.text(without_globbing(file.path)).selectExpr(
+            f"{literal(file.drop)} AS drop",
+            f"{literal(file.name)} AS file_name",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS row_id",
+            "make_valid_utf8(value) AS line_text",
+        )
+        for file in files
+    ]
+    return union_all(scans or [small_frame(spark, [], _LINES)])
 
 
-def _split(line: str) -> tuple[str | None, ...]:
-    fields = _FIELD.findall(f"{line},") if line.strip(" \t") else ()
-    return tuple(quoted.replace('""', '"') or bare or None for quoted, bare in fields)
+def _require_distinct(files: Sequence[LandedFile]) -> None:
+    if len({(file.drop, file.name) for file in files}) < len(files):
+        raise ValueError("Drops that are read together need folders with different names.")
+
 
+def _header(spark: SparkSession, file: LandedFile) -> tuple[str | None, ...]:
+    return _split(FileSystem(spark, file.path).first_line(file.path).removeprefix(_BYTE_ORDER_MARK))
 
-def _exact_paths(files: Sequence[LandedFile]) -> list[str]:
-    return [without_globbing(file.path) for file in files]
 
+def _split(line: str) -> tuple[str | None, ...]:
+    def value(field: str) -> str | None:
+        is_quoted = len(field) > 1 and field[0] == field[-1] == '"'
+        return (field[1:-1].replace('""', '"') if is_quoted else field) or None
 
-def _drop_of_row(files: Sequence[LandedFile]) -> str:
-    drops = {file.drop for file in files}
-    if len(drops) == 1:
-        return literal(drops.pop())
-    return f"url_decode(replace({_FOLDER_OF_ROW}, '+', '%2B'))"
+    return tuple(map(value, re.findall(_FIELD, f"{line},"))) if line.strip(" \t") else ()

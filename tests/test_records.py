@@ -10,6 +10,7 @@ import pytest
 from starmill.datasets import ORDERS, PRODUCTS, Kind
 from starmill.functions.parsing import canonical_key, is_positive_number, parse
 from starmill.ingestion.inference import EmptyFileError, inspect_drops, read_inferred
+from starmill.ingestion.loader import ingest_folder
 from starmill.ingestion.quarantine import QUARANTINE, quarantine_files
 from starmill.session import small_frame
 from starmill.sources.archive import restore_extract
@@ -98,7 +99,7 @@ def test_fields_are_read_by_position_and_left_untouched(spark, tmp_path):
     )
 
 
-def test_any_properly_quoted_text_survives_both_readers(spark, tmp_path):
+def test_any_properly_quoted_text_survives_loading_and_quarantine(spark, tmp_path):
     chance = random.Random(8)
     alphabet = ['"', '"', ",", " ", "\t", "\\", "#", "a", "é", "😀", "\0", "\x85", "\ufeff", "'"]
 
@@ -118,6 +119,34 @@ def test_any_properly_quoted_text_survives_both_readers(spark, tmp_path):
         assert_same_rows(rows.selectExpr("int(product_id)", "product_name", "category"), expected)
 
 
+@pytest.mark.parametrize(
+    ("lines", "records", "bad_line"),
+    [
+        ([HEADERS["orders"], "1", "\x1a"], 2, 3),
+        ([HEADERS["orders"], "\x0c", "1"], 2, 2),
+        ([HEADERS["orders"], "1", " ", "\0"], 2, 4),
+        (["\x0c", "1", "2"], 2, None),
+        (["", "1", "2"], 2, None),
+        (["1", "1", "1"], 2, None),
+        ([HEADERS["orders"], "1,2,,new" + ",x" * 21_000, '2,3,,"a"' + ',"x"' * 21_000], 2, None),
+        ([HEADERS["orders"], '1,2,,"' + 'long ""quoted"", text' * 20_000 + '"'], 1, None),
+        ([HEADERS["orders"], *map(str, range(30_000))], 30_000, None),
+        ([HEADERS["orders"], *map(str, range(30_000)), HEADERS["orders"]], 30_001, 30_002),
+    ],
+)
+def test_a_load_fails_exactly_if_the_quarantine_gets_rows(
+    spark, configure, warehouse, tmp_path, lines, records, bad_line
+):
+    configure({"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "orders.csv").write_text("".join(f"{line}\n" for line in lines))
+    files = dataset_files(spark, [str(tmp_path)])
+    assert read_by_position(spark, files, ORDERS).count() == records
+    rejected = quarantine_files(spark, files, str(tmp_path / "sorted"))[QUARANTINE].read()
+    assert {row.line_no for row in rejected.collect()} == ({bad_line} if bad_line else set())
+    run = ingest_folder(warehouse, str(tmp_path))
+    assert (run.succeeded, run.rows_loaded) == ((False, 0) if bad_line else (True, records))
+
+
 def test_windows_files_with_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "orders.csv").write_bytes(b"\xef\xbb\xbforder_id,status\r\n1,pending\r\n2,done")
     rows = read_inferred(spark, str(tmp_path), "orders.csv")
