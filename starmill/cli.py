@@ -17,11 +17,13 @@ from starmill.ingestion.quarantine import QUARANTINE, quarantine_files
 from starmill.models.star import Star
 from starmill.plans import runs
 from starmill.plans.environment import Environment
+from starmill.plans.inventory import data_dictionary
 from starmill.plans.sampling import write_sample
 from starmill.quality.deliveries import validate_folder
 from starmill.query_index import ready_made_queries
 from starmill.reports import JobFailed, Report
 from starmill.session import create_session, small_frame
+from starmill.sources.catalog import NameTaken
 from starmill.sources.landing import dataset_files
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming.drops import DropIngestion, read_ready_drops
@@ -94,6 +96,27 @@ def deploy(spark: SparkSession, args: Namespace) -> Report:
     return runs.deploy(_warehouse(spark, args))
 
 
+def release(spark: SparkSession, args: Namespace) -> Report:
+    """Deploy to production, but only if a CI build of the same history passes."""
+    return runs.release(_warehouse(spark, args), full_refresh=args.full_refresh)
+
+
+def set_aside(spark: SparkSession, args: Namespace) -> None:
+    """Move the keys that would fail a check from the raw history into quarantine."""
+    warehouse = _warehouse(spark, args)
+    moved = maintenance.quarantine_offenders(warehouse)
+    warehouse.publish_raw()
+    print(f"{moved} rows set aside. Rebuild each target with --full-refresh.")
+
+
+def describe(spark: SparkSession, args: Namespace) -> None:
+    """Show the data dictionary of a built target."""
+    environment = _environment(spark, args)
+    environment.attach()
+    columns = data_dictionary(environment).drop("schema_name", "model_description")
+    columns.show(columns.count(), truncate=False)
+
+
 def rollback(spark: SparkSession, args: Namespace) -> None:
     """Remove the rows of some runs from the raw history."""
     warehouse = _warehouse(spark, args)
@@ -164,6 +187,9 @@ def make_parser() -> ArgumentParser:
         check: (*stored, "--target"),
         ci: stored,
         deploy: stored,
+        release: (*stored, "--full-refresh"),
+        set_aside: stored,
+        describe: (*stored, "--target"),
         rollback: ("run_ids", *stored),
         compact: ("dataset", *stored),
         unused: stored,
@@ -191,7 +217,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if report := args.run(create_session(), args):
             print(*report.details(), sep="\n")
             report.raise_on_failure()
-    except (JobFailed, FileNotFoundError) as error:
+    except (JobFailed, FileNotFoundError, NameTaken) as error:
         print(f"Failed: {error}", file=sys.stderr)
         return 1
     return 0

@@ -34,20 +34,25 @@ class Kind(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """One column of an export. With ``fold_case``, cleaning also lower-cases it."""
+    """One column of an export and its ``meaning``. With ``fold_case``, cleaning lower-cases it."""
 
     name: str
     kind: Kind = Kind.TEXT
     fold_case: bool = False
+    meaning: str = ""
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """One exported entity: its business key, then its attributes, in file order."""
+    """One exported entity: its integer business key, then its attributes, in file order."""
 
     name: str
     fields: tuple[Field, ...]
 
+    def __post_init__(self):
+        if len(self.fields) < 2 or self.fields[0].kind is not Kind.INTEGER:
+            raise ValueError(f"{self.name} needs an integer key and at least one attribute.")
+
     @property
     def key(self) -> str:
         return self.fields[0].name
@@ -69,6 +74,10 @@ class Dataset:
     def attribute_names(self) -> list[str]:
         return self.columns[1:]
 
+    @property
+    def meanings(self) -> dict[str, str]:
+        return {field.name: field.meaning for field in self.fields}
+
     @property
     def file_name(self) -> str:
         return f"{self.name}.csv"
@@ -91,40 +100,40 @@ class Dataset:
 CUSTOMERS = Dataset(
     "customers",
     (
-        Field("customer_id", Kind.INTEGER),
-        Field("first_name"),
-        Field("last_name"),
-        Field("email", fold_case=True),
-        Field("country"),
-        Field("created_at", Kind.DATE),
+        Field("customer_id", Kind.INTEGER, meaning="The account's number in the shop."),
+        Field("first_name", meaning="The account holder's given name."),
+        Field("last_name", meaning="The account holder's family name."),
+        Field("email", fold_case=True, meaning="A contact address, which accounts can share."),
+        Field("country", meaning="Where the account holder lives."),
+        Field("created_at", Kind.DATE, meaning="The day of signing up."),
     ),
 )
 PRODUCTS = Dataset(
     "products",
     (
-        Field("product_id", Kind.INTEGER),
-        Field("product_name"),
-        Field("category"),
-        Field("price", Kind.PRICE),
+        Field("product_id", Kind.INTEGER, meaning="The product's number in the catalogue."),
+        Field("product_name", meaning="What the catalogue calls it."),
+        Field("category", meaning="The part of the catalogue that lists it."),
+        Field("price", Kind.PRICE, meaning="The list price, which orders may depart from."),
     ),
 )
 ORDERS = Dataset(
     "orders",
     (
-        Field("order_id", Kind.INTEGER),
-        Field("customer_id", Kind.INTEGER),
-        Field("order_date", Kind.DATE),
-        Field("status", fold_case=True),
+        Field("order_id", Kind.INTEGER, meaning="The order's number in the shop."),
+        Field("customer_id", Kind.INTEGER, meaning="The account that placed the order."),
+        Field("order_date", Kind.DATE, meaning="The day on which the order was placed."),
+        Field("status", fold_case=True, meaning="Pending at first, then completed or cancelled."),
     ),
 )
 ORDER_ITEMS = Dataset(
     "order_items",
     (
-        Field("order_item_id", Kind.INTEGER),
-        Field("order_id", Kind.INTEGER),
-        Field("product_id", Kind.INTEGER),
-        Field("quantity", Kind.INTEGER),
-        Field("unit_price", Kind.PRICE),
+        Field("order_item_id", Kind.INTEGER, meaning="The line's number among those of all orders."),
+        Field("order_id", Kind.INTEGER, meaning="The order that the line belongs to."),
+        Field("product_id", Kind.INTEGER, meaning="The product that the line sells."),
+        Field("quantity", Kind.INTEGER, meaning="How many units were ordered."),
+        Field("unit_price", Kind.PRICE, meaning="The price paid for one unit."),
     ),
 )
 

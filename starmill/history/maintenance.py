@@ -1,19 +1,46 @@
-"""The two jobs that rewrite raw history: compaction and rollback."""
+"""The jobs that rewrite raw history: compaction, rollback and the quarantine of offending keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starmill.datasets import DATASETS, FAILED, INGESTED_AT, RUN_ID, SUCCESS, Dataset
-from starmill.functions.columns import literal, named
+from starmill.datasets import (
+    CUSTOMERS,
+    DATASETS,
+    FAILED,
+    INGESTED_AT,
+    ORDER_ITEMS,
+    ORDER_STATUSES,
+    ORDERS,
+    PRODUCTS,
+    RUN_ID,
+    SUCCESS,
+    Dataset,
+)
+from starmill.functions.columns import listed, literal, named
 from starmill.history.timeline import load_order, without_repeats
 from starmill.operators.joins import skew_join
 from starmill.operators.sets import union_all
-from starmill.operators.versions import latest_versions
-from starmill.session import in_parallel, materialize
+from starmill.operators.versions import latest_values, latest_versions
+from starmill.session import Scratch, in_parallel, materialize
 from starmill.sources.table import Table
 from starmill.sources.warehouse import Warehouse
 
+QUARANTINE_SCHEMA = "QUARANTINE"
+
+# What disqualifies a key if its current version has it, by the reason that is recorded.
+FAULTS = {
+    CUSTOMERS: {"no email": "email IS NULL", "no country": "country IS NULL"},
+    PRODUCTS: {f"no {name}": f"{name} IS NULL" for name in PRODUCTS.attribute_names},
+    ORDERS: {
+        "no order_date": "order_date IS NULL",
+        "no accepted status": f"(status IN ({listed(map(literal, ORDER_STATUSES))})) IS NOT TRUE",
+    },
+    ORDER_ITEMS: {"quantity not positive": "quantity <= 0", "negative price": "unit_price < 0"},
+}
+# The datasets that a current version refers to, by a column named like their key.
+PARENTS = {ORDERS: (CUSTOMERS,), ORDER_ITEMS: (ORDERS, PRODUCTS)}
+
 
 def compact(table: Table, dataset: Dataset) -> None:
     """Rewrite a history without the versions that were never current or changed nothing.
@@ -52,6 +79,53 @@ def roll_back(warehouse: Warehouse, run_ids: DataFrame) -> DataFrame:
     return union_all(in_parallel(warehouse.spark, undo, DATASETS))
 
 
+def quarantine_offenders(warehouse: Warehouse) -> int:
+    """Move all versions of the keys that would fail a check out of the history, and count them.
+
+    A key goes if it is null, if its current version has one of the ``FAULTS``, or if that refers
+    to a parent that is unknown or goes too. The rows are added unchanged, with a
+    ``quarantine_reason``, to their table's namesake in the quarantine schema. Incremental facts
+    need a full refresh afterwards.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        verdicts: dict[Dataset, DataFrame] = {}
+        for dataset in DATASETS:
+            verdicts[dataset] = scratch.store(_verdicts(warehouse, dataset, verdicts))
+        moves = in_parallel(
+            warehouse.spark, lambda one: _set_aside(warehouse, one, verdicts[one]), DATASETS
+        )
+    return sum(moves)
+
+
+def _verdicts(
+    warehouse: Warehouse, dataset: Dataset, earlier: dict[Dataset, DataFrame]
+) -> DataFrame:
+    """Each key with the first reason to set it aside, or null."""
+    current = latest_values(warehouse.history(dataset), dataset)
+    faults = {"no key": f"{dataset.key} IS NULL", **FAULTS[dataset]}
+    for parent in PARENTS.get(dataset, ()):
+        remaining = earlier[parent].where("quarantine_reason IS NULL")
+        marked = remaining.selectExpr(parent.key, f"true AS _in_{parent.name}")
+        current = skew_join(current, marked, parent.key, "left")
+        faults[f"no remaining {parent.key}"] = f"_in_{parent.name} IS NULL"
+    cases = " ".join(f"WHEN {fault} THEN {literal(reason)}" for reason, fault in faults.items())
+    return current.selectExpr(dataset.key, f"CASE {cases} END AS quarantine_reason")
+
+
+def _set_aside(warehouse: Warehouse, dataset: Dataset, verdicts: DataFrame) -> int:
+    """The quarantine goes first and notes its source, so a stop neither loses nor repeats a row."""
+    raw, quarantine = warehouse.raw(dataset), warehouse.table(QUARANTINE_SCHEMA, dataset.raw_table)
+    history, source = raw.read(), {"taken_from": raw.contents().folders}
+    offenders = verdicts.where("quarantine_reason IS NOT NULL")
+    staged = quarantine.stage(skew_join(history, offenders, dataset.key, nulls_match=True))
+    moved = staged.read(warehouse.spark).count()
+    if quarantine.notes() != source:
+        quarantine.append(staged, source)
+    if moved:
+        raw.replace(skew_join(history, offenders, dataset.key, "anti", nulls_match=True))
+    return moved
+
+
 def _effects(marked: DataFrame, dataset: Dataset) -> DataFrame:
     load = f"struct({INGESTED_AT}, {RUN_ID}, undone)"
     return (

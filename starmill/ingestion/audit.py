@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from starmill.datasets import DATASETS, FAILED, SUCCESS
-from starmill.functions.columns import listed, named
+from starmill.datasets import FAILED, SUCCESS
+from starmill.functions.columns import listed, literal, named
 from starmill.sources.fingerprint import fingerprints
 from starmill.sources.landing import LandedFile
 
@@ -35,9 +35,11 @@ def load_decisions(files: Sequence[LandedFile], log: DataFrame) -> DataFrame:
     A file is known by its content and its target table, never by its name. One success settles
     it for good, whatever failed before or after.
     """
-    targets = listed(f"'{dataset.file_name}', '{dataset.target_table}'" for dataset in DATASETS)
+    targets = {file.name: file.dataset.target_table for file in files}
+    entries = listed(literal(text) for pair in targets.items() for text in pair)
+    target = f"CAST(map({entries}) AS map<string, string>)[file_path] AS target_table"
     hashed = fingerprints(log.sparkSession, files).selectExpr(
-        "drop", "file_path AS file_name", f"map({targets})[file_path] AS target_table", "file_hash"
+        "drop", "file_path AS file_name", target, "file_hash"
     )
     attempts = log.groupBy("file_hash", "target_table").agg(
         *named(

@@ -10,7 +10,8 @@ from starmill.datasets import DATASETS, Dataset, Kind
 from starmill.functions.columns import listed, literal, record
 from starmill.functions.parsing import is_bad_value, parse
 from starmill.functions.text import text_form
-from starmill.operators.joins import narrowed_to, skew_join
+from starmill.operators.joins import skew_join
+from starmill.operators.key_ranges import narrowed_to
 from starmill.operators.sets import union_all
 from starmill.operators.versions import latest_versions
 from starmill.sources.landing import LandedFile
@@ -26,8 +27,8 @@ def changed_records(records: DataFrame, history: DataFrame, dataset: Dataset) ->
     with null read as empty. So case, spacing and ``4.5`` against ``4.50`` are changes. A null key
     is always new, and each copy of a repeated key is compared with the history alone.
 
-    The history is narrowed to the delivered keys as it is scanned, so the shuffles grow with the
-    file and not with the history.
+    Only the history's ranges with a delivered key are scanned, so the cost grows with the file
+    and not with the history. The records' keys are read beforehand, so pass stored records.
     """
     keyed = records.selectExpr("*", f"{parse(dataset.key, Kind.INTEGER)} AS business_key")
     delivered = narrowed_to(history, keyed.selectExpr(f"business_key AS {dataset.key}"))

@@ -6,13 +6,11 @@ import secrets
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from itertools import count
 
 from pyspark.sql import DataFrame
 
 from starmill.datasets import INGESTED_AT, RUN_ID, SOURCE_FILE
 from starmill.functions.columns import literal
-from starmill.operators.versions import newest_load
 
 TICK = timedelta(microseconds=1)
 
@@ -43,12 +41,13 @@ def new_run_id() -> str:
     return f"run_{utc_now():%Y%m%d_%H%M%S}_{secrets.token_hex(4)}"
 
 
-def load_times(histories: Iterable[DataFrame]) -> Iterator[datetime]:
-    """Strictly increasing load times, later than every stored row even if the clock went back.
+def clock_after(stored_times: Iterable[datetime | None]) -> Iterator[datetime]:
+    """The present time whenever asked, but later each time and than all ``stored_times``.
 
     The load time decides which version is current and what an incremental merge picks up, so a
-    new row must never tie with an old one.
+    new row must never tie with an old one, even if the machine's clock went back.
     """
-    newest = newest_load(histories)
-    first = max(utc_now(), newest + TICK) if newest else utc_now()
-    return (first + step * TICK for step in count())
+    latest = max(filter(None, stored_times), default=datetime.min)
+    while True:
+        latest = max(utc_now(), latest + TICK)
+        yield latest

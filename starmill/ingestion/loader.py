@@ -7,25 +7,26 @@ are prepared side by side. Committing them, which is instant, then happens stric
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from starmill.datasets import FAILED, LOG_SCHEMA, SUCCESS
+from starmill.datasets import DATASETS, FAILED, LOG_SCHEMA, LOG_TABLE, SUCCESS, Dataset
 from starmill.functions.columns import named
 from starmill.functions.parsing import is_bad_value, typed_column
 from starmill.ingestion.audit import SKIP, LogEntry, load_decisions
 from starmill.ingestion.changes import changed_records
-from starmill.ingestion.lineage import Lineage, load_times, new_run_id, utc_now
+from starmill.ingestion.lineage import Lineage, clock_after, new_run_id
 from starmill.reports import Report
-from starmill.session import in_parallel, run_together, small_frame
+from starmill.session import Scratch, in_parallel
 from starmill.sources.landing import LandedFile, dataset_files
 from starmill.sources.records import read_by_position
-from starmill.sources.table import Staged, Table
+from starmill.sources.table import Contents, Table
 from starmill.sources.warehouse import Warehouse
+from starmill.sources.watermarks import noted_watermark, watermark_note, watermark_of
 
 logger = logging.getLogger(__name__)
 
@@ -34,12 +35,17 @@ BULK_RUN_ID = "run_001"
 
 @dataclass(frozen=True)
 class FileLoad:
-    """What became of one file. It has staged rows or an error, which a ``crash`` may explain."""
+    """How far one file has come: parsed ``records``, then ``staged`` rows, or else an ``error``.
+
+    An error that is not the data's fault comes with the exception, as ``crash``.
+    """
 
     file: LandedFile
+    table: Table
     lineage: Lineage
-    rows_loaded: int = 0
-    staged: Staged | None = None
+    records: DataFrame | None = None
+    staged: Contents | None = None
+    staged_rows: int = 0
     error: str | None = None
     crash: Exception | None = None
 
@@ -47,7 +53,11 @@ class FileLoad:
     def status(self) -> str:
         return FAILED if self.error else SUCCESS
 
-    def log_entry(self, file_hash: str) -> LogEntry:
+    @property
+    def rows_loaded(self) -> int:
+        return 0 if self.error else self.staged_rows
+
+    def log_entry(self, file_hash: str, logged_at: datetime) -> LogEntry:
         return LogEntry(
             file_name=self.file.name,
             file_hash=file_hash,
@@ -55,7 +65,7 @@ class FileLoad:
             pipeline_run_id=self.lineage.run_id,
             status=self.status,
             rows_loaded=self.rows_loaded,
-            ingestion_timestamp=max(utc_now(), self.lineage.loaded_at),
+            ingestion_timestamp=logged_at,
             error_message=self.error,
         )
 
@@ -88,116 +98,161 @@ def ingest_folder(
     warehouse: Warehouse,
     folder: str,
     *,
+    datasets: Sequence[Dataset] = DATASETS,
     force: bool = False,
     before_logging: Callable[[FileLoad], None] | None = None,
 ) -> LoadReport:
-    """Load one drop under a new run ID, appending only new and changed rows.
+    """Load the ``datasets`` of one drop under a new run ID, appending only new and changed rows.
 
     Files whose bytes have loaded before are skipped without a log row, unless ``force`` is set.
-    The first file that fails is logged and ends the run; earlier files stay loaded. Bad values
-    give a failed report. Any other failure is raised once it is logged, as a retry may well work.
+    Skipping costs a hash and a look at the log, and reads no history.
 
-    Rows are committed before their log row, and ``before_logging`` is called in between. A run
-    that stops there loses nothing: the next one compares the file again and finds its rows stored.
+    The first file that fails, for whatever reason, is logged and ends the run; earlier files stay
+    loaded. Bad values give a failed report. Any other failure is raised once it is logged, as a
+    retry may well work.
+
+    Rows are committed before their log row is timed and written, and ``before_logging`` is called
+    in between. A run that stops there loses nothing: the next one compares the file again and
+    finds its rows stored.
     """
     spark, log, run_id = warehouse.spark, warehouse.log, new_run_id()
-    files = dataset_files(spark, [folder])
-    warehouse.create_raw_tables()
-    decisions, times = run_together(
-        spark,
-        lambda: {row.file_name: row for row in load_decisions(files, log.read()).collect()},
-        lambda: load_times(warehouse.histories().values()),
-    )
+    files = dataset_files(spark, [folder], datasets)
+    warehouse.create_raw_tables(datasets)
+    decisions = {row.file_name: row for row in load_decisions(files, log.read()).collect()}
     due = [file for file in files if force or decisions[file.name].decision != SKIP]
-    lineages = {file: Lineage(file.name, next(times), run_id) for file in due}
-
-    def prepare(file: LandedFile) -> tuple[FileLoad, Staged]:
-        try:
-            load = _prepare(warehouse.raw(file.dataset), file, lineages[file], changes_only=True)
-        except (Py4JJavaError, PySparkException) as crash:
-            load = FileLoad(file, lineages[file], error=str(crash), crash=crash)
-        entry = load.log_entry(decisions[file.name].file_hash)
-        return load, log.stage(small_frame(spark, [entry], LOG_SCHEMA))
-
-    loads = []
-    for load, log_row in in_parallel(spark, prepare, due):
-        _commit(warehouse.raw(load.file.dataset), load)
+    if not due:
+        return LoadReport(run_id, [], files)
+
+    histories = [table for name, table in warehouse.raw_layer().items() if name != LOG_TABLE]
+    clock = clock_after([noted_watermark(log), *in_parallel(spark, watermark_of, histories)])
+    planned = [
+        FileLoad(file, warehouse.raw(file.dataset), Lineage(file.name, next(clock), run_id))
+        for file in due
+    ]
+    prepared, attempted = _stage_changes(spark, planned), []
+    for load in _through_first_failure(map(partial(_attempt, _commit), prepared)):
         if before_logging:
             before_logging(load)
-        log.append(log_row)
-        loads.append(load)
-        if load.crash:
-            raise load.crash
-        if load.error:
-            break
-    for table in (log, *(warehouse.raw(file.dataset) for file in due)):
-        table.tidy()
-    return LoadReport(run_id, loads, [file for file in files if file not in due])
+        entry = load.log_entry(decisions[load.file.name].file_hash, next(clock))
+        log.append(log.stage_few([entry], LOG_SCHEMA), watermark_note(entry.ingestion_timestamp))
+        attempted.append(load)
+    _finish(attempted, abandoned=prepared[len(attempted) :])
+    return LoadReport(run_id, attempted, [file for file in files if file not in due])
 
 
 def append_file(table: Table, file: LandedFile) -> FileLoad:
     """Append a file's new and changed rows to one history, neither reading nor writing the log."""
-    lineage = Lineage(file.name, next(load_times([table.read()])), new_run_id())
-    load = _prepare(table, file, lineage, changes_only=True)
-    _commit(table, load)
-    table.tidy()
+    lineage = Lineage(file.name, next(clock_after([watermark_of(table)])), new_run_id())
+    (prepared,) = _stage_changes(table.spark, [FileLoad(file, table, lineage)])
+    load = _attempt(_commit, prepared)
+    _finish([load])
     return load
 
 
 def bulk_load(
-    warehouse: Warehouse, folders: Sequence[str], run_id: str = BULK_RUN_ID
+    warehouse: Warehouse,
+    folders: Sequence[str],
+    run_id: str = BULK_RUN_ID,
+    datasets: Sequence[Dataset] = DATASETS,
 ) -> LoadReport:
     """Reset the raw layer and fill it with every record of the drops, as a first load or backfill.
 
     Nothing is skipped, compared or logged. A file that fails stops no other.
     """
-    files = dataset_files(warehouse.spark, folders)
-    warehouse.create_raw_tables(reset=True)
-    times = load_times(warehouse.histories().values())
-    lineages = {file: Lineage(file.name, next(times), run_id) for file in files}
+    files, clock = dataset_files(warehouse.spark, folders, datasets), clock_after([])
+    warehouse.create_raw_tables(datasets, reset=True)
+    planned = [
+        FileLoad(file, warehouse.raw(file.dataset), Lineage(file.name, next(clock), run_id))
+        for file in files
+    ]
+
+    def stage_all(load: FileLoad) -> FileLoad:
+        records, bad_values = _read(load)
+        return replace(_stage(load, records), error=bad_values())
+
+    prepared = in_parallel(warehouse.spark, partial(_attempt, stage_all), planned)
+    loads = [_attempt(_commit, load) for load in prepared]
+    _finish(loads)
+    return LoadReport(run_id, loads)
 
-    def prepare(file: LandedFile) -> FileLoad:
-        return _prepare(warehouse.raw(file.dataset), file, lineages[file], changes_only=False)
 
-    loads = in_parallel(warehouse.spark, prepare, files)
-    for load in loads:
-        _commit(warehouse.raw(load.file.dataset), load)
-    for dataset in {file.dataset for file in files}:
-        warehouse.raw(dataset).tidy()
-    return LoadReport(run_id, loads)
+def _stage_changes(spark: SparkSession, planned: Sequence[FileLoad]) -> list[FileLoad]:
+    """Parse each file once, and compare with their histories only those before the first bad one."""
 
+    def parse(load: FileLoad) -> FileLoad:
+        records, bad_values = _read(load)
+        return replace(load, records=scratch.store(records), error=bad_values())
 
-def _prepare(table: Table, file: LandedFile, lineage: Lineage, changes_only: bool) -> FileLoad:
-    """Stage a file's typed rows, counting them and looking for bad values in the same pass.
+    def compare(load: FileLoad) -> FileLoad:
+        return _stage(load, changed_records(load.records, load.table.read(), load.file.dataset))
 
-    Change detection cannot hide a bad value, because no stored value is spelled like one.
-    """
-    dataset = file.dataset
+    with Scratch(spark) as scratch:
+        parsed = in_parallel(spark, partial(_attempt, parse), planned)
+        return in_parallel(spark, partial(_attempt, compare), _through_first_failure(parsed))
+
+
+def _read(load: FileLoad) -> tuple[DataFrame, Callable[[], str | None]]:
+    """A file's records, and a way to hear of their bad values once they have been written."""
+    dataset, tally = load.file.dataset, Observation()
     complaints = " ".join(
         f"WHEN {is_bad_value(field)} "
         f"THEN concat('{field.name} \"', {field.name}, '\" is no {field.kind.name.lower()}')"
         for field in dataset.typed_fields
     )
-    records, tally = read_by_position(table.spark, [file], dataset), Observation()
-    if changes_only:
-        records = changed_records(records, table.read(), dataset)
-    typed = (
-        records.selectExpr(*map(typed_column, dataset.fields), f"CASE {complaints} END AS _bad")
-        .observe(tally, *named(rows="count(*)", bad="count(_bad)", example="min(_bad)"))
+    records = (
+        read_by_position(load.table.spark, [load.file], dataset)
+        .selectExpr(*dataset.columns, f"CASE {complaints} END AS _bad")
+        .observe(tally, *named(bad="count(_bad)", example="min(_bad)"))
         .drop("_bad")
     )
-    staged = table.stage(lineage.stamp(typed))
-    found = tally.get
-    if found["bad"]:
+
+    def bad_values() -> str | None:
+        found = tally.get
         message = f"Bad values in {found['bad']} record(s); for example, {found['example']}."
-        return FileLoad(file, lineage, error=message)
-    return FileLoad(file, lineage, found["rows"], staged)
+        return message if found["bad"] else None
 
+    return records, bad_values
 
-def _commit(table: Table, load: FileLoad) -> None:
-    if load.error:
-        logger.warning("Rejected %s: %s", load.file.path, load.error)
-        return
-    if load.rows_loaded:
-        table.append(load.staged)
+
+def _stage(load: FileLoad, records: DataFrame) -> FileLoad:
+    """Write typed rows in the order of their keys, so that later scans for some keys skip others."""
+    dataset, tally = load.file.dataset, Observation()
+    typed = records.selectExpr(*map(typed_column, dataset.fields)).sortWithinPartitions(dataset.key)
+    staged = load.table.stage(load.lineage.stamp(typed).observe(tally, *named(rows="count(*)")))
+    return replace(load, staged=staged, staged_rows=tally.get["rows"])
+
+
+def _commit(load: FileLoad) -> FileLoad:
+    if load.staged_rows:
+        load.table.append(load.staged, watermark_note(load.lineage.loaded_at))
     logger.info("Appended %d rows from %s", load.rows_loaded, load.file.path)
+    return load
+
+
+def _attempt(step: Callable[[FileLoad], FileLoad], load: FileLoad) -> FileLoad:
+    """Take a load that has not failed one step further. Whatever goes wrong becomes its error."""
+    if load.error:
+        return load
+    try:
+        return step(load)
+    except Exception as crash:
+        return replace(load, error=f"{type(crash).__name__}: {crash}", crash=crash)
+
+
+def _through_first_failure(loads: Iterable[FileLoad]) -> Iterator[FileLoad]:
+    for load in loads:
+        yield load
+        if load.error:
+            return
+
+
+def _finish(attempted: Sequence[FileLoad], abandoned: Sequence[FileLoad] = ()) -> None:
+    """Remove the rows that were staged in vain, and raise the first crash if there was one."""
+    for load in (*(load for load in attempted if not load.rows_loaded), *abandoned):
+        if load.staged:
+            load.table.discard(load.staged)
+    for load in attempted:
+        if load.crash:
+            raise load.crash
+        if load.error:
+            logger.warning("Rejected %s: %s", load.file.path, load.error)

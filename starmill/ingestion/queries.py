@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +21,13 @@ from starmill.ingestion.inference import inspect_drops
 from starmill.ingestion.quarantine import QUARANTINE, quarantine_files
 from starmill.operators.sets import union_all
 from starmill.reports import Interrupted
-from starmill.session import scratch_folder, small_frame
+from starmill.session import in_parallel, materialize, scratch_folder, small_frame
 from starmill.sources.archive import drop_number, trial_drops, trial_files, with_drop_numbers
 from starmill.sources.extract import read_history, read_log
 from starmill.sources.fingerprint import fingerprints
 from starmill.sources.landing import all_files, dataset_files
 from starmill.sources.records import positional_names, read_by_position
+from starmill.sources.table import Contents, Table
 from starmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -96,7 +98,7 @@ def detect_changes(spark: SparkSession, extract: str) -> DataFrame:
     files = loadable_files(spark, trial_files(spark, extract))
 
     def changes(dataset: Dataset) -> DataFrame:
-        records = read_by_position(spark, files, dataset)
+        records = materialize(read_by_position(spark, files, dataset))
         return changed_records(records, read_history(spark, extract, dataset), dataset).selectExpr(
             "drop",
             f"{literal(dataset.name)} AS dataset",
@@ -105,7 +107,7 @@ def detect_changes(spark: SparkSession, extract: str) -> DataFrame:
             "changed_columns",
         )
 
-    return with_drop_numbers(union_all(map(changes, DATASETS)))
+    return with_drop_numbers(union_all(in_parallel(spark, changes, DATASETS)))
 
 
 def quarantine_bad_records(spark: SparkSession, extract: str) -> DataFrame:
@@ -161,6 +163,47 @@ def ingest_restart(spark: SparkSession, extract: str) -> DataFrame:
     return appended.select("drop_no", "attempt", *ORDERS.columns)
 
 
+def ingest_write_failure(spark: SparkSession, extract: str) -> DataFrame:
+    """A recovery drill: let storage refuse the first append of orders, then run that drop again.
+
+    Returns the new log rows, each with the size of its table just after that load.
+    """
+    warehouse, seen = _FlakyWarehouse.trial(spark, extract), []
+
+    def run(folder: str, attempt: int) -> None:
+        def look(load: loader.FileLoad) -> None:
+            known = named(
+                drop_no=str(drop_number(folder)),
+                attempt=str(attempt),
+                file_name=literal(load.file.name),
+                pipeline_run_id=literal(load.lineage.run_id),
+            )
+            rows = Table(spark, load.table.location).read()
+            seen.append(rows.agg(*known, *named(table_rows="count(*)")))
+
+        loader.ingest_folder(warehouse, folder, before_logging=look)
+
+    for folder in trial_drops(spark, extract):
+        try:
+            run(folder, attempt=1)
+        except _StorageOutage:
+            run(folder, attempt=2)
+    schema = "drop_no int, attempt int, file_name string, pipeline_run_id string, table_rows bigint"
+    sizes = union_all([small_frame(spark, [], schema), *seen])
+    return sizes.join(warehouse.log.read(), ["file_name", "pipeline_run_id"]).selectExpr(
+        "drop_no",
+        "attempt",
+        "file_name",
+        "file_hash",
+        "status",
+        "rows_loaded",
+        "table_rows",
+        "pipeline_run_id AS run_id",
+        "ingestion_timestamp AS logged_at",
+        "error_message",
+    )
+
+
 def incremental_append(spark: SparkSession, extract: str) -> DataFrame:
     """Reload every order item file regardless of the log, and return the appended rows."""
     history = Warehouse.trial(spark, extract).raw(ORDER_ITEMS)
@@ -203,6 +246,31 @@ def bulk_load(spark: SparkSession, extract: str) -> DataFrame:
     )
 
 
+class _StorageOutage(OSError):
+    """Raised on purpose by the write failure drill."""
+
+
+class _FlakyTable(Table):
+    """Its storage is out just once: when new rows are first about to become part of it."""
+
+    _has_failed = False
+
+    def point_at(self, contents: Contents) -> Table:
+        if not self._has_failed and contents.folders != self.contents().folders:
+            self._has_failed = True
+            raise _StorageOutage(f"The storage of {self.location} refused a write.")
+        return super().point_at(contents)
+
+
+class _FlakyWarehouse(Warehouse):
+    @cached_property
+    def _orders(self) -> Table:
+        return _FlakyTable(self.spark, super().raw(ORDERS).location)
+
+    def raw(self, dataset: Dataset) -> Table:
+        return self._orders if dataset == ORDERS else super().raw(dataset)
+
+
 def _describe(spark: SparkSession, loads: Iterable[loader.FileLoad]) -> DataFrame:
     rows = [
         (

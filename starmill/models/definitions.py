@@ -1,4 +1,4 @@
-"""The 13 published models: their layers, dependencies and how each is stored."""
+"""The 13 published models: their layers, dependencies, descriptions and how each is stored."""
 
 from __future__ import annotations
 
@@ -8,13 +8,45 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
-from starmill.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
+from starmill.datasets import (
+    CUSTOMERS,
+    DATASETS,
+    INGESTED_AT,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    RUN_ID,
+    SOURCE_FILE,
+    Dataset,
+)
 from starmill.models import views
 from starmill.models.star import Star
+from starmill.sources.catalog import Description
 
 STAGING, INTERMEDIATE, MARTS = LAYERS = ("STAGING", "INTERMEDIATE", "MARTS")
 VIEW, TABLE, INCREMENTAL = "view", "table", "incremental"
 
+_LINEAGE_COLUMNS = {
+    SOURCE_FILE: "The delivered file that brought this version.",
+    INGESTED_AT: "When that file was loaded, in UTC.",
+    RUN_ID: "The run that loaded it, as the audit log names it.",
+}
+_DATE_COLUMNS = {
+    "date_day": "A day on which some current order was placed.",
+    "year": "Its calendar year.",
+    "quarter": "Its quarter, from 1 to 4.",
+    "month": "Its month, from 1 to 12.",
+    "month_name": "Its month in three English letters, like Mar.",
+    "day": "Its day of the month.",
+    "day_of_week": "Its weekday, from 0 for Sunday to 6 for Saturday.",
+    "day_name": "Its weekday in three English letters, like Sun.",
+}
+_FACT_COLUMNS = {
+    **ORDERS.meanings,
+    **ORDER_ITEMS.meanings,
+    "sales_amount": "Quantity times the price paid, whatever the order's status.",
+}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -26,11 +58,12 @@ class Model:
     key: str
     parents: tuple[str, ...]
     rows: Callable[[Star], DataFrame]
+    description: Description = Description()
     dataset: Dataset | None = None
     sql: Callable[[str, Dataset], str] | None = None
 
 
-def _staging(dataset: Dataset) -> Model:
+def staging_view(dataset: Dataset) -> Model:
     return Model(
         f"stg_{dataset.name}",
         STAGING,
@@ -38,48 +71,89 @@ def _staging(dataset: Dataset) -> Model:
         dataset.key,
         parents=(),
         rows=lambda star: views.staging(star.history(dataset), dataset),
+        description=_with_lineage(f"Every loaded version of the {dataset.name}, cleaned.", dataset),
         dataset=dataset,
         sql=views.staging_sql,
     )
 
 
-def _deduped(dataset: Dataset) -> Model:
+def current_view(dataset: Dataset) -> Model:
     return Model(
         f"int_{dataset.name}_deduped",
         INTERMEDIATE,
         VIEW,
         dataset.key,
-        parents=(_staging(dataset).name,),
+        parents=(staging_view(dataset).name,),
         rows=lambda star: views.deduped(star.history(dataset), dataset),
+        description=_with_lineage(f"The {dataset.name} as last loaded, one row per key.", dataset),
         dataset=dataset,
         sql=views.deduped_sql,
     )
 
 
-def _mart(name: str, materialization: str, key: str, *sources: Dataset) -> Model:
-    parents = tuple(_deduped(dataset).name for dataset in sources)
-    return Model(name, MARTS, materialization, key, parents, rows=attrgetter(name))
-
-
-FULL_FACT = _mart("fact_sales", TABLE, ORDER_ITEMS.key, ORDERS, ORDER_ITEMS)
-INCREMENTAL_FACT = _mart(
-    "fact_sales_incremental", INCREMENTAL, ORDER_ITEMS.key, ORDERS, ORDER_ITEMS
+def views_of(*datasets: Dataset) -> tuple[Model, ...]:
+    """The two views that every dataset has."""
+    return (*map(staging_view, datasets), *map(current_view, datasets))
+
+
+def mart(
+    name: str,
+    key: str,
+    sources: tuple[Dataset, ...],
+    description: Description = Description(),
+    rows: Callable[[Star], DataFrame] | None = None,
+    materialization: str = TABLE,
+) -> Model:
+    """A table of ``rows`` derived from current ``sources``; by default the ``Star``'s namesake."""
+    parents = tuple(current_view(dataset).name for dataset in sources)
+    return Model(name, MARTS, materialization, key, parents, rows or attrgetter(name), description)
+
+
+def _with_lineage(summary: str, dataset: Dataset) -> Description:
+    return Description(summary.replace("_", " "), {**dataset.meanings, **_LINEAGE_COLUMNS})
+
+
+DIMENSIONS = (
+    mart(
+        "dim_customers",
+        CUSTOMERS.key,
+        (CUSTOMERS,),
+        Description("Every account's present details, even if it never ordered.", CUSTOMERS.meanings),
+    ),
+    mart(
+        "dim_products",
+        PRODUCTS.key,
+        (PRODUCTS,),
+        Description("Every product ever listed, as the catalogue last gave it.", PRODUCTS.meanings),
+    ),
+    mart(
+        "dim_date",
+        "date_day",
+        (ORDERS,),
+        Description("The calendar of order dates. Days without orders are absent.", _DATE_COLUMNS),
+    ),
+)
+FULL_FACT = mart(
+    "fact_sales",
+    ORDER_ITEMS.key,
+    (ORDERS, ORDER_ITEMS),
+    Description("One row per current item of a known order, rebuilt by every build.", _FACT_COLUMNS),
+)
+INCREMENTAL_FACT = mart(
+    "fact_sales_incremental",
+    ORDER_ITEMS.key,
+    (ORDERS, ORDER_ITEMS),
+    Description(
+        "The sales lines, kept current by merging changes. Only a full refresh removes a line.",
+        {**_FACT_COLUMNS, INGESTED_AT: "When the item or its order was last loaded, in UTC."},
+    ),
+    materialization=INCREMENTAL,
 )
 
 MODELS = {
-    model.name: model
-    for model in (
-        *map(_staging, DATASETS),
-        *map(_deduped, DATASETS),
-        _mart("dim_customers", TABLE, CUSTOMERS.key, CUSTOMERS),
-        _mart("dim_products", TABLE, PRODUCTS.key, PRODUCTS),
-        _mart("dim_date", TABLE, "date_day", ORDERS),
-        FULL_FACT,
-        INCREMENTAL_FACT,
-    )
+    model.name: model for model in (*views_of(*DATASETS), *DIMENSIONS, FULL_FACT, INCREMENTAL_FACT)
 }
 
 
 def models_in(layer: str) -> list[Model]:
-    """A model depends only on earlier layers, so those of one layer can be built together."""
     return [model for model in MODELS.values() if model.layer == layer]

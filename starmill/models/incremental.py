@@ -10,71 +10,87 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS
-from starmill.functions.columns import literal
+from starmill.functions.columns import literal, named
 from starmill.models.marts import FACT_COLUMNS, INCREMENTAL_COLUMNS, sales_lines
 from starmill.models.star import Star
-from starmill.operators.joins import narrowed_to, skew_join
-from starmill.operators.merge import clustered, merge
+from starmill.operators.joins import skew_join
+from starmill.operators.key_ranges import KeyRanges, narrowed_to
+from starmill.operators.merge import merge, rebuild
 from starmill.operators.sets import copies_on_each_side
 from starmill.operators.versions import latest_values, newest_load
+from starmill.session import Scratch
 from starmill.sources.table import Table
+from starmill.sources.watermarks import watermark_note, watermark_of
 
 LINE_KEY = ORDER_ITEMS.key
 
 
-def watermark_of(target: Table) -> datetime | None:
-    """None for an absent or empty target, which then takes every line."""
-    return newest_load([target.read()]) if target.exists() else None
-
-
 def newer_than(rows: DataFrame, watermark: datetime | None) -> DataFrame:
     return rows.where(_exceeds(INGESTED_AT, watermark))
 
 
-def affected_items(history: DataFrame, new_items: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """The current values of at least the items that got a version, or whose order may have."""
-    of_new_orders = narrowed_to(history, new_orders.select(ORDERS.key))
-    item_ids = new_items.select(LINE_KEY).union(of_new_orders.select(LINE_KEY))
-    return latest_values(narrowed_to(history, item_ids), ORDER_ITEMS)
+def items_of_orders(history: DataFrame, orders: KeyRanges) -> DataFrame:
+    """The current values of at least the items that have ever been part of these orders."""
+    ever_part = orders.narrow(history).select(LINE_KEY)
+    return latest_values(narrowed_to(history, ever_part), ORDER_ITEMS)
 
 
 def changed_lines(star: Star, watermark: datetime | None) -> DataFrame:
     """The sales lines whose item or order was loaded strictly after ``watermark``.
 
     The optimizer cannot push that condition below the join, since it looks at both sides. So the
-    keys that can be involved are found first, and only their versions are ranked and joined.
+    orders that got a version or an item are found first, among the files loaded since. Every other
+    scan is then limited to the key ranges of those orders or of their items.
     """
     if watermark is None:
         return star.lines
     items, orders = star.history(ORDER_ITEMS), star.history(ORDERS)
     new_items, new_orders = newer_than(items, watermark), newer_than(orders, watermark)
-    order_ids = new_orders.select(ORDERS.key).union(new_items.select(ORDERS.key))
-    lines = sales_lines(
-        affected_items(items, new_items, new_orders),
-        latest_values(narrowed_to(orders, order_ids), ORDERS),
-    )
-    return newer_than(lines, watermark)
+    touched = KeyRanges.of(new_orders.select(ORDERS.key).union(new_items.select(ORDERS.key)))
+    current_orders = latest_values(touched.narrow(orders), ORDERS)
+    return newer_than(sales_lines(items_of_orders(items, touched), current_orders), watermark)
+
+
+def observing_newest(lines: DataFrame) -> tuple[DataFrame, Callable[[], datetime | None]]:
+    """The lines, and a way to hear of their greatest load time once they have been written."""
+    seen = Observation()
+    return lines.observe(seen, *named(newest=f"max({INGESTED_AT})")), lambda: seen.get["newest"]
 
 
 def merge_lines(
-    target: Table, lines: DataFrame, before_commit: Callable[[], None] | None = None
+    target: Table,
+    lines: DataFrame,
+    newest: datetime | None,
+    full_refresh: bool = False,
+    before_commit: Callable[[], None] | None = None,
 ) -> None:
-    merge(target, lines.selectExpr(*INCREMENTAL_COLUMNS), LINE_KEY, before_commit=before_commit)
+    """Merge the stored ``lines``, loaded up to ``newest``, that are newer than the target.
+
+    A ``full_refresh`` replaces the target by all of them, which is what removes stale rows.
+    """
+    if full_refresh:
+        rebuild(target, lines, LINE_KEY, watermark_note(newest))
+        return
+    watermark = watermark_of(target)
+    if watermark is None or (newest and newest > watermark):
+        changed, notes = newer_than(lines, watermark), watermark_note(newest)
+        merge(target, changed, LINE_KEY, notes=notes, before_commit=before_commit)
 
 
 def merge_changes(
-    target: Table, star: Star, before_commit: Callable[[], None] | None = None
+    target: Table,
+    star: Star,
+    full_refresh: bool = False,
+    before_commit: Callable[[], None] | None = None,
 ) -> None:
     """Bring the target up to date with the history, creating it on the first run."""
-    merge_lines(target, changed_lines(star, watermark_of(target)), before_commit)
-
-
-def full_refresh(target: Table, lines: DataFrame) -> None:
-    """Replace the target by ``lines``, which is what removes stale rows."""
-    target.replace(clustered(lines.selectExpr(*INCREMENTAL_COLUMNS), LINE_KEY))
+    changed = changed_lines(star, None if full_refresh else watermark_of(target))
+    lines, newest = observing_newest(changed.selectExpr(*INCREMENTAL_COLUMNS))
+    with Scratch(target.spark) as scratch:
+        merge_lines(target, scratch.store(lines), newest(), full_refresh, before_commit)
 
 
 def pending_changes(target: DataFrame, star: Star) -> DataFrame:

@@ -132,7 +132,7 @@ def fact_merge_restart(
         "stopped": lambda target: incremental.merge_changes(target, star, before_commit=stop),
         "restarted": lambda target: incremental.merge_changes(target, star),
         "repeated": lambda target: incremental.merge_changes(target, star),
-        "full_refresh": lambda target: incremental.full_refresh(target, star.lines),
+        "full_refresh": lambda target: incremental.merge_changes(target, star, full_refresh=True),
     }
     states = []
     for phase, run in phases.items():
@@ -157,7 +157,7 @@ def merge_upsert(spark: SparkSession, extract: str, batch_start: datetime = MID_
     known = target.read().selectExpr(CUSTOMERS.key, "true AS _known")
     batch = skew_join(star.since(batch_start).dim_customers, known, CUSTOMERS.key, "left")
     action = "IF(_known, 'updated', 'inserted') AS merge_action"
-    merge(target, batch.selectExpr(*CUSTOMERS.columns, action), CUSTOMERS.key)
+    merge(target, materialize(batch.selectExpr(*CUSTOMERS.columns, action)), CUSTOMERS.key)
     return target.read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.datasets import CUSTOMERS, INGESTED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
 from starmill.functions.columns import literal
 from starmill.models import marts, views
-from starmill.operators.joins import narrowed_to
+from starmill.operators.key_ranges import narrowed_to
 from starmill.operators.versions import latest_values
 from starmill.sources.extract import read_history
 

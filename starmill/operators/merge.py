@@ -1,20 +1,28 @@
-"""Keyed upserts into a stored table."""
+"""Keyed upserts into a table that is partitioned by ranges of its key."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import accumulate
+import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starmill.functions.columns import listed, literal
-from starmill.operators.joins import narrowed_to, skew_join
-from starmill.sources.table import FILE_NAME, Table
+from starmill.operators import key_ranges
+from starmill.operators.joins import skew_join
+from starmill.operators.key_ranges import KeyRanges
+from starmill.sources.table import Contents, Table, schema_of
 
-# Rewriting less than this is cheaper than finding out whether it has to be rewritten.
-SMALL_TABLE_BYTES = 128 << 20
-SMALL_FILE_BYTES = 4 << 20
+# A partition is named after the first key of its range. That of the null key has no number.
+_FIRST_KEY = "_first_key"
+_PARTITION = re.compile(rf"/{_FIRST_KEY}=(?:(-?\d+)|\w+)$")
+_RANGE_BITS = "range_bits"
+
+
+def upserted(
+    stored: DataFrame, rows: DataFrame, outgoing: DataFrame, nulls_match: bool = False
+) -> DataFrame:
+    """``rows``, and the ``stored`` ones whose key is not among the ``outgoing``."""
+    return skew_join(stored, outgoing, outgoing.columns, "anti", nulls_match).unionByName(rows)
 
 
 def merge(
@@ -27,59 +35,56 @@ def merge(
     notes: dict | None = None,
     before_commit: Callable[[], None] | None = None,
 ) -> None:
-    """Replace the stored rows that share a ``key`` with ``rows``, and insert the rest.
+    """Replace the stored rows that share an integer ``key`` with ``rows``, and insert the rest.
 
     Stored rows with a key in ``also_remove`` go even if ``rows`` brings nothing in their place.
     A null key matches nothing unless ``nulls_match``. ``notes`` are committed together with the
     rows. ``before_commit`` runs when all data is written but not yet visible, and abandons the
     merge by raising.
 
-    ``rows`` is computed once. The files of a large table are clustered by key, and only those with
-    an affected key are rewritten. Ids grow with time, so recent changes leave most files alone.
+    Only the partitions with an affected key are read and rewritten. Ids grow with time, so recent
+    changes leave most alone. ``rows`` is read more than once, so store it first if it is costly.
     """
-    base, old_files = table.snapshot(), None
-    staged = table.stage(rows)
-    is_large = _is_large(table, [staged.folder, *(base.folders if base else ())])
-    merged = staged.rows
-    if base:
-        outgoing = staged.rows.select(key)
-        if also_remove is not None:
-            outgoing = outgoing.union(also_remove.select(key)).distinct()
-        candidates = base.read(table.spark)
-        if is_large:
-            old_files = _files_to_rewrite(candidates, outgoing, nulls_match)
-            candidates = candidates.where(_in_files(old_files))
-        merged = skew_join(candidates, outgoing, key, "anti", nulls_match).unionByName(merged)
-    if base or is_large:
-        staged = table.stage(clustered(merged, key) if is_large else merged)
+    spark, base = table.spark, table.contents()
+    stored = base or Contents(schema_of(rows))
+    first_keys = _first_keys(stored.folders)
+    outgoing = rows.select(key)
+    if also_remove is not None:
+        outgoing = outgoing.union(also_remove.select(key))
+    changed = touched = KeyRanges.of(outgoing, _range_bits(stored, first_keys.values()))
+    # Rows that were stored in some other way are sorted into partitions by their first merge.
+    if loose := [folder for folder in stored.folders if folder not in first_keys]:
+        touched = KeyRanges.of(outgoing.union(stored.read(spark, loose).select(key)), changed.bits)
+    old = [*loose, *(folder for folder, first in first_keys.items() if touched.reaches(first))]
+    merged = upserted(stored.read(spark, old), rows, changed.for_joining(), nulls_match)
+    staged = _stage_ranges(table, merged, key, touched.bits)
     if before_commit:
         before_commit()
-    if old_files is None:
-        table.replace(staged, notes)
-    else:
-        table.exchange(base, old_files, staged, notes)
-    table.tidy()
+    table.exchange(base, old, staged, {**(notes or {}), _RANGE_BITS: touched.bits})
 
 
-def clustered(rows: DataFrame, key: str) -> DataFrame:
-    """Arrange rows so that each file covers a narrow range of keys; a hot key spans several."""
-    return rows.repartitionByRange(key, F.hash(*rows.columns))
+def rebuild(table: Table, rows: DataFrame, key: str, notes: dict | None = None) -> None:
+    """Make ``rows``, which is read twice, the whole content, partitioned for later merges."""
+    bits = KeyRanges.of(rows.select(key)).bits
+    table.replace(_stage_ranges(table, rows, key, bits), {**(notes or {}), _RANGE_BITS: bits})
 
 
-def _is_large(table: Table, folders: Sequence[str]) -> bool:
-    sizes = accumulate(map(table.files.total_size, folders))
-    return any(size > SMALL_TABLE_BYTES for size in sizes)
+def _stage_ranges(table: Table, rows: DataFrame, key: str, bits: int) -> Contents:
+    """Rebalancing gives a range as many tasks and files as its size calls for."""
+    ranged = rows.selectExpr("*", f"{key} & {-1 << bits}L AS {_FIRST_KEY}")
+    in_order = ranged.hint("rebalance", _FIRST_KEY).sortWithinPartitions(_FIRST_KEY, key)
+    return table.stage_partitions(in_order, _FIRST_KEY)
 
 
-def _files_to_rewrite(stored: DataFrame, outgoing: DataFrame, nulls_match: bool) -> list[str]:
-    """The files with an outgoing key, and the undersized ones, so that those never pile up."""
-    (key,) = outgoing.columns
-    located = stored.selectExpr(key, f"xxhash64({key}) AS _hash", f"{FILE_NAME} AS _file")
-    likely = narrowed_to(located, outgoing.selectExpr(f"xxhash64({key}) AS _hash"))
-    touched = skew_join(likely, outgoing, key, "semi", nulls_match).select("_file")
-    undersized = stored.where(f"_metadata.file_size < {SMALL_FILE_BYTES}").select(FILE_NAME)
-    return [name for (name,) in touched.union(undersized).distinct().collect()]
+def _first_keys(folders: Iterable[str]) -> dict[str, int | None]:
+    found = {folder: _PARTITION.search(folder) for folder in folders}
+    return {folder: match[1] and int(match[1]) for folder, match in found.items() if match}
 
 
-def _in_files(names: Sequence[str]) -> str:
-    return f"{FILE_NAME} IN ({listed(map(literal, names))})" if names else "false"
+def _range_bits(stored: Contents, first_keys: Iterable[int | None]) -> int:
+    """Ranges widen as a table grows. They nest, so an older partition lies within a newer range."""
+    bits = stored.notes.get(_RANGE_BITS, key_ranges.RANGE_BITS)
+    firsts = [first for first in first_keys if first is not None]
+    while len({first >> bits for first in firsts}) > key_ranges.MAX_RANGES:
+        bits += 1
+    return bits

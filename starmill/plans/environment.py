@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmill.datasets import INGESTED_AT
+from starmill.datasets import INGESTED_AT, LINEAGE
 from starmill.models import incremental
 from starmill.models.definitions import (
     FULL_FACT,
@@ -16,17 +17,16 @@ from starmill.models.definitions import (
     INTERMEDIATE,
     LAYERS,
     MARTS,
-    MODELS,
     STAGING,
     TABLE,
     VIEW,
     Model,
-    models_in,
 )
 from starmill.models.star import Star
+from starmill.plans.project import SHOP, Project
 from starmill.session import in_parallel, run_together
 from starmill.sources import catalog
-from starmill.sources.table import Table
+from starmill.sources.table import Table, schema_of
 from starmill.sources.warehouse import RAW_SCHEMA, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,12 +44,13 @@ def schema_name(target: str, layer: str | None, default_schema: str = "default")
 
 
 class Environment:
-    """Builds and reads the models of ``target``. It changes no other target and no raw table."""
+    """Builds and reads a project's models for ``target``, changing no other and no raw table."""
 
-    def __init__(self, warehouse: Warehouse, target: str = "dev"):
+    def __init__(self, warehouse: Warehouse, target: str = "dev", project: Project = SHOP):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.target = target
+        self.project = project
 
     def schema_of(self, model: Model) -> str:
         return schema_name(self.target, model.layer)
@@ -63,7 +64,7 @@ class Environment:
 
     def read(self, name: str) -> DataFrame:
         """A built model, straight from storage, so that no catalog is needed."""
-        model = MODELS[name]
+        model = self.project.by_name[name]
         if model.materialization == VIEW:
             return model.rows(Star(self.warehouse.history))
         return self.table_of(model).read()
@@ -74,7 +75,8 @@ class Environment:
         The marts come from ``star``, by default the whole stored history. The incremental fact
         is merged into, unless ``full_refresh`` asks for it to be replaced.
         """
-        star, marts = star or Star(self.warehouse.history), models_in(MARTS)
+        star, marts = star or Star(self.warehouse.history), self.project.models_in(MARTS)
+        self._claim_schemas()
         write_marts = partial(self._write, marts, star, full_refresh)
         run_together(self.spark, self._publish_views, write_marts)
         in_parallel(self.spark, self._publish, marts)
@@ -84,15 +86,14 @@ class Environment:
 
         This suits frequent runs between the full builds.
         """
-        incremental.merge_changes(self.table_of(INCREMENTAL_FACT), Star(self.warehouse.history))
         self.prepare()
+        incremental.merge_changes(self.table_of(INCREMENTAL_FACT), Star(self.warehouse.history))
         self._publish(INCREMENTAL_FACT)
 
     def prepare(self) -> None:
         """Create the target's schemas and name the raw tables that its views read."""
+        self._claim_schemas()
         self.warehouse.publish_raw()
-        for layer in LAYERS:
-            self.warehouse.create_schema(schema_name(self.target, layer))
 
     def build_models(self, models: Sequence[Model], star: Star, full_refresh: bool = False) -> None:
         """Build and publish models that do not depend on each other, side by side."""
@@ -101,51 +102,54 @@ class Environment:
 
     def attach(self) -> None:
         """Publish what earlier builds stored, for a session whose catalog starts out empty."""
+        self._claim_schemas()
         self._publish_views()
-        stored = [model for model in models_in(MARTS) if self.table_of(model).exists()]
-        in_parallel(self.spark, self._publish, stored)
+        marts = self.project.models_in(MARTS)
+        in_parallel(self.spark, self._publish, [one for one in marts if self.table_of(one).exists()])
+
+    def _claim_schemas(self) -> None:
+        schemas = [schema_name(self.target, layer) for layer in LAYERS]
+        in_parallel(self.spark, self.warehouse.claim_schema, schemas)
 
     def _publish_views(self) -> None:
-        self.prepare()
+        self.warehouse.publish_raw()
         for layer in (STAGING, INTERMEDIATE):
-            in_parallel(self.spark, self._publish, models_in(layer))
+            in_parallel(self.spark, self._publish, self.project.models_in(layer))
 
     def _write(self, models: Sequence[Model], star: Star, full_refresh: bool) -> None:
         facts = [model for model in models if model in (FULL_FACT, INCREMENTAL_FACT)]
         writes = [partial(self._write_facts, facts, star, full_refresh)] if facts else []
         writes += [
-            partial(self._write_dimension, model, star)
+            partial(self._write_table, model, star)
             for model in models
             if model.materialization == TABLE and model not in facts
         ]
         run_together(self.spark, *writes)
 
-    def _write_dimension(self, model: Model, star: Star) -> None:
+    def _write_table(self, model: Model, star: Star) -> None:
         self.table_of(model).replace(model.rows(star))
 
     def _write_facts(self, facts: Sequence[Model], star: Star, full_refresh: bool) -> None:
         """Join items and orders once: the incremental fact is fed from the full fact's files."""
-        lines = star.fact_sales_incremental
-        if FULL_FACT in facts:
-            table = self.table_of(FULL_FACT)
-            staged = table.stage(lines)
-            table.replace(staged.hiding(INGESTED_AT))
-            lines = staged.rows
+        merged = self.table_of(INCREMENTAL_FACT)
+        if FULL_FACT not in facts:
+            incremental.merge_changes(merged, star, full_refresh)
+            return
+        lines, newest = incremental.observing_newest(star.fact_sales_incremental)
+        table = self.table_of(FULL_FACT)
+        staged = table.stage(lines)
+        table.replace(replace(staged, schema=schema_of(lines.drop(INGESTED_AT))))
         if INCREMENTAL_FACT in facts:
-            target = self.table_of(INCREMENTAL_FACT)
-            if full_refresh:
-                incremental.full_refresh(target, lines)
-            else:
-                changed = incremental.newer_than(lines, incremental.watermark_of(target))
-                incremental.merge_lines(target, changed)
+            incremental.merge_lines(merged, staged.read(self.spark), newest(), full_refresh)
 
     def _publish(self, model: Model) -> None:
-        name = self.name_of(model)
+        name, description = self.name_of(model), model.description
         if model.materialization == VIEW:
             source = self.warehouse.catalog_name(RAW_SCHEMA, model.dataset.raw_table)
-            catalog.publish_view(self.spark, name, model.sql(source, model.dataset))
+            query, columns = model.sql(source, model.dataset), [*model.dataset.columns, *LINEAGE]
+            catalog.publish_view(self.spark, name, query, columns, description)
         elif model.materialization == TABLE:
-            catalog.publish_rebuilt_table(name, self.table_of(model))
+            catalog.publish_rebuilt_table(name, self.table_of(model), description)
         else:
-            catalog.publish_growing_table(name, self.table_of(model))
+            catalog.publish_growing_table(name, self.table_of(model), description)
         logger.info("Published %s", name)

@@ -1,4 +1,4 @@
-"""Measuring published models: their size and shape, and what a deployment changed."""
+"""Measuring published models: their size, their columns, and what a deployment changed."""
 
 from __future__ import annotations
 
@@ -7,14 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from starmill.functions.columns import listed, literal, named, null_cells, record
-from starmill.models.definitions import MODELS, Model
+from starmill.models.definitions import Model
 from starmill.operators.sets import copies_on_each_side, union_all
 from starmill.plans.environment import Environment
-from starmill.session import in_parallel
+from starmill.session import in_parallel, small_frame
 
 
-def describe_models(environment: Environment, names: Iterable[str] = MODELS) -> DataFrame:
-    """One row per model, read through its published name.
+def describe_models(environment: Environment, names: Iterable[str] | None = None) -> DataFrame:
+    """One row per model, or per named one, read through its published name.
 
     Selecting only some of ``row_count``, ``key_count`` and ``null_values`` saves the others' work.
     """
@@ -32,7 +32,42 @@ def describe_models(environment: Environment, names: Iterable[str] = MODELS) ->
             )
         )
 
-    return union_all(in_parallel(environment.spark, describe, map(MODELS.get, names)))
+    models = environment.project.by_name
+    wanted = map(models.get, models if names is None else names)
+    return union_all(in_parallel(environment.spark, describe, wanted))
+
+
+def data_dictionary(environment: Environment) -> DataFrame:
+    """Every published column as the catalog describes it, with the checks that guard it."""
+    spark, project = environment.spark, environment.project
+
+    def checks_on(model: Model, column: str) -> str | None:
+        own = (one for one in project.checks if (one.model, one.column) == (model.name, column))
+        return ",".join(sorted(check.name for check in own)) or None
+
+    def entries(model: Model) -> list[tuple]:
+        name = environment.name_of(model)
+        summary = spark.catalog.getTable(name).description
+        return [
+            (
+                model.name,
+                column.name,
+                environment.schema_of(model),
+                column_no,
+                column.dataType,
+                checks_on(model, column.name),
+                summary,
+                column.description,
+            )
+            for column_no, column in enumerate(spark.catalog.listColumns(name), start=1)
+        ]
+
+    return small_frame(
+        spark,
+        [entry for found in in_parallel(spark, entries, project.models) for entry in found],
+        "model string, column_name string, schema_name string, column_no int, data_type string, "
+        "checks string, model_description string, column_description string",
+    )
 
 
 def summarize_change(before: DataFrame, after: DataFrame) -> DataFrame:

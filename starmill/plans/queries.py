@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.datasets import DATASETS
+from starmill.datasets import DATASETS, ORDER_ITEMS, ORDERS, RUN_ID
 from starmill.functions.columns import literal, named
 from starmill.functions.money import total
+from starmill.history.maintenance import quarantine_offenders
+from starmill.ingestion.loader import ingest_folder
 from starmill.models.definitions import FULL_FACT, MARTS, MODELS, models_in
 from starmill.models.marts import COMPLETED
 from starmill.models.star import Star
 from starmill.operators.sets import union_all
 from starmill.plans import runs
 from starmill.plans.environment import Environment
-from starmill.plans.inventory import column_changes, describe_models, summarize_change
+from starmill.plans.inventory import (
+    column_changes,
+    data_dictionary,
+    describe_models,
+    summarize_change,
+)
+from starmill.plans.refunds import REFUNDS_MART, REFUNDS_PROJECT
 from starmill.plans.sampling import write_sample
 from starmill.quality.checks import WHOLE_ROW
 from starmill.quality.suite import SUITE
@@ -23,6 +32,8 @@ from starmill.session import in_parallel, small_frame
 from starmill.sources.archive import drop_number, trial_drops
 from starmill.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LAST_DEPLOYMENT = datetime(2025, 10, 1)
 
 # Each target, and the moment up to which the raw layer has grown when that target is built.
@@ -71,7 +82,7 @@ def ci_gated_build(spark: SparkSession, extract: str) -> DataFrame:
     """Run a gated build in the CI schemas, and give the outcome of every model and check."""
     environment = Environment(Warehouse.trial(spark, extract), "ci")
     report = runs.gated_build(environment.warehouse, environment.target)
-    steps = [(name, WHOLE_ROW, "build", "skipped", None) for name in MODELS.keys() - report.built]
+    steps = [(name, WHOLE_ROW, "build", "skipped", None) for name in report.skipped]
     for check in SUITE:
         failures = report.failures.get(check)
         outcome = {None: "skipped", 0: "passed"}.get(failures, "failed")
@@ -99,6 +110,51 @@ def deploy_production(
     )
 
 
+def gated_release(spark: SparkSession, extract: str) -> DataFrame:
+    """Release the history as it is, then again without its offending keys, and count the marts."""
+    warehouse = Warehouse.trial(spark, extract)
+
+    def attempt(number: int, quarantined: int) -> list[tuple]:
+        report = runs.release(warehouse, full_refresh=quarantined > 0)
+        ci, prod = (_count_published(Environment(warehouse, target)) for target in ("ci", "prod"))
+        summary = report.outcome, len(report.ci.failed), quarantined
+        return [(number, name, *summary, ci.get(name), prod.get(name)) for name in _MART_NAMES]
+
+    as_it_is = attempt(1, quarantined=0)
+    return small_frame(
+        spark,
+        as_it_is + attempt(2, quarantined=quarantine_offenders(warehouse)),
+        "attempt int, model string, outcome string, failed_checks int, quarantined_rows bigint, "
+        "ci_rows bigint, prod_rows bigint",
+    )
+
+
+def model_catalog(spark: SparkSession, extract: str) -> DataFrame:
+    """The data dictionary that the catalog holds after a build and a rebuild of all models."""
+    environment = _built(spark, extract)
+    environment.build()
+    return data_dictionary(environment)
+
+
+def onboard_dataset(spark: SparkSession, extract: str) -> DataFrame:
+    """Load, build and check refunds from their declaration alone, and return their mart."""
+    project = REFUNDS_PROJECT
+    warehouse = Warehouse.trial(spark, extract, [ORDERS.raw_table, ORDER_ITEMS.raw_table])
+    warehouse.create_raw_tables(project.datasets)
+    loads = [
+        (ingest_folder(warehouse, folder, datasets=project.datasets).run_id, drop_number(folder))
+        for folder in trial_drops(spark, extract)
+    ]
+    environment = Environment(warehouse, "dev", project)
+    environment.build()
+    quality = runs.check_environment(environment)
+    logger.log(logging.INFO if quality.succeeded else logging.WARNING, "; ".join(quality.details()))
+    refunds = spark.table(environment.name_of(REFUNDS_MART))
+    return refunds.join(small_frame(spark, loads, f"{RUN_ID} string, drop_no int"), RUN_ID).select(
+        *("drop_no" if column == RUN_ID else column for column in refunds.columns)
+    )
+
+
 def deployment_preview(
     spark: SparkSession, extract: str, last_deployment: datetime = LAST_DEPLOYMENT
 ) -> DataFrame:
@@ -147,6 +203,13 @@ def _append_history(warehouse: Warehouse, star: Star) -> None:
     in_parallel(warehouse.spark, lambda one: warehouse.raw(one).append(star.history(one)), DATASETS)
 
 
+def _count_published(environment: Environment) -> dict[str, int]:
+    built = [model.name for model in models_in(MARTS) if environment.table_of(model).exists()]
+    if not built:
+        return {}
+    return dict(describe_models(environment, built).select("model", "row_count").collect())
+
+
 def _measure_marts(environment: Environment) -> tuple:
     """The size of each mart, then the full fact's completed revenue."""
     revenue = {FULL_FACT.name: f"IF({COMPLETED}, sales_amount, NULL)"}

@@ -1,4 +1,4 @@
-"""The runs that a team schedules: the regular refresh, the CI build and the deployment."""
+"""The runs that a team schedules: the regular refresh, the CI build, deployment and release."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starmill.ingestion.loader import LoadReport, ingest_folder
-from starmill.models.definitions import INTERMEDIATE, LAYERS, MODELS, models_in
+from starmill.models.definitions import INTERMEDIATE, LAYERS
 from starmill.models.star import Star
 from starmill.plans.environment import Environment
+from starmill.plans.project import SHOP, Project
 from starmill.quality.checks import Check, QualityReport, RowWise, run_checks
 from starmill.quality.deliveries import DeliveryReport, validate_folder
-from starmill.quality.suite import SUITE
 from starmill.reports import Report
 from starmill.sources.warehouse import Warehouse
 
@@ -49,17 +49,50 @@ class RefreshReport(Report):
 
 @dataclass(frozen=True)
 class GatedReport(QualityReport):
-    """Models missing from ``built``, and checks missing from ``failures``, were skipped."""
+    """The models that were ``built`` and ``skipped``. A skipped check has no ``failures``."""
 
-    built: frozenset[str]
+    built: tuple[str, ...]
+    skipped: tuple[str, ...]
 
     def details(self) -> list[str]:
-        models = [f"{name}: {'built' if name in self.built else 'skipped'}" for name in MODELS]
-        return [*models, *super().details()]
+        return [
+            *(f"{name}: built" for name in self.built),
+            *(f"{name}: skipped" for name in self.skipped),
+            *super().details(),
+        ]
+
+
+@dataclass(frozen=True)
+class ReleaseReport(Report):
+    """The CI build, and the checks on production unless that build blocked the release."""
+
+    ci: GatedReport
+    production: QualityReport | None = None
+
+    @property
+    def deployed(self) -> bool:
+        return self.production is not None
+
+    @property
+    def outcome(self) -> str:
+        return "deployed" if self.deployed else "blocked"
+
+    @property
+    def error(self) -> str | None:
+        return (self.production or self.ci).error
+
+    def details(self) -> list[str]:
+        after_deploying = self.production.details() if self.deployed else []
+        return [*self.ci.details(), f"release {self.outcome}", *after_deploying]
 
 
 def refresh(
-    warehouse: Warehouse, folder: str, target: str = "dev", *, validate: bool = False
+    warehouse: Warehouse,
+    folder: str,
+    target: str = "dev",
+    project: Project = SHOP,
+    *,
+    validate: bool = False,
 ) -> RefreshReport:
     """The main job: load a drop, build every model of ``target``, then check them.
 
@@ -69,24 +102,28 @@ def refresh(
     delivery = validate_folder(warehouse.spark, folder) if validate else None
     if delivery and not delivery.succeeded:
         return RefreshReport(delivery)
-    ingestion = ingest_folder(warehouse, folder)
+    ingestion = ingest_folder(warehouse, folder, datasets=project.datasets)
     if not ingestion.succeeded:
         warehouse.publish_raw()
         return RefreshReport(delivery, ingestion)
-    environment = Environment(warehouse, target)
+    environment = Environment(warehouse, target, project)
     environment.build()
     return RefreshReport(delivery, ingestion, check_environment(environment))
 
 
-def check_environment(environment: Environment, checks: Sequence[Check] = SUITE) -> QualityReport:
-    """Run every check on a built environment, changing nothing.
+def check_environment(
+    environment: Environment, checks: Sequence[Check] | None = None
+) -> QualityReport:
+    """Run some checks, by default all of its project, on a built environment, changing nothing.
 
     A current-state view is costly to compute in full. If its checks all look at single rows, it is
     computed only for the keys that could offend them.
     """
+    project = environment.project
+    checks = project.checks if checks is None else checks
 
     def read(name: str) -> DataFrame:
-        model, readers = MODELS[name], [check for check in checks if name in check.reads]
+        model, readers = project.by_name[name], [check for check in checks if name in check.reads]
         if model.layer != INTERMEDIATE or not all(isinstance(one, RowWise) for one in readers):
             return environment.read(name)
         offending = " OR ".join(f"({check.offending})" for check in readers)
@@ -95,28 +132,39 @@ def check_environment(environment: Environment, checks: Sequence[Check] = SUITE)
     return run_checks(checks, read)
 
 
-def gated_build(
-    warehouse: Warehouse, target: str = "ci", checks: Sequence[Check] = SUITE
-) -> GatedReport:
+def gated_build(warehouse: Warehouse, target: str = "ci", project: Project = SHOP) -> GatedReport:
     """Build from nothing, testing each layer before the next, as a CI job does.
 
     Whatever lies downstream of a failed check is skipped, and unrelated models go on.
     """
-    environment, star = Environment(warehouse, target), Star(warehouse.history)
+    environment, star = Environment(warehouse, target, project), Star(warehouse.history)
     environment.prepare()
-    built, failures = set(), {}
+    built, failures = [], {}
     for layer in LAYERS:
-        sound = built - {check.model for check, count in failures.items() if count}
-        due = [model for model in models_in(layer) if sound.issuperset(model.parents)]
+        sound = set(built) - {check.model for check, count in failures.items() if count}
+        due = [model for model in project.models_in(layer) if sound.issuperset(model.parents)]
         environment.build_models(due, star, full_refresh=True)
-        built.update(model.name for model in due)
-        ready = [check for check in checks if check.reads <= built and check not in failures]
+        built += [model.name for model in due]
+        ready = [one for one in project.checks if one.reads.issubset(built) and one not in failures]
         failures |= check_environment(environment, ready).failures
-    return GatedReport(failures, frozenset(built))
+    skipped = tuple(name for name in project.by_name if name not in built)
+    return GatedReport(failures, tuple(built), skipped)
 
 
-def deploy(warehouse: Warehouse, target: str = "prod") -> QualityReport:
+def deploy(
+    warehouse: Warehouse, target: str = "prod", project: Project = SHOP, full_refresh: bool = False
+) -> QualityReport:
     """Build over the existing marts and check the result. A failure rolls nothing back."""
-    environment = Environment(warehouse, target)
-    environment.build()
+    environment = Environment(warehouse, target, project)
+    environment.build(full_refresh=full_refresh)
     return check_environment(environment)
+
+
+def release(
+    warehouse: Warehouse, project: Project = SHOP, full_refresh: bool = False
+) -> ReleaseReport:
+    """Deploy to production only if the CI build passes. A blocked release leaves it untouched."""
+    ci = gated_build(warehouse, project=project)
+    if not ci.succeeded:
+        return ReleaseReport(ci)
+    return ReleaseReport(ci, deploy(warehouse, project=project, full_refresh=full_refresh))

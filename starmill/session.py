@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from starmill.sources.filesystem import FileSystem, write_into
 
@@ -31,9 +35,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -70,7 +71,7 @@ class Scratch:
             if context.master.partition("[")[0] != "local":
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
             shared = f"file:{tempfile.gettempdir()}"
-        self._shared = shared
+        self._spark, self._shared = spark, shared
         self._files = FileSystem(spark, shared)
         self._folders: dict[DataFrame, str] = {}
 
@@ -91,9 +92,9 @@ class Scratch:
         behind the rows are released at once. It also tells the optimizer the true size of the
         rows, so later joins broadcast them only if they really are small.
         """
-        spark, folder = rows.sparkSession, self.folder("rows")
-        with configured(spark, RELEASE_SHUFFLE_FILES, "true"):
-            stored = write_into(spark, folder, rows)
+        folder = self.folder("rows")
+        with configured(rows.sparkSession, RELEASE_SHUFFLE_FILES, "true"):
+            stored = write_into(self._spark, folder, rows)
         self._folders[stored] = folder
         self.free(*superseded)
         return stored
@@ -139,8 +140,24 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     return in_parallel(spark, lambda job: job(), jobs)
 
 
+def arrow_rows(rows: Sequence[Sequence], schema: str) -> pa.Table:
+    fields = to_arrow_schema(_parsed(schema))
+    return pa.table([[row[at] for row in rows] for at in range(len(fields))], schema=fields)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """Wrap a handful of rows, such as a job report, without starting a Python worker."""
-    struct = StructType.fromDDL(schema)
-    columns = {name: [row[at] for row in rows] for at, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct)
+    return spark.createDataFrame(arrow_rows(rows, schema), _parsed(schema))
+
+
+def task_per_row(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A ``small_frame`` of heavy jobs, such as files to hash, of which no two share a task."""
+    objects = json.dumps([dict(zip(_parsed(schema).names, row)) for row in rows])
+    jobs = F.from_json(F.lit(objects), ArrayType(_parsed(schema)))
+    numbers = spark.range(0, len(rows), numPartitions=max(len(rows), 1))
+    return numbers.select(F.inline(F.slice(jobs, F.expr("int(id) + 1"), 1)))
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

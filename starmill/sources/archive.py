@@ -9,7 +9,7 @@ from pathlib import PurePosixPath
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.session import scratch_folder, small_frame
+from starmill.session import scratch_folder, task_per_row
 from starmill.sources.extract import LANDING_FILES, LANDING_LINES, read_table
 from starmill.sources.filesystem import FileSystem, arrow_uri, base_name
 from starmill.sources.landing import LandedFile, dataset_files
@@ -45,7 +45,7 @@ def restore_drops(files: DataFrame, lines: DataFrame, landing_area: str) -> list
         for file_id, drop_no, file_path, header in listing
     ]
     _assemble(
-        small_frame(spark, assemblies, "target string, parts string, header string"),
+        task_per_row(spark, assemblies, "target string, parts string, header string"),
         drafts_uri=arrow_uri(storage.qualify(f"{landing_area}/.drafts")),
     )
     return list(folders.values())

@@ -1,76 +1,166 @@
 """Names in the Spark catalog for data that lives in ``Table`` folders.
 
-Every name is a view or an external table, so no catalog operation ever removes data.
+Every name is a view or an external table, so no catalog operation ever removes data. A schema
+records its owner, and nobody else can publish into it.
 """
 
 from __future__ import annotations
 
-from itertools import takewhile
+import hashlib
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starmill.functions.columns import listed, literal
-from starmill.sources.table import Table, write_id
+from starmill.sources.table import Table
 
+# The owner of whatever a rehearsal publishes. It gives way to any other.
+TRIAL = "trial"
 
-def create_schema(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(location)}")
+_OWNER = "starmill.owner"
+_DEFINITION = "starmill.definition"
 
 
-def publish_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace a view, unless it already has this very query."""
-    if _describe(spark, name).get("View Text") != query:
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+class NameTaken(ValueError):
+    """A schema or table in the catalog belongs to someone else."""
 
 
-def publish_rebuilt_table(name: str, table: Table) -> None:
-    """Point an external table at the one folder that a full rebuild has written."""
-    snapshot = table.snapshot()
-    (folder,) = snapshot.folders
-    if not _define_table(table.spark, name, snapshot.schema, f"LOCATION {literal(folder)}"):
-        table.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
+@dataclass(frozen=True)
+class Description:
+    """What a table or view holds, and what some or all of its columns do."""
+
+    summary: str = ""
+    columns: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    def column(self, name: str, data_type: str = "") -> str:
+        """An item of a column list in a CREATE statement."""
+        return f"{name} {data_type} {_comment(self.columns.get(name))}"
+
+
+def digest(text: str) -> str:
+    """Stands for a text in a catalog property, where Spark would hide anything that looks secret."""
+    return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
-def publish_growing_table(name: str, table: Table) -> None:
-    """Name a table that appends or merges have spread over many folders.
+def holds_only_trials(spark: SparkSession) -> bool:
+    """Whether the catalog ends with this application, and only rehearsals have made schemas."""
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        return False
+    schemas = {name for (name,) in spark.sql("SHOW SCHEMAS").collect()} - {"default"}
+    return all(_owner_of(spark, schema) == TRIAL for schema in schemas)
 
-    Each folder becomes a partition of the helper table ``<name>__writes``. The name itself is a
-    view of the committed partitions, so readers switch to a new state in one step.
+
+def claim_schema(spark: SparkSession, name: str, location: str, owner: str) -> None:
+    """Make sure that a schema exists and is ``owner``'s, or raise ``NameTaken``.
+
+    A real owner may take over a rehearsal's schema, or an empty one that was prepared for it.
     """
-    spark, snapshot, helper = table.spark, table.snapshot(), f"{name}__writes"
-    writes = {literal(found): path for path in snapshot.folders if (found := write_id(path))}
-    sources = [f"parquet.`{path}` WHERE" for path in snapshot.folders if not write_id(path)]
-    if writes:
-        sources.append(f"{helper} WHERE _write IN ({listed(writes)}) AND")
-    columns = listed(StructType.fromDDL(snapshot.schema).names)
-    query = " UNION ALL ".join(f"SELECT {columns} FROM {s} {snapshot.live_files}" for s in sources)
-    if _describe(spark, name).get("View Text") == query:
+    mark = f"PROPERTIES ({literal(_OWNER)} = {literal(owner)})"
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE SCHEMA {name} LOCATION {literal(location)} WITH {mark}")
+        return
+    holder = _owner_of(spark, name)
+    if holder == owner:
         return
-    if writes:
-        layout = f"PARTITIONED BY (_write) LOCATION {literal(table.location)}"
-        _define_table(spark, helper, f"{snapshot.schema}, _write string", layout)
-        parts = [f"PARTITION (_write = {one}) LOCATION {literal(writes[one])}" for one in writes]
-        spark.sql(f"ALTER TABLE {helper} ADD IF NOT EXISTS {' '.join(parts)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    present = [table for table in spark.catalog.listTables(name) if not table.isTemporary]
+    if holder == TRIAL:
+        for table in present:
+            if kind := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(table.tableType):
+                spark.sql(f"DROP {kind} {name}.{table.name}")
+        spark.sql(f"ALTER SCHEMA {name} SET LOCATION {literal(location)}")
+    elif holder or present or owner == TRIAL:
+        raise NameTaken(f"The schema {name} is not this warehouse's. Choose a catalog prefix.")
+    spark.sql(f"ALTER SCHEMA {name} SET {mark}")
+
+
+def publish_view(
+    spark: SparkSession,
+    name: str,
+    query: str,
+    columns: Sequence[str],
+    description: Description = Description(),
+) -> None:
+    """Create or replace a view, unless it already is just that."""
+    header = f"({listed(map(description.column, columns))}) {_comment(description.summary)}"
+    if not _is_defined_as(_describe(spark, name), header + query):
+        spark.sql(f"CREATE OR REPLACE VIEW {name} {header} {_marked(header + query)} AS {query}")
+
+
+def publish_rebuilt_table(
+    name: str, table: Table, description: Description = Description()
+) -> None:
+    """Point an external table at the one folder that a full rebuild has written."""
+    contents = table.contents()
+    (folder,) = contents.folders
+    location = f"LOCATION {literal(folder)}"
+    if not _define_table(table.spark, name, contents.schema, description, location):
+        table.spark.sql(f"ALTER TABLE {name} SET {location}")
+
 
+def publish_growing_table(
+    name: str, table: Table, description: Description = Description()
+) -> None:
+    """Name a table that has a folder for each load or for each range of keys.
 
-def _define_table(spark: SparkSession, name: str, schema: str, layout: str) -> bool:
+    The folders are partitions of the external table ``<name>__parts``. The name itself is a view
+    of the current ones, so readers switch to a new state in one step.
+    """
+    spark, contents, helper = table.spark, table.contents(), f"{name}__parts"
+    own = f"{table.data_location}/"
+    parts = {literal(path[len(own) :]): path for path in contents.folders if path.startswith(own)}
+    sources = [f"parquet.`{path}`" for path in contents.folders if not path.startswith(own)]
+    if parts or not sources:
+        layout = f"PARTITIONED BY (_part) LOCATION {literal(table.location)}"
+        _define_table(spark, helper, f"{contents.schema}, _part string", Description(), layout)
+        sources.append(f"{helper} WHERE _part IN ({listed(parts) or 'NULL'})")
+    if parts:
+        added = (f"PARTITION (_part = {one}) LOCATION {literal(parts[one])}" for one in parts)
+        spark.sql(f"ALTER TABLE {helper} ADD IF NOT EXISTS {' '.join(added)}")
+    columns = StructType.fromDDL(contents.schema).names
+    query = " UNION ALL ".join(f"SELECT {listed(columns)} FROM {source}" for source in sources)
+    publish_view(spark, name, query, columns, description)
+
+
+def _define_table(
+    spark: SparkSession, name: str, schema: str, description: Description, layout: str
+) -> bool:
     """Create an external table unless it exists with these columns, and say whether it did."""
+    fields = StructType.fromDDL(schema)
+    columns = listed(description.column(one.name, one.dataType.simpleString()) for one in fields)
+    definition = f"({columns}) USING parquet {_comment(description.summary)}"
     if existing := _describe(spark, name):
         if existing["Type"] != "EXTERNAL":
-            raise ValueError(f"The name {name} is taken by a {existing['Type']} table.")
-        if existing["Columns"] == schema:
+            raise NameTaken(f"The name {name} is taken by a {existing['Type']} table.")
+        if _is_defined_as(existing, definition):
             return False
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout}")
+    spark.sql(f"CREATE TABLE {name} {definition} {layout} {_marked(definition)}")
     return True
 
 
+def _comment(text: str | None) -> str:
+    return f"COMMENT {literal(text)}" if text else ""
+
+
+def _marked(definition: str) -> str:
+    return f"TBLPROPERTIES ({literal(_DEFINITION)} = {literal(digest(definition))})"
+
+
+def _is_defined_as(described: Mapping[str, str], definition: str) -> bool:
+    return f"{_DEFINITION}={digest(definition)}" in described.get("Table Properties", "")
+
+
 def _describe(spark: SparkSession, name: str) -> dict[str, str]:
     """What the catalog says about a name, without touching its files; empty if it is unknown."""
     if not spark.catalog.tableExists(name):
         return {}
-    rows = [(item, value) for item, value, _ in spark.sql(f"DESCRIBE EXTENDED {name}").collect()]
-    columns = takewhile(lambda row: row[0].isidentifier(), rows)
-    return {**dict(rows), "Columns": listed(f"{column} {kind}" for column, kind in columns)}
+    return {item: value for item, value, _ in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+
+
+def _owner_of(spark: SparkSession, schema: str) -> str | None:
+    described = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {schema}").collect())
+    found = re.search(rf"\({re.escape(_OWNER)},(\w+)\)", described.get("Properties") or "")
+    return found[1] if found else None

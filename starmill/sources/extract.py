@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.datasets import DATASETS, LOG_SCHEMA, LOG_TABLE, Dataset
-from starmill.sources.table import Snapshot, Table
+from starmill.sources.table import Contents, Table
 
 LANDING_FILES = "landing_files"
 LANDING_LINES = "landing_lines"
@@ -29,15 +29,15 @@ def table_path(extract: str, name: str) -> str:
     return f"{extract}/{name}.parquet"
 
 
-def source_snapshot(spark: SparkSession, extract: str, name: str) -> Snapshot:
+def source_contents(spark: SparkSession, extract: str, name: str) -> Contents:
     """The files of a source table, with its declared schema, which spares a job to infer it."""
     live = Table(spark, f"{extract}/raw/{name}")
     exported = live.files.qualify(table_path(extract, name))
-    return live.snapshot() or Snapshot(0, SCHEMAS[name], [exported])
+    return live.contents() or Contents(SCHEMAS[name], [exported])
 
 
 def read_table(spark: SparkSession, extract: str, name: str) -> DataFrame:
-    return source_snapshot(spark, extract, name).read(spark)
+    return source_contents(spark, extract, name).read(spark)
 
 
 def read_history(spark: SparkSession, extract: str, dataset: Dataset) -> DataFrame:

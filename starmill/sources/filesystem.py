@@ -12,6 +12,9 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The schemes of storage on which an upload is atomic and a rename is not.
+_OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -60,6 +63,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
         self._java = partial(_java, context._jvm)
+        self._new_array = context._gateway.new_array
         self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
         self._made: set[str] = set()
@@ -82,19 +86,9 @@ class FileSystem:
         return sorted(found, key=lambda entry: entry.path)
 
     def names(self, folder: str) -> list[str]:
-        """The names in ``folder``, none if it is absent, fetched from the JVM in one piece."""
-        if not self.exists(folder):
-            return []
-        statuses = self._fs.listStatus(self._path(folder))
-        paths = self._java("org.apache.hadoop.fs.FileUtil", "stat2Paths")(statuses)
-        braced = self._java("org.apache.commons.lang3.ArrayUtils", "toString")(paths)
-        separator = f",{self._fs.getUri().getScheme()}:"
-        return [base_name(path) for path in braced[1:-1].split(separator) if path]
-
-    def total_size(self, path: str) -> int:
-        """The bytes under ``path``, which may lie on other storage, as a clone's source can."""
-        target = self._path(path)
-        return target.getFileSystem(self._fs.getConf()).getContentSummary(target).getLength()
+        """The names in ``folder`` in order, or none if it is absent."""
+        statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return sorted(status.getPath().getName() for status in statuses)
 
     def lines(self, path: str) -> Iterator[str]:
         """The lines of a UTF-8 file, fetched one by one. This is only for peeking at its start."""
@@ -106,12 +100,28 @@ class FileSystem:
         with closing(self.lines(path)) as lines:
             return next(lines, "")
 
-    def write_new(self, path: str, text: str) -> None:
+    def write_new(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
-        self.move(draft, path)
+        self.move(self._draft(self._fs, path, content), path)
+
+    def overwrite(self, path: str, content: bytes) -> None:
+        """Create or update a small file in one step: readers find the old content or the new."""
+        target, scheme = self._path(path), self._fs.getUri().getScheme()
+        if scheme in _OBJECT_STORES:
+            with closing(self._fs.create(target, True)) as stream:
+                stream.write(content)
+        elif scheme == "file":
+            # A checksum file beside it could not be renamed in the same step.
+            plain = self._fs.getRawFileSystem()
+            if not plain.rename(self._path(self._draft(plain, path, content)), target):
+                raise OSError(f"Could not update {path}")
+        else:
+            option = self._java("org.apache.hadoop.fs.Options$Rename")
+            options = self._new_array(option, 1)
+            options[0] = option.OVERWRITE
+            connect = self._java("org.apache.hadoop.fs.FileContext", "getFileContext")
+            draft = self._path(self._draft(self._fs, path, content))
+            connect(self._fs.getUri(), self._fs.getConf()).rename(draft, target, options)
 
     def make_folder(self, path: str, temporary: bool = False) -> str:
         """Create a folder that does not exist yet. A ``temporary`` one goes when the JVM ends."""
@@ -143,3 +153,9 @@ class FileSystem:
             raise FileExistsError(target)
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
+
+    def _draft(self, storage, path: str, content: bytes) -> str:
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        with closing(storage.create(self._path(draft), False)) as stream:
+            stream.write(content)
+        return draft

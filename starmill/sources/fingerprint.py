@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.session import small_frame
+from starmill.session import task_per_row
 from starmill.sources.filesystem import arrow_uri
 from starmill.sources.landing import LandedFile
 
@@ -23,7 +23,7 @@ def fingerprints(
 ) -> DataFrame:
     """``drop, file_path, size_bytes, file_hash``: each file's SHA-256 in lower-case hex.
 
-    Executors hash the files side by side and hold one chunk at a time. Spark's ``binaryFile``
+    Each file is hashed by a task of its own, one chunk at a time. Spark's ``binaryFile``
     source cannot do this: it loads each file whole, stops at 2 GiB and omits empty files.
     """
 
@@ -41,6 +41,6 @@ def fingerprints(
             yield batch.drop_columns("uri").append_column("file_hash", column)
 
     listing = [(file.drop, file.name, file.size, arrow_uri(file.path)) for file in files]
-    return small_frame(spark, listing, f"{_FILE_COLUMNS}, uri string").mapInArrow(
+    return task_per_row(spark, listing, f"{_FILE_COLUMNS}, uri string").mapInArrow(
         hash_files, f"{_FILE_COLUMNS}, file_hash string"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -10,28 +10,25 @@ from pyspark.sql import SparkSession
 from starmill.datasets import DATASETS, Dataset
 from starmill.sources.filesystem import Entry, FileSystem, base_name
 
-_DATASET_BY_FILE_NAME = {dataset.file_name: dataset for dataset in DATASETS}
-
 
 @dataclass(frozen=True)
 class LandedFile:
-    """A delivered file. ``name`` is its path within the drop."""
+    """A delivered file. ``name`` is its path within the drop, and ``dataset`` the one it feeds."""
 
     drop: str
     name: str
     path: str
     size: int
-
-    @property
-    def dataset(self) -> Dataset:
-        return _DATASET_BY_FILE_NAME[self.name]
+    dataset: Dataset | None = None
 
 
 def drop_name(spark: SparkSession, folder: str) -> str:
     return base_name(FileSystem(spark, folder).qualify(folder))
 
 
-def dataset_files(spark: SparkSession, folders: Iterable[str]) -> list[LandedFile]:
+def dataset_files(
+    spark: SparkSession, folders: Iterable[str], datasets: Sequence[Dataset] = DATASETS
+) -> list[LandedFile]:
     """The files that the loader takes, in load order.
 
     Only a file called exactly ``<dataset>.csv`` directly in the folder counts.
@@ -42,9 +39,9 @@ def dataset_files(spark: SparkSession, folders: Iterable[str]) -> list[LandedFil
         entries = FileSystem(spark, folder).entries(folder)
         present = {entry.name: entry for entry in entries if not entry.is_folder}
         found += [
-            LandedFile(drop, name, present[name].path, present[name].size)
-            for name in _DATASET_BY_FILE_NAME
-            if name in present
+            LandedFile(drop, entry.name, entry.path, entry.size, dataset)
+            for dataset in datasets
+            if (entry := present.get(dataset.file_name))
         ]
     return found
 

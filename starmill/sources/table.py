@@ -1,82 +1,51 @@
 """Parquet tables whose changes become visible whole or not at all.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and a plain append
-can be seen half done. So Spark writes each change into a folder of its own, and a one-line
-commit file then names the folders that make up the table::
+can be seen half done. So Spark writes each change into a new folder, and a pointer, which is
+replaced in one step, then names the folders that make up the table::
 
     <table>/data/<id>/part-*.parquet
-    <table>/commits/00000007.json
+    <table>/pointer.json
 
-Readers follow the newest commit. A job that stops early leaves a folder that no commit names.
-Files are never overwritten, so a DataFrame stays valid while the table moves on.
-A table has one writer at a time.
+A job that stops early leaves a folder that the pointer does not name. No write removes or changes
+a file that readers have seen, so a DataFrame stays valid while the table moves on. Cleaning up is
+a job of its own. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
-from collections import deque
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.functions.columns import listed, literal
-from starmill.sources.filesystem import FileSystem, without_globbing, write_into
+from starmill.functions.columns import listed
+from starmill.session import arrow_rows, small_frame
+from starmill.sources.filesystem import FileSystem, without_globbing
 
-FILE_NAME = "_metadata.file_name"
 
-# How many commits a slow reader may fall behind before ``tidy`` can take its files away.
-RETAINED_COMMITS = 20
-# Every so many commits, an append packs the folders below this size into one.
-PACKING_INTERVAL = 25
-SMALL_FOLDER_BYTES = 128 << 20
-
-
-def write_id(folder: str) -> str | None:
-    """The ID of a folder that some table has staged; None for cloned data from elsewhere."""
-    found = re.search(r"/data/([0-9a-f]{32})$", folder)
-    return found[1] if found else None
-
-
-@dataclass(frozen=True)
-class Staged:
-    """Rows that are written but not yet part of the table, and a scan of them."""
-
-    folder: str
-    rows: DataFrame
-
-    def hiding(self, *columns: str) -> Staged:
-        """The same files, with some columns left out of the table's schema."""
-        return Staged(self.folder, self.rows.drop(*columns))
-
-    @property
-    def schema(self) -> str:
-        return listed(f"{name} {data_type}" for name, data_type in self.rows.dtypes)
+def schema_of(rows: DataFrame) -> str:
+    return listed(f"{name} {data_type}" for name, data_type in rows.dtypes)
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """One committed state: the files in ``folders``, except those that a merge has ``retired``."""
+class Contents:
+    """Folders of Parquet files, and what their writer noted about them, such as a batch number."""
 
-    version: int
     schema: str
-    folders: list[str]
-    retired: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
-    @property
-    def live_files(self) -> str:
-        """A predicate that Spark applies while listing files, so retired ones are not opened."""
-        if not self.retired:
-            return "true"
-        return f"{FILE_NAME} NOT IN ({listed(map(literal, self.retired))})"
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(self.schema).parquet(*map(without_globbing, self.folders))
-        return rows.where(self.live_files) if self.retired else rows
+    def read(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all folders, or of only the given ones."""
+        paths = [without_globbing(path) for path in (self.folders if folders is None else folders)]
+        if not paths:
+            return small_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
 
 
 class Table:
@@ -86,105 +55,117 @@ class Table:
         self.spark = spark
         self.files = FileSystem(spark, location)
         self.location = self.files.qualify(location)
-        self._seen: Snapshot | None = None
-        self._recent: deque[Snapshot] = deque(maxlen=RETAINED_COMMITS)
-
-    def snapshot(self) -> Snapshot | None:
-        """The newest committed state, or None if the table was never written."""
-        if self._seen and not self.files.exists(self._commit_path(self._seen.version + 1)):
-            return self._seen
-        commits = f"{self.location}/commits"
-        if names := [name for name in self.files.names(commits) if name.endswith(".json")]:
-            self._seen = Snapshot(**json.loads(self.files.first_line(f"{commits}/{max(names)}")))
-        return self._seen
+        self.data_location = f"{self.location}/data"
+        self._pointer = f"{self.location}/pointer.json"
+
+    def contents(self) -> Contents | None:
+        """What the pointer names now, or None if the table was never written."""
+        if not self.exists():
+            return None
+        return Contents(**json.loads(self.files.first_line(self._pointer)))
 
     def exists(self) -> bool:
-        return self.snapshot() is not None
+        return self.files.exists(self._pointer)
 
     def notes(self) -> dict:
-        """What the last writer recorded together with its rows, such as a batch number."""
-        snapshot = self.snapshot()
-        return snapshot.notes if snapshot else {}
+        """What the last writer recorded together with its rows."""
+        contents = self.contents()
+        return contents.notes if contents else {}
 
     def read(self) -> DataFrame:
         """The rows committed by now."""
-        snapshot = self.snapshot()
-        if snapshot is None:
+        contents = self.contents()
+        if contents is None:
             raise FileNotFoundError(f"No table has been written to {self.location}")
-        return snapshot.read(self.spark)
+        return contents.read(self.spark)
 
-    def stage(self, rows: DataFrame | Staged) -> Staged:
+    def stage(self, rows: DataFrame | Contents) -> Contents:
         """Write rows beside the table without showing them to readers."""
-        if isinstance(rows, Staged):
+        if isinstance(rows, Contents):
             return rows
-        folder = self.files.make_folder(f"{self.location}/data/{uuid.uuid4().hex}")
-        return Staged(folder, write_into(self.spark, folder, rows))
-
-    def replace(self, rows: DataFrame | Staged, notes: dict | None = None) -> Table:
-        """Make ``rows`` the whole content. The old content stays readable until they are ready."""
-        staged = self.stage(rows)
-        return self.clone(Snapshot(0, staged.schema, [staged.folder], notes=notes or {}))
-
-    def clone(self, source: Snapshot) -> Table:
-        """Make existing files the whole content, without copying or ever changing them."""
-        base = self.snapshot()
-        return self._commit(replace(source, version=base.version + 1 if base else 1))
-
-    def append(self, rows: DataFrame | Staged) -> Table:
+        folder = self._new_folder()
+        rows.write.mode("append").parquet(folder)
+        return Contents(schema_of(rows), [folder])
+
+    def stage_partitions(self, rows: DataFrame, column: str) -> Contents:
+        """``stage``, with a folder for each value of a helper ``column`` that is not stored."""
+        folder = self._new_folder()
+        rows.write.mode("append").partitionBy(column).parquet(folder)
+        names = [name for name in self.files.names(folder) if name.startswith(f"{column}=")]
+        return Contents(schema_of(rows.drop(column)), [f"{folder}/{name}" for name in names])
+
+    def stage_few(self, rows: Sequence[Sequence], schema: str) -> Contents:
+        """``stage`` for a log entry or the like, which is not worth a Spark job."""
+        folder, encoded = self._new_folder(), pa.BufferOutputStream()
+        pq.write_table(arrow_rows(rows, schema), encoded)
+        self.files.write_new(f"{folder}/part-00000.parquet", encoded.getvalue().to_pybytes())
+        return Contents(schema, [folder])
+
+    def replace(self, rows: DataFrame | Contents, notes: dict | None = None) -> Table:
+        """Make ``rows`` the whole content. The old content stays readable until they are ready.
+
+        Given the contents of another table, this clones it without copying or changing a file.
+        """
+        return self.point_at(replace(self.stage(rows), notes=notes or {}))
+
+    def append(self, rows: DataFrame | Contents, notes: dict | None = None) -> Table:
         """Add ``rows``, creating the table if need be."""
         staged = self.stage(rows)
-        base = self.snapshot()
-        if base is None:
-            return self.replace(staged)
-        if base.version % PACKING_INTERVAL == 0:
-            base = self._packed(base)
-        return self.exchange(base, (), staged)
+        return self.exchange(self.contents(), (), staged, notes)
 
     def exchange(
-        self, base: Snapshot, old_files: Collection[str], staged: Staged, notes: dict | None = None
+        self,
+        base: Contents | None,
+        old_folders: Collection[str],
+        staged: Contents,
+        notes: dict | None = None,
     ) -> Table:
-        """Swap some files of ``base`` for staged rows. Fails if the table has changed since."""
-        if staged.schema != base.schema:
+        """Swap some folders of ``base`` for staged ones. Fails if the table has changed since."""
+        if self.contents() != base:
+            raise RuntimeError(f"Another job has written to {self.location} in the meantime.")
+        if base and staged.schema != base.schema:
             raise ValueError(f"{self.location} holds ({base.schema}), not ({staged.schema})")
-        folders, retired = base.folders, {*base.retired, *old_files}
-        if old_files:
-            contents = {folder: self._data_files(folder) for folder in folders}
-            folders = [folder for folder in folders if contents[folder] - retired]
-            retired &= set().union(*(contents[folder] for folder in folders))
-        folders = [*folders, staged.folder]
-        return self._commit(
-            Snapshot(base.version + 1, base.schema, folders, sorted(retired), notes or {})
-        )
+        leaving = set(old_folders)
+        staying = [folder for folder in (base.folders if base else ()) if folder not in leaving]
+        return self.point_at(Contents(staged.schema, [*staying, *staged.folders], notes or {}))
+
+    def point_at(self, contents: Contents) -> Table:
+        """The one step that makes a change visible."""
+        self.files.overwrite(self._pointer, json.dumps(asdict(contents)).encode())
+        return self
+
+    def discard(self, staged: Contents) -> None:
+        """Remove what ``stage`` wrote through this object, unless it became part of the table."""
+        for folder in set(staged.folders) - self._needed():
+            self.files.remove_own_folder(folder)
 
     def tidy(self) -> None:
-        """Remove the folders that this very object staged and that no recent commit names."""
-        states = filter(None, [self.snapshot(), *self._recent])
-        self.files.remove_own_folders(keep={path for state in states for path in state.folders})
+        """Remove the folders that this very object wrote and that the table no longer needs.
+
+        Nothing calls this by itself, since it breaks any query that still reads an earlier state.
+        """
+        self.files.remove_own_folders(keep=self._needed())
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which can go once no job or reader is using them."""
-        snapshot = self.snapshot()
-        data = f"{self.location}/data"
-        present = {f"{data}/{name}" for name in self.files.names(data)}
-        return sorted(present - set(snapshot.folders if snapshot else ()))
-
-    def _packed(self, snapshot: Snapshot) -> Snapshot:
-        """The same rows in fewer folders, so that years of small loads don't slow every scan."""
-        sizes = {folder: self.files.total_size(folder) for folder in snapshot.folders}
-        small = [folder for folder, size in sizes.items() if size < SMALL_FOLDER_BYTES]
-        if len(small) < 2:
-            return snapshot
-        packed = self.stage(replace(snapshot, folders=small).read(self.spark).hint("rebalance"))
-        return replace(snapshot, folders=[*sorted(sizes.keys() - set(small)), packed.folder])
-
-    def _data_files(self, folder: str) -> set[str]:
-        return {name for name in self.files.names(folder) if not name.startswith(("_", "."))}
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.location}/commits/{version:08d}.json"
-
-    def _commit(self, snapshot: Snapshot) -> Table:
-        self.files.write_new(self._commit_path(snapshot.version), json.dumps(asdict(snapshot)))
-        self._seen = snapshot
-        self._recent.append(snapshot)
-        return self
+        current, needed = set(self._folders()), self._needed()
+        writes = [f"{self.data_location}/{name}" for name in self.files.names(self.data_location)]
+        partitions = [
+            entry.path
+            for write in needed.intersection(writes) - current
+            for entry in self.files.entries(write)
+            if entry.is_folder
+        ]
+        return sorted({*writes, *partitions} - needed)
+
+    def _folders(self) -> list[str]:
+        contents = self.contents()
+        return contents.folders if contents else []
+
+    def _needed(self) -> set[str]:
+        """The table's folders, and those that they lie in."""
+        folders = self._folders()
+        return {*folders, *(folder.rpartition("/")[0] for folder in folders)}
+
+    def _new_folder(self) -> str:
+        return self.files.make_folder(f"{self.data_location}/{uuid.uuid4().hex}")

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Sequence
 from functools import cache, partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.datasets import DATASETS, LOG_TABLE, Dataset
-from starmill.session import in_parallel, scratch_folder, small_frame
+from starmill.datasets import DATASETS, LOG_SCHEMA, LOG_TABLE, Dataset
+from starmill.session import in_parallel, scratch_folder
 from starmill.sources import catalog
-from starmill.sources.extract import SCHEMAS, source_snapshot
+from starmill.sources.extract import source_contents
 from starmill.sources.filesystem import FileSystem, without_globbing
-from starmill.sources.table import Table
+from starmill.sources.table import Contents, Table
 
 RAW_SCHEMA = "RAW"
 RAW_TABLES = (*(dataset.raw_table for dataset in DATASETS), LOG_TABLE)
@@ -21,8 +23,8 @@ RAW_TABLES = (*(dataset.raw_table for dataset in DATASETS), LOG_TABLE)
 class Warehouse:
     """The tables under ``<location>/<schema>/<table>``.
 
-    ``catalog_prefix`` goes before every schema name in the catalog, so that several warehouses
-    can share one metastore.
+    A schema in the catalog belongs to the first warehouse that publishes into it. Several can
+    share one catalog through a ``catalog_prefix``, which goes before every schema name.
     """
 
     def __init__(self, spark: SparkSession, location: str, catalog_prefix: str = ""):
@@ -31,20 +33,23 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.catalog_prefix = catalog_prefix
+        self._files = FileSystem(spark, location)
+        self._owner = catalog.digest(self._files.qualify(location))
         self._table_at = cache(partial(Table, spark))
 
     @classmethod
-    def trial(cls, spark: SparkSession, extract: str | None = None) -> Warehouse:
+    def trial(
+        cls, spark: SparkSession, extract: str | None = None, tables: Iterable[str] = RAW_TABLES
+    ) -> Self:
         """A throwaway warehouse for rehearsing jobs, optionally a zero-copy clone of an extract.
 
-        In a catalog that other sessions share, it publishes under names of its own.
+        It publishes under names of its own wherever the plain ones are, or could be, in real use.
         """
-        private_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        prefix = "" if private_catalog else f"trial_{uuid.uuid4().hex[:8]}_"
+        prefix = "" if catalog.holds_only_trials(spark) else f"trial_{uuid.uuid4().hex[:8]}_"
         warehouse = cls(spark, scratch_folder(spark, "warehouse"), prefix)
-        if extract is not None:
-            for name in RAW_TABLES:
-                warehouse.table(RAW_SCHEMA, name).clone(source_snapshot(spark, extract, name))
+        warehouse._owner = catalog.TRIAL
+        for name in tables if extract is not None else ():
+            warehouse.table(RAW_SCHEMA, name).point_at(source_contents(spark, extract, name))
         return warehouse
 
     def table(self, schema: str, name: str) -> Table:
@@ -57,49 +62,49 @@ class Warehouse:
     def log(self) -> Table:
         return self.table(RAW_SCHEMA, LOG_TABLE)
 
+    def raw_layer(self) -> dict[str, Table]:
+        """The log and the history of every dataset that has been stored here, by table name."""
+        names = self._files.names(f"{self.location}/{RAW_SCHEMA.lower()}")
+        tables = {name: self.table(RAW_SCHEMA, name) for name in names}
+        return {name: table for name, table in tables.items() if table.exists()}
+
     def history(self, dataset: Dataset) -> DataFrame:
         return self.raw(dataset).read()
 
-    def histories(self) -> dict[Dataset, DataFrame]:
-        return {dataset: self.history(dataset) for dataset in DATASETS}
-
-    def create_raw_tables(self, reset: bool = False) -> None:
+    def create_raw_tables(self, datasets: Sequence[Dataset] = DATASETS, reset: bool = False) -> None:
         """Create the raw tables and the log where they are missing; ``reset`` empties them all."""
-        due = [name for name in RAW_TABLES if reset or not self.table(RAW_SCHEMA, name).exists()]
-
-        def create(name: str) -> None:
-            self.table(RAW_SCHEMA, name).replace(small_frame(self.spark, [], SCHEMAS[name]))
-
-        in_parallel(self.spark, create, due)
+        schemas = {dataset.raw_table: dataset.raw_schema for dataset in datasets}
+        for name, schema in {**schemas, LOG_TABLE: LOG_SCHEMA}.items():
+            table = self.table(RAW_SCHEMA, name)
+            if reset or not table.exists():
+                table.replace(Contents(schema))
 
     def unused_folders(self) -> list[str]:
         """The superseded and abandoned data folders of the raw layer and of all marts."""
-        files = FileSystem(self.spark, self.location)
         return [
             folder
-            for schema in files.entries(self.location)
-            for name in files.names(schema.path)
+            for schema in self._files.entries(self.location)
+            for name in self._files.names(schema.path)
             for folder in self.table(schema.name, name).unused_folders()
         ]
 
     def catalog_name(self, schema: str, name: str) -> str:
         return f"{self.catalog_prefix}{schema}.{name}"
 
-    def create_schema(self, schema: str) -> None:
+    def claim_schema(self, schema: str) -> None:
         # The schema's own folder holds no table, so dropping the schema cannot cost any data.
         location = f"{self.location}/catalog/{schema.lower()}"
-        catalog.create_schema(self.spark, f"{self.catalog_prefix}{schema}", location)
+        catalog.claim_schema(self.spark, f"{self.catalog_prefix}{schema}", location, self._owner)
 
     def publish_raw(self) -> None:
         """Make the raw layer's present state readable by name, and so by every model view."""
-        self.create_schema(RAW_SCHEMA)
+        self.claim_schema(RAW_SCHEMA)
+        tables = self.raw_layer()
 
         def publish(name: str) -> None:
-            table = self.table(RAW_SCHEMA, name)
-            if table.exists():
-                catalog.publish_growing_table(self.catalog_name(RAW_SCHEMA, name), table)
+            catalog.publish_growing_table(self.catalog_name(RAW_SCHEMA, name), tables[name])
 
-        in_parallel(self.spark, publish, RAW_TABLES)
+        in_parallel(self.spark, publish, tables)
 
 
 def trial_table(spark: SparkSession, name: str) -> Table:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS
 from starmill.functions.columns import named
-from starmill.operators.merge import merge
+from starmill.operators.merge import merge, upserted
 from starmill.operators.versions import comparable_version
+from starmill.session import Scratch
 from starmill.streaming.job import StreamJob
 
 # The faults of an order item that are monitored.
@@ -25,18 +26,11 @@ ITEM_FAULTS = {
 ALERT_PERCENT = 2
 
 
-class _RunningAggregate(StreamJob):
-    output_mode = "update"
-    key: str
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge(self.result, batch, self.key, nulls_match=True)
-
-
-class CurrentOrders(_RunningAggregate):
+class CurrentOrders(StreamJob):
     """The current version of each order, with when it was first seen and in how many rows."""
 
     datasets = (ORDERS,)
+    output_mode = "update"
     key = ORDERS.key
 
     def prepare(self, orders: DataFrame) -> DataFrame:
@@ -49,11 +43,16 @@ class CurrentOrders(_RunningAggregate):
         per_order = orders.groupBy(self.key).agg(*measures)
         return per_order.select(self.key, *current, "first_loaded_at", "version_count")
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(self.spark) as scratch:
+            merge(self.result, scratch.store(batch), self.key, nulls_match=True)
+
 
-class QualityWindows(_RunningAggregate):
+class QualityWindows(StreamJob):
     """Faulty order items per hour of load time, with an alert when their share is too high."""
 
     datasets = (ORDER_ITEMS,)
+    output_mode = "update"
     key = "window_start"
 
     def prepare(self, items: DataFrame) -> DataFrame:
@@ -71,3 +70,11 @@ class QualityWindows(_RunningAggregate):
                 f"bad_rows * 100 > row_count * {ALERT_PERCENT} AS alert",
             )
         )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """The calendar bounds this table, so it needs no partitions."""
+        with Scratch(self.spark) as scratch:
+            hours = scratch.store(batch)
+            if self.result.exists():
+                hours = upserted(self.result.read(), hours, hours.select(self.key))
+            self.result.replace(hours)

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS, Dataset
 from starmill.functions.columns import literal, named
 from starmill.history.timeline import split_by_day, status_spells
-from starmill.operators.joins import narrowed_to, skew_join
+from starmill.operators.joins import skew_join
+from starmill.operators.key_ranges import KeyRanges
 from starmill.operators.merge import merge
 from starmill.operators.sets import union_all
 from starmill.operators.versions import newest_load
+from starmill.session import Scratch
 from starmill.streaming.job import HistoryJob
 
 
@@ -41,9 +43,11 @@ class _DeadlineAlerts(HistoryJob):
         earliest, latest = (f"{literal(clock)} - {self.patience}" for clock in (before, now))
         expired = self.history(self.waiting).where(f"{INGESTED_AT} BETWEEN {earliest} AND {latest}")
         orders = union_all(rows.select(ORDERS.key) for rows in (*arrived.values(), expired))
-        histories = {one: narrowed_to(self.history(one), orders) for one in self.datasets}
-        alerts = self.alerts(histories, literal(now))
-        merge(self.result, alerts, ORDERS.key, also_remove=orders, notes={"clock": str(now)})
+        touched = KeyRanges.of(orders)
+        histories = {one: touched.narrow(self.history(one)) for one in self.datasets}
+        with Scratch(self.spark) as scratch:
+            alerts = scratch.store(self.alerts(histories, literal(now)))
+            merge(self.result, alerts, ORDERS.key, also_remove=orders, notes={"clock": str(now)})
 
 
 class ItemsAwaitingOrder(_DeadlineAlerts):

@@ -7,8 +7,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.ingestion.loader import ingest_folder
-from starmill.session import small_frame
 from starmill.sources.filesystem import FileSystem, base_name
+from starmill.sources.table import Contents
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming.job import StreamJob
 
@@ -19,7 +19,7 @@ _HANDLED_SCHEMA = "drop string, run_id string, rows_loaded bigint, error_message
 
 
 def mark_ready(spark: SparkSession, folder: str) -> None:
-    FileSystem(spark, folder).write_new(f"{folder}/{READY_FILE}", "complete\n")
+    FileSystem(spark, folder).write_new(f"{folder}/{READY_FILE}", b"complete\n")
 
 
 def read_ready_drops(spark: SparkSession, landing_area: str) -> DataFrame:
@@ -41,7 +41,7 @@ class DropIngestion(StreamJob):
         super().__init__(warehouse.spark, f"{warehouse.location}/streams/drops")
         self.warehouse = warehouse
         if not self.result.exists():
-            self.result.replace(small_frame(self.spark, [], _HANDLED_SCHEMA))
+            self.result.replace(Contents(_HANDLED_SCHEMA))
 
     def prepare(self, ready_files: DataFrame) -> DataFrame:
         return ready_files.select("_metadata.file_path")
@@ -54,5 +54,5 @@ class DropIngestion(StreamJob):
         for name in sorted(waiting.keys() - handled):
             run = ingest_folder(self.warehouse, waiting[name])
             outcome = (name, run.run_id, run.rows_loaded, run.error)
-            self.result.append(small_frame(self.spark, [outcome], _HANDLED_SCHEMA))
+            self.result.append(self.result.stage_few([outcome], _HANDLED_SCHEMA))
         self.warehouse.publish_raw()

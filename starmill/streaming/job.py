@@ -10,13 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill.datasets import LINEAGE, Dataset
 from starmill.functions.columns import literal
-from starmill.session import in_parallel
+from starmill.session import configured, in_parallel
 from starmill.sources.table import Table
 
+# State grows with the number of keys, so it is kept on disk and not on the heap.
+STATE_STORE = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
-def read_versions(spark: SparkSession, inbox: str, dataset: Dataset) -> DataFrame:
-    """The Parquet files of raw rows that appear anywhere under ``inbox``, as a stream."""
+
+def read_versions(
+    spark: SparkSession, inbox: str, dataset: Dataset, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files of raw rows that appear anywhere under ``inbox``, as a stream.
+
+    With ``batch_bytes``, a backlog is worked off in batches of about that size.
+    """
     reader = spark.readStream.schema(dataset.raw_schema).option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(inbox)
 
 
@@ -41,21 +54,23 @@ class StreamJob(ABC):
             self._tables[name] = Table(self.spark, f"{self.location}/{name}")
         return self._tables[name]
 
-    def for_this_batch(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, into files that are removed when the batch is done."""
-        return self.table("working").stage(rows).rows
-
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: poll ``every`` so often, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(self._apply_and_tidy)
+            .foreachBatch(self.apply)
             .trigger(**trigger)
-            .start()
         )
+        with configured(self.spark, *STATE_STORE):
+            return writer.start()
+
+    def tidy(self) -> None:
+        """``Table.tidy`` for the job's tables. Call it while the stream is stopped."""
+        for table in self._tables.values():
+            table.tidy()
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -65,11 +80,6 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring ``result`` up to date with one batch."""
 
-    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, batch_id)
-        for table in self._tables.values():
-            table.tidy()
-
 
 class HistoryJob(StreamJob):
     """A job that keeps the versions it has seen, and recomputes only what a batch touches.
@@ -86,22 +96,25 @@ class HistoryJob(StreamJob):
         return reduce(_side_by_side, tagged)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = in_parallel(self.spark, partial(self._record, batch), self.datasets)
+        arrived = in_parallel(self.spark, partial(self._record, batch, batch_id), self.datasets)
         self.update(dict(zip(self.datasets, arrived)), batch_id)
 
     @abstractmethod
     def update(self, arrived: dict[Dataset, DataFrame], batch_id: int) -> None:
-        """React to rows that are already part of the histories, which may hold a row twice."""
+        """React to rows that are already part of the histories."""
 
     def history(self, dataset: Dataset) -> DataFrame:
         return self.table(dataset.raw_table).read()
 
-    def _record(self, batch: DataFrame, dataset: Dataset) -> DataFrame:
+    def _record(self, batch: DataFrame, batch_id: int, dataset: Dataset) -> DataFrame:
+        """Append a batch's rows together with its number, so that a replay stores nothing."""
         table = self.table(dataset.raw_table)
-        own_rows = batch.where(f"dataset = {literal(dataset.name)}")
-        staged = table.stage(own_rows.selectExpr(*dataset.columns, *LINEAGE))
-        table.append(staged)
-        return staged.rows
+        if table.notes().get("batch", -1) < batch_id:
+            own_rows = batch.where(f"dataset = {literal(dataset.name)}")
+            in_order = own_rows.select(*dataset.columns, *LINEAGE).sortWithinPartitions(dataset.key)
+            table.append(in_order, {"batch": batch_id})
+        contents = table.contents()
+        return contents.read(self.spark, contents.folders[-1:])
 
 
 def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:

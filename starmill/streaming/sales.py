@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from starmill.datasets import ORDER_ITEMS, ORDERS, Dataset
 from starmill.functions.columns import named
 from starmill.functions.money import total
-from starmill.models.incremental import LINE_KEY, affected_items
+from starmill.models.incremental import LINE_KEY, items_of_orders
 from starmill.models.marts import FACT_COLUMNS, sales_lines
-from starmill.operators.joins import narrowed_to, skew_join
+from starmill.operators.joins import skew_join
+from starmill.operators.key_ranges import KeyRanges, narrowed_to
 from starmill.operators.merge import merge
 from starmill.operators.sets import union_all
 from starmill.operators.versions import latest_values
+from starmill.session import Scratch
 from starmill.streaming.job import HistoryJob
 
 
@@ -25,15 +27,16 @@ class LiveSales(HistoryJob):
     datasets = (ORDERS, ORDER_ITEMS)
 
     def update(self, arrived: dict[Dataset, DataFrame], batch_id: int) -> None:
-        keys, lines = self._rebuild_touched(arrived)
-        merge(self.result, lines, LINE_KEY, also_remove=keys, nulls_match=True)
+        touched = KeyRanges.of(union_all(rows.select(ORDERS.key) for rows in arrived.values()))
+        with Scratch(self.spark) as scratch:
+            items = scratch.store(items_of_orders(self.history(ORDER_ITEMS), touched))
+            versions = narrowed_to(self.history(ORDERS), items.select(ORDERS.key))
+            lines = sales_lines(items, latest_values(versions, ORDERS)).selectExpr(*FACT_COLUMNS)
+            self.exchange_lines(items.select(LINE_KEY), scratch.store(lines), batch_id)
 
-    def _rebuild_touched(self, arrived: dict[Dataset, DataFrame]) -> tuple[DataFrame, DataFrame]:
-        """The ids of the items that a batch may have affected, and the lines they now make."""
-        affected = affected_items(self.history(ORDER_ITEMS), arrived[ORDER_ITEMS], arrived[ORDERS])
-        items = self.for_this_batch(affected)
-        orders = latest_values(narrowed_to(self.history(ORDERS), items.select(ORDERS.key)), ORDERS)
-        return items.select(LINE_KEY), sales_lines(items, orders).selectExpr(*FACT_COLUMNS)
+    def exchange_lines(self, keys: DataFrame, lines: DataFrame, batch_id: int) -> None:
+        """Store the ``lines`` that the items with these ``keys`` now make, in place of the old."""
+        merge(self.result, lines, LINE_KEY, also_remove=keys, nulls_match=True)
 
 
 class DailyRevenue(LiveSales):
@@ -44,10 +47,8 @@ class DailyRevenue(LiveSales):
     leaves the totals alone, or finds the old lines still in place.
     """
 
-    def update(self, arrived: dict[Dataset, DataFrame], batch_id: int) -> None:
+    def exchange_lines(self, keys: DataFrame, lines: DataFrame, batch_id: int) -> None:
         fact = self.table("fact_sales")
-        keys, lines = self._rebuild_touched(arrived)
-        lines = self.for_this_batch(lines)
         if self.result.notes().get("batch", -1) < batch_id:
             entries = [_as_entries(lines, sign=1)]
             if fact.exists():

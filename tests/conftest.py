@@ -4,9 +4,9 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from starmill.query_index import ready_made_queries
-from starmill.session import create_session
 from starmill.sources.warehouse import Warehouse
 from tests.builders import write_extract
 from tests.messy_shop import write_messy_shop
@@ -14,17 +14,18 @@ from tests.messy_shop import write_messy_shop
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = create_session(
-        "starmill-tests",
-        {
-            "spark.master": "local[8]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-        },
-    )
+    """A session without the recommended settings, as the jobs must work in any that they get."""
+    settings = {
+        "spark.master": "local[8]",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    session = SparkSession.builder.appName("starmill-tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -77,17 +78,28 @@ def start_selected(request):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """A real warehouse. Its schemas leave the catalog afterwards, so the next one can have them."""
+    yield Warehouse(spark, str(tmp_path / "warehouse"))
+    for (schema,) in spark.sql("SHOW SCHEMAS").collect():
+        if schema != "default":
+            spark.sql(f"DROP SCHEMA {schema} CASCADE")
+
+
+@pytest.fixture(scope="session")
+def sample_extracts():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_shop(sample_extracts):
+    return os.path.join(sample_extracts, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_shop(sample_extracts):
+    return os.path.join(sample_extracts, "sf0.01")
 
 
 @pytest.fixture(scope="session")

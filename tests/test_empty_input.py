@@ -12,6 +12,8 @@ FIXED_ROWS = {
     "deploy_production": 5,
     "deployment_preview": 16,
     "fact_merge_restart": 5,
+    "gated_release": 10,
+    "model_catalog": 99,
     "publish_environments": 52,
     "quality_suite": 31,
     "source_freshness": 4,

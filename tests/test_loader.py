@@ -6,14 +6,16 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
-from starmill.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from starmill.datasets import CUSTOMERS, LOG_SCHEMA, ORDER_ITEMS, ORDERS, PRODUCTS
 from starmill.history.maintenance import compact, failed_runs, roll_back
 from starmill.ingestion import loader
 from starmill.ingestion.changes import changed_records
+from starmill.ingestion.lineage import utc_now
 from starmill.ingestion.loader import bulk_load, ingest_folder
 from starmill.reports import Interrupted, JobFailed
 from starmill.session import small_frame
 from starmill.sources.records import text_schema
+from starmill.sources.table import Contents
 from tests.builders import CLEAN_DELIVERY, history, version, write_drop
 from tests.compare import assert_same_rows
 
@@ -72,6 +74,51 @@ def test_a_storage_failure_is_logged_and_raised(spark, warehouse, tmp_path, monk
     assert entry.status == "FAILED" and "PATH_NOT_FOUND" in entry.error_message
 
 
+def test_a_failed_commit_is_logged_and_leaves_its_table_unchanged(warehouse, tmp_path, monkeypatch):
+    def refuse(contents):
+        raise OSError("disk full")
+
+    folder = write_drop(tmp_path / "drop", **CLEAN_DELIVERY)
+    warehouse.create_raw_tables()
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(warehouse.raw(ORDERS), "point_at", refuse)
+        ingest_folder(warehouse, folder)
+    entries = warehouse.log.read().orderBy("ingestion_timestamp").collect()
+    assert [(entry.file_name, entry.rows_loaded, entry.error_message) for entry in entries] == [
+        ("customers.csv", 2, None),
+        ("products.csv", 2, None),
+        ("orders.csv", 0, "OSError: disk full"),
+    ]
+    assert entries[-1].status == "FAILED"
+    assert warehouse.history(ORDERS).isEmpty() and warehouse.unused_folders() == []
+    assert [load.rows_loaded for load in ingest_folder(warehouse, folder).loads] == [2, 3]
+
+
+def test_each_log_row_is_timed_after_its_commit(warehouse, tmp_path):
+    committed = []
+    folder = write_drop(tmp_path / "drop", **CLEAN_DELIVERY)
+    ingest_folder(warehouse, folder, before_logging=lambda _: committed.append(utc_now()))
+    times = dict(warehouse.log.read().select("file_name", "ingestion_timestamp").collect())
+    pairs = zip(committed, (times[f"{name}.csv"] for name in CLEAN_DELIVERY), strict=True)
+    events = [moment for pair in pairs for moment in pair]
+    assert events == sorted(events)
+
+
+def test_a_load_reads_only_the_histories_of_its_due_files(warehouse, tmp_path, monkeypatch):
+    def recording(contents, *arguments):
+        schemas.append(contents.schema)
+        return read(contents, *arguments)
+
+    folder = write_drop(tmp_path / "drop", **CLEAN_DELIVERY)
+    ingest_folder(warehouse, folder)
+    schemas, read = [], Contents.read
+    monkeypatch.setattr(Contents, "read", recording)
+    assert len(ingest_folder(warehouse, folder).skipped) == 4
+    assert schemas == [LOG_SCHEMA]
+    ingest_folder(warehouse, write_drop(tmp_path / "drop", orders=["102"]))
+    assert schemas == [LOG_SCHEMA, LOG_SCHEMA, ORDERS.raw_schema]
+
+
 def test_a_stop_before_logging_loses_and_repeats_nothing(warehouse, tmp_path):
     folder = write_drop(tmp_path / "drop", orders=CLEAN_DELIVERY["orders"])
 
@@ -101,7 +148,7 @@ def test_bulk_load_starts_over_and_keeps_repeats(warehouse, tmp_path):
     for _ in range(2):
         report = bulk_load(warehouse, [folder])
     assert [load.status for load in report.loads] == ["FAILED", "SUCCESS"]
-    assert len(warehouse.raw(PRODUCTS).unused_folders()) == 1, "only the first, empty table is left"
+    assert warehouse.raw(PRODUCTS).unused_folders() == []
     assert_same_rows(
         warehouse.history(ORDERS).drop("_ingestion_timestamp"),
         [(1, 2, date(2025, 1, 1), " Done", "orders.csv", "run_001")] * 2,

@@ -1,6 +1,7 @@
 """Joins, orderings and version picking are exact, and stay parallel under a hot key."""
 
 import random
+import re
 import statistics
 from datetime import date
 from itertools import accumulate
@@ -10,14 +11,16 @@ import pytest
 from starmill.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS
 from starmill.functions.dates import seconds_between
 from starmill.history import timeline
-from starmill.models import views
+from starmill.ingestion.changes import changed_records
+from starmill.models import incremental, views
 from starmill.models.star import Star
-from starmill.operators import joins
+from starmill.operators import key_ranges
 from starmill.operators.joins import as_of_join, skew_join
 from starmill.operators.ordering import Ordering, exact_median
 from starmill.query_index import ready_made_queries
 from starmill.session import small_frame
-from tests.builders import history, version
+from starmill.sources.records import text_schema
+from tests.builders import at, history, version, write_extract
 from tests.compare import assert_matches_plain_sql, assert_same_rows
 
 
@@ -51,16 +54,39 @@ def test_skew_join_matches_keys_of_different_widths(spark):
 def test_narrowing_keeps_every_wanted_key_without_shuffling_the_table(spark, as_if_large, capsys):
     wanted = [None, -(2**63), -1, 63, 64, 2**63 - 1]
     keys = small_frame(spark, [[key] for key in wanted], "id bigint")
-    narrowed = joins.narrowed_to(spark.range(100, 5000).union(keys), keys.union(keys))
+    narrowed = key_ranges.narrowed_to(spark.range(100, 5000).union(keys), keys.union(keys))
     assert_same_rows(narrowed, keys.collect())
     assert "SortMergeJoin" not in executed_plan(narrowed, capsys)
 
 
+def test_keys_too_many_to_broadcast_still_leave_out_the_widest_gaps(spark, monkeypatch, capsys):
+    monkeypatch.setattr(key_ranges, "MAX_BROADCAST_KEYS", 10)
+    table = spark.range(0, 1000 << 20, 1 << 20)
+    keys = table.where(f"id % {2 << 20} = 0 AND id NOT BETWEEN {100 << 20} AND {900 << 20}")
+    narrowed = key_ranges.narrowed_to(table, keys)
+    assert keys.subtract(narrowed).isEmpty() and narrowed.count() < 200
+    assert "Exchange" not in executed_plan(narrowed, capsys)
+
+
+def test_loads_and_merges_push_a_range_into_every_scan_of_history(spark, tmp_path, capsys):
+    orders = [version(n, 1, None, "new", hour=n) for n in range(9)]
+    items = [version(n + 100, n, 1, 1, None, hour=n) for n in range(9)]
+    star = Star.of_extract(spark, write_extract(tmp_path, raw_orders=orders, raw_order_items=items))
+    records = small_frame(spark, [("8", "1", None, "paid")], text_schema(ORDERS.columns))
+    merged = incremental.changed_lines(star, watermark=at(7))
+    for changes in (merged, changed_records(records, star.history(ORDERS), ORDERS)):
+        changes.explain("formatted")
+        scans = re.findall(r"\(\d+\) Scan parquet.*?ReadSchema", capsys.readouterr().out, re.DOTALL)
+        assert changes.count() == 1 and scans
+        assert all(re.search(r"PushedFilters: .*GreaterThan", scan) for scan in scans)
+
+
 @pytest.mark.parametrize(
-    "name", ["detect_changes", "high_watermark_filter", "stream_items_awaiting_order"]
+    "name",
+    ["detect_changes", "high_watermark_filter", "stream_fact_sales", "stream_items_awaiting_order"],
 )
-def test_strangers_that_pass_the_bitmap_change_no_result(spark, messy_shop, monkeypatch, name):
-    monkeypatch.setattr(joins, "BITMAP_BITS", 101)
+def test_too_many_keys_to_broadcast_change_no_result(spark, messy_shop, monkeypatch, name):
+    monkeypatch.setattr(key_ranges, "MAX_BROADCAST_KEYS", 0)
     assert_matches_plain_sql(spark, ready_made_queries()[name], messy_shop)
 
 

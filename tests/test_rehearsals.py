@@ -2,13 +2,20 @@
 
 import re
 from collections import defaultdict
+from datetime import date
+from decimal import Decimal
 
 from starmill.datasets import DATASETS, ORDER_ITEMS, ORDERS
-from starmill.ingestion.queries import incremental_append, ingest_directory, ingest_restart
+from starmill.ingestion.queries import (
+    incremental_append,
+    ingest_directory,
+    ingest_restart,
+    ingest_write_failure,
+)
 from starmill.plain_sql import plain_sql
-from starmill.plans.queries import quality_suite, refresh_warehouse
+from starmill.plans.queries import gated_release, onboard_dataset, quality_suite, refresh_warehouse
 from starmill.streaming.queries import stream_ingest_drops
-from tests.builders import write_extract
+from tests.builders import version, write_extract
 from tests.compare import assert_same_rows, from_models, rows_of, run_sql
 from tests.naive_pipeline import NaiveWarehouse, read_drops
 
@@ -44,6 +51,59 @@ def test_restart_appends_again_only_what_still_differs(spark, messy_shop):
     assert_same_rows(ingest_restart(spark, messy_shop), expected)
 
 
+def test_a_write_failure_costs_one_log_row_and_a_retry(spark, messy_shop):
+    naive, expected, has_failed = NaiveWarehouse(messy_shop), [], False
+    for drop_no, files in read_drops(messy_shop).items():
+        attempt, sizes = 1, {dataset: len(rows) for dataset, rows in naive.raw.items()}
+        for dataset, file_hash, rows in naive.ingest(files):
+            file, loaded = (dataset.file_name, file_hash), len(rows or ())
+            if dataset == ORDERS and loaded and not has_failed:
+                expected.append((drop_no, attempt, *file, "FAILED", 0, sizes[dataset]))
+                attempt, has_failed = 2, True
+            status = "FAILED" if rows is None else "SUCCESS"
+            expected.append((drop_no, attempt, *file, status, loaded, sizes[dataset] + loaded))
+    log = ingest_write_failure(spark, messy_shop).orderBy("logged_at").collect()
+    assert has_failed and [row[:7] for row in log] == expected
+    assert len({row.logged_at for row in log}) == len(log)
+    assert len({row.run_id for row in log}) == len({(row.drop_no, row.attempt) for row in log})
+
+
+def test_onboarding_follows_refunds_through_the_drops(spark, tmp_path):
+    first = ["order_id,reason", "1,Late", "2, Torn", ",no key"]
+    drops = [first, first, ["order_id,reason", "1,Lost", "2, Torn", ",x"], ["", "3,Late", "four"]]
+    extract = write_extract(
+        tmp_path,
+        [{"refunds.csv": lines, "orders.csv": ["", "2,9,,new"]} for lines in drops],
+        raw_orders=[version(1, 9, None, " Cancelled")],
+        raw_order_items=[version(5, 1, 7, 2, Decimal("1.50"))] * 2,
+    )
+    unknown = (False, None, None, None, None)
+    assert_same_rows(
+        onboard_dataset(spark, extract),
+        [
+            (1, "Lost", 3, 2, True, 9, None, "cancelled", 3),
+            (2, "Torn", 1, 1, *unknown),
+            (None, "x", 3, 2, *unknown),
+        ],
+    )
+
+
+def test_a_blocked_release_builds_only_what_is_sound_and_the_next_one_deploys(spark, tmp_path):
+    day, price = date(2025, 1, 1), Decimal(1)
+    extract = write_extract(
+        tmp_path,
+        raw_customers=[version(1, "A", "B", "a@example.com", "Peru", day)],
+        raw_products=[version(7, "Lamp", "Decor", price)],
+        raw_orders=[version(1, 1, day, "pending"), *[version(2, 1, day, "lost")] * 2],
+        raw_order_items=[version(n, n % 2 + 1, 7, 1, price) for n in range(3)],
+    )
+    marts = ("dim_customers", "dim_products", "dim_date", "fact_sales", "fact_sales_incremental")
+    blocked = zip(marts, [1, 1, None, None, None])
+    expected = [(1, mart, "blocked", 1, 0, rows, None) for mart, rows in blocked]
+    expected += [(2, mart, "deployed", 0, 3, n, n) for mart, n in zip(marts, [1, 1, 1, 2, 2])]
+    assert_same_rows(gated_release(spark, extract), expected)
+
+
 def test_forced_reload_ignores_the_log(spark, messy_shop):
     naive = NaiveWarehouse(messy_shop)
     newest_before = max(row[-2] for row in naive.raw[ORDER_ITEMS])

@@ -6,13 +6,19 @@ from decimal import Decimal
 import pytest
 
 from starmill import cli
-from starmill.datasets import ORDER_ITEMS, ORDERS
+from starmill.datasets import DATASETS, ORDER_ITEMS, ORDERS
+from starmill.history.maintenance import QUARANTINE_SCHEMA, quarantine_offenders
+from starmill.ingestion.loader import ingest_folder
 from starmill.models import incremental
 from starmill.models.definitions import MODELS
 from starmill.models.star import Star
-from starmill.plans import runs
+from starmill.plans import queries, runs
 from starmill.plans.environment import Environment, schema_name
+from starmill.plans.project import SHOP, Project
+from starmill.plans.refunds import REFUNDS_PROJECT
+from starmill.sources.catalog import NameTaken
 from starmill.sources.warehouse import Warehouse
+from starmill.streaming.queries import stream_ingest_drops
 from tests.builders import CLEAN_DELIVERY, history, version, write_drop
 from tests.compare import assert_same_rows
 
@@ -59,16 +65,119 @@ def test_refreshes_carry_changes_through_to_the_published_names(spark, warehouse
     assert spark.table("later_dev_marts.fact_sales").columns[-1] == "sales_amount"
 
 
+def test_rehearsals_leave_the_names_of_a_real_warehouse_alone(
+    spark, warehouse, messy_shop, tmp_path
+):
+    def published() -> dict:
+        schemas = ("raw", "prod_staging", "prod_intermediate", "prod_marts")
+        tables = [table for schema in schemas for table in spark.catalog.listTables(schema)]
+        names = [f"{table.database}.{table.name}" for table in tables if not table.isTemporary]
+        return {name: set(spark.table(name).collect()) for name in names}
+
+    queries.ci_gated_build(spark, messy_shop)
+    runs.refresh(warehouse, write_drop(tmp_path / "drop", **CLEAN_DELIVERY), "prod")
+    before = published()
+    assert len(before["raw.raw_orders"]) == 2 and len(before["prod_marts.fact_sales"]) == 3
+    for rehearsal in (queries.ci_gated_build, queries.deploy_production, stream_ingest_drops):
+        assert rehearsal(spark, messy_shop).collect()
+    assert published() == before
+
+
+def test_a_warehouse_takes_no_schema_that_is_in_other_use(spark, warehouse, tmp_path):
+    early_trial, other = Warehouse.trial(spark), str(tmp_path / "other")
+    warehouse.publish_raw()
+    spark.sql("CREATE SCHEMA prepared_raw")
+    Warehouse(spark, other, "prepared_").publish_raw()
+    spark.sql("CREATE SCHEMA used_raw")
+    spark.sql("CREATE VIEW used_raw.raw_orders AS SELECT 1 AS one")
+    for latecomer in (early_trial, Warehouse(spark, other), Warehouse(spark, other, "used_")):
+        with pytest.raises(NameTaken):
+            latecomer.publish_raw()
+
+
+def test_a_release_is_blocked_until_the_offending_keys_are_set_aside(spark, warehouse, tmp_path):
+    faulty = {
+        "customers": ["3,No,Mail,,Peru,2025-01-04"],
+        "products": ["12,Mug,,1.00"],
+        "orders": ["102,3,2025-03-04,pending", "103,1,2025-03-04,lost", ",1,2025-03-04,pending"],
+        "order_items": ["1003,102,10,1,1", "1004,100,12,1,1", "1005,100,10,0,1", "1006,100,10,,"],
+    }
+    delivery = {name: [*lines, *faulty[name]] for name, lines in CLEAN_DELIVERY.items()}
+    ingest_folder(warehouse, write_drop(tmp_path / "drop", **delivery))
+    blocked = runs.release(warehouse)
+    assert blocked.outcome == "blocked" and not blocked.succeeded
+    assert not (tmp_path / "warehouse" / "prod_marts").exists()
+
+    loaded = {dataset: warehouse.history(dataset).collect() for dataset in DATASETS}
+    assert [quarantine_offenders(warehouse) for _ in range(2)] == [8, 0]
+    reasons = {}
+    for dataset in DATASETS:
+        set_aside = warehouse.table(QUARANTINE_SCHEMA, dataset.raw_table).read().collect()
+        reasons |= {row[0]: row.quarantine_reason for row in set_aside}
+        remaining = warehouse.history(dataset).collect()
+        assert_same_rows([*remaining, *(row[:-1] for row in set_aside)], loaded[dataset])
+    assert reasons == {
+        3: "no email",
+        12: "no category",
+        None: "no key",
+        102: "no remaining customer_id",
+        103: "no accepted status",
+        1003: "no remaining order_id",
+        1004: "no remaining product_id",
+        1005: "quantity not positive",
+    }
+    released = runs.release(warehouse)
+    assert released.deployed and released.succeeded
+    assert spark.table("prod_marts.fact_sales").count() == 4
+
+
+def test_a_declared_dataset_goes_through_the_ordinary_refresh(spark, warehouse, tmp_path):
+    folder = write_drop(tmp_path / "drop", **CLEAN_DELIVERY)
+    (tmp_path / "drop" / "refunds.csv").write_text("id,why\n100, Broken \n404,Late\n404,Late\n")
+    assert len(runs.refresh(warehouse, folder).ingestion.loads) == 4
+    report = runs.refresh(warehouse, folder, project=SHOP + REFUNDS_PROJECT)
+    assert [load.file.name for load in report.ingestion.loads] == ["refunds.csv"]
+    assert list(map(str, report.quality.failed)) == ["relationships on fact_refunds.order_id"]
+    assert len(report.quality.failures) == 34
+    assert_same_rows(
+        spark.table("dev_marts.fact_refunds").drop("_pipeline_run_id"),
+        [
+            (100, "Broken", 1, True, 1, date(2025, 3, 2), "completed", 21),
+            (404, "Late", 2, False, None, None, None, None),
+        ],
+    )
+    assert spark.table("dev_staging.stg_refunds").count() == 3
+
+
+def test_a_project_must_declare_what_its_models_and_checks_read():
+    with pytest.raises(ValueError, match="earlier layer"):
+        Project(models=[MODELS["fact_sales"]])
+    with pytest.raises(ValueError, match="unknown"):
+        Project(checks=SHOP.checks)
+
+
+def test_every_published_column_is_described(spark, messy_shop):
+    rows = queries.model_catalog(spark, messy_shop).collect()
+    assert len({(row.model, row.column_description) for row in rows}) == len(rows) == 99
+    assert all(row.model_description and row.column_description for row in rows)
+    by_name = {(row.model, row.column_name): row[2:6] for row in rows}
+    assert by_name["fact_sales", "customer_id"] == ("DEV_MARTS", 3, "bigint", "not_null,relationships")
+    assert by_name["stg_products", "price"] == ("DEV_STAGING", 4, "decimal(10,2)", None)
+    assert by_name["int_orders_deduped", "status"][2:] == ("string", "accepted_values,not_null")
+    assert {row.data_type for row in rows if row.column_name in ("email", "status")} == {"string"}
+
+
 def test_a_rejected_delivery_is_not_loaded(warehouse, tmp_path):
     folder = write_drop(tmp_path / "drop", **{**CLEAN_DELIVERY, "orders": ["1,1,,Pending"]})
     assert runs.refresh(warehouse, folder, validate=True).outcome == "delivery_rejected"
     assert not warehouse.log.exists()
 
 
-def test_the_command_line_gates_on_failed_checks(spark, warehouse, tmp_path, capsys):
+def test_the_command_line_gates_on_failed_checks(spark, warehouse, tmp_path, capsys, monkeypatch):
     def run(*arguments):
         return cli.main([*arguments, "--warehouse", warehouse.location])
 
+    monkeypatch.setattr(cli, "create_session", lambda: spark)
     delivery = {**CLEAN_DELIVERY, "orders": ["100,1,2025-03-02,returned"]}
     assert run("ingest", write_drop(tmp_path / "1", **delivery)) == 0
     assert run("ci") == 1
@@ -90,8 +199,10 @@ def test_the_command_line_gates_on_failed_checks(spark, warehouse, tmp_path, cap
     assert run("unused") == 0
     listed = capsys.readouterr().out.splitlines()
     assert any("/ci_marts/dim_customers/" in folder for folder in listed)
-    assert not set(listed) & set(warehouse.raw(ORDERS).snapshot().folders)
+    assert not set(listed) & set(warehouse.raw(ORDERS).contents().folders)
     assert run("check", "--target", "prod") == 1
+    assert run("describe", "--target", "ci") == 0
+    assert "The price paid for one unit." in capsys.readouterr().out
 
     output = str(tmp_path / "totals")
     assert cli.main(["query", "order_totals", warehouse.location, "--output", output]) == 0

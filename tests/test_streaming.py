@@ -11,7 +11,7 @@ from starmill.streaming import sales
 from starmill.streaming.aggregates import CurrentOrders
 from starmill.streaming.alerts import ItemsAwaitingOrder, OverduePendingOrders
 from starmill.streaming.drops import DropIngestion, mark_ready, read_ready_drops
-from starmill.streaming.job import read_versions
+from starmill.streaming.job import STATE_STORE, read_versions
 from tests.builders import at, history, version, write_drop
 from tests.compare import assert_same_rows
 
@@ -52,6 +52,30 @@ def test_a_repeated_batch_is_not_counted_twice(deliver):
     assert_same_rows(deliver(CurrentOrders), [(None, 1, None, "paid", at(5), at(0), 2)])
 
 
+def test_a_repeated_batch_is_not_stored_twice(spark, deliver, tmp_path):
+    orders, items = [version(7, 1, None, "new")], [version(1, 7, 1, 2, PRICE)] * 2
+    with pytest.raises(StreamingQueryException):
+        deliver(failing_after_its_work(sales.LiveSales), orders, items)
+    assert deliver(sales.LiveSales).count() == 1
+    job = sales.LiveSales(spark, str(tmp_path / "job"))
+    assert_same_rows(job.history(ORDERS), orders)
+    assert_same_rows(job.history(ORDER_ITEMS), items)
+
+
+def test_a_backlog_is_split_and_state_is_kept_on_disk_in_any_session(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    rows = [version(n, 1, None, "new") for n in range(3)]
+    history(spark, ORDERS, rows).repartitionByRange(3, ORDERS.key).write.parquet(inbox)
+    job = CurrentOrders(spark, str(tmp_path / "job"))
+    stream = job.start(read_versions(spark, inbox, ORDERS, batch_bytes=1))
+    stream.awaitTermination()
+    assert [progress.numInputRows for progress in stream.recentProgress] == [1, 1, 1]
+    assert "rocksdbSstFileSize" in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get(STATE_STORE[0], None) is None
+    job.tidy()
+    assert job.result.read().count() == 3 and job.result.unused_folders() == []
+
+
 def test_a_line_waits_for_its_order_and_leaves_with_its_item(deliver):
     assert deliver(sales.LiveSales, items=[version(None, 7, 1, 2, PRICE, hour=1)]).isEmpty()
     assert deliver(sales.LiveSales, orders=[version(7, 1, None, "new")]).count() == 1

@@ -1,20 +1,20 @@
-"""Stored tables change atomically, and merges rewrite only what they must."""
+"""Stored tables change atomically, and merges read and rewrite only what they must."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from starmill.operators import merge as merging
-from starmill.operators.merge import merge
+from starmill.operators import key_ranges
+from starmill.operators.merge import merge, rebuild
 from starmill.reports import Interrupted
-from starmill.session import scratch_folder, small_frame
+from starmill.session import Scratch, scratch_folder, small_frame, task_per_row
 from starmill.sources import catalog
-from starmill.sources import table as tables
-from starmill.sources.table import Table
+from starmill.sources.table import Contents, Table
 from tests.compare import assert_same_rows
 
 SCHEMA = "id bigint, label string"
+RANGE = 1 << key_ranges.RANGE_BITS
 
 
 @pytest.fixture
@@ -22,33 +22,33 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "a table"))
 
 
-@pytest.fixture(params=["whole table", "file by file"])
-def merge_route(request, monkeypatch):
-    if request.param == "file by file":
-        monkeypatch.setattr(merging, "SMALL_TABLE_BYTES", 0)
-        monkeypatch.setattr(merging, "SMALL_FILE_BYTES", 0)
-
-
 def frame(spark, *rows):
     return small_frame(spark, rows, SCHEMA)
 
 
-def test_a_reader_keeps_its_state_while_the_table_moves_on(spark, table):
+def local(folder: str) -> Path:
+    return Path(folder.removeprefix("file:"))
+
+
+def test_a_reader_keeps_its_state_however_far_the_table_moves_on(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()
     earlier = table.append(frame(spark, (1, "a"))).append(frame(spark, (2, "b"))).read()
-    table.replace(table.read().where("id = 2"))
+    for number in range(30):
+        table.replace(table.stage_few([(number, None)], SCHEMA))
     assert_same_rows(earlier, [(1, "a"), (2, "b")])
-    assert_same_rows(table.read(), [(2, "b")])
-    assert len(table.unused_folders()) == 2
+    assert_same_rows(table.read(), [(29, None)])
+    assert len(table.unused_folders()) == 31
+    assert {path.name for path in local(table.location).iterdir()} == {"data", "pointer.json"}
 
 
-def test_small_appends_are_packed_from_time_to_time(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "PACKING_INTERVAL", 3)
-    for number in range(4):
-        table.append(frame(spark, (number, "a")))
-    assert len(table.snapshot().folders) == 2
-    assert_same_rows(table.read(), [(number, "a") for number in range(4)])
+def test_the_pointer_also_moves_on_storage_that_is_not_local(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.mounted.link./tables", f"file://{tmp_path}")
+    table = Table(spark, "viewfs://mounted/tables/one")
+    for label in "ab":
+        table.append(table.stage_few([(1, label)], SCHEMA))
+    assert_same_rows(table.read(), [(1, "a"), (1, "b")])
 
 
 def test_a_failed_write_shows_nothing(spark, table):
@@ -61,21 +61,21 @@ def test_a_failed_write_shows_nothing(spark, table):
 
 
 def test_other_columns_and_lost_updates_are_refused(spark, table):
-    stale = table.replace(frame(spark, (1, "a"))).snapshot()
+    stale = table.replace(frame(spark, (1, "a"))).contents()
     with pytest.raises(ValueError, match="holds"):
         table.append(spark.range(1))
     table.append(frame(spark, (2, "b")))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(RuntimeError, match="Another job"):
         table.exchange(stale, (), table.stage(frame(spark, (3, "c"))))
 
 
-def test_tidying_removes_only_its_own_unneeded_folders(spark, table, monkeypatch):
+def test_tidying_removes_only_its_own_unneeded_folders(spark, table):
     table.replace(frame(spark, (0, "from an earlier run")))
-    earlier = table.snapshot().folders
-    monkeypatch.setattr(tables, "RETAINED_COMMITS", 1)
+    earlier = table.contents().folders
     later_run = Table(spark, table.location)
     later_run.stage(frame(spark, (1, "never committed")))
-    later_run.replace(frame(spark, (2, "superseded"))).replace(frame(spark, (3, "current")))
+    later_run.replace(frame(spark, (2, "superseded")))
+    rebuild(later_run, frame(spark, (3, "current")), "id")
     later_run.tidy()
     assert table.unused_folders() == earlier
     assert_same_rows(table.read(), [(3, "current")])
@@ -83,22 +83,22 @@ def test_tidying_removes_only_its_own_unneeded_folders(spark, table, monkeypatch
 
 def test_a_clone_leaves_its_source_alone(spark, table, tmp_path):
     table.replace(frame(spark, (1, "a")))
-    clone = Table(spark, str(tmp_path / "clone")).clone(table.snapshot())
+    clone = Table(spark, str(tmp_path / "clone")).replace(table.contents())
     assert clone.append(frame(spark, (2, "b"))).read().count() == 2
     assert table.read().count() == 1
 
 
-def test_merge_updates_inserts_and_deletes(spark, table, merge_route):
-    merge(table, frame(spark, (1, "a"), (2, "b"), (None, "x")), "id")
+def test_merge_updates_inserts_and_deletes(spark, table):
+    table.replace(frame(spark, (-1, "a"), (2, "b"), (None, "x")))
     merge(table, frame(spark, (2, None), (3, "c"), (None, "y")), "id")
-    assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "c"), (None, "x"), (None, "y")])
-    gone = frame(spark, (1, None), (None, None))
+    assert_same_rows(table.read(), [(-1, "a"), (2, None), (3, "c"), (None, "x"), (None, "y")])
+    gone = frame(spark, (-1, None), (None, None))
     merge(table, frame(spark), "id", also_remove=gone, nulls_match=True, notes={"batch": 7})
     assert_same_rows(table.read(), [(2, None), (3, "c")])
-    assert table.notes() == {"batch": 7}
+    assert table.notes()["batch"] == 7
 
 
-def test_a_stopped_merge_leaves_the_old_rows(spark, table, merge_route):
+def test_a_stopped_merge_leaves_the_old_rows(spark, table):
     def stop():
         raise Interrupted
 
@@ -108,31 +108,78 @@ def test_a_stopped_merge_leaves_the_old_rows(spark, table, merge_route):
     assert_same_rows(table.read(), [(1, "a")])
 
 
-@pytest.mark.parametrize("merge_route", ["file by file"], indirect=True)
-def test_a_large_merge_keeps_untouched_files(spark, table, merge_route, as_if_large):
-    merge(table, frame(spark, *((n, "old") for n in range(400))), "id")
-    files_before = set(table.read().select("_metadata.file_name").collect())
-    merge(table, frame(spark, (399, "new"), (400, "new")), "id")
-    files_after = set(table.read().select("_metadata.file_name").collect())
-    assert len(files_before) == 4 and len(files_before - files_after) == 1
+@pytest.mark.parametrize("broadcast_limit", [key_ranges.MAX_BROADCAST_KEYS, 0])
+def test_a_merge_neither_reads_nor_rewrites_untouched_ranges(
+    spark, table, as_if_large, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(key_ranges, "MAX_BROADCAST_KEYS", broadcast_limit)
+    old = [(key, "old") for key in (None, -5, 0, RANGE, 7 * RANGE, 7 * RANGE + 1)]
+    merge(table, frame(spark, *old), "id")
+    [touched] = [folder for folder in table.contents().folders if folder.endswith(f"={7 * RANGE}")]
+    untouched = set(table.contents().folders) - {touched}
+    saved = {file: file.read_bytes() for one in untouched for file in local(one).glob("part-*")}
+    for file in saved:
+        file.write_bytes(b"corrupted for the test, so that any read fails")
+    merge(table, frame(spark, (7 * RANGE + 1, "new"), (9 * RANGE, "new")), "id")
+    for file, content in saved.items():
+        file.write_bytes(content)
+
+    assert len(untouched) == 4 and untouched < set(table.contents().folders)
+    assert table.unused_folders() == [touched]
     catalog.publish_growing_table("merged_rows", table)
-    expected = [(n, "old" if n < 399 else "new") for n in range(401)]
+    expected = [*old[:-1], (7 * RANGE + 1, "new"), (9 * RANGE, "new")]
     assert_same_rows(spark.table("merged_rows"), expected)
 
 
+def test_ranges_widen_when_keys_are_scattered(spark, table, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MAX_RANGES", 4)
+    merge(table, frame(spark, *((n * RANGE, "old") for n in range(3))), "id")
+    scattered = [(n * RANGE, "new") for n in range(2, 30)]
+    merge(table, frame(spark, *scattered), "id")
+    assert len(table.contents().folders) == 4
+    merge(table, frame(spark, (RANGE, "newest")), "id")
+    assert_same_rows(table.read(), [(0, "old"), (RANGE, "newest"), *scattered])
+
+
 def test_a_published_table_follows_rebuilds_even_with_new_columns(spark, table):
     for rows in (frame(spark, (1, "a")), frame(spark, (2, "b")), spark.range(3)):
         catalog.publish_rebuilt_table("rebuilt_rows", table.replace(rows))
         assert_same_rows(spark.table("rebuilt_rows"), rows.collect())
 
 
+@pytest.mark.parametrize("publish", [catalog.publish_rebuilt_table, catalog.publish_growing_table])
+def test_published_descriptions_follow_their_declaration(spark, table, publish):
+    name = publish.__name__
+    for wording in ("It's ${first}", "Second"):
+        publish(name, table.replace(frame(spark)), catalog.Description(wording, {"id": wording}))
+        assert spark.catalog.getTable(name).description == wording
+        assert [column.description for column in spark.catalog.listColumns(name)] == [wording, None]
+
+
+def test_a_table_without_any_folder_is_published_empty(spark, table):
+    catalog.publish_growing_table("nothing_yet", table.replace(Contents(SCHEMA)))
+    assert spark.table("nothing_yet").isEmpty() and table.read().isEmpty()
+
+
 def test_publishing_never_takes_over_a_managed_table(spark, table):
     spark.range(1).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="MANAGED"):
         catalog.publish_rebuilt_table("someone_elses", table.replace(frame(spark)))
 
 
-def test_scratch_storage_lies_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None) or "/"
-    folder = Path(scratch_folder(spark, "test").removeprefix("file:"))
-    assert folder.is_dir() and folder.is_relative_to(shared)
+def test_scratch_storage_lies_in_the_shared_folder_and_is_freed(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert local(scratch_folder(spark, "test")).parent == shared
+    before = set(shared.iterdir())
+    with Scratch(spark) as scratch:
+        first = scratch.store(spark.range(3))
+        second = scratch.store(first.where("id > 0"), first)
+        assert second.count() == 2 and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
+def test_heavy_rows_get_a_task_each(spark):
+    rows = [(2**62 + n, f'"é{n}\\') for n in range(20)] + [(None, None)]
+    placed = task_per_row(spark, rows, SCHEMA).selectExpr("*", "spark_partition_id()")
+    assert_same_rows(placed, [(*row, task) for task, row in enumerate(rows)])
+    assert task_per_row(spark, [], SCHEMA).isEmpty()
