@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from starmill.plain_sql import plain_sql, with_shared_definitions
 
@@ -48,11 +51,36 @@ def assert_matches_plain_sql(spark: SparkSession, query: Callable, extract: str)
     columns, expected = run_sql(extract, plain_sql(query))
     result = query(spark, extract)
     assert result.columns == columns
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
+    assert_scalable(result)
     assert_same_rows(result, expected)
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in UNSCALABLE_NODES if node in plan], plan
+
+
+@contextmanager
+def scalable_steps_only() -> Iterator[None]:
+    """Also inspect what jobs store or collect on their way, of which a result's plan shows nothing."""
+
+    def guarded(action: Callable, rows_of_caller: Callable) -> Callable:
+        def run(caller, *arguments, **options):
+            assert_scalable(rows_of_caller(caller))
+            return action(caller, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patched:
+        for owner, names, rows_of_caller in (
+            (DataFrameWriter, ("parquet", "orc", "text"), lambda writer: writer._df),
+            (ClassicDataFrame, ("collect", "count", "toArrow"), lambda frame: frame),
+        ):
+            for name in names:
+                patched.setattr(owner, name, guarded(getattr(owner, name), rows_of_caller))
+        yield
+
+
 def _same(one, other) -> bool:
     if isinstance(one, float) and other is not None:
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)

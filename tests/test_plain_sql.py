@@ -5,14 +5,16 @@ import pytest
 from starmill.models.queries import fact_sales
 from starmill.plain_sql import plain_sql
 from starmill.query_index import ready_made_queries
-from tests.compare import assert_matches_plain_sql
+from starmill.session import materialize
+from tests.compare import assert_matches_plain_sql, scalable_steps_only
 
 STATED = [name for name, query in ready_made_queries().items() if plain_sql(query)]
 
 
 @pytest.fixture(scope="module")
 def comparisons(spark, messy_shop, start_selected):
-    return start_selected(lambda query: assert_matches_plain_sql(spark, query, messy_shop))
+    with scalable_steps_only():
+        yield start_selected(lambda query: assert_matches_plain_sql(spark, query, messy_shop))
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -22,3 +24,8 @@ def test_query_on_messy_rows(comparisons, name):
 
 def test_sales_fact_on_a_realistic_shop(spark, small_shop):
     assert_matches_plain_sql(spark, fact_sales, small_shop)
+
+
+def test_a_cross_join_is_noticed_even_behind_a_stored_result(spark):
+    with scalable_steps_only(), pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
