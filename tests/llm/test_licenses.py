@@ -105,7 +105,7 @@ def test_priority_comes_before_containment(spark):
 def test_report_on_odd_rows_needs_no_python_and_no_shuffle(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, "mit licenses, MİT license, Éapache license")]
     rows += [(None, "The GNU Lesser General-Public\nLicense, MIT_license")] * 2
-    rows += [(4, prose(1, 200_000) + " apache license" * 20_000)]
+    rows += [(4, prose(1, 200_000, letters="hkou") + " apache license" * 20_000)]
     with_clashing_columns(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
     report = queries.license_findings(spark, str(tmp_path))
     assert_same_rows(
