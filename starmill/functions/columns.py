@@ -26,6 +26,11 @@ def literal(value: str | date | datetime) -> str:
     return f"'{value.translate(_ESCAPES)}'"
 
 
+def identifier(name: str) -> str:
+    """A column's name, quoted if it has to be."""
+    return name if name.isascii() and name.isidentifier() else f"`{name.replace('`', '``')}`"
+
+
 def listed(expressions: Iterable[str]) -> str:
     return ", ".join(expressions)
 

@@ -23,13 +23,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.functions.columns import listed
+from starmill.functions.columns import identifier, listed
 from starmill.session import arrow_rows, small_frame
 from starmill.sources.filesystem import FileSystem, without_globbing
 
 
 def schema_of(rows: DataFrame) -> str:
-    return listed(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    return listed(f"{identifier(name)} {data_type}" for name, data_type in rows.dtypes)
 
 
 @dataclass(frozen=True)
