@@ -3,7 +3,7 @@
 ``sf_dir`` is a corpus folder with the tables ``documents``, ``labels`` and ``benchmark``. Every
 stage works on all that the one before it kept, and all but the last return the documents' columns.
 
-    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_TOKEN_FOLDER
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_TOKEN_FOLDER [--work FOLDER]
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.llm import decontamination, mixing, near_duplicates, quality, queries
 from starmill.llm.documents import read_corpus_table
 from starmill.session import Scratch, create_session
+from starmill.sources.table import Table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,18 +54,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, store: str | None = None, work: str | None = None
+) -> DataFrame:
     """Apply the stages to the corpus's documents, and return the result of the last.
 
-    Each stage's documents are written as Parquet to shared scratch storage and read again, so a
-    lost executor costs only its running tasks. They are freed once the next stage is done. The
-    token files go to the new folder ``store``, or else to scratch storage.
+    Each stage's documents are written as Parquet to shared storage and read again, so a lost
+    executor costs only its running tasks. They are freed once the next stage is done. In a ``work``
+    folder they stay instead, and a later run on the same corpus resumes after the last whole one.
+    The token files go to the new folder ``store``, or else to scratch storage.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *preparations, (_, output) = STAGES
     with Scratch(spark) as scratch:
-        for _, stage in preparations:
-            docs = scratch.store(stage(spark, docs, sf_dir), docs)
+        for name, stage in preparations:
+            if work is None:
+                docs = scratch.store(stage(spark, docs, sf_dir), docs)
+            else:
+                kept = Table(spark, f"{work}/{name}")
+                docs = (kept if kept.exists() else kept.replace(stage(spark, docs, sf_dir))).read()
         return output(spark, docs, sf_dir, store)
 
 
@@ -72,8 +80,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
     parser.add_argument("store", help="a new folder for the token files")
-    arguments = parser.parse_args()
-    written = run(create_session("corpus-pipeline"), arguments.corpus, arguments.store)
+    parser.add_argument("--work", help="keep each stage's documents here, and resume from them")
+    args = parser.parse_args()
+    written = run(create_session("corpus-pipeline"), args.corpus, args.store, args.work)
     written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 

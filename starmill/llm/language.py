@@ -30,7 +30,7 @@ from starmill.llm.arrays import (
     utf8_of,
 )
 from starmill.llm.documents import balanced_sample, per_text, share, with_fields
-from starmill.session import Scratch
+from starmill.session import materialize
 
 UNDETERMINED = "und"
 
@@ -85,6 +85,15 @@ class LanguageModel:
     words: Lexicon
     ngrams: dict[int, Lexicon]
 
+    @classmethod
+    def of(cls, features: DataFrame) -> LanguageModel:
+        """The model for what ``count_features`` has counted, in this job or an earlier one."""
+        counts = features.toArrow()
+        languages = sorted(pc.unique(counts["lang"]).to_pylist())
+        lengths = sorted({_WHOLE_WORDS, *pc.unique(counts["length"]).to_pylist()}, reverse=True)
+        lexicons = {n: Lexicon.of(counts.filter(pc.field("length") == n), languages) for n in lengths}
+        return cls(languages, lexicons.pop(_WHOLE_WORDS), lexicons)
+
     def predict(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
         owners, slots = words.owners, self.words.hashes.get_indexer(words.hashes())
@@ -118,10 +127,15 @@ class LanguageModel:
             rows, starts, ends = (values[matches == 0] for values in (rows, starts, ends))
 
 
-def fit_language_model(
+def fit_language_model(documents: DataFrame, **options: int) -> LanguageModel:
+    """Learn each non-null ``lang`` from a bounded sample, with the options of ``count_features``."""
+    return LanguageModel.of(count_features(documents, **options))
+
+
+def count_features(
     documents: DataFrame, max_bytes: int = 16 << 20, longest_ngram: int = 5, seed: int = 0
-) -> LanguageModel:
-    """Count the words and n-grams of each non-null ``lang``.
+) -> DataFrame:
+    """``lang, length, feature, n``: how often each n-gram occurs, and with length 0, each word.
 
     The counts come from a random sample of whole documents with at most ``max_bytes`` of text, an
     equal share for each language, which also bounds the model. N-grams are counted over distinct
@@ -131,23 +145,16 @@ def fit_language_model(
     sample = balanced_sample(labelled, "lang", max_bytes, seed)
     tokens = sample.select("lang", per_text(_word_lists, "array<string>").alias("words"))
     by_word = tokens.selectExpr("lang", f"{_WHOLE_WORDS} AS length", "explode(words) AS feature")
-    with Scratch(documents.sparkSession) as scratch:
-        words = scratch.store(by_word.groupBy(*by_word.columns).agg(*named(n="count(*)")))
-        ngrams = (
-            words.select("lang", F.concat(F.lit(" "), "feature", F.lit(" ")).alias("word"))
-            .selectExpr("*", f"explode(sequence(1, least({longest_ngram}, len(word)))) AS length")
-            .selectExpr("*", "explode(sequence(1, len(word) - length + 1)) AS first")
-            .groupBy("lang", "length", *named(feature="substring(word, first, length)"))
-            .agg(*named(n="count(*)"))
-            .where("feature != ' '")
-        )
-        counts = words.unionByName(ngrams).toArrow()
-    languages = sorted(pc.unique(counts["lang"]).to_pylist())
-    lexicons = {
-        length: Lexicon.of(counts.filter(pc.field("length") == length), languages)
-        for length in range(longest_ngram, _WHOLE_WORDS - 1, -1)
-    }
-    return LanguageModel(languages, lexicons.pop(_WHOLE_WORDS), lexicons)
+    words = materialize(by_word.groupBy(*by_word.columns).agg(*named(n="count(*)")))
+    ngrams = (
+        words.select("lang", F.concat(F.lit(" "), "feature", F.lit(" ")).alias("word"))
+        .selectExpr("*", f"explode(sequence(1, least({longest_ngram}, len(word)))) AS length")
+        .selectExpr("*", "explode(sequence(1, len(word) - length + 1)) AS first")
+        .groupBy("lang", "length", *named(feature="substring(word, first, length)"))
+        .agg(*named(n="count(*)"))
+        .where("feature != ' '")
+    )
+    return words.unionByName(ngrams)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

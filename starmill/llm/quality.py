@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm import convnet
@@ -15,7 +16,7 @@ from starmill.llm.convnet import ByteConvNet
 from starmill.llm.documents import balanced_sample, per_text
 from starmill.operators.joins import having_keys
 from starmill.operators.sets import union_all
-from starmill.session import Scratch
+from starmill.session import Scratch, small_frame
 
 THRESHOLD = 0.7
 _CLASSES = (0, 1)
@@ -57,6 +58,17 @@ def fit_quality_model(
     return network.shifted(_log_odds(good=totals.get(1, 0), bad=totals.get(0, 0)))
 
 
+def model_as_rows(spark: SparkSession, model: ByteConvNet) -> DataFrame:
+    """A row for each array of weights, so that a model can be stored like any table."""
+    rows = [(name, one.shape, one.ravel()) for name, one in model._asdict().items()]
+    return small_frame(spark, rows, "name string, shape array<int>, weights array<float>")
+
+
+def model_from_rows(rows: DataFrame) -> ByteConvNet:
+    arrays = {row.name: np.float32(row.weights).reshape(row.shape) for row in rows.collect()}
+    return ByteConvNet(**arrays)
+
+
 def score_quality(documents: DataFrame, model: ByteConvNet) -> DataFrame:
     """Add ``score``, the probability that a document is good, in one pass without a shuffle.
 

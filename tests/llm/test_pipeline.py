@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from starmill.llm.token_files import read_tokens
@@ -49,6 +50,26 @@ def test_each_stage_removes_what_it_is_for_and_the_run_chains_them(spark, corpus
     assert read_tokens(spark, str(tmp_path)).count() == mixed.count()
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, corpus, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, folder):
+        calls.append(first)
+        return docs.where("doc_id IN (7, 8)")
+
+    def second(spark, docs, folder):
+        calls.append(second)
+        return docs.where(f"1 / (doc_id - {4 * len(calls)}) < 0")
+
+    stages = [("first", first), ("second", second), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, corpus, work=str(tmp_path))
+    resumed = corpus_pipeline.run(spark, corpus, work=str(tmp_path))
+    assert_same_rows(resumed.select("doc_id"), [[7], [8]])
+    assert calls == [first, second, second]
+
+
 def test_texts_without_words_pass_the_later_stages(spark, corpus):
     docs = documents(spark, [(1, None, "web"), (2, "", "web"), (3, "a few words", "web")], SCHEMA)
     for _, stage in corpus_pipeline.STAGES[1:]:
