@@ -68,6 +68,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return np.diff(sums[np.cumsum(counts) - 1], prepend=np.uint64(0))
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """The ``span_hashes`` of non-empty strings."""
+    strings = strings.cast(pa.large_binary())
+    if not len(strings):
+        return np.empty(0, np.uint64)
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return span_hashes(np.frombuffer(data, np.uint8), bounds[:-1], bounds[1:])
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` consecutive hashes."""
     count = max(len(hashes) - length + 1, 0)

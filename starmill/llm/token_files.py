@@ -33,7 +33,7 @@ DOCUMENTS_PER_ROW_GROUP = 1000
 
 _DOCUMENTS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, first_token bigint"
-_ENCODED_AT_ONCE_BYTES = 8 << 20
+_ENCODED_AT_ONCE_BYTES = 4 << 20
 
 
 def write_tokens(

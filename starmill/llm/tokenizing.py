@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starmill.llm.arrays import WHITE_SPACE, Words, alphabet, lists_of, portions
+from starmill.llm.arrays import WHITE_SPACE, Words, alphabet, lists_of, portions, string_hashes
 from starmill.llm.documents import PORTION_BYTES
 
-# About 100 MB in a Python worker, with the table that looks them up.
-MAX_REMEMBERED_PIECES = 1_500_000
+# How much a Python worker keeps of the pieces that it has encoded, with their ids.
+MAX_REMEMBERED_BYTES = 48 << 20
 
+_IDS = pa.list_(pa.int32())
 _ALPHABET = alphabet(WHITE_SPACE, fold_case=False)
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _ENDS_A_CLAUSE = np.isin(np.arange(256), list(b".,;:!?"))
+# A call to the tokenizer costs as much as encoding a word, so new pieces go to it in strings.
+_PIECES_PER_STRING = 500
+_BETWEEN_PIECES = " ~ "
 _PROBE = " Two  words,\tit's 1,024...\r\nÉcole é ́x ΟΔΟΣ. 語!? \v\fend "
 
 
@@ -36,9 +43,7 @@ class Encoder:
     definition: str
     end_id: int
     by_piece: bool = False
-    _tokenizer: Tokenizer | None = None
-    _pieces: pa.Array | None = None
-    _ids: pa.Array | None = None
+    _memory: _Memory | None = None
 
     @classmethod
     def from_file(cls, path: str | os.PathLike, end_id: int, by_piece: bool = False) -> Encoder:
@@ -58,38 +63,75 @@ class Encoder:
         ended = np.insert(ids.values.to_numpy(), offsets[1:], self.end_id)
         return lists_of(offsets + np.arange(len(offsets)), ended)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
     def _whole(self, texts: pa.Array) -> pa.Array:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        encoded = []
-        for part in portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES):
-            batch = texts[part].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            encoded.append(pa.array([one.ids for one in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(encoded)
+        parts = portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
+        return pa.concat_arrays([pa.array(self._ids(texts[p].to_pylist()), _IDS) for p in parts])
 
     def _by_pieces(self, texts: pa.Array) -> pa.Array:
         parts = portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
         pieces = pa.concat_arrays([_pieces(texts[part]) for part in parts])
-        if self._pieces is None:
-            self._pieces = pieces.values[:0]
-            self._ids = self._whole(self._pieces)
-        elif len(self._pieces) > MAX_REMEMBERED_PIECES:
-            # Frequent pieces turn up early, so the older half is the one worth keeping.
-            older = slice(MAX_REMEMBERED_PIECES // 2)
-            self._pieces, self._ids = self._pieces[older], self._ids[older]
-        # Remembered pieces come first, so they keep their numbers and new ones get the next.
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces.values]).dictionary_encode()
-        new_ids = self._whole(numbered.dictionary[known:])
-        self._pieces, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        ids = self._ids.take(numbered.indices[known:])
+        distinct = pieces.values.dictionary_encode()
+        self._memory = self._memory or _Memory()
+        ids = self._memory.ids_of(distinct.dictionary, self._in_strings).take(distinct.indices)
         return lists_of(ids.offsets.take(pieces.offsets), ids.values)
 
+    def _in_strings(self, pieces: pa.Array) -> pa.Array:
+        """Encode pieces with a mark between them, or one by one if the mark is ambiguous."""
+        (mark,), encoded = self._ids([_BETWEEN_PIECES]), [pa.array([], _IDS)]
+        for some in batched(pieces.to_pylist(), _PIECES_PER_STRING):
+            ids = np.array(self._ids([_BETWEEN_PIECES.join(["", *some, ""])])[0], np.int32)
+            marks = np.flatnonzero(np.isin(ids, mark))
+            if len(mark) == 1 and len(marks) == len(some) + 1:
+                encoded.append(lists_of(marks - np.arange(len(marks)), np.delete(ids, marks)))
+            else:
+                encoded.append(pa.array(self._ids(list(some)), _IDS))
+        return pa.concat_arrays(encoded)
+
+
+class _Memory:
+    """Pieces and their ids, numbered as they were met, behind an index that is sorted by hash."""
+
+    def __init__(self):
+        # The empty piece has the greatest hash, so every search ends within the index.
+        self.pieces, self.ids = pa.array([""]), pa.array([[]], _IDS)
+        self.hashes, self.numbers = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct pieces. Those that are not remembered are encoded, and then are."""
+        while len(self.pieces) > 1 and self.pieces.nbytes + self.ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget_newer_half()
+        hashes = string_hashes(pieces)
+        order = np.argsort(hashes)
+        slots, numbers = np.searchsorted(self.hashes, hashes[order]), np.empty(len(order), np.int32)
+        numbers[order] = self.numbers[slots]
+        is_new = np.asarray(pc.not_equal(self.pieces.take(numbers), pieces))[order]
+        new = order[is_new]
+        numbers[new] = len(self.pieces) + np.arange(len(new))
+        self.ids = pa.concat_arrays([self.ids, encode(pieces.take(new))])
+        self.pieces = pa.concat_arrays([self.pieces, pieces.take(new)])
+        self.hashes = np.insert(self.hashes, slots[is_new], hashes[new])
+        self.numbers = np.insert(self.numbers, slots[is_new], numbers[new])
+        return self.ids.take(numbers)
+
+    def _forget_newer_half(self) -> None:
+        """Frequent pieces turn up early, so the older half is the one worth keeping."""
+        older = len(self.pieces) // 2
+        self.pieces, self.ids, kept = self.pieces[:older], self.ids[:older], self.numbers < older
+        self.hashes, self.numbers = self.hashes[kept], self.numbers[kept]
+
 
 def _pieces(texts: pa.Array) -> pa.Array:
     """Each text's words, cut once more between a letter and a punctuation mark."""

@@ -3,6 +3,7 @@ import struct
 import zlib
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -18,7 +19,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, plan_of, prose, with_clashing_columns
 
 AWKWARD = ["It", "'s", "'", "J", "̌", "̸", "<|endoftext|>", "Σ", "İ", ".", ",", "!", "12"]
-AWKWARD += [" ", "\n", "\x1c", "\x85", "\xa0", "\0", "语", "😀", "<", ";"]
+AWKWARD += [" ", "\n", "\x1c", "\x85", "\xa0", "\0", "语", "😀", "<", ";", "~"]
 
 
 def tokenizer_path(name: str = queries.TOKENIZER_FILE) -> str:
@@ -43,11 +44,18 @@ def test_encoding_by_piece_gives_the_ids_of_the_whole_text(encoder, library_ids,
 
 
 def test_forgetting_pieces_changes_no_id(encoder, library_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_PIECES", 10)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 300)
     for text in (prose(1, 30), prose(2, 30), prose(1, 40)):
         assert encoder.encode(pa.array([text])).to_pylist() == [library_ids(text)]
 
 
+def test_pieces_with_equal_hashes_keep_their_own_ids(library_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "string_hashes", lambda pieces: np.zeros(len(pieces), np.uint64))
+    encoder = Encoder.from_file(tokenizer_path(), 2, by_piece=True)
+    for text in (prose(1, 30), prose(1, 40)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [library_ids(text)]
+
+
 def test_a_tokenizer_that_keeps_spaces_encodes_whole_texts_only():
     path, text = tokenizer_path("byte_bpe_50k.json"), "Two  words,\nand more."
     with pytest.raises(ValueError, match="independently"):
