@@ -15,9 +15,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.documents import WORD_PATTERN, with_fields
+from starmill.llm.documents import with_fields
 from starmill.llm.license_rules import RULES, Rule
 
+# The ASCII characters other than digits and lower-case letters.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BY_KEYWORD = "map<string, array<struct<rule: int, priority: int, label: string, regex: string>>>"
 
 
@@ -58,7 +60,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    """Java splits at a class of ASCII characters several times faster than it matches all others."""
+    return F.array_remove(F.split(text, _BETWEEN_WORDS), "")
 
 
 def _detections(text: Column, rules: Column) -> Column:
