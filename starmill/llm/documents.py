@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmill.functions.columns import named
 from starmill.llm.arrays import portions
 from starmill.operators.joins import skew_join
+from starmill.operators.key_ranges import MAX_BROADCAST_KEYS
 from starmill.sources.extract import table_path
 from starmill.sources.filesystem import without_globbing
 
@@ -87,6 +88,17 @@ def with_lookup(rows: DataFrame, key: str, answers: DataFrame) -> DataFrame:
     return _unpacked(joined.drop(key_name), name)
 
 
+def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join ``wanted``, which is read three times, to the ``key, text`` of its documents.
+
+    If there are few enough of them to broadcast their keys' hashes, no other text is shuffled.
+    """
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(wanted.selectExpr("xxhash64(key) AS wanted_hash"))
+        texts = texts.join(hashes, F.expr("xxhash64(key) = wanted_hash"), "semi")
+    return skew_join(texts, wanted, "key")
+
+
 def balanced_sample(rows: DataFrame, label: str, max_bytes: int, seed: int = 0) -> DataFrame:
     """Whole random documents with ``max_bytes`` of text at most, an equal share for each label.
 

@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from starmill.functions.columns import listed, named
 from starmill.llm.arrays import offsets_of, portions, ranges, scrambled
-from starmill.llm.documents import DOCUMENT_KEY, WHOLE_TEXT, spare_name, with_fields, with_lookup
+from starmill.llm.documents import (
+    DOCUMENT_KEY,
+    WHOLE_TEXT,
+    spare_name,
+    with_fields,
+    with_lookup,
+    with_texts,
+)
 from starmill.operators.joins import skew_join
 from starmill.session import Scratch, materialize
 
@@ -122,7 +129,7 @@ def _suspects(scratch: Scratch, distinct: DataFrame, documents: DataFrame) -> Da
     wanted = places.groupBy("place.key").agg(*named(wanted="collect_list(struct(id, place))"))
     line = f"struct(w.id, w.place, {_trimmed('lines[w.place.line_no]')} AS line)"
     picked = f"transform(array(split({WHOLE_TEXT}, '\\n')), lines -> transform(wanted, w -> {line}))"
-    found = skew_join(documents, wanted, "key").selectExpr(f"inline({picked}[0])")
+    found = with_texts(wanted, documents).selectExpr(f"inline({picked}[0])")
     return scratch.store(found.dropDuplicates(["id"]), places)
 
 

@@ -62,7 +62,9 @@ def test_a_variant_hashes_like_the_line_that_it_spells():
     assert shortened[line == 0].tolist() == whole[1:].tolist()
 
 
-def test_odd_rows(spark, as_if_large):
+@pytest.mark.parametrize("broadcast_limit", [1000, 0])
+def test_odd_rows(spark, as_if_large, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("starmill.llm.documents.MAX_BROADCAST_KEYS", broadcast_limit)
     long_line, run = prose(1, 30_000), "z" * 200_000
     rows = [
         (None, "a shared footer\nonly without an id"),
