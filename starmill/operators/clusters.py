@@ -13,22 +13,28 @@ from starmill.functions.columns import named
 from starmill.operators.joins import skew_join
 from starmill.session import Scratch, materialize
 
+# A task needs about 100 MB to connect this many edges.
+EDGES_PER_BATCH = 1_000_000
+
 _BOTH_WAYS = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for each end of the edges ``a, b``; a component is one of its nodes.
 
-    Each pass merges the nodes that a task can see to be connected into one of them, and goes on
-    with the smaller graph. Leaders are chosen by a fresh hash each time, which shrinks any graph
-    by a constant factor in expectation (Bögeholz, Brand and Todor, 2020), so even a chain takes
-    only a logarithmic number of passes.
+    Each pass deals the edges into batches of a bounded size, whatever their ends, so a hub burdens
+    no task. The nodes that a batch shows to be connected merge into one of them, and the next pass
+    has the smaller graph. Leaders are chosen by a fresh hash each time, which shrinks any graph by
+    a constant factor in expectation (Bögeholz, Brand and Todor, 2020), so even a chain takes only
+    a logarithmic number of passes.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.store(edges)
-        passes = []
-        while not passes or not edges.isEmpty():
-            passes.append(scratch.store(_choose_leaders(edges, seed=len(passes))))
+        edges, passes = scratch.store(edges.selectExpr("bigint(a)", "bigint(b)")), []
+        while (count := edges.count()) or not passes:
+            batched = edges.coalesce(count // EDGES_PER_BATCH + 1)
+            passes.append(scratch.store(_choose_leaders(batched, seed=len(passes))))
+            if count < EDGES_PER_BATCH:
+                break
             ends = _relabel(edges, passes[-1], "a", "b").where("a != b")
             between = ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
             edges = scratch.store(between, edges)
@@ -98,17 +104,13 @@ def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the node with the lowest lot among those its task can connect it to."""
-
-    def leaders_in_partition(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        arcs = pa.Table.from_batches(batches)
-        ids = np.concatenate([arcs["node"], arcs["other"]])
-        lots = np.concatenate([arcs["node_lot"], arcs["other_lot"]])
+    """Point each node at the node with the lowest lot among those that a batch connects it to."""
+    batch_size = EDGES_PER_BATCH
+
+    def leaders_in(batch: pa.Table) -> pa.RecordBatch:
+        ids = np.concatenate([batch["a"], batch["b"]])
         ids, first_seen, ends = np.unique(ids, return_index=True, return_inverse=True)
-        lots = lots[first_seen]
+        lots = np.concatenate([batch["a_lot"], batch["b_lot"]])[first_seen]
         # Number the nodes by lot, so that the least number in a component is its leader.
         by_lot = np.argsort(lots)
         near, far = np.split(np.argsort(by_lot)[ends], 2)
@@ -118,15 +120,22 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(leader, roots.max(axis=0), roots.min(axis=0))
             while (leader != leader[leader]).any():
                 leader = leader[leader]
-        sources = np.unique(near)
-        own, chosen = by_lot[sources], by_lot[leader[sources]]
-        yield pa.record_batch({"node": ids[own], "leader": ids[chosen], "lot": lots[chosen]})
+        chosen = by_lot[leader]
+        return pa.record_batch({"node": ids[by_lot], "leader": ids[chosen], "lot": lots[chosen]})
+
+    def leaders_in_partition(pieces):
+        gathered, rows = [], 0
+        for piece in pieces:
+            gathered.append(piece)
+            rows += piece.num_rows
+            if rows >= batch_size:
+                yield leaders_in(pa.Table.from_batches(gathered))
+                gathered, rows = [], 0
+        if rows:
+            yield leaders_in(pa.Table.from_batches(gathered))
 
-    # Rebalancing bounds the size of a partition, splitting the arcs of a hub if it has to.
     return (
-        edges.selectExpr(_BOTH_WAYS)
-        .hint("rebalance", "node")
-        .selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_lot" for end in ("node", "other")))
+        edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_lot" for end in "ab"))
         .mapInArrow(leaders_in_partition, "node bigint, leader bigint, lot bigint")
         .groupBy("node")
         .agg(*named(component="min_by(leader, lot)"))

@@ -8,7 +8,7 @@ import pytest
 
 from starmill.analytics import queries
 from starmill.analytics.baskets import baskets_of, product_communities
-from starmill.operators import overlaps, pagerank
+from starmill.operators import clusters, overlaps, pagerank
 from starmill.operators.clusters import communities, connected_components
 from starmill.operators.itemsets import frequent_itemsets
 from starmill.session import small_frame
@@ -139,13 +139,18 @@ def test_frequent_product_sets(spark, tmp_path):
 
 
 def partition_of(frame):
-    clusters = defaultdict(set)
+    members = defaultdict(set)
     for node, cluster in rows_of(frame):
-        clusters[cluster].add(node)
-    return sorted(map(sorted, clusters.values()))
+        members[cluster].add(node)
+    return sorted(map(sorted, members.values()))
 
 
-def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
+@pytest.mark.parametrize("batch_size", [20, clusters.EDGES_PER_BATCH])
+def test_components_of_a_long_chain_and_a_hub(
+    spark, as_if_large, configure, monkeypatch, batch_size
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    monkeypatch.setattr(clusters, "EDGES_PER_BATCH", batch_size)
     chain = list(range(2**40, 2**40 + 600))
     random.Random(2).shuffle(chain)
     edges = [*zip(chain, chain[1:]), *((-1, n) for n in range(300))]
@@ -181,8 +186,8 @@ def test_products_without_a_firm_link_go_where_their_baskets_vote(spark):
     lines = [(no, product, "completed") for no, order in enumerate(orders) for product in order]
     fact = small_frame(spark, lines, "order_id bigint, product_id bigint, status string")
     catalogue = small_frame(spark, [], "product_id bigint, category string")
-    found = product_communities(baskets_of(fact), catalogue)
-    assert partition_of(found.select("product_id", "community_id")) == [[1, 2], [3, 4, 5, 6], [7, 8]]
+    found = product_communities(baskets_of(fact), catalogue).select("product_id", "community_id")
+    assert partition_of(found) == [[1, 2], [3, 4, 5, 6], [7, 8]]
 
 
 @pytest.mark.parametrize("shop", ["messy_shop", "small_shop"])
