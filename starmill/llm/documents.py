@@ -89,14 +89,14 @@ def with_lookup(rows: DataFrame, key: str, answers: DataFrame) -> DataFrame:
 
 
 def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """Join ``wanted``, which is read three times, to the ``key, text`` of its documents.
+    """Add the ``text`` of each ``key`` to ``wanted``, which has it once and is read three times.
 
     If there are few enough of them to broadcast their keys' hashes, no other text is shuffled.
     """
     if wanted.count() <= MAX_BROADCAST_KEYS:
         hashes = F.broadcast(wanted.selectExpr("xxhash64(key) AS wanted_hash"))
         texts = texts.join(hashes, F.expr("xxhash64(key) = wanted_hash"), "semi")
-    return skew_join(texts, wanted, "key")
+    return texts.dropDuplicates(["key"]).join(wanted, "key")
 
 
 def balanced_sample(rows: DataFrame, label: str, max_bytes: int, seed: int = 0) -> DataFrame:

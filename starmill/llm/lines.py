@@ -130,7 +130,7 @@ def _suspects(scratch: Scratch, distinct: DataFrame, documents: DataFrame) -> Da
     line = f"struct(w.id, w.place, {_trimmed('lines[w.place.line_no]')} AS line)"
     picked = f"transform(array(split({WHOLE_TEXT}, '\\n')), lines -> transform(wanted, w -> {line}))"
     found = with_texts(wanted, documents).selectExpr(f"inline({picked}[0])")
-    return scratch.store(found.dropDuplicates(["id"]), places)
+    return scratch.store(found, places)
 
 
 def _edited_copies(scratch: Scratch, suspects: DataFrame, max_edits: int) -> DataFrame:

@@ -40,7 +40,7 @@ from starmill.llm.arrays import (
     structs_of,
     window_hashes,
 )
-from starmill.llm.documents import DOCUMENT_KEY, per_text, spare_name
+from starmill.llm.documents import DOCUMENT_KEY, per_text, spare_name, with_texts
 from starmill.operators.clusters import connected_components
 from starmill.operators.joins import skew_join
 from starmill.session import Scratch, materialize
@@ -78,6 +78,9 @@ class Similarity:
         at_most = accumulate(math.comb(k, n) * p**n * (1 - p) ** (k - n) for n in range(k))
         return sum(probability <= MISS_PROBABILITY for probability in at_most)
 
+    def sketch(self, ascending_values: str) -> str:
+        return f"slice({ascending_values}, 1, {self.sketch_size})"
+
     def reached_by(self, shared: str, size: str, other_size: str) -> str:
         """Whether sets of two sizes with ``shared`` members are linked, in exact arithmetic."""
         top, bottom = Fraction(str(self.threshold)).as_integer_ratio()
@@ -137,70 +140,72 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         rows = scratch.store(keyed.select("key", summary.alias("set")).select("key", "set.*"))
         nodes = scratch.store(
             rows.where("size > 0")
-            .groupBy("fingerprint", "size")
-            .agg(*named(key="min(key)", sketch="first(sketch)"))
+            .groupBy("fingerprint")
+            .agg(*named(key="min(key)", copies="count(*)", sketch="first(sketch)"))
             .selectExpr("*", "monotonically_increasing_id() AS node")
         )
         components = connected_components(_links(scratch, nodes, keyed, similarity))
-        linked = nodes.select("node", "fingerprint", "key").join(components, "node")
-        firsts = linked.groupBy("component").agg(*named(linked_first="min(key)"))
-        by_set = nodes.selectExpr("fingerprint", "key AS equal_first").join(
-            skew_join(linked, firsts, "component").select("fingerprint", "linked_first"),
-            "fingerprint",
-            "left",
+        in_company = (
+            nodes.join(components, "node", "left")
+            .where("copies > 1 OR component IS NOT NULL")
+            .selectExpr("fingerprint", "key", "ifnull(component, node) AS component")
         )
+        firsts = in_company.groupBy("component").agg(*named(first="min(key)"))
+        by_set = skew_join(in_company, firsts, "component").select("fingerprint", "first")
         joined = skew_join(rows.drop("sketch"), by_set, "fingerprint", "left")
-        first = "coalesce(linked_first, equal_first, key) AS first"
-        return materialize(joined.selectExpr("key", "size", first))
+        return materialize(joined.selectExpr("key", "size", "ifnull(first, key) AS first"))
 
 
 def _links(
     scratch: Scratch, nodes: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Verified links ``a, b`` that connect the same nodes as all links would."""
-    overlaps = scratch.store(_overlaps(scratch, nodes, similarity))
-    involved = nodes.select("node", "key").join(overlaps, "node", "semi")
+    overlaps = _overlaps(scratch, nodes, similarity)
     full_set = per_text(partial(_full_sets, similarity), _FULL_SET)
-    wanted = skew_join(texts, involved, "key").select("node", "text").dropDuplicates(["node"])
-    sets = scratch.store(wanted.select("node", full_set.alias("set")).select("node", "set.*"))
+    suspects = with_texts(overlaps, texts).select("node", "leaders", full_set.alias("set"))
+    sets = scratch.store(suspects.select("node", "leaders", "set.*"), overlaps)
+    sketches = sets.selectExpr("node AS a", "leaders", f"{similarity.sketch('values')} AS sketch")
 
-    with_leader = overlaps.selectExpr("node AS a", "leader.node AS b", "leader")
-    stars = scratch.store(_verified(with_leader.where("a != b"), sets, similarity))
+    with_leader = sketches.selectExpr("a", "sketch", "explode(leaders) AS leader")
+    stars = _verified(with_leader.selectExpr("*", "leader.node AS b"), sets, similarity)
     # Nodes with the same anchor are known to be connected, since each is linked with it or is it.
+    anchor = "ifnull(array_max(linked || filter(leaders, one -> one.node = a)).node, a) AS anchor"
     anchors = scratch.store(
-        with_leader.selectExpr("a", "IF(a = b, leader, NULL) AS leader")
-        .unionByName(stars.drop("b"))
-        .groupBy(*named(node="a"))
-        .agg(*named(anchor="ifnull(max(leader).node, min(a))"))
+        sketches.select("a", "leaders")
+        .unionByName(stars.select("a", "leader"), allowMissingColumns=True)
+        .groupBy("a")
+        .agg(*named(leaders="first(leaders, true)", linked="collect_list(leader)"))
+        .selectExpr("a AS node", anchor, "leaders.node AS leaders", "linked.node AS linked")
     )
-    divided = (
-        overlaps.join(anchors, "node")
-        .groupBy("leader")
-        .agg(*named(is_divided="min(anchor) != max(anchor)"))
-        .where("is_divided")
+    followers = anchors.selectExpr("node", "anchor", "explode(leaders) AS leader")
+    divided = followers.groupBy("leader").agg(*named(is_divided="min(anchor) != max(anchor)"))
+    unsettled = (
+        skew_join(followers, divided.where("is_divided"), "leader", "semi")
+        .groupBy("node")
+        .agg(*named(anchor="first(anchor)"))
     )
-    unsettled = skew_join(overlaps, divided, "leader", "semi").select("node")
-    members = sets.join(anchors, "node").join(unsettled, "node", "semi")
-    bridges = scratch.store(_bridges(scratch, scratch.store(members), similarity))
-    return stars.select("a", "b").unionByName(_verified(bridges, sets, similarity))
+    members = scratch.store(sets.drop("leaders").join(unsettled, "node"))
+    pairs = skew_join(_bridges(scratch, members, similarity), sketches.drop("leaders"), "a")
+    bridges = _verified(pairs, members, similarity)
+    return anchors.selectExpr("node AS a", "explode(linked) AS b").unionByName(bridges)
 
 
 def _overlaps(scratch: Scratch, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with the ``leader`` of every inverted list that it is in.
+    """Each ``node, key`` that shares an inverted list, with the ``leaders`` of those it is in.
 
     Linked nodes share at least ``agreement`` sketch values, so the rarest of those lies among each
     node's ``size - agreement + 1`` rarest. The leader is the member with the commonest values.
     """
     agreement = f"size * {similarity.least_agreement} / {similarity.sketch_size}"
-    sketches = nodes.selectExpr("node", "sketch AS values")
+    sketches = nodes.selectExpr("node", "key", "sketch AS values")
     postings = scratch.store(
         _rarest_first(sketches, f"remaining >= {agreement}").selectExpr(
-            "value", "node", "struct(commonness, node) AS standing"
+            "value", "node", "key", "struct(commonness, node) AS standing"
         )
     )
     lists = postings.groupBy("value").agg(*named(leader="max(standing)", members="count(*)"))
-    shared = skew_join(postings, lists.where("members > 1"), "value")
-    return shared.select("node", "leader").distinct()
+    shared = skew_join(postings, lists.where("members > 1"), "value").groupBy("node", "key")
+    return scratch.store(shared.agg(*named(leaders="collect_set(leader)")), postings)
 
 
 def _bridges(scratch: Scratch, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -213,15 +218,18 @@ def _bridges(scratch: Scratch, members: DataFrame, similarity: Similarity) -> Da
     Lastly, two sets differ in at least as many values as their parity bits do (Sandes et al., 2020).
     """
     may_meet_smaller = similarity.reached_by("remaining", "size", "remaining")
-    prefixes = _rarest_first(members, may_meet_smaller).drop("commonness")
-    postings = scratch.store(prefixes.join(members.drop("values"), "node"))
+    postings = scratch.store(_rarest_first(members, may_meet_smaller).drop("commonness"))
     pieces = postings.groupBy("value", "anchor").count().groupBy("value")
     largest = pieces.agg(*named(largest="max(struct(count, anchor)).anchor"))
-    strays = skew_join(postings, largest, "value").where("anchor != largest")
+    # Stored, because Spark could not split a hot list in two joins on it that share a stage.
+    strays = scratch.store(
+        skew_join(postings, largest, "value")
+        .where("anchor != largest")
+        .selectExpr("value", "struct(node, anchor, size, remaining, parity) AS own")
+    )
 
     alike = "value", "size", "remaining"
-    seeking = strays.selectExpr("value", "struct(node, anchor, size, remaining, parity) AS own")
-    classes = skew_join(seeking, postings.select(*alike).distinct(), "value").where(
+    classes = skew_join(strays, postings.select(*alike).distinct(), "value").where(
         similarity.reached_by("least(remaining, own.remaining)", "size", "own.size")
     )
     differing = " + ".join(f"bit_count(parity[{n}] ^ own.parity[{n}])" for n in range(_PARITY_WORDS))
@@ -235,42 +243,46 @@ def _rarest_first(nodes: DataFrame, worthwhile: str) -> DataFrame:
 
     That is a condition on the number of values, ``size``, and on how many are ``remaining`` from
     this one on when they are sorted from rare to common. ``commonness`` is their mean frequency.
+    The node's other columns travel in one row of their own, and are added only at the end.
     """
-    postings = nodes.selectExpr("node", "size(values) AS size", "explode(values) AS value")
+    postings = nodes.selectExpr("node", "explode(values) AS value")
     shared = postings.groupBy("value").agg(*named(frequency="count(*)")).where("frequency > 1")
+    others = nodes.selectExpr("node", "struct(size(values) AS size, * EXCEPT (node, values)) AS own")
+    commonest_first = "PARTITION BY node ORDER BY frequency DESC NULLS FIRST, value DESC"
+    throughout = f"{commonest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
         skew_join(postings, shared, "value")
-        .groupBy("node", "size")
-        .agg(
-            *named(
-                ordered="sort_array(collect_list(struct(frequency, value)))",
-                commonness="sum(frequency) / size",
-                remaining="count(*)",
-            )
+        .unionByName(others, allowMissingColumns=True)
+        .selectExpr(
+            "node",
+            "value",
+            f"row_number() OVER ({commonest_first}) - 1 AS remaining",
+            f"nth_value(own, 1) OVER ({throughout}) AS own",
+            f"sum(frequency) OVER ({throughout}) AS mentions",
         )
-        .where(worthwhile)
-        .selectExpr("* EXCEPT (ordered)", "posexplode(ordered.value) AS (position, value)")
-        .selectExpr("node", "size", "value", "commonness", "remaining - position AS remaining")
-        .where(worthwhile)
+        .selectExpr("node", "value", "remaining", "own.*", "mentions / own.size AS commonness")
+        .where(f"value IS NOT NULL AND {worthwhile}")
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a, b`` that are linked. Only those with a plausible estimate fetch full sets."""
-
-    def with_both(rows: DataFrame, values: str) -> DataFrame:
-        for end in "ab":
-            rows = skew_join(rows, sets.selectExpr(f"node AS {end}", f"{values} AS of_{end}"), end)
-        return rows
-
-    k = similarity.sketch_size
-    union = f"slice(sort_array(array_union(of_a, of_b)), 1, {k})"
-    agreement = f"size(array_intersect({union}, array_intersect(of_a, of_b)))"
-    is_plausible = f"{k} * {agreement} >= {similarity.least_agreement} * size({union})"
-    plausible = with_both(pairs, f"slice(values, 1, {k})").where(is_plausible).select(pairs.columns)
+    """The pairs ``a, b`` that are linked, given the ``sketch`` of ``a``.
+
+    The estimate is made where the set of ``b`` lies, and only a plausible pair carries that set on.
+    """
+
+    def with_set(rows: DataFrame, end: str) -> DataFrame:
+        return skew_join(rows, sets.selectExpr(f"node AS {end}", f"values AS of_{end}"), end)
+
+    other = similarity.sketch("of_b")
+    union = similarity.sketch(f"sort_array(array_union(sketch, {other}))")
+    agreement = f"size(array_intersect({union}, array_intersect(sketch, {other})))"
+    plausible = with_set(pairs.where("a != b"), "b").where(
+        f"{similarity.sketch_size} * {agreement} >= {similarity.least_agreement} * size({union})"
+    )
     is_linked = similarity.reached_by("shared", "size(of_a)", "size(of_b)")
     exactly = f"exists(array(size(array_intersect(of_a, of_b))), shared -> {is_linked})"
-    return with_both(plausible, "values").where(exactly).select(pairs.columns)
+    return with_set(plausible.drop("sketch"), "a").where(exactly).drop("of_a", "of_b")
 
 
 def _summaries(similarity: Similarity, texts: pa.Array) -> pa.Array:
