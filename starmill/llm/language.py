@@ -91,7 +91,10 @@ class LanguageModel:
         counts = features.toArrow()
         languages = sorted(pc.unique(counts["lang"]).to_pylist())
         lengths = sorted({_WHOLE_WORDS, *pc.unique(counts["length"]).to_pylist()}, reverse=True)
-        lexicons = {n: Lexicon.of(counts.filter(pc.field("length") == n), languages) for n in lengths}
+        lexicons = {
+            length: Lexicon.of(counts.filter(pc.field("length") == length), languages)
+            for length in lengths
+        }
         return cls(languages, lexicons.pop(_WHOLE_WORDS), lexicons)
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -128,7 +131,7 @@ class LanguageModel:
 
 
 def fit_language_model(documents: DataFrame, **options: int) -> LanguageModel:
-    """Learn each non-null ``lang`` from a bounded sample, with the options of ``count_features``."""
+    """Learn each non-null ``lang`` from a bounded sample; see ``count_features``."""
     return LanguageModel.of(count_features(documents, **options))
 
 

@@ -1,9 +1,9 @@
 """The signatures by which licenses are recognised.
 
 A pattern matches whole words of a text that has been reduced to lower-case words and single spaces,
-so "Apache-2.0" reads ``apache 2 0``. ``~`` skips up to five words. Each rule names a keyword, a word
-that every match contains, and is only tried on texts that have it. Labels are SPDX identifiers in
-lower case where there is one. The phrases are those of the licenses' own names, notices and texts.
+so "Apache-2.0" reads ``apache 2 0``. ``~`` skips up to five words. Each rule names a keyword, a
+word that every match contains, and is only tried on texts that have it. Labels are SPDX identifiers
+in lower case where there is one. The phrases are from the licenses' own names, notices and texts.
 """
 
 from __future__ import annotations
@@ -172,7 +172,8 @@ _NAMES = (
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
     ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction) ~ ~ prohibited"),
     ("proprietary", "reproduced", "no part of this ~ may be reproduced"),
-    ("noncommercial", "commercial", "not for commercial use|for non commercial (?:use|purposes) only"),
+    ("noncommercial", "commercial", "not for commercial use"),
+    ("noncommercial", "commercial", "for non commercial (?:use|purposes) only"),
     ("noncommercial", "research", "for (?:academic )?research (?:use|purposes) only"),
 )
 
@@ -181,7 +182,8 @@ _VARIANTS = (
     ("bsd-2-clause", "bsd", "bsd (?:2|two) clause|(?:(?:2|two) clause|simplified) bsd"),
     ("bsd-2-clause", "freebsd", f"freebsd {_LICENSE}"),
     ("bsd-2-clause-patent", "patent", "bsd (?:2 clause )?(?:plus )?patent"),
-    ("bsd-3-clause", "bsd", "bsd (?:3|three) clause|(?:(?:3|three) clause|new|revised|modified) bsd"),
+    ("bsd-3-clause", "bsd", "bsd (?:3|three) clause"),
+    ("bsd-3-clause", "bsd", "(?:(?:3|three) clause|new|revised|modified) bsd"),
     ("bsd-3-clause-clear", "bsd", "bsd 3 clause clear|clear bsd"),
     ("bsd-4-clause", "bsd", "bsd (?:4|four) clause|(?:(?:4|four) clause|original) bsd"),
     ("mit-0", "mit", "mit no attribution"),
@@ -217,13 +219,13 @@ _NOTICES = (
     ("eupl", "eupl", "subsequent versions of the eupl"),
     ("gutenberg", "gutenberg", f"under the terms of the project gutenberg {_LICENSE}"),
     ("us-government-work", "government", "is a work of the (?:u s|united states) government"),
-    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium"),
+    ("cc-by", "unrestricted", "unrestricted use distribution and reproduction in any medium"),
 )
 
 _TEXTS = (
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy "
      "of this software"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    ("mit", "substantial", "included in all copies or substantial portions of the software"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("ncsa", "restriction", "to deal with the software without restriction"),

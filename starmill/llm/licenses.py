@@ -60,7 +60,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Java splits at a class of ASCII characters several times faster than it matches all others."""
+    """Java splits at some ASCII characters several times faster than it matches all others."""
     return F.array_remove(F.split(text, _BETWEEN_WORDS), "")
 
 

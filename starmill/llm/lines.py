@@ -36,6 +36,7 @@ from starmill.session import Scratch, materialize
 
 _VARIANTS_AT_ONCE = 1 << 17
 _NO_GAP = -1
+_LINES = f"split({WHOLE_TEXT}, '\\n')"
 
 
 def deduplicate_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -70,7 +71,7 @@ def repeated_lines(documents: DataFrame, max_edits: int) -> DataFrame:
     """The document ``key`` and ``line_no`` of each line within the bound of an earlier one."""
     keyed = documents.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
     lines = (
-        keyed.selectExpr("key", f"posexplode(split({WHOLE_TEXT}, '\\n')) AS (line_no, raw)")
+        keyed.selectExpr("key", f"posexplode({_LINES}) AS (line_no, raw)")
         .selectExpr("struct(key, line_no) AS place", f"{_trimmed('raw')} AS line")
         .where("line != ''")
         .selectExpr("*", "length(line) AS size")
@@ -128,7 +129,7 @@ def _suspects(scratch: Scratch, distinct: DataFrame, documents: DataFrame) -> Da
     )
     wanted = places.groupBy("place.key").agg(*named(wanted="collect_list(struct(id, place))"))
     line = f"struct(w.id, w.place, {_trimmed('lines[w.place.line_no]')} AS line)"
-    picked = f"transform(array(split({WHOLE_TEXT}, '\\n')), lines -> transform(wanted, w -> {line}))"
+    picked = f"transform(array({_LINES}), lines -> transform(wanted, w -> {line}))"
     found = with_texts(wanted, documents).selectExpr(f"inline({picked}[0])")
     return scratch.store(found, places)
 

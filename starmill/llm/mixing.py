@@ -69,7 +69,7 @@ class Recipe:
         return f"IF({size} > 0, least({scale} * {self.appeal(size)}, 1), 0)"
 
     def rank(self, size: str, drawn: str, scale: str) -> str:
-        """Random odds over inclusion odds: 0 for a certain document, null for one that cannot be."""
+        """Random odds over inclusion odds: 0 for a certain document, null for an impossible."""
         inclusion = self.inclusion(size, scale)
         return f"try_divide({drawn} / (1 - {drawn}) * (1 - {inclusion}), {inclusion})"
 
@@ -78,9 +78,9 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Add ``size``, its source's ``source_size`` and ``target``, ``inclusion`` and ``copies``.
 
     ``inclusion`` is the probability of one more copy than the whole ones. Texts are read twice and
-    never shuffled: the ranking is cut on narrow rows, and each document then meets its source's cut.
+    never shuffled: the ranking is cut on narrow rows, and each document meets its source's cut.
 
-    A null ``source`` is a source of its own. A text that is null or has no words has size 0 and gets
+    A null ``source`` is a source of its own. A null text or one without words has size 0 and gets
     only its source's whole copies; a source without words gets none. A draw depends on the seed, id
     and text alone, so reruns agree, and repeated rows tie and are taken or left together.
     """
@@ -99,7 +99,8 @@ def _planned(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, str]:
     words = per_text(lambda texts: pa.array(Words.split(texts, _ALPHABET).counts), "bigint")
     size, drawn, plan = spare_name(), spare_name(), spare_name()
     sized = documents.withColumns({size: words, drawn: F.expr(lot(recipe.seed))})
-    sources = _source_plans(sized.selectExpr("source", f"{size} AS size", f"{drawn} AS lot"), recipe)
+    narrow = sized.selectExpr("source", f"{size} AS size", f"{drawn} AS lot")
+    sources = _source_plans(narrow, recipe)
     packed = broadcast_if_few(sources).selectExpr("source", f"struct(*) AS {plan}")
     is_sampled = f"{recipe.rank(size, drawn, f'{plan}.scale')} <= {plan}.cut"
     part = F.struct(

@@ -215,7 +215,7 @@ def _bridges(scratch: Scratch, members: DataFrame, similarity: Similarity) -> Da
     ``remaining`` from there on. So a set meets those at least as large only through its first few
     values. In each list, only members outside its largest piece look for partners. They look among
     classes of members that are alike, so that a crowd of near misses is dismissed all at once.
-    Lastly, two sets differ in at least as many values as their parity bits do (Sandes et al., 2020).
+    And two sets differ in at least as many values as their parity bits do (Sandes et al., 2020).
     """
     may_meet_smaller = similarity.reached_by("remaining", "size", "remaining")
     postings = scratch.store(_rarest_first(members, may_meet_smaller).drop("commonness"))
@@ -232,10 +232,11 @@ def _bridges(scratch: Scratch, members: DataFrame, similarity: Similarity) -> Da
     classes = skew_join(strays, postings.select(*alike).distinct(), "value").where(
         similarity.reached_by("least(remaining, own.remaining)", "size", "own.size")
     )
-    differing = " + ".join(f"bit_count(parity[{n}] ^ own.parity[{n}])" for n in range(_PARITY_WORDS))
-    is_close = similarity.reached_by(f"(size + own.size - ({differing})) DIV 2", "size", "own.size")
+    unequal = " + ".join(f"bit_count(parity[{n}] ^ own.parity[{n}])" for n in range(_PARITY_WORDS))
+    is_close = similarity.reached_by(f"(size + own.size - ({unequal})) DIV 2", "size", "own.size")
     pairs = skew_join(classes, postings, alike).where(f"anchor != own.anchor AND {is_close}")
-    return pairs.selectExpr("least(node, own.node) AS a", "greatest(node, own.node) AS b").distinct()
+    ends = "least(node, own.node) AS a", "greatest(node, own.node) AS b"
+    return pairs.selectExpr(*ends).distinct()
 
 
 def _rarest_first(nodes: DataFrame, worthwhile: str) -> DataFrame:
@@ -247,12 +248,12 @@ def _rarest_first(nodes: DataFrame, worthwhile: str) -> DataFrame:
     """
     postings = nodes.selectExpr("node", "explode(values) AS value")
     shared = postings.groupBy("value").agg(*named(frequency="count(*)")).where("frequency > 1")
-    others = nodes.selectExpr("node", "struct(size(values) AS size, * EXCEPT (node, values)) AS own")
+    heads = nodes.selectExpr("node", "struct(size(values) AS size, * EXCEPT (node, values)) AS own")
     commonest_first = "PARTITION BY node ORDER BY frequency DESC NULLS FIRST, value DESC"
     throughout = f"{commonest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
         skew_join(postings, shared, "value")
-        .unionByName(others, allowMissingColumns=True)
+        .unionByName(heads, allowMissingColumns=True)
         .selectExpr(
             "node",
             "value",
@@ -295,7 +296,7 @@ def _summaries(similarity: Similarity, texts: pa.Array) -> pa.Array:
 
 
 def _full_sets(similarity: Similarity, texts: pa.Array) -> pa.Array:
-    """Each set, and a bit for each class of values that says whether it has an odd number of them."""
+    """Each set, and a bit for each class of values of which it has an odd number."""
     sets, bits = similarity.shingle_sets(texts), 64 * _PARITY_WORDS
     parities = (np.packbits(np.bincount(own % bits, minlength=bits) % 2) for own in sets)
     words = [parity.view(np.int64) for parity in parities]

@@ -92,7 +92,8 @@ def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
     """Where each document holds what looks like a secret, without revealing it."""
 
     def joined(findings: str) -> str:
-        return f"array_join(transform({findings}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        spelled = f"transform({findings}, s -> concat_ws(':', s.kind, s.start, s.end))"
+        return f"array_join({spelled}, ',')"
 
     def count(condition: str) -> str:
         return f"bigint(size(filter(secrets, s -> {condition})))"

@@ -64,8 +64,9 @@ def write_tokens(
                 counts = pc.list_value_length(ids).cast(pa.int64())
                 offsets = written + offsets_of(counts.to_numpy())
                 written = offsets[-1]
-                row = dict(doc_id=doc_id, shard=shard, offset=offsets[:-1], n_tokens=counts, ids=ids)
-                yield pa.record_batch(row)
+                yield pa.record_batch(
+                    dict(doc_id=doc_id, shard=shard, offset=offsets[:-1], n_tokens=counts, ids=ids)
+                )
 
     order = "no_id", "doc_id", "text_hash"
     # Where a row came from is the last key of the ranges, so that they can cut through equal rows.

@@ -35,7 +35,7 @@ def table(spark, tmp_path):
 
 def test_from_raw_documents_to_tokens(spark, run, table):
     languages = [*LETTERS] * 10
-    good = [(n, prose(n, 80, letters=LETTERS[lang]), lang, "web") for n, lang in enumerate(languages)]
+    good = [(n, prose(n, 80, letters=LETTERS[x]), x, "web") for n, x in enumerate(languages)]
     # The junk and the password are made up for the test.
     junk = [(n, "### ".join(invented_words(n, 60)).upper(), None, "web") for n in range(30, 40)]
     notice = "MIT License\npassword=notarealpassword"

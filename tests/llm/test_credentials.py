@@ -67,7 +67,10 @@ SIGNED = web_token({"alg": "HS256"}, b'{"sub": 1}', noise(32))
 WEB_KEY = json.dumps({"kty": "OKP", "d": b64(noise(32))}).encode()
 STRUCTURES = [
     ("rsa_private_key", armoured(rsa_key())),
-    ("rsa_private_key", armoured(wrapped_key("2a864886f70d010101", rsa_key())).replace("\n", "\\n")),
+    (
+        "rsa_private_key",
+        armoured(wrapped_key("2a864886f70d010101", rsa_key())).replace("\n", "\\n"),
+    ),
     ("rsa_private_key", b64(armoured(rsa_key()).encode())),
     ("rsa_private_key", textwrap.fill(b64(rsa_key()), 76)),
     ("ec_private_key", armoured(der(0x30, *integers(1), der(4, noise(32))))),
@@ -108,7 +111,8 @@ def test_structures_are_reported_and_lookalikes_are_not(spark):
 @given(st.sampled_from([rsa_key(), EDWARDS_KEY, openssh_key(), WEB_KEY]), st.data())
 def test_damaged_keys_never_break_the_parsers(key, data):
     at = data.draw(st.integers(0, 40))
-    damaged = key[:at] + data.draw(st.binary(max_size=3)) + key[at + data.draw(st.integers(0, 900)) :]
+    inserted, removed = data.draw(st.binary(max_size=3)), data.draw(st.integers(0, 900))
+    damaged = key[:at] + inserted + key[at + removed :]
     assert (private_key_kind(damaged) or "_private_key").endswith("_private_key")
 
 
@@ -132,11 +136,12 @@ def test_plain_findings_agree_with_brute_force(spark, tmp_path):
         return doc_id, *counts, hashlib.sha256(joined.encode()).hexdigest(), joined, 0
 
     draw = random.Random(6)
-    pieces = ["Token=", "API_KEY': '", "to\N{KELVIN SIGN}en=", "ſecret=", "passwd :", "AKIA", " ", "é"]
-    pieces += ["0123456", "abcdef012", "ZZ77ZZ7", "\n", "😀"]
+    pieces = ["Token=", "API_KEY': '", "to\N{KELVIN SIGN}en=", "ſecret=", "passwd :", "AKIA"]
+    pieces += [" ", "é", "0123456", "abcdef012", "ZZ77ZZ7", "\n", "😀"]
     rows = [(n, "".join(draw.choices(pieces, k=12))) for n in range(1500)] + [(None, None), (1, "")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert_same_rows(queries.secret_findings(spark, str(tmp_path)), (expected(*row) for row in rows))
+    report = queries.secret_findings(spark, str(tmp_path))
+    assert_same_rows(report, (expected(*row) for row in rows))
 
 
 def test_redaction_and_odd_rows(spark):
@@ -144,7 +149,8 @@ def test_redaction_and_odd_rows(spark):
     rows = [(1, f"token={SIGNED}, {'ab' * 8}"), (2, None), (3, ""), *[(None, padding + SIGNED)] * 2]
     corpus = with_clashing_columns(documents(spark, rows), "secrets")
     same = [(2, None), (3, ""), *[(None, padding + "#")] * 2]
-    assert_same_rows(redact_secrets(corpus, mask="#").select("doc_id", "text"), [(1, "#, #"), *same])
+    redacted = redact_secrets(corpus, mask="#").select("doc_id", "text")
+    assert_same_rows(redacted, [(1, "#, #"), *same])
     certain = redact_secrets(corpus, confirmed_only=True, mask="#").select("doc_id", "text")
     assert_same_rows(certain, [(1, f"#, {'ab' * 8}"), *same])
     found = find_secrets(corpus).collect()

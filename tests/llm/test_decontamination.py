@@ -54,9 +54,11 @@ def test_random_texts_agree_with_brute_force(spark, max_broadcast_bytes):
 
 def test_spans_or_documents_are_removed(spark):
     item, filler = prose(1, 25), prose(2, 200_000)
-    rows = [(1, f"Ça va? {item.upper()}. Then more."), (2, f"{filler} {item}"), (3, filler), (4, None)]
+    rows = [(1, f"Ça va? {item.upper()}. Then more."), (2, f"{filler} {item}")]
+    rows += [(3, filler), (4, None)]
     corpus = with_clashing_columns(documents(spark, rows), "n_hit")
-    benchmark = with_clashing_columns(documents(spark, [("q1", item)], "item_id string, text string"))
+    items = documents(spark, [("q1", item)], "item_id string, text string")
+    benchmark = with_clashing_columns(items)
     kept = decontaminate(corpus, benchmark).collect()
     assert sorted((row.doc_id, row.n_hit) for row in kept) == [(3, "mine"), (4, "mine")]
     cut = decontaminate(corpus, benchmark, remove="spans").collect()
@@ -80,7 +82,8 @@ def test_equal_hashes_alone_are_no_hit(monkeypatch):
 def test_either_table_may_be_empty(spark):
     corpus, benchmark = documents(spark, [(1, "a b")]), documents(spark, [(1, "a b")], ITEMS)
     assert find_contamination(corpus.limit(0), benchmark).collect() == []
-    assert_same_rows(find_contamination(corpus, benchmark.limit(0)), [(1, "a b", 2, 0, [], [], "a b")])
+    unharmed = find_contamination(corpus, benchmark.limit(0))
+    assert_same_rows(unharmed, [(1, "a b", 2, 0, [], [], "a b")])
 
 
 def test_report_matches_plain_sql_without_a_shuffle(spark, small_shop):

@@ -43,7 +43,7 @@ def brute_force(text: str) -> dict:
     words, scores = re.findall(r"[^\W\d_]+", text.lower()), dict.fromkeys(LETTERS, 0.0)
     for word in words:
         for length, tables in counts.items():
-            known = [g for g in ngrams(word, length) if any(g in table for table in tables.values())]
+            known = [g for g in ngrams(word, length) if any(g in one for one in tables.values())]
             unseen = 0.1 / max(table.total() for table in tables.values())
             for language, table in tables.items():
                 for gram in known:

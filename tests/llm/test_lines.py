@@ -41,8 +41,8 @@ def test_random_lines_agree_with_brute_force(spark, max_edits):
     draw = random.Random(max_edits)
 
     def runs() -> str:
-        parts = [draw.choice("abé😀 ") * draw.choice([1, 1, 2, 7]) for _ in range(draw.randint(0, 8))]
-        return "".join(parts)
+        count = draw.randint(0, 8)
+        return "".join(draw.choice("abé😀 ") * draw.choice([1, 1, 2, 7]) for _ in range(count))
 
     def edited(line: str) -> str:
         for _ in range(draw.randint(0, 3)):

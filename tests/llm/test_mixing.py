@@ -21,7 +21,7 @@ def by_source(rows) -> dict:
 def corpus(spark):
     draw = random.Random(5)
     sources = draw.choices(["B", "a", "b", "é", None], [10, 3, 4, 1, 2], k=900)
-    rows = [(n, "w\t" * int(draw.lognormvariate(3, 1.2)), source) for n, source in enumerate(sources)]
+    rows = [(n, "w\t" * int(draw.lognormvariate(3, 1.2)), one) for n, one in enumerate(sources)]
     return documents(spark, rows, SCHEMA)
 
 

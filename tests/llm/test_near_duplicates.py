@@ -25,7 +25,7 @@ def brute_force(rows, similarity):
         sets[doc_id] = {tuple(words[at : at + size]) for at in firsts}
     group, threshold = {doc_id: doc_id for doc_id in sets}, Fraction(str(similarity.threshold))
     for (a, one), (b, other) in combinations(sets.items(), 2):
-        if group[a] != group[b] and one & other and len(one & other) >= threshold * len(one | other):
+        if group[a] != group[b] and len(one & other) >= threshold * len(one | other) > 0:
             low, high = sorted([group[a], group[b]])
             group = {doc_id: low if found == high else found for doc_id, found in group.items()}
     return [(n, len(sets[n]), group[n], n == group[n]) for n in sets]

@@ -29,7 +29,8 @@ def brute_force(asked, offered, k, metric):
 @pytest.mark.parametrize("element", ["bigint", "double"])
 def test_many_blocks_give_the_brute_force_answer(spark, metric, element):
     random = np.random.default_rng(1)
-    drawn = random.integers(-2, 3, (900, 40)) if element == "bigint" else random.normal(size=(900, 40))
+    shape = 900, 40
+    drawn = random.integers(-2, 3, shape) if element == "bigint" else random.normal(size=shape)
     rows = list(enumerate(drawn.tolist()))
     rows += [(1000 + n, rows[0][1]) for n in range(300)]
     rows += [rows[7], (2000, [0] * 40), (2001, rows[3][1][:5]), (2050, [])]
@@ -64,7 +65,8 @@ def test_invalid_vectors_take_no_part_and_few_candidates_are_all_returned(spark)
 
 def test_huge_integers_stay_exact_or_stop_at_the_end_of_the_range(spark):
     asked = vectors(spark, [(0, [2**30, 1])])
-    offered = vectors(spark, [(1, [2**30, 0]), (2, [2**30, 1]), (3, [2**62, 0]), (4, [-(2**62), 0])])
+    huge = [(1, [2**30, 0]), (2, [2**30, 1]), (3, [2**62, 0]), (4, [-(2**62), 0])]
+    offered = vectors(spark, huge)
     expected = [(0, 1, 3, 2**63 - 1), (0, 2, 2, 2**60 + 1)]
     assert_same_rows(top_k(asked, offered, 2), expected)
 

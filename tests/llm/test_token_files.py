@@ -50,7 +50,7 @@ def test_forgetting_pieces_changes_no_id(encoder, library_ids, monkeypatch):
 
 
 def test_pieces_with_equal_hashes_keep_their_own_ids(library_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "string_hashes", lambda pieces: np.zeros(len(pieces), np.uint64))
+    monkeypatch.setattr(tokenizing, "string_hashes", lambda some: np.zeros(len(some), np.uint64))
     encoder = Encoder.from_file(tokenizer_path(), 2, by_piece=True)
     for text in (prose(1, 30), prose(1, 40)):
         assert encoder.encode(pa.array([text])).to_pylist() == [library_ids(text)]
