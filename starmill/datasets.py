@@ -129,7 +129,7 @@ ORDERS = Dataset(
 ORDER_ITEMS = Dataset(
     "order_items",
     (
-        Field("order_item_id", Kind.INTEGER, meaning="The line's number among those of all orders."),
+        Field("order_item_id", Kind.INTEGER, meaning="The line's number, unique across orders."),
         Field("order_id", Kind.INTEGER, meaning="The order that the line belongs to."),
         Field("product_id", Kind.INTEGER, meaning="The product that the line sells."),
         Field("quantity", Kind.INTEGER, meaning="How many units were ordered."),

@@ -177,7 +177,7 @@ def bulk_load(
 
 
 def _stage_changes(spark: SparkSession, planned: Sequence[FileLoad]) -> list[FileLoad]:
-    """Parse each file once, and compare with their histories only those before the first bad one."""
+    """Parse each file once, and look for changes only in those before the first bad one."""
 
     def parse(load: FileLoad) -> FileLoad:
         records, bad_values = _read(load)
@@ -215,7 +215,7 @@ def _read(load: FileLoad) -> tuple[DataFrame, Callable[[], str | None]]:
 
 
 def _stage(load: FileLoad, records: DataFrame) -> FileLoad:
-    """Write typed rows in the order of their keys, so that later scans for some keys skip others."""
+    """Write typed rows in key order, so that later scans for some keys skip others."""
     dataset, tally = load.file.dataset, Observation()
     typed = records.selectExpr(*map(typed_column, dataset.fields)).sortWithinPartitions(dataset.key)
     staged = load.table.stage(load.lineage.stamp(typed).observe(tally, *named(rows="count(*)")))

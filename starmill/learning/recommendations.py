@@ -15,22 +15,28 @@ from starmill.operators.overlaps import memberships, overlapping_pairs
 from starmill.operators.sets import union_all
 from starmill.session import materialize, run_together
 
-# What it takes for "who buys this also buys that" to count as a rule rather than chance.
-MIN_RULE_ORDERS = 3
-MIN_RULE_STRENGTH = 0.03
 # Imagined extra orders without the partner, which weaken the rules of rarely sold products.
 SHRINKAGE_ORDERS = 10
 
 _PAGE = 1024
 
 
-def recommend(fact: DataFrame, today: date, per_customer: int = 10) -> DataFrame:
+def recommend(
+    fact: DataFrame,
+    today: date,
+    per_customer: int = 10,
+    min_orders: int = 3,
+    min_strength: float = 0.03,
+) -> DataFrame:
     """Each buyer's best products not yet bought, learned from purchases before ``today``.
 
     A product's score is its share of all purchases plus the strength of every rule that leads to
     it from something the customer has bought. Where no rule applies only popularity counts, so
     scoring the rules' targets and enough of the best sellers gives the exact top of the whole
     catalogue, without pairing every customer with every product.
+
+    It takes ``min_orders`` and ``min_strength`` for "who buys this also buys that" to count as a
+    rule rather than chance.
     """
     lines = materialize(
         fact.where(f"{COMPLETED} AND order_date < {literal(today)}")
@@ -38,7 +44,9 @@ def recommend(fact: DataFrame, today: date, per_customer: int = 10) -> DataFrame
         .dropna()
     )
     bought = materialize(lines.select("customer_id", "product_id").distinct())
-    rules, chart = run_together(fact.sparkSession, lambda: _rules(lines), lambda: _chart(bought))
+    rules, chart = run_together(
+        fact.sparkSession, lambda: _rules(lines, min_orders, min_strength), lambda: _chart(bought)
+    )
     by_rule = skew_join(bought, rules, "product_id").selectExpr(
         "customer_id", "partner AS product_id", "strength"
     )
@@ -64,7 +72,7 @@ def recommend(fact: DataFrame, today: date, per_customer: int = 10) -> DataFrame
     )
 
 
-def _rules(lines: DataFrame) -> DataFrame:
+def _rules(lines: DataFrame, min_orders: int, min_strength: float) -> DataFrame:
     """``product_id, partner, strength``: roughly the share of its orders that hold the partner."""
 
     def rule(source: str, target: str) -> str:
@@ -72,9 +80,9 @@ def _rules(lines: DataFrame) -> DataFrame:
         strength = f"rint(shared / (groups_{source} + {SHRINKAGE_ORDERS}) * {2**20}) / {2**20}"
         return record(product_id=f"item_{source}", partner=f"item_{target}", strength=strength)
 
-    pairs = overlapping_pairs(memberships(lines, "order_id", "product_id"), MIN_RULE_ORDERS)
+    pairs = overlapping_pairs(memberships(lines, "order_id", "product_id"), min_orders)
     both_ways = pairs.selectExpr(f"inline(array({rule('a', 'b')}, {rule('b', 'a')}))")
-    return materialize(both_ways.where(f"strength >= {MIN_RULE_STRENGTH}"))
+    return materialize(both_ways.where(f"strength >= {min_strength}"))
 
 
 def _chart(bought: DataFrame) -> DataFrame:

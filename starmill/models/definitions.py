@@ -118,7 +118,7 @@ DIMENSIONS = (
         "dim_customers",
         CUSTOMERS.key,
         (CUSTOMERS,),
-        Description("Every account's present details, even if it never ordered.", CUSTOMERS.meanings),
+        Description("Every account's present details, buyer or not.", CUSTOMERS.meanings),
     ),
     mart(
         "dim_products",
@@ -137,7 +137,7 @@ FULL_FACT = mart(
     "fact_sales",
     ORDER_ITEMS.key,
     (ORDERS, ORDER_ITEMS),
-    Description("One row per current item of a known order, rebuilt by every build.", _FACT_COLUMNS),
+    Description("One row per current item of a known order, rebuilt each time.", _FACT_COLUMNS),
 )
 INCREMENTAL_FACT = mart(
     "fact_sales_incremental",

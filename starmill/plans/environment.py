@@ -104,8 +104,8 @@ class Environment:
         """Publish what earlier builds stored, for a session whose catalog starts out empty."""
         self._claim_schemas()
         self._publish_views()
-        marts = self.project.models_in(MARTS)
-        in_parallel(self.spark, self._publish, [one for one in marts if self.table_of(one).exists()])
+        stored = [model for model in self.project.models_in(MARTS) if self.table_of(model).exists()]
+        in_parallel(self.spark, self._publish, stored)
 
     def _claim_schemas(self) -> None:
         schemas = [schema_name(self.target, layer) for layer in LAYERS]

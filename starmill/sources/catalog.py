@@ -41,7 +41,7 @@ class Description:
 
 
 def digest(text: str) -> str:
-    """Stands for a text in a catalog property, where Spark would hide anything that looks secret."""
+    """Stands for a text in a catalog property, where Spark hides whatever looks like a secret."""
     return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 

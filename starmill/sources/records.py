@@ -115,7 +115,7 @@ def with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         field = f"get(_fields, {position})"
         is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"') AND {field} != '"'"""
         inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-        return f"""CASE WHEN {field} NOT IN ('', '""') THEN IF({is_quoted}, {inside}, {field}) END"""
+        return f"""IF({field} IN ('', '""'), NULL, IF({is_quoted}, {inside}, {field}))"""
 
     values = [f"{value(position)} AS {column}" for position, column in enumerate(columns)]
     return records.selectExpr("*", fields).selectExpr("* EXCEPT (_fields)", *values)
@@ -134,7 +134,7 @@ def _read_fields(
 
 
 def _read_lines(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
-    """Each file has a scan of its own, which begins at its start. So its header has ``row_id`` 0."""
+    """A file has a scan of its own, which begins at its start. So its header has ``row_id`` 0."""
     _require_distinct(files)
     scans = [
         spark.read.text(without_globbing(file.path)).selectExpr(

@@ -71,7 +71,9 @@ class Warehouse:
     def history(self, dataset: Dataset) -> DataFrame:
         return self.raw(dataset).read()
 
-    def create_raw_tables(self, datasets: Sequence[Dataset] = DATASETS, reset: bool = False) -> None:
+    def create_raw_tables(
+        self, datasets: Sequence[Dataset] = DATASETS, reset: bool = False
+    ) -> None:
         """Create the raw tables and the log where they are missing; ``reset`` empties them all."""
         schemas = {dataset.raw_table: dataset.raw_schema for dataset in datasets}
         for name, schema in {**schemas, LOG_TABLE: LOG_SCHEMA}.items():

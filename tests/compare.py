@@ -62,7 +62,7 @@ def assert_scalable(rows: DataFrame) -> None:
 
 @contextmanager
 def scalable_steps_only() -> Iterator[None]:
-    """Also inspect what jobs store or collect on their way, of which a result's plan shows nothing."""
+    """Also inspect what jobs store or collect on their way, which a result's plan cannot show."""
 
     def guarded(action: Callable, rows_of_caller: Callable) -> Callable:
         def run(caller, *arguments, **options):

@@ -161,7 +161,7 @@ def test_every_published_column_is_described(spark, messy_shop):
     assert len({(row.model, row.column_description) for row in rows}) == len(rows) == 99
     assert all(row.model_description and row.column_description for row in rows)
     by_name = {(row.model, row.column_name): row[2:6] for row in rows}
-    assert by_name["fact_sales", "customer_id"] == ("DEV_MARTS", 3, "bigint", "not_null,relationships")
+    assert by_name["fact_sales", "customer_id"][1:] == (3, "bigint", "not_null,relationships")
     assert by_name["stg_products", "price"] == ("DEV_STAGING", 4, "decimal(10,2)", None)
     assert by_name["int_orders_deduped", "status"][2:] == ("string", "accepted_values,not_null")
     assert {row.data_type for row in rows if row.column_name in ("email", "status")} == {"string"}

@@ -57,7 +57,7 @@ EXPECTED = {
         version(1, "Ada", "Lind", "ada@example.com", "Norway", JANUARY, **D),
     ],
     "int_products_deduped": [version(10, "Lamp", "Decor", 5, **B)],
-    # January closed with orders 100 (10.00) and 101 (4.00). Then 101 reopened and 100 grew to 15.00.
+    # January closed with orders 100 (10.00) and 101 (4.00). Then 101 reopened; 100 grew to 15.00.
     "revenue_restatement": [(JANUARY, 2, 14, 1, 15, 1), (FEBRUARY, 1, 3, 1, 3, 0)],
     # With two buyers, the better one scores 1 + floor(5 * 1 / 2), and a tie leaves both at 1.
     "customer_rfm_scores": [(1, 365, 1, 15, 1, 1, 3), (2, 324, 1, 3, 3, 1, 1)],
