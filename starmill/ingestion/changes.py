@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from starmill.datasets import DATASETS, Dataset, Kind
-from starmill.functions.columns import listed, literal, record
+from starmill.datasets import Dataset, Kind
+from starmill.functions.columns import listed, named, record
 from starmill.functions.parsing import is_bad_value, parse
 from starmill.functions.text import text_form
 from starmill.operators.joins import skew_join
 from starmill.operators.key_ranges import narrowed_to
-from starmill.operators.sets import union_all
 from starmill.operators.versions import latest_versions
+from starmill.session import materialize
 from starmill.sources.landing import LandedFile
 from starmill.sources.records import read_by_position
 
@@ -51,13 +52,15 @@ def changed_records(records: DataFrame, history: DataFrame, dataset: Dataset) ->
     )
 
 
-def loadable_files(spark: SparkSession, files: Sequence[LandedFile]) -> list[LandedFile]:
-    """The dataset files without a bad value; the loader would reject each of the others whole."""
-
-    def bad_records(dataset: Dataset) -> DataFrame:
-        any_bad_value = " OR ".join(map(is_bad_value, dataset.typed_fields))
-        records = read_by_position(spark, files, dataset).where(any_bad_value)
-        return records.selectExpr("drop", f"{literal(dataset.file_name)} AS file_name")
-
-    rejected = set(map(tuple, union_all(map(bad_records, DATASETS)).distinct().collect()))
-    return [file for file in files if (file.drop, file.name) not in rejected]
+def loadable_records(
+    spark: SparkSession, files: Sequence[LandedFile], dataset: Dataset
+) -> DataFrame:
+    """The stored records of the dataset's files, but for those that a bad value would fail."""
+    is_bad, seen = " OR ".join(map(is_bad_value, dataset.typed_fields)), Observation()
+    records = (
+        read_by_position(spark, files, dataset)
+        .selectExpr("*", f"IF({is_bad}, drop, NULL) AS _rejected")
+        .observe(seen, *named(rejected="to_json(collect_set(_rejected))"))
+    )
+    stored = materialize(records.drop("_rejected"))
+    return stored.where(~stored["drop"].isin(json.loads(seen.get["rejected"])))

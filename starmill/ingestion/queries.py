@@ -16,12 +16,12 @@ from starmill.functions.columns import literal, named, null_cells
 from starmill.functions.money import or_zero
 from starmill.ingestion import loader
 from starmill.ingestion.audit import load_decisions
-from starmill.ingestion.changes import changed_records, loadable_files
+from starmill.ingestion.changes import changed_records, loadable_records
 from starmill.ingestion.inference import inspect_drops
 from starmill.ingestion.quarantine import QUARANTINE, quarantine_files
 from starmill.operators.sets import union_all
 from starmill.reports import Interrupted
-from starmill.session import in_parallel, materialize, scratch_folder, small_frame
+from starmill.session import in_parallel, scratch_folder, small_frame
 from starmill.sources.archive import drop_number, trial_drops, trial_files, with_drop_numbers
 from starmill.sources.extract import read_history, read_log
 from starmill.sources.fingerprint import fingerprints
@@ -95,10 +95,10 @@ def csv_inferred_scan(spark: SparkSession, extract: str) -> DataFrame:
 
 def detect_changes(spark: SparkSession, extract: str) -> DataFrame:
     """The records of each loadable file that are new or changed against the stored history."""
-    files = loadable_files(spark, trial_files(spark, extract))
+    files = trial_files(spark, extract)
 
     def changes(dataset: Dataset) -> DataFrame:
-        records = materialize(read_by_position(spark, files, dataset))
+        records = loadable_records(spark, files, dataset)
         return changed_records(records, read_history(spark, extract, dataset), dataset).selectExpr(
             "drop",
             f"{literal(dataset.name)} AS dataset",

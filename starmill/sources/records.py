@@ -21,7 +21,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.datasets import Dataset
-from starmill.functions.columns import listed, literal, named
+from starmill.functions.columns import listed, literal, named, record
 from starmill.operators.sets import union_all
 from starmill.session import materialize, small_frame
 from starmill.sources.filesystem import FileSystem, without_globbing
@@ -106,10 +106,13 @@ def read_numbered_lines(spark: SparkSession, files: Sequence[LandedFile]) -> Dat
 
 
 def with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the first fields of each ``line_text`` as these text ``columns``."""
+    """Add the first fields of each ``line_text`` as these text ``columns``.
+
+    Both steps are generators of one row, or a later filter would repeat them for every mention.
+    """
     fields = f"""IF(contains(line_text, '"'),
         regexp_extract_all(line_text || ',', {literal(_FIELD)}),
-        split(line_text, ',', {len(columns) + 1})) AS _fields"""
+        split(line_text, ',', {len(columns) + 1}))"""
 
     def value(position: int) -> str:
         field = f"get(_fields, {position})"
@@ -117,8 +120,9 @@ def with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
         return f"""IF({field} IN ('', '""'), NULL, IF({is_quoted}, {inside}, {field}))"""
 
-    values = [f"{value(position)} AS {column}" for position, column in enumerate(columns)]
-    return records.selectExpr("*", fields).selectExpr("* EXCEPT (_fields)", *values)
+    values = record(**{column: value(position) for position, column in enumerate(columns)})
+    split = records.selectExpr("*", f"explode(array({fields})) AS _fields")
+    return split.selectExpr("* EXCEPT (_fields)", f"inline(array({values}))")
 
 
 def first_record(spark: SparkSession, file: LandedFile) -> tuple[str | None, ...]:
