@@ -55,13 +55,21 @@ def per_text(
 
     def in_portions(*columns: pa.Array) -> pa.Array:
         parts = portions(pc.binary_length(columns[0]).to_numpy(), portion)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        results = [function(*(column[part] for column in columns)) for part in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # Otherwise a filter on the result would make Spark evaluate the function a second time.
     evaluated_once = F.arrow_udf(in_portions, returns).asNondeterministic()
     return evaluated_once(F.expr(WHOLE_TEXT), *more)
 
 
+def release_memory() -> None:
+    """Hand freed memory back, or a reused Python process would stay as large as it ever was."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size, together with any code of this package that it needs."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +17,11 @@ from starmill.llm.convnet import ByteConvNet
 from starmill.llm.documents import balanced_sample, per_text
 from starmill.operators.joins import having_keys
 from starmill.operators.sets import union_all
-from starmill.session import Scratch, small_frame
+from starmill.session import Scratch
 
 THRESHOLD = 0.7
 _CLASSES = (0, 1)
+_WEIGHTS = "name string, shape array<int>, weights array<float>"
 
 
 def fit_quality_model(
@@ -33,7 +35,8 @@ def fit_quality_model(
     """Learn from ``labels`` (``doc_id, quality``) which texts are good (1) and which are not (0).
 
     The network is fitted on a random sample of at most ``max_examples`` labels and ``max_bytes``
-    of text, half for each class. Its odds are then corrected to the classes' shares of all labels.
+    of text, half for each class. One task does that, and returns only the weights. The odds are
+    then corrected to the classes' shares of all labels.
 
     A label that is null, neither 0 nor 1, or without a document is ignored. A repeated label counts
     once, and contradicting ones both count. Without texts of both classes there is nothing to
@@ -50,23 +53,20 @@ def fit_quality_model(
             for value in _CLASSES
         )
         texts = scratch.store(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
-        sample = balanced_sample(texts, "quality", max_bytes, seed).toArrow()
-    bad, good = (
-        sorted(utf8_of(sample.filter(pc.field("quality") == value)["text"])) for value in _CLASSES
-    )
-    network = convnet.train(bad, good, steps, seed) if bad and good else ByteConvNet.untrained()
+        sample = balanced_sample(texts, "quality", max_bytes, seed).coalesce(1)
+        network = model_from_rows(sample.mapInArrow(partial(_train, steps, seed), _WEIGHTS))
     return network.shifted(_log_odds(good=totals.get(1, 0), bad=totals.get(0, 0)))
 
 
 def model_as_rows(spark: SparkSession, model: ByteConvNet) -> DataFrame:
     """A row for each array of weights, so that a model can be stored like any table."""
-    rows = [(name, one.shape, one.ravel()) for name, one in model._asdict().items()]
-    return small_frame(spark, rows, "name string, shape array<int>, weights array<float>")
+    return spark.createDataFrame(pa.table(_weights_of(model)), _WEIGHTS)
 
 
 def model_from_rows(rows: DataFrame) -> ByteConvNet:
+    """The reverse of ``model_as_rows``. No rows make an untrained model."""
     arrays = {row.name: np.float32(row.weights).reshape(row.shape) for row in rows.collect()}
-    return ByteConvNet(**arrays)
+    return ByteConvNet(**arrays) if arrays else ByteConvNet.untrained()
 
 
 def score_quality(documents: DataFrame, model: ByteConvNet) -> DataFrame:
@@ -83,6 +83,21 @@ def keep_good(documents: DataFrame, model: ByteConvNet, threshold: float = THRES
     return documents.where(_score(model) >= threshold)
 
 
+def _train(steps: int, seed: int, sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bad, good = by_class = [], []
+    for batch in sample:
+        for value, text in zip(batch["quality"].to_pylist(), utf8_of(batch["text"])):
+            by_class[value].append(text)
+    if bad and good:
+        yield _weights_of(convnet.train(sorted(bad), sorted(good), steps, seed))
+
+
+def _weights_of(model: ByteConvNet) -> pa.RecordBatch:
+    shapes = pa.array([array.shape for array in model], pa.list_(pa.int32()))
+    weights = [array.ravel() for array in model]
+    return pa.record_batch(dict(name=model._fields, shape=shapes, weights=weights))
+
+
 def _score(model: ByteConvNet):
     return per_text(lambda texts: pa.array(model.probabilities(utf8_of(texts)).round(6)), "double")
 

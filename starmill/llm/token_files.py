@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.columns import named
 from starmill.llm.arrays import offsets_of, portions
-from starmill.llm.documents import DOCUMENT_KEY, WHOLE_TEXT, share
+from starmill.llm.documents import DOCUMENT_KEY, WHOLE_TEXT, release_memory, share
 from starmill.llm.tokenizing import Encoder
 from starmill.operators.joins import broadcast_if_few
 from starmill.sources.filesystem import without_globbing
@@ -53,6 +53,7 @@ def write_tokens(
     """
     spark = documents.sparkSession
     shared = share(spark, encoder)
+    release_memory()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
@@ -67,6 +68,7 @@ def write_tokens(
                 yield pa.record_batch(
                     dict(doc_id=doc_id, shard=shard, offset=offsets[:-1], n_tokens=counts, ids=ids)
                 )
+        release_memory()
 
     order = "no_id", "doc_id", "text_hash"
     # Where a row came from is the last key of the ranges, so that they can cut through equal rows.
