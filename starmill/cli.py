@@ -127,6 +127,13 @@ def rollback(spark: SparkSession, args: Namespace) -> None:
     print("Rebuild each target with --full-refresh; a merge does not see removed rows.")
 
 
+def pack(spark: SparkSession, args: Namespace) -> None:
+    """Sort the folders of past loads into the key ranges of their tables."""
+    warehouse = _warehouse(spark, args)
+    maintenance.pack_raw_layer(warehouse)
+    warehouse.publish_raw()
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite one raw history without its redundant versions."""
     warehouse, dataset = _warehouse(spark, args), _DATASET_BY_NAME[args.dataset]
@@ -191,6 +198,7 @@ def make_parser() -> ArgumentParser:
         set_aside: stored,
         describe: (*stored, "--target"),
         rollback: ("run_ids", *stored),
+        pack: stored,
         compact: ("dataset", *stored),
         unused: stored,
         sample: (*stored, "--into", "--share"),

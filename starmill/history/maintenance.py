@@ -1,4 +1,4 @@
-"""The jobs that rewrite raw history: compaction, rollback and the quarantine of offending keys."""
+"""The jobs that rewrite raw history: packing, compaction, rollback and quarantine."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from starmill.datasets import (
 from starmill.functions.columns import listed, literal, named
 from starmill.history.timeline import load_order, without_repeats
 from starmill.operators.joins import skew_join
+from starmill.operators.merge import pack
 from starmill.operators.sets import union_all
 from starmill.operators.versions import latest_values, latest_versions
 from starmill.session import Scratch, in_parallel, materialize
@@ -42,6 +43,18 @@ FAULTS = {
 PARENTS = {ORDERS: (CUSTOMERS,), ORDER_ITEMS: (ORDERS, PRODUCTS)}
 
 
+def pack_raw_layer(warehouse: Warehouse) -> None:
+    """Fold the folders that loads have added into few, since each slows a scan. No row changes."""
+
+    def fold(table: Table) -> None:
+        if table is not warehouse.log:
+            pack(table, key=table.read().columns[0])
+        elif len(table.contents().folders) > 1:
+            table.replace(table.read().hint("rebalance"), table.notes())
+
+    in_parallel(warehouse.spark, fold, warehouse.raw_layer().values())
+
+
 def compact(table: Table, dataset: Dataset) -> None:
     """Rewrite a history without the versions that were never current or changed nothing.
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.columns import named
 
-# A range is the keys that differ only in this many last bits, so about a million of them.
-RANGE_BITS = 20
+# A range is the keys that differ only in this many last bits, so 131,072 of them at first.
+RANGE_BITS = 17
 # Ranges widen until there are no more than this. It bounds what the application has to hold.
 MAX_RANGES = 4096
 # About 70 MB in an executor's memory.

@@ -69,6 +69,13 @@ def rebuild(table: Table, rows: DataFrame, key: str, notes: dict | None = None)
     table.replace(_stage_ranges(table, rows, key, bits), {**(notes or {}), _RANGE_BITS: bits})
 
 
+def pack(table: Table, key: str) -> None:
+    """Sort the folders that appends have added into the table's key ranges, changing no row."""
+    contents = table.contents()
+    if contents and len(_first_keys(contents.folders)) < len(contents.folders):
+        merge(table, contents.read(table.spark, folders=()), key, notes=contents.notes)
+
+
 def _stage_ranges(table: Table, rows: DataFrame, key: str, bits: int) -> Contents:
     """Rebalancing gives a range as many tasks and files as its size calls for."""
     ranged = rows.selectExpr("*", f"{key} & {-1 << bits}L AS {_FIRST_KEY}")

@@ -8,17 +8,18 @@ from functools import cached_property
 
 from starmill.datasets import DATASETS, Dataset
 from starmill.models.definitions import INCREMENTAL, INCREMENTAL_FACT, LAYERS, MODELS, Model
-from starmill.quality.checks import Check
-from starmill.quality.suite import SUITE
+from starmill.quality.checks import Check, Measure
+from starmill.quality.suite import COMPLETED_REVENUE, MART_SIZES, SUITE
 
 
 @dataclass(frozen=True)
 class Project:
-    """The datasets to load, in that order, the models to build, and the checks to run on them."""
+    """The datasets to load, in that order, the models to build, and what to check and measure."""
 
     datasets: Sequence[Dataset] = ()
     models: Sequence[Model] = ()
     checks: Sequence[Check] = ()
+    measures: Sequence[Measure] = ()
 
     def __post_init__(self):
         earlier: set[str] = set()
@@ -41,6 +42,7 @@ class Project:
             tuple(dict.fromkeys([*self.datasets, *other.datasets])),
             (*self.models, *(model for model in other.models if model.name not in self.by_name)),
             tuple(dict.fromkeys([*self.checks, *other.checks])),
+            tuple(dict.fromkeys([*self.measures, *other.measures])),
         )
 
     @cached_property
@@ -52,4 +54,4 @@ class Project:
         return [model for model in self.models if model.layer == layer]
 
 
-SHOP = Project(DATASETS, tuple(MODELS.values()), SUITE)
+SHOP = Project(DATASETS, tuple(MODELS.values()), SUITE, (*MART_SIZES, COMPLETED_REVENUE))

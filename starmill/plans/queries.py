@@ -8,12 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.datasets import DATASETS, ORDER_ITEMS, ORDERS, RUN_ID
-from starmill.functions.columns import literal, named
-from starmill.functions.money import total
+from starmill.functions.columns import literal
 from starmill.history.maintenance import quarantine_offenders
 from starmill.ingestion.loader import ingest_folder
 from starmill.models.definitions import FULL_FACT, MARTS, MODELS, models_in
-from starmill.models.marts import COMPLETED
 from starmill.models.star import Star
 from starmill.operators.sets import union_all
 from starmill.plans import runs
@@ -27,7 +25,7 @@ from starmill.plans.inventory import (
 from starmill.plans.refunds import REFUNDS_MART, REFUNDS_PROJECT
 from starmill.plans.sampling import write_sample
 from starmill.quality.checks import WHOLE_ROW
-from starmill.quality.suite import SUITE
+from starmill.quality.suite import COMPLETED_REVENUE, MART_SIZES, SUITE
 from starmill.session import in_parallel, small_frame
 from starmill.sources.archive import drop_number, trial_drops
 from starmill.sources.warehouse import Warehouse
@@ -49,14 +47,14 @@ _MART_NAMES = [model.name for model in models_in(MARTS)]
 
 def refresh_warehouse(spark: SparkSession, extract: str, target: str = "dev") -> DataFrame:
     """Refresh once per drop, and report each run's outcome and the marts that it left."""
-    environment = Environment(Warehouse.trial(spark, extract), target)
-    rows = []
+    warehouse, rows = Warehouse.trial(spark, extract), []
     for folder in trial_drops(spark, extract):
-        report = runs.refresh(environment.warehouse, folder, target)
+        report = runs.refresh(warehouse, folder, target)
         after_build = [None] * (len(_MART_NAMES) + 3)
         if quality := report.quality:
-            violations = sum(quality.failures.values())
-            after_build = [*_measure_marts(environment), len(quality.failed), violations]
+            sizes = [int(quality.figures[size]) for size in MART_SIZES]
+            faults = len(quality.failed), sum(quality.failures.values())
+            after_build = [*sizes, quality.figures[COMPLETED_REVENUE], *faults]
         loaded = report.ingestion.rows_loaded
         rows.append((drop_number(folder), report.outcome, loaded, *after_build))
     return small_frame(
@@ -208,14 +206,3 @@ def _count_published(environment: Environment) -> dict[str, int]:
     if not built:
         return {}
     return dict(describe_models(environment, built).select("model", "row_count").collect())
-
-
-def _measure_marts(environment: Environment) -> tuple:
-    """The size of each mart, then the full fact's completed revenue."""
-    revenue = {FULL_FACT.name: f"IF({COMPLETED}, sales_amount, NULL)"}
-    rows = union_all(
-        environment.read(name).select(*named(model=literal(name), paid=revenue.get(name, "NULL")))
-        for name in _MART_NAMES
-    )
-    sizes = [f"count_if(model = {literal(name)})" for name in _MART_NAMES]
-    return tuple(rows.selectExpr(*sizes, total("paid")).first())

@@ -12,7 +12,7 @@ from starmill.models.definitions import INTERMEDIATE, LAYERS
 from starmill.models.star import Star
 from starmill.plans.environment import Environment
 from starmill.plans.project import SHOP, Project
-from starmill.quality.checks import Check, QualityReport, RowWise, run_checks
+from starmill.quality.checks import Check, Measure, QualityReport, RowWise, run_checks
 from starmill.quality.deliveries import DeliveryReport, validate_folder
 from starmill.reports import Report
 from starmill.sources.warehouse import Warehouse
@@ -108,11 +108,14 @@ def refresh(
         return RefreshReport(delivery, ingestion)
     environment = Environment(warehouse, target, project)
     environment.build()
-    return RefreshReport(delivery, ingestion, check_environment(environment))
+    quality = check_environment(environment, measures=project.measures)
+    return RefreshReport(delivery, ingestion, quality)
 
 
 def check_environment(
-    environment: Environment, checks: Sequence[Check] | None = None
+    environment: Environment,
+    checks: Sequence[Check] | None = None,
+    measures: Sequence[Measure] = (),
 ) -> QualityReport:
     """Run some checks, by default all of its project, on a built environment, changing nothing.
 
@@ -124,12 +127,13 @@ def check_environment(
 
     def read(name: str) -> DataFrame:
         model, readers = project.by_name[name], [check for check in checks if name in check.reads]
+        readers += [measure for measure in measures if measure.model == name]
         if model.layer != INTERMEDIATE or not all(isinstance(one, RowWise) for one in readers):
             return environment.read(name)
         offending = " OR ".join(f"({check.offending})" for check in readers)
         return model.rows(Star(environment.warehouse.history).focused_on(model.dataset, offending))
 
-    return run_checks(checks, read)
+    return run_checks(checks, read, measures)
 
 
 def gated_build(warehouse: Warehouse, target: str = "ci", project: Project = SHOP) -> GatedReport:

@@ -8,12 +8,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from decimal import Decimal
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.functions.columns import listed, literal, named, record, row_per_match
+from starmill.functions.money import as_money
 from starmill.operators.joins import skew_join
 from starmill.operators.sets import union_all
 from starmill.reports import Report
@@ -125,11 +127,21 @@ class Relationship(Check):
         return skew_join(rows.where(f"{self.column} IS NOT NULL"), parents, self.column, "anti")
 
 
+@dataclass(frozen=True)
+class Measure:
+    """A count or amount to report about a model. It is taken in the scan that the checks make."""
+
+    model: str
+    name: str
+    aggregate: str
+
+
 @dataclass(frozen=True)
 class QualityReport(Report):
     """The number of violations of every check that ran, including those that passed."""
 
     failures: dict[Check, int]
+    figures: dict[Measure, Decimal] = field(default_factory=dict, kw_only=True)
 
     @property
     def failed(self) -> list[Check]:
@@ -143,7 +155,10 @@ class QualityReport(Report):
         return f"{len(self.failed)} of {len(self.failures)} checks failed: {names}"
 
     def details(self) -> list[str]:
-        return [f"{check}: {count or 'no'} failures" for check, count in self.failures.items()]
+        return [
+            *(f"{check}: {count or 'no'} failures" for check, count in self.failures.items()),
+            *(f"{one.name} of {one.model}: {n.normalize():f}" for one, n in self.figures.items()),
+        ]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_frame(
@@ -153,24 +168,28 @@ class QualityReport(Report):
         )
 
 
-def run_checks(checks: Sequence[Check], read: ReadModel) -> QualityReport:
-    """Run all checks as one Spark query, in which a model's row checks share a single scan."""
-    if not checks:
+def run_checks(
+    checks: Sequence[Check], read: ReadModel, measures: Sequence[Measure] = ()
+) -> QualityReport:
+    """Run all checks as one query, in which a model's row checks and measures share a scan."""
+    if not checks and not measures:
         return QualityReport({})
-    read = cache(read)
-    parts = [
-        check.failures(read).selectExpr(f"{number} AS number", "failures")
-        for number, check in enumerate(checks)
-        if not isinstance(check, RowCheck)
-    ]
-    for model, row_checks in _row_checks_by_model(checks).items():
-        counts = listed(
-            record(number=str(checks.index(check)), failures=f"count_if({check.offending})")
-            for check in row_checks
-        )
-        parts.append(read(model).selectExpr(f"inline(array({counts}))"))
-    found = dict(union_all(parts).groupBy("number").sum("failures").collect())
-    return QualityReport({check: found.get(number, 0) for number, check in enumerate(checks)})
+    read, parts, in_one_scan = cache(read), [], defaultdict(list)
+    numbered = list(dict.fromkeys([*checks, *measures]))
+    for number, one in enumerate(numbered):
+        if isinstance(one, RowCheck | Measure):
+            value = one.aggregate if isinstance(one, Measure) else f"count_if({one.offending})"
+            in_one_scan[one.model].append(record(number=str(number), value=as_money(value)))
+        else:
+            parts.append(one.failures(read).selectExpr(f"{number} AS number", "failures AS value"))
+    for model, values in in_one_scan.items():
+        parts.append(read(model).selectExpr(f"inline(array({listed(values)}))"))
+    totals = union_all(parts).groupBy("number").sum("value").collect()
+    found = {numbered[number]: total for number, total in totals}
+    return QualityReport(
+        {check: int(found.get(check, 0)) for check in checks},
+        figures={measure: found[measure] for measure in measures},
+    )
 
 
 def offending_rows(checks: Iterable[RowCheck], read: ReadModel) -> DataFrame:

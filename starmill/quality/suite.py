@@ -1,13 +1,16 @@
-"""The 31 checks that a built environment has to pass."""
+"""The 31 checks that a built environment has to pass, and the figures that a refresh reports."""
 
 from __future__ import annotations
 
 from starmill.datasets import ORDER_STATUSES
-from starmill.functions.money import LINE_AMOUNT
+from starmill.functions.money import LINE_AMOUNT, total
+from starmill.models.definitions import MARTS, models_in
+from starmill.models.marts import COMPLETED
 from starmill.quality.checks import (
     WHOLE_ROW,
     AcceptedValues,
     Check,
+    Measure,
     Relationship,
     RowCheck,
     Unique,
@@ -52,3 +55,6 @@ SUITE = (
     SALES_AMOUNT,
     *_fact_checks("fact_sales_incremental"),
 )
+
+MART_SIZES = tuple(Measure(model.name, "rows", "count(*)") for model in models_in(MARTS))
+COMPLETED_REVENUE = Measure("fact_sales", "completed revenue", total(where=COMPLETED))

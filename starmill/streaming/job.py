@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill.datasets import LINEAGE, Dataset
 from starmill.functions.columns import literal
-from starmill.session import configured, in_parallel
+from starmill.operators.merge import pack
+from starmill.session import Scratch, configured, in_parallel
 from starmill.sources.table import Table
 
 # State grows with the number of keys, so it is kept on disk and not on the heap.
@@ -106,15 +107,22 @@ class HistoryJob(StreamJob):
     def history(self, dataset: Dataset) -> DataFrame:
         return self.table(dataset.raw_table).read()
 
+    def tidy(self) -> None:
+        """Also pack the batches of each history into its key ranges."""
+        for dataset in self.datasets:
+            pack(self.table(dataset.raw_table), dataset.key)
+        super().tidy()
+
     def _record(self, batch: DataFrame, batch_id: int, dataset: Dataset) -> DataFrame:
         """Append a batch's rows together with its number, so that a replay stores nothing."""
         table = self.table(dataset.raw_table)
-        if table.notes().get("batch", -1) < batch_id:
-            own_rows = batch.where(f"dataset = {literal(dataset.name)}")
-            in_order = own_rows.select(*dataset.columns, *LINEAGE).sortWithinPartitions(dataset.key)
-            table.append(in_order, {"batch": batch_id})
-        contents = table.contents()
-        return contents.read(self.spark, contents.folders[-1:])
+        own_rows = batch.where(f"dataset = {literal(dataset.name)}")
+        in_order = own_rows.select(*dataset.columns, *LINEAGE).sortWithinPartitions(dataset.key)
+        if table.notes().get("batch", -1) >= batch_id:
+            return Scratch(self.spark).store(in_order)
+        staged = table.stage(in_order)
+        table.append(staged, {**table.notes(), "batch": batch_id})
+        return staged.read(self.spark)
 
 
 def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:

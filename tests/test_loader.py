@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from starmill.datasets import CUSTOMERS, LOG_SCHEMA, ORDER_ITEMS, ORDERS, PRODUCTS
-from starmill.history.maintenance import compact, failed_runs, roll_back
+from starmill.history.maintenance import compact, failed_runs, pack_raw_layer, roll_back
 from starmill.ingestion import loader
 from starmill.ingestion.changes import changed_records
 from starmill.ingestion.lineage import utc_now
@@ -165,6 +165,24 @@ def test_a_rolled_back_file_can_load_again(warehouse, tmp_path):
     assert ingest_folder(warehouse, folder).rows_loaded == 1
 
 
+def test_packing_changes_no_row_and_leaves_packed_ranges_alone(spark, warehouse, tmp_path):
+    table, far = warehouse.raw(ORDERS), 2**40
+    for name, lines in {"a": ["1,1", f"{far},1", ",1"], "b": ["1,2"]}.items():
+        ingest_folder(warehouse, write_drop(tmp_path / name, orders=lines))
+    rows, entries = table.read().collect(), warehouse.log.read().collect()
+    pack_raw_layer(warehouse)
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(warehouse.log.read(), entries)
+    ranges = set(table.contents().folders)
+    assert len(ranges) == 3 and len(warehouse.log.contents().folders) == 1
+
+    ingest_folder(warehouse, write_drop(tmp_path / "c", orders=["1,2", f"{far},2"]))
+    pack_raw_layer(warehouse)
+    warehouse.publish_raw()
+    assert len(ranges - set(table.contents().folders)) == 1
+    assert spark.table("raw.raw_orders").count() == 5
+
+
 def test_compaction_keeps_returns_and_spelling_and_is_idempotent(spark, warehouse):
     statuses = ["new", "new", "New", None, None, "new"]
     rows = [version(1, None, None, status, hour=hour) for hour, status in enumerate(statuses)]

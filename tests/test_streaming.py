@@ -56,8 +56,9 @@ def test_a_repeated_batch_is_not_stored_twice(spark, deliver, tmp_path):
     orders, items = [version(7, 1, None, "new")], [version(1, 7, 1, 2, PRICE)] * 2
     with pytest.raises(StreamingQueryException):
         deliver(failing_after_its_work(sales.LiveSales), orders, items)
-    assert deliver(sales.LiveSales).count() == 1
     job = sales.LiveSales(spark, str(tmp_path / "job"))
+    job.tidy()
+    assert deliver(sales.LiveSales).count() == 1
     assert_same_rows(job.history(ORDERS), orders)
     assert_same_rows(job.history(ORDER_ITEMS), items)
 
