@@ -13,14 +13,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.columns import listed, named
 from starmill.llm.arrays import WHITE_SPACE, Words, alphabet
 from starmill.llm.documents import lot, per_text, spare_name, with_fields, with_lookup
 from starmill.operators.joins import broadcast_if_few, skew_join
-from starmill.operators.ordering import Ordering
+from starmill.operators.ordering import RANGE_BLOCK, Ordering, with_range_blocks
 from starmill.session import Scratch, materialize
 
 # Running totals along a ranking are formed in this many blocks per source, however large it is.
@@ -52,15 +52,17 @@ class Recipe:
         if not weights or min(*weights, self.total_share, self.max_copies, self.length_bias) < 0:
             raise ValueError("A recipe needs weights, and none of its numbers can be negative.")
 
-    @property
-    def weight(self) -> Column:
-        """The weight of ``source``, in a frame with one row for each."""
+    def weighted(self, sources: DataFrame) -> DataFrame:
+        """Add the ``weight`` to a frame with one row for each ``source``."""
         if isinstance(self.weights, Mapping):
             source = F.col("source")
             cases = (F.when(source.eqNullSafe(name), w) for name, w in self.weights.items())
-            return F.coalesce(*cases, F.lit(0.0))
-        turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(self.weights)}"
-        return F.expr(f"double(array({listed(map(str, self.weights))})[{turn}])")
+            return sources.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
+        numbered = Ordering([], "source NULLS LAST", RANGE_BLOCK).with_running_sums(
+            with_range_blocks(sources, F.asc_nulls_last("source")), turn="1"
+        )
+        weight = f"array({listed(map(str, self.weights))})[int((turn - 1) % {len(self.weights)})]"
+        return numbered.selectExpr(*sources.columns, f"double({weight}) AS weight")
 
     def appeal(self, size: str) -> str:
         return f"pow({size}, {self.length_bias}D)"
@@ -119,13 +121,14 @@ def _source_plans(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """For each source its target and whole copies, the scale of its probabilities and its cut."""
     with Scratch(rows.sparkSession) as scratch:
         rows = scratch.store(rows)
-        by_size = rows.groupBy("source", "size").agg(*named(words="sum(size)"))
-        targets = scratch.store(_targets(by_size, recipe))
+        by_size = scratch.store(rows.groupBy("source", "size").agg(*named(words="sum(size)")))
+        sizes = by_size.groupBy("source").agg(*named(source_size="sum(words)"))
+        targets = _targets(scratch.store(recipe.weighted(sizes)), recipe)
         # Choose the scale so that the expected words of the sample are the rest of the target.
         classes = skew_join(by_size, targets, "source", nulls_match=True).selectExpr(
             "*", "words AS cap", f"words * {recipe.appeal('size')} AS weight"
         )
-        levels = classes.selectExpr("*", _level("rest", "PARTITION BY source"))
+        levels = classes.selectExpr("*", _level())
         sources = scratch.store(
             levels.groupBy(*targets.columns).agg(*named(scale="greatest(max(level), 0)"))
         )
@@ -145,29 +148,33 @@ def _source_plans(rows: DataFrame, recipe: Recipe) -> DataFrame:
         return materialize(skew_join(sources, cuts, "source", "left", nulls_match=True))
 
 
-def _targets(by_size: DataFrame, recipe: Recipe) -> DataFrame:
-    """The windows here are over one row per source."""
-    total = f"{recipe.total_share}D * sum(source_size) OVER ()"
-    target = "least(weight * greatest(max(level) OVER (), 0), cap) AS target"
+def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Share the words by weight, and again without the sources that are full, until none fills."""
+    cap, per_weight = f"{recipe.max_copies} * source_size", 0.0
+    while True:
+        is_full = f"weight * {per_weight!r}D >= {cap}"
+        left = f"{recipe.total_share}D * sum(source_size) - sum(IF({is_full}, {cap}, 0))"
+        (raised,) = sources.selectExpr(f"try_divide({left}, sum(IF({is_full}, 0, weight)))").first()
+        if raised is None or raised <= per_weight:
+            break
+        per_weight = raised
+    target = f"least(weight * {per_weight!r}D, {cap}) AS target"
     return (
-        by_size.groupBy("source")
-        .agg(*named(source_size="sum(words)", cap=f"{recipe.max_copies} * sum(words)"))
-        .withColumn("weight", recipe.weight)
-        .selectExpr("*", _level(total))
-        .selectExpr("source", "source_size", target)
+        sources.selectExpr("source", "source_size", target)
         .selectExpr("*", "int(ifnull(try_divide(target, source_size), 0)) AS whole_copies")
         .selectExpr("*", "target - whole_copies * source_size AS rest")
     )
 
 
-def _level(total: str, partition: str = "") -> str:
-    """A ``level`` for each row; at the highest, ``least(weight * level, cap)`` sums to ``total``.
+def _level() -> str:
+    """A ``level`` per size; at a source's highest, ``least(weight * level, cap)`` sums to ``rest``.
 
-    Rows reach their caps in the order of ``cap / weight``. A row's level is the one that would hold
-    if exactly the rows before it had, and any wrong guess of that kind gives too low a level.
+    Sizes reach their caps in the order of ``cap / weight``. A size's level is the one that would
+    hold if exactly those before it had, and any wrong guess of that kind gives too low a level.
+    The window is bounded by the number of words in the longest text.
     """
-    order = f"{partition} ORDER BY try_divide(cap, weight) NULLS LAST"
+    order = "PARTITION BY source ORDER BY try_divide(cap, weight) NULLS LAST"
     capped = f"sum(cap) OVER ({order} ROWS UNBOUNDED PRECEDING) - cap"
     before = f"sum(weight) OVER ({order} ROWS UNBOUNDED PRECEDING) - weight"
     free = f"sum(weight) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    return f"IF(weight > 0, try_divide({total} - ({capped}), {free} - ({before})), NULL) AS level"
+    return f"IF(weight > 0, try_divide(rest - ({capped}), {free} - ({before})), NULL) AS level"

@@ -35,6 +35,15 @@ def test_targets_stop_at_the_cap_and_the_excess_is_shared_again(spark):
     assert {row.source: row.source_size for row in planned} == sizes
 
 
+def test_weights_take_turns_over_more_sources_than_one_task_holds(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("starmill.operators.joins.MAX_BROADCAST_ROWS", 0)
+    rows = [(n, "four words of text", f"host{n:04}" if n < 599 else None) for n in range(600)]
+    planned = plan_mix(documents(spark, rows, SCHEMA)).collect()
+    # Three sources share 18 words. The first stops at 8, and the others split 10 by 1 to 2.
+    expected = {n: [8, 10 / 3, 20 / 3][n % 3] for n in range(600)}
+    assert {row.doc_id: row.target for row in planned} == pytest.approx(expected)
+
+
 def test_each_sample_is_the_start_of_the_pareto_ranking(corpus, as_if_large):
     planned = plan_mix(corpus).selectExpr("*", f"{lot(0)} AS drawn").collect()
     sampled_sources = 0

@@ -77,7 +77,14 @@ def test_odd_rows_come_back_from_the_files_in_order(spark, library_ids, as_if_la
     assert queries.stored_token_digests(corpus.limit(0)).collect() == []
 
 
-def test_files_have_stripes_indexes_and_bloom_filters(spark, tmp_path, library_ids):
+def rows_scanned(spark, store: str, condition: str) -> int:
+    lookup = spark.read.orc(f"{store}/documents").where(condition)
+    lookup.collect()
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_files_have_stripes_indexes_and_bloom_filters(spark, configure, tmp_path, library_ids):
     texts = [prose(n, 40) for n in range(500)]
     corpus, store = documents(spark, [(2 * n, texts[n % 500]) for n in range(9000)]), str(tmp_path)
     encoder = Encoder.from_file(tokenizer_path(), 2, by_piece=True)
@@ -97,5 +104,11 @@ def test_files_have_stripes_indexes_and_bloom_filters(spark, tmp_path, library_i
     lookup = read_tokens(spark, store).where("doc_id = 10002")
     assert [row.ids for row in lookup.collect()] == [library_ids(texts[1])]
     assert "EqualTo(doc_id,10002)" in plan_of(lookup)
+    assert 0 < rows_scanned(spark, store, "doc_id = 10002") <= 1000
+    assert rows_scanned(spark, store, "doc_id = 10003") == 0, "only the Bloom filter can tell"
+
+    configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1"})
+    readers = read_tokens(spark, store).selectExpr("spark_partition_id()").distinct()
+    assert readers.count() == sum(file.nstripes for file in files)
     with pytest.raises(AnalysisException, match="already exists"):
         write_tokens(corpus, encoder, store)
