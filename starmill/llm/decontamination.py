@@ -28,7 +28,7 @@ from starmill.llm.arrays import (
     utf8_of,
     window_hashes,
 )
-from starmill.llm.documents import WORD_PATTERN, per_text, share, spare_name, with_fields
+from starmill.llm.documents import per_text, share, spare_name, with_fields
 from starmill.session import Scratch
 
 WINDOW = 10
@@ -36,6 +36,8 @@ MAX_BROADCAST_BYTES = 128 << 20
 # Stands in for a removed passage. It is a word, so the words around it cannot form a new window.
 ELLIPSIS = "\N{HORIZONTAL ELLIPSIS}"
 
+# A run of digits, lower-case letters and non-ASCII characters.
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _ALPHABET = alphabet(NOT_ALPHANUMERIC)
 # What a window takes in the index besides its text and item: hash, offsets and filter slots.
 _BYTES_PER_WINDOW = 56
@@ -85,7 +87,7 @@ def decontaminate(
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each distinct ``window, item_id``, where a window's words are joined by single spaces."""
     folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0).alias("words")
+    words = F.regexp_extract_all(folded, F.lit(_WORD), 0).alias("words")
     return (
         benchmark.select("item_id", words)
         .where("size(words) > 0")

@@ -26,9 +26,6 @@ PORTION_BYTES = 256 << 10
 
 WHOLE_TEXT = "make_valid_utf8(ifnull(text, ''))"
 
-# A run of digits, lower-case letters and non-ASCII characters.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 # Tells documents apart even where ids are null or repeated. It sorts by id, with null ids last.
 DOCUMENT_KEY = "struct(doc_id IS NULL AS no_id, doc_id, xxhash64(text) AS text_hash)"
 

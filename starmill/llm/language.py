@@ -26,8 +26,8 @@ from starmill.llm.arrays import (
     offsets_of,
     ranges,
     span_hashes,
+    string_hashes,
     structs_of,
-    utf8_of,
 )
 from starmill.llm.documents import balanced_sample, per_text, share, with_fields
 from starmill.session import materialize
@@ -56,9 +56,7 @@ class Lexicon:
 
     @classmethod
     def of(cls, counts: pa.Table, languages: list[str]) -> Lexicon:
-        encoded = utf8_of(counts["feature"])
-        bounds = offsets_of([len(feature) for feature in encoded])
-        hashes = span_hashes(np.frombuffer(b"".join(encoded), np.uint8), bounds[:-1], bounds[1:])
+        hashes = string_hashes(counts["feature"].combine_chunks())
         language = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
         occurrences = counts["n"].to_numpy()
         totals = np.bincount(language, occurrences)
