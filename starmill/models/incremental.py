@@ -17,11 +17,11 @@ from starmill.functions.columns import literal, named
 from starmill.models.marts import FACT_COLUMNS, INCREMENTAL_COLUMNS, sales_lines
 from starmill.models.star import Star
 from starmill.operators.joins import skew_join
-from starmill.operators.key_ranges import KeyRanges, narrowed_to
+from starmill.operators.key_ranges import narrowed_to
 from starmill.operators.merge import merge, rebuild
 from starmill.operators.sets import copies_on_each_side
 from starmill.operators.versions import latest_values, newest_load
-from starmill.session import Scratch
+from starmill.session import Scratch, materialize, run_together
 from starmill.sources.table import Table
 from starmill.sources.watermarks import watermark_note, watermark_of
 
@@ -32,26 +32,31 @@ def newer_than(rows: DataFrame, watermark: datetime | None) -> DataFrame:
     return rows.where(_exceeds(INGESTED_AT, watermark))
 
 
-def items_of_orders(history: DataFrame, orders: KeyRanges) -> DataFrame:
-    """The current values of at least the items that have ever been part of these orders."""
-    ever_part = orders.narrow(history).select(LINE_KEY)
-    return latest_values(narrowed_to(history, ever_part), ORDER_ITEMS)
+def affected_items(history: DataFrame, new_items: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The current values of at least the items that got a version, or whose order may have."""
+    of_new_orders = narrowed_to(history, new_orders.select(ORDERS.key))
+    item_ids = new_items.select(LINE_KEY).union(of_new_orders.select(LINE_KEY))
+    return latest_values(narrowed_to(history, item_ids), ORDER_ITEMS)
 
 
 def changed_lines(star: Star, watermark: datetime | None) -> DataFrame:
     """The sales lines whose item or order was loaded strictly after ``watermark``.
 
     The optimizer cannot push that condition below the join, since it looks at both sides. So the
-    orders that got a version or an item are found first, among the files loaded since. Every other
-    scan is then limited to the key ranges of those orders or of their items.
+    keys that can be involved are found first, among the files loaded since, and every other scan
+    is limited to their ranges.
     """
     if watermark is None:
         return star.lines
     items, orders = star.history(ORDER_ITEMS), star.history(ORDERS)
     new_items, new_orders = newer_than(items, watermark), newer_than(orders, watermark)
-    touched = KeyRanges.of(new_orders.select(ORDERS.key).union(new_items.select(ORDERS.key)))
-    current_orders = latest_values(touched.narrow(orders), ORDERS)
-    return newer_than(sales_lines(items_of_orders(items, touched), current_orders), watermark)
+    order_ids = new_orders.select(ORDERS.key).union(new_items.select(ORDERS.key))
+    current_items, current_orders = run_together(
+        items.sparkSession,
+        lambda: affected_items(items, new_items, new_orders),
+        lambda: latest_values(narrowed_to(orders, order_ids), ORDERS),
+    )
+    return newer_than(sales_lines(current_items, current_orders), watermark)
 
 
 def observing_newest(lines: DataFrame) -> tuple[DataFrame, Callable[[], datetime | None]]:
@@ -98,8 +103,9 @@ def pending_changes(target: DataFrame, star: Star) -> DataFrame:
     watermark = newest_load([target])
     new_item = _exceeds("item_loaded_at", watermark)
     new_order = _exceeds("order_loaded_at", watermark)
-    known = target.selectExpr(LINE_KEY, "true AS _known")
-    return skew_join(changed_lines(star, watermark), known, LINE_KEY, "left").selectExpr(
+    lines = materialize(changed_lines(star, watermark))
+    known = narrowed_to(target, lines.select(LINE_KEY)).selectExpr(LINE_KEY, "true AS _known")
+    return skew_join(lines, known, LINE_KEY, "left").selectExpr(
         *INCREMENTAL_COLUMNS,
         f"CAST({literal(watermark) if watermark else 'NULL'} AS TIMESTAMP_NTZ) AS watermark",
         f"IF({new_item}, IF({new_order}, 'both', 'item'), 'order') AS changed_side",

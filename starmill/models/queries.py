@@ -14,11 +14,11 @@ from starmill.functions.money import total
 from starmill.models import incremental, views
 from starmill.models.marts import COMPLETED
 from starmill.models.star import Star
-from starmill.operators.joins import skew_join
-from starmill.operators.merge import merge
+from starmill.operators.key_ranges import narrowed_to
+from starmill.operators.merge import merge, rebuild
 from starmill.operators.sets import union_all
 from starmill.reports import Interrupted
-from starmill.session import materialize
+from starmill.session import materialize, run_together
 from starmill.sources.extract import read_history
 from starmill.sources.table import Table
 from starmill.sources.warehouse import stored, trial_table
@@ -153,11 +153,16 @@ def merge_upsert(spark: SparkSession, extract: str, batch_start: datetime = MID_
     """Upsert the customers loaded since ``batch_start`` into the dimension built before it."""
     star = Star.of_extract(spark, extract)
     earlier = star.before(batch_start).dim_customers.selectExpr("*", "'kept' AS merge_action")
-    target = trial_table(spark, "dim_customers").replace(earlier)
-    known = target.read().selectExpr(CUSTOMERS.key, "true AS _known")
-    batch = skew_join(star.since(batch_start).dim_customers, known, CUSTOMERS.key, "left")
+    target = trial_table(spark, "dim_customers")
+    _, batch = run_together(
+        spark,
+        lambda: rebuild(target, materialize(earlier), CUSTOMERS.key),
+        lambda: materialize(star.since(batch_start).dim_customers),
+    )
+    matches = narrowed_to(target.read(), batch.select(CUSTOMERS.key))
+    marked = batch.join(matches.selectExpr(CUSTOMERS.key, "true AS _known"), CUSTOMERS.key, "left")
     action = "IF(_known, 'updated', 'inserted') AS merge_action"
-    merge(target, materialize(batch.selectExpr(*CUSTOMERS.columns, action)), CUSTOMERS.key)
+    merge(target, materialize(marked.selectExpr(*CUSTOMERS.columns, action)), CUSTOMERS.key)
     return target.read()
 
 

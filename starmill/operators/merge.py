@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +12,9 @@ from starmill.operators.joins import skew_join
 from starmill.operators.key_ranges import KeyRanges
 from starmill.sources.table import Contents, Table, schema_of
 
-# A partition is named after the first key of its range. That of the null key has no number.
-_FIRST_KEY = "_first_key"
-_PARTITION = re.compile(rf"/{_FIRST_KEY}=(?:(-?\d+)|\w+)$")
-_RANGE_BITS = "range_bits"
+# The partition ``_range17=5`` has the keys that give 5 without their last 17 bits. That of the null
+# key has no number.
+_PARTITION = re.compile(r"/_range(?P<bits>\d+)=(?:(?P<number>-?\d+)|\w+)$")
 
 
 def upserted(
@@ -51,7 +50,7 @@ def merge(
     outgoing = rows.select(key)
     if also_remove is not None:
         outgoing = outgoing.union(also_remove.select(key))
-    changed = touched = KeyRanges.of(outgoing, _range_bits(stored, first_keys.values()))
+    changed = touched = KeyRanges.of(outgoing, _range_bits(first_keys))
     # Rows that were stored in some other way are sorted into partitions by their first merge.
     if loose := [folder for folder in stored.folders if folder not in first_keys]:
         touched = KeyRanges.of(outgoing.union(stored.read(spark, loose).select(key)), changed.bits)
@@ -60,13 +59,13 @@ def merge(
     staged = _stage_ranges(table, merged, key, touched.bits)
     if before_commit:
         before_commit()
-    table.exchange(base, old, staged, {**(notes or {}), _RANGE_BITS: touched.bits})
+    table.exchange(base, old, staged, notes)
 
 
 def rebuild(table: Table, rows: DataFrame, key: str, notes: dict | None = None) -> None:
     """Make ``rows``, which is read twice, the whole content, partitioned for later merges."""
     bits = KeyRanges.of(rows.select(key)).bits
-    table.replace(_stage_ranges(table, rows, key, bits), {**(notes or {}), _RANGE_BITS: bits})
+    table.replace(_stage_ranges(table, rows, key, bits), notes)
 
 
 def pack(table: Table, key: str) -> None:
@@ -78,20 +77,22 @@ def pack(table: Table, key: str) -> None:
 
 def _stage_ranges(table: Table, rows: DataFrame, key: str, bits: int) -> Contents:
     """Rebalancing gives a range as many tasks and files as its size calls for."""
-    ranged = rows.selectExpr("*", f"{key} & {-1 << bits}L AS {_FIRST_KEY}")
-    in_order = ranged.hint("rebalance", _FIRST_KEY).sortWithinPartitions(_FIRST_KEY, key)
-    return table.stage_partitions(in_order, _FIRST_KEY)
+    number = f"_range{bits}"
+    ranged = rows.selectExpr("*", f"shiftright(bigint({key}), {bits}) AS {number}")
+    in_order = ranged.hint("rebalance", number).sortWithinPartitions(number, key)
+    return table.stage_partitions(in_order, number)
 
 
 def _first_keys(folders: Iterable[str]) -> dict[str, int | None]:
-    found = {folder: _PARTITION.search(folder) for folder in folders}
-    return {folder: match[1] and int(match[1]) for folder, match in found.items() if match}
+    """Where the range of each folder begins, if it is a partition."""
+    found = filter(None, map(_PARTITION.search, folders))
+    return {one.string: one["number"] and int(one["number"]) << int(one["bits"]) for one in found}
 
 
-def _range_bits(stored: Contents, first_keys: Iterable[int | None]) -> int:
+def _range_bits(first_keys: Mapping[str, int | None]) -> int:
     """Ranges widen as a table grows. They nest, so an older partition lies within a newer range."""
-    bits = stored.notes.get(_RANGE_BITS, key_ranges.RANGE_BITS)
-    firsts = [first for first in first_keys if first is not None]
+    widths = (int(_PARTITION.search(folder)["bits"]) for folder in first_keys)
+    bits, firsts = max(widths, default=key_ranges.RANGE_BITS), set(first_keys.values()) - {None}
     while len({first >> bits for first in firsts}) > key_ranges.MAX_RANGES:
         bits += 1
     return bits

@@ -108,6 +108,8 @@ class Environment:
         in_parallel(self.spark, self._publish, stored)
 
     def _claim_schemas(self) -> None:
+        """The shared one comes first, so that a warehouse that is refused has taken nothing."""
+        self.warehouse.claim_schema(RAW_SCHEMA)
         schemas = [schema_name(self.target, layer) for layer in LAYERS]
         in_parallel(self.spark, self.warehouse.claim_schema, schemas)
 

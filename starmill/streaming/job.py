@@ -121,7 +121,7 @@ class HistoryJob(StreamJob):
         if table.notes().get("batch", -1) >= batch_id:
             return Scratch(self.spark).store(in_order)
         staged = table.stage(in_order)
-        table.append(staged, {**table.notes(), "batch": batch_id})
+        table.append(staged, {"batch": batch_id})
         return staged.read(self.spark)
 
 

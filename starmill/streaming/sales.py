@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from starmill.datasets import ORDER_ITEMS, ORDERS, Dataset
 from starmill.functions.columns import named
 from starmill.functions.money import total
-from starmill.models.incremental import LINE_KEY, items_of_orders
+from starmill.models.incremental import LINE_KEY, affected_items
 from starmill.models.marts import FACT_COLUMNS, sales_lines
 from starmill.operators.joins import skew_join
-from starmill.operators.key_ranges import KeyRanges, narrowed_to
+from starmill.operators.key_ranges import narrowed_to
 from starmill.operators.merge import merge
 from starmill.operators.sets import union_all
 from starmill.operators.versions import latest_values
@@ -27,9 +27,9 @@ class LiveSales(HistoryJob):
     datasets = (ORDERS, ORDER_ITEMS)
 
     def update(self, arrived: dict[Dataset, DataFrame], batch_id: int) -> None:
-        touched = KeyRanges.of(union_all(rows.select(ORDERS.key) for rows in arrived.values()))
+        affected = affected_items(self.history(ORDER_ITEMS), arrived[ORDER_ITEMS], arrived[ORDERS])
         with Scratch(self.spark) as scratch:
-            items = scratch.store(items_of_orders(self.history(ORDER_ITEMS), touched))
+            items = scratch.store(affected)
             versions = narrowed_to(self.history(ORDERS), items.select(ORDERS.key))
             lines = sales_lines(items, latest_values(versions, ORDERS)).selectExpr(*FACT_COLUMNS)
             self.exchange_lines(items.select(LINE_KEY), scratch.store(lines), batch_id)

@@ -92,7 +92,8 @@ def test_a_warehouse_takes_no_schema_that_is_in_other_use(spark, warehouse, tmp_
     spark.sql("CREATE VIEW used_raw.raw_orders AS SELECT 1 AS one")
     for latecomer in (early_trial, Warehouse(spark, other), Warehouse(spark, other, "used_")):
         with pytest.raises(NameTaken):
-            latecomer.publish_raw()
+            Environment(latecomer).build()
+    assert not spark.catalog.databaseExists("dev_marts")
 
 
 def test_a_release_is_blocked_until_the_offending_keys_are_set_aside(spark, warehouse, tmp_path):

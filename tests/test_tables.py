@@ -95,7 +95,7 @@ def test_merge_updates_inserts_and_deletes(spark, table):
     gone = frame(spark, (-1, None), (None, None))
     merge(table, frame(spark), "id", also_remove=gone, nulls_match=True, notes={"batch": 7})
     assert_same_rows(table.read(), [(2, None), (3, "c")])
-    assert table.notes()["batch"] == 7
+    assert table.notes() == {"batch": 7}
 
 
 def test_a_stopped_merge_leaves_the_old_rows(spark, table):
@@ -115,7 +115,7 @@ def test_a_merge_neither_reads_nor_rewrites_untouched_ranges(
     monkeypatch.setattr(key_ranges, "MAX_BROADCAST_KEYS", broadcast_limit)
     old = [(key, "old") for key in (None, -5, 0, RANGE, 7 * RANGE, 7 * RANGE + 1)]
     merge(table, frame(spark, *old), "id")
-    [touched] = [folder for folder in table.contents().folders if folder.endswith(f"={7 * RANGE}")]
+    [touched] = [folder for folder in table.contents().folders if folder.endswith("=7")]
     untouched = set(table.contents().folders) - {touched}
     saved = {file: file.read_bytes() for one in untouched for file in local(one).glob("part-*")}
     for file in saved:
@@ -137,8 +137,9 @@ def test_ranges_widen_when_keys_are_scattered(spark, table, monkeypatch):
     scattered = [(n * RANGE, "new") for n in range(2, 30)]
     merge(table, frame(spark, *scattered), "id")
     assert len(table.contents().folders) == 4
+    table.append(frame(spark, (-1, "appended")))
     merge(table, frame(spark, (RANGE, "newest")), "id")
-    assert_same_rows(table.read(), [(0, "old"), (RANGE, "newest"), *scattered])
+    assert_same_rows(table.read(), [(-1, "appended"), (0, "old"), (RANGE, "newest"), *scattered])
 
 
 def test_a_published_table_follows_rebuilds_even_with_new_columns(spark, table):
