@@ -7,7 +7,6 @@ import random
 import re
 import textwrap
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
