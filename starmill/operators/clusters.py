@@ -35,12 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             passes.append(scratch.store(_choose_leaders(batched, seed=len(passes))))
             if count < EDGES_PER_BATCH:
                 break
-            ends = _relabel(edges, passes[-1], "a", "b").where("a != b")
+            ends = relabeled(edges, passes[-1], "a", "b").where("a != b")
             between = ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
             edges = scratch.store(between, edges)
         components = passes.pop()
         for leaders in reversed(passes):
-            components = _relabel(leaders, components, "component")
+            components = relabeled(leaders, components, "component")
         return materialize(components)
 
 
@@ -59,12 +59,12 @@ def communities(edges: DataFrame, resolution: float = 1) -> DataFrame:
         modularity, total_weight = _modularity(arcs, resolution)
         while total_weight:
             merged = connected_components(_best_neighbours(arcs, resolution / total_weight))
-            between = _relabel(arcs, merged, "node", "other").groupBy("node", "other")
+            between = relabeled(arcs, merged, "node", "other").groupBy("node", "other")
             arcs = scratch.store(between.agg(*named(weight="sum(weight)")), arcs)
             before, (modularity, _) = modularity, _modularity(arcs, resolution)
             if modularity <= before:
                 break
-            labels = scratch.store(_relabel(labels, merged, "community"), labels)
+            labels = scratch.store(relabeled(labels, merged, "community"), labels)
         return materialize(labels)
 
 
@@ -94,7 +94,7 @@ def _best_neighbours(arcs: DataFrame, by_chance: float) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+def relabeled(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` by their components; a node without one stays."""
     for column in columns:
         renamed = components.selectExpr(f"node AS {column}", "component AS _new")
