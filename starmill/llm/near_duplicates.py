@@ -10,7 +10,8 @@ hash function gives them. Documents with equal sets become one node first. Then:
 3. A comparison estimates the similarity from the sketch of the union of both sets. If that is
    plausible, the exact Jaccard similarity of the full sets decides.
 4. Where a list is still not in one piece, an exact prefix filter on its members' full sets names
-   the few pairs that could join the pieces (Xiao et al., 2008), and they are compared likewise.
+   the pairs that could join the pieces (Xiao et al., 2008), and they are compared likewise, until
+   none is left whose ends are still apart.
 
 No list is capped and no link is taken on an estimate. The sketches miss a link with a probability
 of at most ``MISS_PROBABILITY``, and never if both sets together fit into one sketch.
@@ -41,8 +42,9 @@ from starmill.llm.arrays import (
     window_hashes,
 )
 from starmill.llm.documents import DOCUMENT_KEY, per_text, spare_name, with_texts
-from starmill.operators.clusters import connected_components
+from starmill.operators.clusters import connected_components, relabeled
 from starmill.operators.joins import skew_join
+from starmill.operators.sets import union_all
 from starmill.session import Scratch, materialize
 
 MISS_PROBABILITY = 1e-10
@@ -51,6 +53,8 @@ _ALPHABET = alphabet(WHITE_SPACE)
 _SUMMARY = "fingerprint binary, size bigint, sketch array<bigint>"
 _FULL_SET = "values array<bigint>, parity array<bigint>"
 _PARITY_WORDS = 8
+_ALIKE = ("value", "size", "remaining")
+_ALLOWANCE_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -184,9 +188,8 @@ def _links(
         .groupBy("node")
         .agg(*named(anchor="first(anchor)"))
     )
-    members = scratch.store(sets.drop("leaders").join(unsettled, "node"))
-    pairs = skew_join(_bridges(scratch, members, similarity), sketches.drop("leaders"), "a")
-    bridges = _verified(pairs, members, similarity)
+    members = scratch.store(sets.drop("leaders").join(unsettled, "node"), sets)
+    bridges = _bridges(scratch, members, similarity)
     return anchors.selectExpr("node AS a", "explode(linked) AS b").unionByName(bridges)
 
 
@@ -209,16 +212,37 @@ def _overlaps(scratch: Scratch, nodes: DataFrame, similarity: Similarity) -> Dat
 
 
 def _bridges(scratch: Scratch, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair ``a, b`` of nodes with different anchors that their full sets may link.
+    """Pairs ``a, b`` of anchors that connect the same pieces as all links between them would.
+
+    One link is enough to join two pieces, however many they have. So while there are more candidate
+    pairs than postings, only a random share of them is tried. Those whose pieces have been joined
+    then fall away, and a larger share of the rest is tried. The last pass tries all that remain.
+    """
+    may_meet_smaller = similarity.reached_by("remaining", "size", "remaining")
+    postings = scratch.store(_rarest_first(members, may_meet_smaller).drop("commonness"))
+    sketches = members.selectExpr("node AS a", f"{similarity.sketch('values')} AS sketch")
+    allowance, found = postings.count() + 1, []
+    while True:
+        searches = _searches(scratch, postings, similarity)
+        shares = searches.selectExpr("ifnull(sum(count), 0)").first()[0] // allowance + 1
+        pairs = skew_join(_candidates(searches, postings, shares, similarity), sketches, "a")
+        links = _verified(pairs, members, similarity).selectExpr("pieces[0] AS a", "pieces[1] AS b")
+        if shares == 1:
+            return union_all([*found, links])
+        found.append(scratch.store(links, searches))
+        joined = connected_components(found[-1])
+        postings = scratch.store(relabeled(postings, joined, "anchor"), postings)
+        allowance *= _ALLOWANCE_GROWTH
+
+
+def _searches(scratch: Scratch, postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node that has to look for partners, with every class of ``count`` that may hold one.
 
     If some value is the rarest that two sets share, they share no more than either has
     ``remaining`` from there on. So a set meets those at least as large only through its first few
     values. In each list, only members outside its largest piece look for partners. They look among
     classes of members that are alike, so that a crowd of near misses is dismissed all at once.
-    And two sets differ in at least as many values as their parity bits do (Sandes et al., 2020).
     """
-    may_meet_smaller = similarity.reached_by("remaining", "size", "remaining")
-    postings = scratch.store(_rarest_first(members, may_meet_smaller).drop("commonness"))
     pieces = postings.groupBy("value", "anchor").count().groupBy("value")
     largest = pieces.agg(*named(largest="max(struct(count, anchor)).anchor"))
     # Stored, because Spark could not split a hot list in two joins on it that share a stage.
@@ -227,16 +251,28 @@ def _bridges(scratch: Scratch, members: DataFrame, similarity: Similarity) -> Da
         .where("anchor != largest")
         .selectExpr("value", "struct(node, anchor, size, remaining, parity) AS own")
     )
+    classes = skew_join(strays, postings.groupBy(*_ALIKE).count(), "value")
+    may_link = similarity.reached_by("least(remaining, own.remaining)", "size", "own.size")
+    return scratch.store(classes.where(may_link), strays)
+
 
-    alike = "value", "size", "remaining"
-    classes = skew_join(strays, postings.select(*alike).distinct(), "value").where(
-        similarity.reached_by("least(remaining, own.remaining)", "size", "own.size")
+def _candidates(
+    searches: DataFrame, postings: DataFrame, shares: int, similarity: Similarity
+) -> DataFrame:
+    """The pairs ``a, b`` from two ``pieces`` that meet when nodes are dealt into ``shares``.
+
+    Two sets differ in at least as many values as their parity bits do (Sandes et al., 2020).
+    """
+    met = skew_join(
+        searches.selectExpr("*", f"pmod(xxhash64(own.node), {shares}) AS share"),
+        postings.selectExpr("*", f"pmod(xxhash64(node), {shares}) AS share"),
+        [*_ALIKE, "share"],
     )
     unequal = " + ".join(f"bit_count(parity[{n}] ^ own.parity[{n}])" for n in range(_PARITY_WORDS))
     is_close = similarity.reached_by(f"(size + own.size - ({unequal})) DIV 2", "size", "own.size")
-    pairs = skew_join(classes, postings, alike).where(f"anchor != own.anchor AND {is_close}")
     ends = "least(node, own.node) AS a", "greatest(node, own.node) AS b"
-    return pairs.selectExpr(*ends).distinct()
+    pieces = "sort_array(array(anchor, own.anchor)) AS pieces"
+    return met.where(f"anchor != own.anchor AND {is_close}").selectExpr(*ends, pieces).distinct()
 
 
 def _rarest_first(nodes: DataFrame, worthwhile: str) -> DataFrame:

@@ -55,7 +55,22 @@ def test_groups_near_the_threshold_agree_with_brute_force(spark, similarity):
     assert_same_rows(found, brute_force(rows, similarity))
 
 
-def test_a_crowd_of_near_copies_costs_about_as_many_comparisons(spark, monkeypatch):
+def one_crowd() -> list[str]:
+    return list(variants(random.Random(9), invented_words(1, 100), 800, 7))
+
+
+def two_crowds_that_touch() -> list[str]:
+    one = invented_words(2, 200)
+    other = one[:185] + invented_words(3, 15)
+    draw, texts = random.Random(9), []
+    for words in (one, other) * 600:
+        at = draw.randrange(len(words))
+        texts.append(" ".join([*words[:at], f"w{draw.random()}", *words[at + 1 :]]))
+    return texts
+
+
+@pytest.mark.parametrize("texts", [one_crowd, two_crowds_that_touch])
+def test_a_crowd_of_near_copies_costs_about_as_many_comparisons(spark, monkeypatch, texts):
     compared, verified = [], near_duplicates._verified
 
     def counting(pairs, *rest):
@@ -63,7 +78,7 @@ def test_a_crowd_of_near_copies_costs_about_as_many_comparisons(spark, monkeypat
         return verified(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
-    rows = list(enumerate(variants(random.Random(9), invented_words(1, 100), 800, 7)))
+    rows = list(enumerate(texts()))
     found = duplicate_groups(documents(spark, rows), Similarity(3, 0.85))
     assert_same_rows(found, brute_force(rows, Similarity(3, 0.85)))
     assert sum(compared) < 12 * len(rows)
