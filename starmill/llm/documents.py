@@ -24,6 +24,10 @@ from starmill.sources.filesystem import without_globbing
 # How much text a task works on at once. Its temporary arrays then stay within the CPU's caches.
 PORTION_BYTES = 256 << 10
 
+# How much Spark hands to Python at once, and the setting for that.
+BATCH_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WHOLE_TEXT = "make_valid_utf8(ifnull(text, ''))"
 
 # Tells documents apart even where ids are null or repeated. It sorts by id, with null ids last.
@@ -56,11 +60,23 @@ def per_text(
         release_memory()
         return pa.concat_arrays(results)
 
+    prefer_small_batches()
     # Otherwise a filter on the result would make Spark evaluate the function a second time.
     evaluated_once = F.arrow_udf(in_portions, returns).asNondeterministic()
     return evaluated_once(F.expr(WHOLE_TEXT), *more)
 
 
+def prefer_small_batches() -> None:
+    """Bound the session's Arrow batches, unless its owner has.
+
+    A task holds several copies of a batch outside the heap, and texts fill Spark's default of
+    64 MB. The setting stays, as it has to hold whenever a result is finally computed.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back, or a reused Python process would stay as large as it ever was."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

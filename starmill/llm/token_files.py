@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from starmill.functions.columns import named
 from starmill.llm.arrays import offsets_of, portions
-from starmill.llm.documents import DOCUMENT_KEY, WHOLE_TEXT, release_memory, share
+from starmill.llm.documents import (
+    DOCUMENT_KEY,
+    WHOLE_TEXT,
+    prefer_small_batches,
+    release_memory,
+    share,
+)
 from starmill.llm.tokenizing import Encoder
 from starmill.operators.joins import broadcast_if_few
 from starmill.sources.filesystem import without_globbing
@@ -53,6 +59,7 @@ def write_tokens(
     """
     spark = documents.sparkSession
     shared = share(spark, encoder)
+    prefer_small_batches()
     release_memory()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +119,7 @@ def ids_crc32(ids: Column | str) -> Column:
         bounds = pairwise(lists.offsets.to_pylist())
         return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
 
+    prefer_small_batches()
     return F.arrow_udf(checksums, "bigint")(ids)
 
 

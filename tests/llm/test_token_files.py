@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from starmill.llm import queries, tokenizing
+from starmill.llm.documents import BATCH_BYTES, prefer_small_batches
 from starmill.llm.token_files import read_tokens, write_tokens
 from starmill.llm.tokenizing import Encoder
 from tests.compare import assert_same_rows
@@ -77,6 +78,16 @@ def test_odd_rows_come_back_from_the_files_in_order(spark, library_ids, as_if_la
     assert queries.stored_token_digests(corpus.limit(0)).collect() == []
 
 
+def test_python_gets_texts_in_batches_of_a_bounded_size(spark):
+    def batch_sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    prefer_small_batches()
+    texts = spark.range(0, 200, numPartitions=1).selectExpr("repeat(string(id % 10), 100000)")
+    sizes = [size for (size,) in texts.mapInArrow(batch_sizes, "size bigint").collect()]
+    assert len(sizes) > 5 and max(sizes) < 1.1 * BATCH_BYTES
+
+
 def rows_scanned(spark, store: str, condition: str) -> int:
     lookup = spark.read.orc(f"{store}/documents").where(condition)
     lookup.collect()
