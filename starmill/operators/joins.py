@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.columns import listed
+from starmill.session import SKEW_SETTINGS, prefer
 
 # About 50 MB in an executor's memory, for rows of a few numbers.
 MAX_BROADCAST_ROWS = 500_000
@@ -29,7 +30,9 @@ def skew_join(
     partitioning, so both conditions hold. A side that Spark finds to be small is still broadcast.
 
     The side that may repeat a key belongs on the left. Its key columns are the ones returned.
+    A session without its own bar for splitting a partition gets that of ``SKEW_SETTINGS``.
     """
+    prefer(left.sparkSession, SKEW_SETTINGS)
     keys = [on] if isinstance(on, str) else list(on)
     twins = [f"_right_{key}" for key in keys]
     equals = "<=>" if nulls_match else "="

@@ -26,13 +26,18 @@ Result = TypeVar("Result")
 MAX_PARALLEL_JOBS = 8
 RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# When a partition of a join is split. Spark's own bar is five times the median and 256 MB.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    **SKEW_SETTINGS,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -44,6 +49,16 @@ def create_session(app_name: str = "starmill", settings: dict | None = None) ->
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def prefer(spark: SparkSession, settings: dict) -> None:
+    """Adopt those ``settings`` for which the session's owner has chosen no value.
+
+    They stay, as they have to hold whenever a lazy result is finally computed.
+    """
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Hold a setting for the length of a block, unless the session's owner has chosen a value."""

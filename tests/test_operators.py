@@ -18,7 +18,7 @@ from starmill.operators import key_ranges
 from starmill.operators.joins import as_of_join, skew_join
 from starmill.operators.ordering import Ordering, exact_median
 from starmill.query_index import ready_made_queries
-from starmill.session import small_frame
+from starmill.session import SKEW_SETTINGS, small_frame
 from starmill.sources.records import text_schema
 from tests.builders import at, history, version, write_extract
 from tests.compare import assert_matches_plain_sql, assert_same_rows
@@ -51,6 +51,13 @@ def test_skew_join_matches_keys_of_different_widths(spark):
     assert skew_join(narrow, wide, "id").count() == 1
 
 
+def test_skew_join_lowers_the_bar_for_splitting_unless_the_session_has_its_own(spark):
+    session, (factor, threshold) = spark.newSession(), SKEW_SETTINGS
+    session.conf.set(factor, "7")
+    skew_join(session.range(1), session.range(1), "id")
+    assert (session.conf.get(factor), session.conf.get(threshold)) == ("7", "64m")
+
+
 def test_narrowing_keeps_every_wanted_key_without_shuffling_the_table(spark, as_if_large, capsys):
     wanted = [None, -(2**63), -1, 63, 64, 2**63 - 1]
     keys = small_frame(spark, [[key] for key in wanted], "id bigint")
