@@ -18,6 +18,7 @@ from starmill.functions.columns import named
 from starmill.llm.arrays import portions
 from starmill.operators.joins import skew_join
 from starmill.operators.key_ranges import MAX_BROADCAST_KEYS
+from starmill.session import prefer
 from starmill.sources.extract import table_path
 from starmill.sources.filesystem import without_globbing
 
@@ -69,12 +70,9 @@ def per_text(
 def prefer_small_batches() -> None:
     """Bound the session's Arrow batches, unless its owner has.
 
-    A task holds several copies of a batch outside the heap, and texts fill Spark's default of
-    64 MB. The setting stays, as it has to hold whenever a result is finally computed.
+    A task holds several copies of a batch outside the heap, and texts fill Spark's 64 MB.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+    prefer(SparkSession.active(), {BATCH_SETTING: BATCH_BYTES})
 
 
 def release_memory() -> None:
