@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.documents import per_text
-from starmill.llm.key_formats import from_base64, is_login, private_key_kind, web_token_parts
+from starmill.llm.key_formats import (
+    encrypted_key_kind,
+    from_base64,
+    is_login,
+    private_key_kind,
+    web_token_parts,
+)
 
 PLAIN_KINDS = ("assign", "access", "hex")
 
@@ -28,10 +34,14 @@ _MIN_ASSIGNED_CHARACTERS = 12
 _MAX_NESTED_ENCODINGS = 2
 # A line break, also as it is escaped inside JSON and source code.
 _BREAK = r"(?:\s|\\[rn])"
+_KEY_LABEL = "(?:[A-Z0-9]+ )?PRIVATE KEY(?: BLOCK)?"
+# A header never has two hyphens in a row, so a failed match stops before the next key begins.
+_HEADER_LINE = rf"{_BREAK}*[A-Za-z]+(?:-[A-Za-z]+)?: (?:-?[^-\r\n\\])*(?:[\r\n]|\\[rn])"
 _ARMOURED_KEY = (
-    rf"-----BEGIN (?:[A-Z0-9]+ )?PRIVATE KEY-----((?:[A-Za-z0-9+/=]|{_BREAK})+)"
-    r"-----END (?:[A-Z0-9]+ )?PRIVATE KEY-----"
+    rf"-----BEGIN {_KEY_LABEL}-----((?:{_HEADER_LINE})*)((?:[A-Za-z0-9+/=]|{_BREAK})+)"
+    rf"-----END {_KEY_LABEL}-----"
 )
+_FINAL_CHECKSUM = r"=[A-Za-z0-9+/]{4}$"
 _FINDINGS = "array<struct<kind: string, start: int, end: int, confirmed: boolean>>"
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "confirmed": pa.bool_()}
@@ -83,10 +93,15 @@ def _assignment(match: re.Match) -> Iterator[_Span]:
 
 
 def _armoured(match: re.Match) -> Iterator[_Span]:
-    if kind := private_key_kind(from_base64(re.sub(_BREAK, "", match[1]))):
+    if kind := _key_file_kind(*match.groups()):
         yield _Span(kind, *match.span())
 
 
+def _key_file_kind(headers: str, body: str) -> str | None:
+    data = from_base64(re.sub(_FINAL_CHECKSUM, "", re.sub(_BREAK, "", body)))
+    return private_key_kind(data) or encrypted_key_kind(headers, data)
+
+
 def _base64_lines(match: re.Match) -> Iterator[_Span]:
     """A key wrapped over the lines, the last of which may be prose; or else one on each line."""
     lines = [
@@ -124,8 +139,9 @@ def _decoded(data: bytes) -> str | None:
     for _ in range(_MAX_NESTED_ENCODINGS):
         if (kind := private_key_kind(data)) or not data.isascii():
             return kind
-        armoured = re.search(_ARMOURED_KEY, data.decode())
-        data = from_base64(re.sub(_BREAK, "", armoured[1] if armoured else data.decode()))
+        if armoured := re.search(_ARMOURED_KEY, data.decode()):
+            return _key_file_kind(*armoured.groups())
+        data = from_base64(re.sub(_BREAK, "", data.decode()))
     return private_key_kind(data)
 
 

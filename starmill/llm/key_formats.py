@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 
 # The ASN.1 tags that occur in key encodings (ITU-T X.690).
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -37,6 +38,17 @@ _SIGNATURE_BYTES = {
     "EdDSA": (64, 114),
 }
 
+# OpenPGP (RFC 9580): the packet type of a secret key, how many public numbers the algorithms RSA,
+# Elgamal and DSA have, the algorithms that name a curve, and the public sizes of the others.
+_SECRET_KEY_PACKET = 5
+_PUBLIC_NUMBERS = {1: 2, 2: 2, 3: 2, 16: 3, 17: 4}
+_ON_NAMED_CURVE = (18, 19, 22)
+_PUBLIC_BYTES = {25: 32, 26: 56, 27: 32, 28: 57}
+
+# The block sizes of the ciphers that the header of an encrypted key file can name (RFC 1423).
+_BLOCK_BYTES = {"AES": 16, "ARIA": 16, "CAMELLIA": 16, "DES": 8, "IDEA": 8, "SEED": 16}
+_MIN_ENCRYPTED_BYTES = 48
+
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 _URL_SAFE = str.maketrans("-_", "+/")
 
@@ -52,7 +64,7 @@ def from_base64(text: str) -> bytes:
 
 def private_key_kind(data: bytes) -> str | None:
     """What kind of private key ``data`` is from its first byte to its last, if any."""
-    for recognise in (_der_key, _openssh_key, _json_web_key):
+    for recognise in (_der_key, _openssh_key, _openpgp_key, _json_web_key):
         try:
             if kind := recognise(data):
                 return f"{kind}_private_key"
@@ -61,6 +73,14 @@ def private_key_kind(data: bytes) -> str | None:
     return None
 
 
+def encrypted_key_kind(headers: str, data: bytes) -> str | None:
+    """The kind of a key file whose start vector and ``data`` fit the cipher in its ``headers``."""
+    named = re.search(r"DEK-Info: ([A-Z]+)(?:-[A-Z0-9]+)?-CBC,([0-9A-Fa-f]+)", headers)
+    block = _BLOCK_BYTES.get(named[1]) if named else None
+    fits = block and len(named[2]) == 2 * block and len(data) % block == 0
+    return "encrypted_private_key" if fits and len(data) >= _MIN_ENCRYPTED_BYTES else None
+
+
 def web_token_parts(parts: list[str]) -> int:
     """How many of the leading dot-separated parts form a token: 3 signed, 5 encrypted, or 0."""
     header = _json_object(from_base64(parts[0]))
@@ -111,7 +131,7 @@ def _der_key(data: bytes) -> str | None:
     tags, fields = zip(*_der_elements(_der_content(data, _SEQUENCE)))
     if tags == (_SEQUENCE, _OCTETS):
         is_encrypted = _algorithm_id(fields[0]).startswith(_ENCRYPTION_SCHEMES)
-        return "encrypted" if is_encrypted and len(fields[1]) >= 48 else None
+        return "encrypted" if is_encrypted and len(fields[1]) >= _MIN_ENCRYPTED_BYTES else None
     if tags[:3] != (_INTEGER, _SEQUENCE, _OCTETS):
         return _bare_der_key(data)
     algorithm = _KEY_ALGORITHMS.get(_algorithm_id(fields[1]))
@@ -167,6 +187,55 @@ def _ssh_strings(data: bytes, count: int) -> tuple[list[bytes], bytes]:
     return strings, data
 
 
+def _openpgp_key(data: bytes) -> str | None:
+    """Packets of which the first is a secret key: a whole public key, and more after it."""
+    (kind, body), *_ = _openpgp_packets(data)
+    version, _, _, _, _, algorithm = body[:6]
+    if kind != _SECRET_KEY_PACKET or version not in (4, 5, 6):
+        return None
+    # The later versions put the size of the public key before it.
+    material = body[6 if version == 4 else 10 :]
+    if algorithm in _PUBLIC_NUMBERS:
+        secret = _after_numbers(material, _PUBLIC_NUMBERS[algorithm])
+    elif algorithm in _ON_NAMED_CURVE:
+        secret = _after_numbers(material[1 + int.from_bytes(material[:1]) :], 1)
+    else:
+        secret = material[_PUBLIC_BYTES.get(algorithm, len(material)) :]
+    return "openpgp" if secret else None
+
+
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The types and bodies of the packets, in the old or new form, that fill ``data`` exactly."""
+    packets, at = [], 0
+    while at < len(data):
+        header, first = data[at : at + 2]
+        if header < 0x80:
+            raise ValueError("A packet does not start with a header.")
+        if header < 0xC0:
+            kind, start = header >> 2 & 0x0F, at + 1 + (1 << (header & 3))
+            size = int.from_bytes(data[at + 1 : start])
+        else:
+            kind, start = header & 0x3F, at + (2 if first < 192 else 3 if first < 255 else 6)
+            least = first if first < 192 else 192 + 256 * (first - 192) if first < 255 else 0
+            size = least + int.from_bytes(data[at + 2 : start])
+        at = start + size
+        if at > len(data):
+            raise ValueError("A packet is longer than what holds it.")
+        packets.append((kind, data[start:at]))
+    return packets
+
+
+def _after_numbers(data: bytes, count: int) -> bytes:
+    """What follows ``count`` integers, each of which comes after its length in bits."""
+    for _ in range(count):
+        bits = int.from_bytes(data[:2])
+        end = 2 + (bits + 7) // 8
+        if not bits or int.from_bytes(data[2:end]).bit_length() != bits:
+            raise ValueError("A number is not as long as it says.")
+        data = data[end:]
+    return data
+
+
 def _json_web_key(data: bytes) -> str | None:
     key = _json_object(data)
     private = key.get("k" if key.get("kty") == "oct" else "d")

@@ -52,8 +52,32 @@ def b64(data: bytes) -> str:
     return base64.b64encode(data).decode()
 
 
-def armoured(key: bytes) -> str:
-    return f"-----BEGIN PRIVATE KEY-----\n{textwrap.fill(b64(key), 64)}\n-----END PRIVATE KEY-----"
+def armoured(key: bytes, label: str = "PRIVATE KEY", headers: str = "", end: str = "") -> str:
+    body = f"{headers}{textwrap.fill(b64(key), 64)}\n{end}"
+    return f"-----BEGIN {label}-----\n{body}-----END {label}-----"
+
+
+def protected_key(cipher: str, vector_bytes: int, size: int) -> str:
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{'A7' * vector_bytes}\n\n"
+    return armoured(noise(size), "RSA PRIVATE KEY", headers)
+
+
+def pgp_numbers(*numbers: int) -> bytes:
+    sized = ((number.bit_length(), number) for number in numbers)
+    return b"".join(bits.to_bytes(2) + number.to_bytes((bits + 7) // 8) for bits, number in sized)
+
+
+def pgp_key(header: int, algorithm: int, public: bytes, secret=37, version=4) -> bytes:
+    body = bytes([version, 0, 0, 0, 1, algorithm]) + public + noise(secret)
+    if header < 0xC0:
+        size = len(body).to_bytes(2)
+    else:
+        size = bytes([len(body)]) if len(body) < 192 else (len(body) - 192 + 0xC000).to_bytes(2)
+    return bytes([header]) + size + body + b"\xb4\x03Ann"
+
+
+def pgp_block(key: bytes) -> str:
+    return armoured(key, "PGP PRIVATE KEY BLOCK", "Comment: made-up, no use\n\n", "=Ab+9\n")
 
 
 def web_token(header: dict, *parts: bytes) -> str:
@@ -64,6 +88,8 @@ def web_token(header: dict, *parts: bytes) -> str:
 EDWARDS_KEY = wrapped_key("2b6570", der(4, noise(32)))
 SIGNED = web_token({"alg": "HS256"}, b'{"sub": 1}', noise(32))
 WEB_KEY = json.dumps({"kty": "OKP", "d": b64(noise(32))}).encode()
+PGP_RSA = pgp_numbers(2**2047 + 1, 65537)
+PGP_KEY = pgp_key(0xC5, 22, b"\x09" + noise(9) + pgp_numbers(2**262 + 1))
 STRUCTURES = [
     ("rsa_private_key", armoured(rsa_key())),
     (
@@ -77,6 +103,12 @@ STRUCTURES = [
     ("ed25519_private_key", EDWARDS_KEY.hex().upper()),
     ("ed25519_private_key", EDWARDS_KEY.hex(":")),
     ("openssh_private_key", armoured(openssh_key())),
+    ("openpgp_private_key", pgp_block(PGP_KEY)),
+    ("openpgp_private_key", pgp_block(pgp_key(0x95, 1, PGP_RSA)).replace("\n", "\r\n")),
+    ("openpgp_private_key", b64(pgp_block(pgp_key(0xC5, 1, PGP_RSA)).encode())),
+    ("openpgp_private_key", b64(pgp_key(0xC5, 27, (32).to_bytes(4) + noise(32), version=6))),
+    ("encrypted_private_key", protected_key("AES-128-CBC", 16, 1200)),
+    ("encrypted_private_key", protected_key("DES-EDE3-CBC", 8, 616).replace("\n", "\\n")),
     ("jwk_private_key", b64(WEB_KEY)),
     ("signed_token", SIGNED),
     ("encrypted_token", web_token({"alg": "dir", "enc": "A128GCM"}, b"", *map(noise, (12, 9, 16)))),
@@ -86,6 +118,13 @@ LOOKALIKES = [
     armoured(rsa_key()[:-1]),
     armoured(openssh_key(check=b"else")),
     armoured(b"your key goes here"),
+    pgp_block(PGP_KEY[:-1]),
+    pgp_block(pgp_key(0x99, 1, PGP_RSA)),
+    pgp_block(pgp_key(0x95, 1, PGP_RSA, secret=0)),
+    pgp_block(pgp_key(0x95, 1, b"\x07" + PGP_RSA[1:])),
+    protected_key("AES-128-CBC", 16, 1208),
+    protected_key("AES-128-CBC", 8, 1200),
+    "-----BEGIN PRIVATE KEY-----\nComment: " * 20_000 + armoured(b"no key"),
     b64(wrapped_key("2b6570", der(4, noise(31)))),
     b64(der(0x30, *integers(2**521 - 1, 65537))),
     b64(noise(300)),
@@ -107,7 +146,7 @@ def test_structures_are_reported_and_lookalikes_are_not(spark):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.sampled_from([rsa_key(), EDWARDS_KEY, openssh_key(), WEB_KEY]), st.data())
+@given(st.sampled_from([rsa_key(), EDWARDS_KEY, openssh_key(), PGP_KEY, WEB_KEY]), st.data())
 def test_damaged_keys_never_break_the_parsers(key, data):
     at = data.draw(st.integers(0, 40))
     inserted, removed = data.draw(st.binary(max_size=3)), data.draw(st.integers(0, 900))
