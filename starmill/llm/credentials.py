@@ -129,6 +129,11 @@ def _web_token(match: re.Match) -> Iterator[_Span]:
         yield _Span(kind, match.start(), match.start() + len(".".join(parts[:count])))
 
 
+def _web_key(match: re.Match) -> Iterator[_Span]:
+    if '"kty"' in match[0] and (kind := private_key_kind(match[0].encode())):
+        yield _Span(kind, *match.span())
+
+
 def _login(match: re.Match) -> Iterator[_Span]:
     if is_login(from_base64(match[1])):
         yield _Span("basic_login", *match.span(1))
@@ -157,6 +162,7 @@ _DETECTORS = {
     rf"[\w+/-]{{60,}}(?:{_BREAK}+[\w+/-]{{60,}})*(?:{_BREAK}+[A-Za-z0-9+/]+)?=*": _base64_lines,
     r"[0-9A-Fa-f]{2}(?::?[0-9A-Fa-f]{2}){38,}": _hex_digits,
     r"\be[wy][\w-]{14,}[\w.-]*": _web_token,
+    r'\{\s*"[^{}]*\}': _web_key,
     r"(?i)\bbasic +([A-Za-z0-9+/]{8,}=*)": _login,
 }
 

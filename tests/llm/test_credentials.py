@@ -110,6 +110,8 @@ STRUCTURES = [
     ("encrypted_private_key", protected_key("AES-128-CBC", 16, 1200)),
     ("encrypted_private_key", protected_key("DES-EDE3-CBC", 8, 616).replace("\n", "\\n")),
     ("jwk_private_key", b64(WEB_KEY)),
+    ("jwk_private_key", WEB_KEY.decode()),
+    ("jwk_private_key", json.dumps({"k": b64(noise(16)), "kty": "oct"}, indent=2)),
     ("signed_token", SIGNED),
     ("encrypted_token", web_token({"alg": "dir", "enc": "A128GCM"}, b"", *map(noise, (12, 9, 16)))),
 ]
@@ -128,6 +130,7 @@ LOOKALIKES = [
     b64(wrapped_key("2b6570", der(4, noise(31)))),
     b64(der(0x30, *integers(2**521 - 1, 65537))),
     b64(noise(300)),
+    json.dumps({"keys": [{"kty": "OKP", "x": b64(noise(32))}, {"kty": "OKP", "d": "yours"}]}),
     web_token({"alg": "HS256"}, b"{}", noise(31)),
     web_token({"typ": "JWT", "alg": ["HS256"]}, b"{}", noise(32)),
     "a basic understanding",
