@@ -104,8 +104,16 @@ def test_odd_rows(spark, as_if_large):
     assert_clashing_columns_survive(kept)
 
 
+def test_one_row_of_a_repeated_document_stays(spark, as_if_large):
+    stay = [(1, "same words", "books"), (None, "no id", "web"), (3, None, None), (4, "once", "web")]
+    go = [(1, "same words", "web"), *[(2, "Same words", "books")] * 2, *stay[:3] * 50]
+    corpus = documents(spark, go + stay, "doc_id bigint, text string, source string")
+    assert_same_rows(drop_near_duplicates(corpus), stay)
+
+
 def test_an_empty_table(spark):
     assert duplicate_groups(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_sketches_must_be_large_enough_for_the_threshold():
