@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 
 from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS
 from starmill.functions.columns import literal, named
-from starmill.models.marts import FACT_COLUMNS, INCREMENTAL_COLUMNS, sales_lines
+from starmill.models.marts import FACT_COLUMNS, INCREMENTAL_COLUMNS, current_lines
 from starmill.models.star import Star
 from starmill.operators.joins import skew_join
 from starmill.operators.key_ranges import narrowed_to
@@ -32,11 +32,16 @@ def newer_than(rows: DataFrame, watermark: datetime | None) -> DataFrame:
     return rows.where(_exceeds(INGESTED_AT, watermark))
 
 
-def affected_items(history: DataFrame, new_items: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """The current values of at least the items that got a version, or whose order may have."""
+def affected_versions(history: DataFrame, new_items: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """All versions of at least the items that got a version, or whose order may have."""
     of_new_orders = narrowed_to(history, new_orders.select(ORDERS.key))
     item_ids = new_items.select(LINE_KEY).union(of_new_orders.select(LINE_KEY))
-    return latest_values(narrowed_to(history, item_ids), ORDER_ITEMS)
+    return narrowed_to(history, item_ids)
+
+
+def affected_items(history: DataFrame, new_items: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The current values among the ``affected_versions``."""
+    return latest_values(affected_versions(history, new_items, new_orders), ORDER_ITEMS)
 
 
 def changed_lines(star: Star, watermark: datetime | None) -> DataFrame:
@@ -51,12 +56,13 @@ def changed_lines(star: Star, watermark: datetime | None) -> DataFrame:
     items, orders = star.history(ORDER_ITEMS), star.history(ORDERS)
     new_items, new_orders = newer_than(items, watermark), newer_than(orders, watermark)
     order_ids = new_orders.select(ORDERS.key).union(new_items.select(ORDERS.key))
-    current_items, current_orders = run_together(
+    item_versions, order_versions = run_together(
         items.sparkSession,
-        lambda: affected_items(items, new_items, new_orders),
-        lambda: latest_values(narrowed_to(orders, order_ids), ORDERS),
+        lambda: affected_versions(items, new_items, new_orders),
+        lambda: narrowed_to(orders, order_ids),
     )
-    return newer_than(sales_lines(current_items, current_orders), watermark)
+    current_items = latest_values(item_versions, ORDER_ITEMS)
+    return newer_than(current_lines(current_items, order_versions, item_versions), watermark)
 
 
 def observing_newest(lines: DataFrame) -> tuple[DataFrame, Callable[[], datetime | None]]:
@@ -114,9 +120,12 @@ def pending_changes(target: DataFrame, star: Star) -> DataFrame:
 
 
 def drift(incremental: DataFrame, full: DataFrame) -> DataFrame:
-    """One row per copy of a line that only one of the two facts holds, and which one that is."""
+    """One row per copy of a line that only one of the two facts holds, and which one that is.
+
+    The keys of both are read beforehand, so pass stored facts.
+    """
     return (
-        copies_on_each_side(incremental.select(*FACT_COLUMNS), full.select(*FACT_COLUMNS))
+        copies_on_each_side(incremental.select(*FACT_COLUMNS), full.select(*FACT_COLUMNS), LINE_KEY)
         .selectExpr("*", "left_copies - right_copies AS surplus")
         .where("surplus != 0")
         .selectExpr("*", "explode(sequence(1, abs(surplus)))")

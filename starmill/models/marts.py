@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS
-from starmill.functions.columns import named
+from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS, RUN_ID
+from starmill.functions.columns import listed, named
 from starmill.functions.dates import calendar_attributes
 from starmill.functions.money import LINE_AMOUNT
+from starmill.functions.text import cleaned_columns
 from starmill.operators.joins import skew_join
+from starmill.operators.key_blocks import BLOCK, KeyBlocks
+from starmill.operators.versions import latest_values
 
 FACT_COLUMNS = (
     "order_item_id",
@@ -43,11 +46,26 @@ def sales_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
         orders.selectExpr(*ORDERS.columns, f"{INGESTED_AT} AS order_loaded_at"),
         "order_id",
     )
-    return joined.selectExpr(
-        "*",
-        f"{LINE_AMOUNT} AS sales_amount",
-        f"greatest(item_loaded_at, order_loaded_at) AS {INGESTED_AT}",
-    )
+    return _with_amount_and_load_time(joined)
+
+
+def current_lines(
+    items: DataFrame, order_versions: DataFrame, item_versions: DataFrame | None = None
+) -> DataFrame:
+    """``sales_lines`` of current ``items`` and the latest of each order's raw versions.
+
+    In large tables, one shuffle both picks that version and brings it to its items. The sizes of
+    the orders are read first, from the ``item_versions`` behind ``items`` that are not stored.
+    """
+    mentions = (items if item_versions is None else item_versions).select(ORDERS.key)
+    blocks = KeyBlocks.of(mentions.union(order_versions.select(ORDERS.key)).dropna())
+    if not blocks.worthwhile:
+        return sales_lines(items, latest_values(order_versions, ORDERS))
+    lines = _lines_by_block(items, order_versions, blocks)
+    if not blocks.crowded:
+        return lines
+    hot_orders = latest_values(blocks.left_out(order_versions), ORDERS)
+    return lines.unionByName(sales_lines(blocks.left_out(items), hot_orders))
 
 
 def purchases(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -69,3 +87,38 @@ def with_country(rows: DataFrame, customers: DataFrame) -> DataFrame:
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's ``category``; null for a null or unknown product."""
     return skew_join(rows, products.select("product_id", "category"), "product_id", "left")
+
+
+def _lines_by_block(items: DataFrame, order_versions: DataFrame, blocks: KeyBlocks) -> DataFrame:
+    """Sort each order's latest version first and its items last, and hand that version down."""
+    own = items.selectExpr(
+        *ORDER_ITEMS.columns, f"{INGESTED_AT} AS item_loaded_at", "false AS _is_order"
+    )
+    versions = order_versions.selectExpr(
+        *cleaned_columns(ORDERS), f"{INGESTED_AT} AS order_loaded_at", RUN_ID, "true AS _is_order"
+    )
+    both = own.unionByName(versions, allowMissingColumns=True).where("order_id IS NOT NULL")
+    order = ["_is_order", "order_loaded_at", RUN_ID, *ORDERS.attribute_names]
+    window = (
+        f"PARTITION BY order_id, {BLOCK} ORDER BY {listed(f'{one} DESC' for one in order)} "
+        "ROWS UNBOUNDED PRECEDING"
+    )
+    inherited = [*ORDERS.attribute_names, "order_loaded_at"]
+    firsts = (f"first({one}) OVER ({window}) AS _first_{one}" for one in inherited)
+    joined = (
+        blocks.gather(both)
+        .selectExpr("*", *firsts, f"first(_is_order) OVER ({window}) AS _has_order")
+        .where("_has_order AND NOT _is_order")
+        .selectExpr(
+            *ORDER_ITEMS.columns, "item_loaded_at", *(f"_first_{one} AS {one}" for one in inherited)
+        )
+    )
+    return _with_amount_and_load_time(joined)
+
+
+def _with_amount_and_load_time(joined: DataFrame) -> DataFrame:
+    return joined.selectExpr(
+        "*",
+        f"{LINE_AMOUNT} AS sales_amount",
+        f"greatest(item_loaded_at, order_loaded_at) AS {INGESTED_AT}",
+    )

@@ -101,7 +101,7 @@ def fact_sales_incremental(
 
 def fact_drift(spark: SparkSession, extract: str) -> DataFrame:
     """Where the merged fact differs from a rebuilt one. Any row means a full refresh is due."""
-    rebuilt = Star.of_extract(spark, extract).fact_sales
+    rebuilt = materialize(Star.of_extract(spark, extract).fact_sales)
     return incremental.drift(fact_sales_incremental(spark, extract), rebuilt)
 
 

@@ -65,7 +65,7 @@ class Star:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return marts.sales_lines(self.items, self.orders)
+        return marts.current_lines(self.items, self.history(ORDERS), self.history(ORDER_ITEMS))
 
     @cached_property
     def purchases(self) -> DataFrame:

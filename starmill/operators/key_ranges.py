@@ -13,8 +13,12 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from starmill.functions.columns import named
+from starmill.functions.bits import bit_of, word_of
+from starmill.functions.columns import listed, named
+from starmill.operators.joins import skew_join
+from starmill.session import materialize
 
 # A range is the keys that differ only in this many last bits, so 131,072 of them at first.
 RANGE_BITS = 17
@@ -22,10 +26,13 @@ RANGE_BITS = 17
 MAX_RANGES = 4096
 # About 70 MB in an executor's memory.
 MAX_BROADCAST_KEYS = 2_000_000
+STAND_IN_FOR_NULL = f"{-(2**63)}L"
 
 _SPANS_PER_FILTER = 32
 _BITS_PER_WIDENING = 3
-_STAND_IN_FOR_NULL = f"{-(2**63)}L"
+# A bitmap covers the 512 keys that differ only in their last bits, in the memory of three keys.
+_BITMAP_BITS = 9
+_BITMAP_COST = 3
 
 
 @dataclass(frozen=True)
@@ -37,6 +44,7 @@ class KeyRanges:
     bits: int
     spans: list[tuple[int, int]]
     has_null: bool
+    most_bitmaps: int
 
     @classmethod
     def of(cls, keys: DataFrame, bits: int = RANGE_BITS) -> KeyRanges:
@@ -47,7 +55,14 @@ class KeyRanges:
         if len(found) > MAX_RANGES:
             return cls.of(keys, min(bits + _BITS_PER_WIDENING, 63))
         spans = sorted((row.low, row.high) for row in found if row.low is not None)
-        return cls(keys, sum(row["keys"] for row in found), bits, spans, len(spans) < len(found))
+        count = sum(row["keys"] for row in found)
+        bitmaps = sum(min(row["keys"], _bitmaps_between(row.low, row.high)) for row in found)
+        return cls(keys, count, bits, spans, len(spans) < len(found), bitmaps)
+
+    @property
+    def can_broadcast(self) -> bool:
+        """Whether the keys fit in an executor, one by one or as bitmaps."""
+        return min(self.count, self.most_bitmaps * _BITMAP_COST) <= MAX_BROADCAST_KEYS
 
     def reaches(self, key: int | None) -> bool:
         """Whether any of the keys lies in the same range as this one."""
@@ -57,14 +72,16 @@ class KeyRanges:
         """The rows with one of the keys, and possibly all rows of some other keys.
 
         A filter on the spans reaches the Parquet reader, which skips the row groups and pages
-        outside them. Keys that are few enough to broadcast then sift what is left. Either way the
-        rows are not shuffled. Null is a key like any other.
+        outside them. Keys that can be broadcast then sift what is left. Either way the rows are
+        not shuffled. Null is a key like any other.
         """
         (key,) = self.keys.columns
         within_spans = rows.where(self._filter(key))
-        if self.count > MAX_BROADCAST_KEYS:
+        if not self.can_broadcast:
             return within_spans
-        filled = f"ifnull({key}, {_STAND_IN_FOR_NULL})"
+        if self.count > MAX_BROADCAST_KEYS:
+            return self.having(within_spans, nulls_match=True)
+        filled = f"ifnull({key}, {STAND_IN_FOR_NULL})"
         wanted = F.broadcast(self.keys.selectExpr(f"{filled} AS _wanted"))
         return within_spans.join(wanted, F.expr(f"{filled} = _wanted"), "semi")
 
@@ -72,6 +89,41 @@ class KeyRanges:
         """The keys, marked for broadcast if there are few enough."""
         return F.broadcast(self.keys) if self.count <= MAX_BROADCAST_KEYS else self.keys
 
+    def having(self, rows: DataFrame, nulls_match: bool = False) -> DataFrame:
+        """Exactly the rows with one of the keys. They are shuffled unless ``can_broadcast``."""
+        return self._join(rows, "semi", nulls_match)
+
+    def lacking(self, rows: DataFrame, nulls_match: bool = False) -> DataFrame:
+        """The rows that ``having`` leaves out."""
+        return self._join(rows, "anti", nulls_match)
+
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """All rows, with a ``flag`` that says whether ``having`` would take them."""
+        marked = self._join(rows, "left", nulls_match=False)
+        return marked.selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {flag}")
+
+    def _join(self, rows: DataFrame, how: str, nulls_match: bool) -> DataFrame:
+        (key,) = self.keys.columns
+        if self.count <= MAX_BROADCAST_KEYS or not self.can_broadcast:
+            keys = self.keys.distinct().selectExpr("*", "true AS _found")
+            keys = F.broadcast(keys) if self.can_broadcast else keys
+            return skew_join(rows, keys, key, how, nulls_match)
+        number, place = _in_bitmap(key)
+        is_set = f"{number} = _bitmap AND (_words[{word_of(place)}] & {bit_of(place)}) != 0"
+        condition = is_set if nulls_match else f"{is_set} AND {key} IS NOT NULL"
+        bitmaps = F.broadcast(self._bitmaps.selectExpr("*", "true AS _found"))
+        return rows.join(bitmaps, F.expr(condition), how).drop("_bitmap", "_words")
+
+    @cached_property
+    def _bitmaps(self) -> DataFrame:
+        number, place = _in_bitmap(*self.keys.columns)
+        words = listed(
+            f"bit_or(IF({word_of(place)} = {word}, {bit_of(place)}, 0L))"
+            for word in range((1 << _BITMAP_BITS) // 64)
+        )
+        by_bitmap = self.keys.groupBy(*named(_bitmap=number))
+        return materialize(by_bitmap.agg(*named(_words=f"array({words})")))
+
     @cached_property
     def _numbers(self) -> set[int]:
         return {low >> self.bits for low, _ in self.spans}
@@ -88,3 +140,17 @@ class KeyRanges:
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``KeyRanges.narrow`` for ``keys`` that narrow only one table. They are read twice."""
     return KeyRanges.of(keys).narrow(rows)
+
+
+def are_integers(keys: DataFrame) -> bool:
+    return all(isinstance(field.dataType, IntegralType) for field in keys.schema)
+
+
+def _in_bitmap(key: str) -> tuple[str, str]:
+    """The number of a key's bitmap, and its place there. Null has a bitmap to itself."""
+    number = f"ifnull(shiftright(bigint({key}), {_BITMAP_BITS}), {STAND_IN_FOR_NULL})"
+    return number, f"ifnull(int({key} & {(1 << _BITMAP_BITS) - 1}), 0)"
+
+
+def _bitmaps_between(low: int | None, high: int | None) -> int:
+    return 1 if low is None else (high >> _BITMAP_BITS) - (low >> _BITMAP_BITS) + 1

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from starmill.functions.columns import named
+from starmill.operators.key_blocks import per_key
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,13 +20,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
-def copies_on_each_side(left: DataFrame, right: DataFrame) -> DataFrame:
+def copies_on_each_side(left: DataFrame, right: DataFrame, key: str | None = None) -> DataFrame:
     """Each distinct row with its ``left_copies`` and ``right_copies``; null equals null.
 
     One aggregation gives the differences in both directions, where ``exceptAll`` would need two.
+    Name a ``key`` column of stored sides to have them shuffled by its blocks.
     """
+
+    def count(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*dict.fromkeys([*left.columns, *keys])).agg(
+            *named(left_copies="count_if(_left)", right_copies="count_if(NOT _left)")
+        )
+
     sides = left.selectExpr("*", "true AS _left"), right.selectExpr("*", "false AS _left")
     both = union_all(sides)
-    return both.groupBy(*left.columns).agg(
-        *named(left_copies="count_if(_left)", right_copies="count_if(NOT _left)")
-    )
+    return per_key(both, key, count) if key else count(both, [])

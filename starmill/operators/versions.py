@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from starmill.datasets import INGESTED_AT, RUN_ID, SOURCE_FILE, Dataset, Kind
 from starmill.functions.columns import listed, record
 from starmill.functions.text import cleaned, cleaned_columns
+from starmill.operators.key_blocks import KeyBlocks
 from starmill.operators.sets import union_all
 
 
@@ -45,8 +46,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def latest_versions(history: DataFrame, dataset: Dataset, per: str | None = None) -> DataFrame:
     """The greatest raw row of each key, exactly as stored; with ``per``, of each key and period."""
-    keys = [dataset.key, per] if per else [dataset.key]
-    return greatest_per_key(history, keys, version_order(dataset))
+    return _latest(history, dataset.key, per, version_order(dataset))
 
 
 def latest_values(history: DataFrame, dataset: Dataset, per: str | None = None) -> DataFrame:
@@ -54,12 +54,25 @@ def latest_values(history: DataFrame, dataset: Dataset, per: str | None = None)
 
     Rows that tie on these are interchangeable here, so the other columns are never shuffled.
     """
-    keys = [dataset.key, per] if per else [dataset.key]
     values = history.selectExpr(*cleaned_columns(dataset), INGESTED_AT, RUN_ID)
-    return greatest_per_key(values, keys, [INGESTED_AT, RUN_ID, *dataset.attribute_names])
+    return _latest(values, dataset.key, per, [INGESTED_AT, RUN_ID, *dataset.attribute_names])
 
 
 def newest_load(tables: Iterable[DataFrame]) -> datetime | None:
     """The greatest load time in any of the tables, or None if they are all empty."""
     times = union_all(table.select(INGESTED_AT) for table in tables)
     return times.selectExpr(f"max({INGESTED_AT})").first()[0]
+
+
+def _latest(rows: DataFrame, key: str, per: str | None, order: Sequence[str]) -> DataFrame:
+    """In a large history, a key's only version is current without being shuffled or sorted."""
+
+    def choose(versions: DataFrame, keys: list[str]) -> DataFrame:
+        return greatest_per_key(versions, [*keys, per] if per else keys, order)
+
+    blocks = KeyBlocks.of(rows.select(key))
+    repeated = blocks.repeated_keys(rows)
+    if repeated is None:
+        return blocks.apply(rows, choose)
+    winners = blocks.apply(repeated.having(rows, nulls_match=True), choose)
+    return repeated.lacking(rows, nulls_match=True).unionByName(winners)
