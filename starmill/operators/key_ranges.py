@@ -85,10 +85,6 @@ class KeyRanges:
         wanted = F.broadcast(self.keys.selectExpr(f"{filled} AS _wanted"))
         return within_spans.join(wanted, F.expr(f"{filled} = _wanted"), "semi")
 
-    def for_joining(self) -> DataFrame:
-        """The keys, marked for broadcast if there are few enough."""
-        return F.broadcast(self.keys) if self.count <= MAX_BROADCAST_KEYS else self.keys
-
     def having(self, rows: DataFrame, nulls_match: bool = False) -> DataFrame:
         """Exactly the rows with one of the keys. They are shuffled unless ``can_broadcast``."""
         return self._join(rows, "semi", nulls_match)

@@ -5,17 +5,29 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmill.operators import key_ranges
 from starmill.operators.joins import skew_join
 from starmill.operators.key_ranges import KeyRanges
+from starmill.session import configured, small_frame
 from starmill.sources.table import Contents, Table, schema_of
 
 # The partition ``_range17=5`` has the keys that give 5 without their last 17 bits. That of the null
 # key has no number.
 _PARTITION = re.compile(r"/_range(?P<bits>\d+)=(?:(?P<number>-?\d+)|\w+)$")
 
+# So many rows of one range that already lie in one file are rewritten without a shuffle.
+MIN_PIECE_ROWS = 8192
+# It bounds what the application has to hold. The rows of any further pieces are shuffled.
+MAX_PIECES = 100_000
+
+_FILE = "_file"
+# A task sorts all that it reads, which takes some twenty times the size of the files.
+_SMALL_SPLITS = ("spark.sql.files.maxPartitionBytes", "24m")
+
 
 def upserted(
     stored: DataFrame, rows: DataFrame, outgoing: DataFrame, nulls_match: bool = False
@@ -55,8 +67,8 @@ def merge(
     if loose := [folder for folder in stored.folders if folder not in first_keys]:
         touched = KeyRanges.of(outgoing.union(stored.read(spark, loose).select(key)), changed.bits)
     old = [*loose, *(folder for folder, first in first_keys.items() if touched.reaches(first))]
-    merged = upserted(stored.read(spark, old), rows, changed.for_joining(), nulls_match)
-    staged = _stage_ranges(table, merged, key, touched.bits)
+    staying = changed.lacking(_with_file(stored.read(spark, old)), nulls_match)
+    staged = _stage_ranges(table, staying.unionByName(_with_file(rows)), key, touched.bits)
     if before_commit:
         before_commit()
     table.exchange(base, old, staged, notes)
@@ -65,7 +77,7 @@ def merge(
 def rebuild(table: Table, rows: DataFrame, key: str, notes: dict | None = None) -> None:
     """Make ``rows``, which is read twice, the whole content, partitioned for later merges."""
     bits = KeyRanges.of(rows.select(key)).bits
-    table.replace(_stage_ranges(table, rows, key, bits), notes)
+    table.replace(_stage_ranges(table, _with_file(rows), key, bits), notes)
 
 
 def pack(table: Table, key: str) -> None:
@@ -75,12 +87,31 @@ def pack(table: Table, key: str) -> None:
         merge(table, contents.read(table.spark, folders=()), key, notes=contents.notes)
 
 
+def _with_file(rows: DataFrame) -> DataFrame:
+    """Add a hash of each row's file as ``_FILE``; null if the rows come from no plain scan."""
+    try:
+        return rows.withColumn(_FILE, F.xxhash64(rows.metadataColumn("_metadata").file_name))
+    except AnalysisException:
+        return rows.withColumn(_FILE, F.lit(None).cast("bigint"))
+
+
 def _stage_ranges(table: Table, rows: DataFrame, key: str, bits: int) -> Contents:
-    """Rebalancing gives a range as many tasks and files as its size calls for."""
+    """Large pieces of a range stay in the task that reads them, and only the rest is shuffled.
+
+    Rebalancing unites that rest in as few files as its size allows, so small ones never pile up.
+    """
     number = f"_range{bits}"
     ranged = rows.selectExpr("*", f"shiftright(bigint({key}), {bits}) AS {number}")
-    in_order = ranged.hint("rebalance", number).sortWithinPartitions(number, key)
-    return table.stage_partitions(in_order, number)
+    piece = [_FILE, number]
+    sizes = ranged.select(*piece).dropna().groupBy(*piece).count()
+    if found := sizes.where(f"count >= {MIN_PIECE_ROWS}").select(*piece).take(MAX_PIECES):
+        large = F.broadcast(small_frame(table.spark, found, f"{_FILE} bigint, {number} bigint"))
+        scattered = ranged.join(large, piece, "anti").drop(_FILE).hint("rebalance", number)
+        placed = ranged.join(large, piece, "semi").drop(_FILE).unionByName(scattered)
+    else:
+        placed = ranged.drop(_FILE).hint("rebalance", number)
+    with configured(placed.sparkSession, *_SMALL_SPLITS):
+        return table.stage_partitions(placed.sortWithinPartitions(number, key), number)
 
 
 def _first_keys(folders: Iterable[str]) -> dict[str, int | None]:

@@ -6,12 +6,14 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmill.models.star import Star
-from starmill.operators import key_blocks, key_ranges
+from starmill.operators import key_blocks, key_ranges, merge
 from starmill.plain_sql import plain_sql
 from starmill.query_index import ready_made_queries
-from starmill.session import small_frame
+from starmill.session import materialize, small_frame
+from starmill.sources.table import Table
 from tests.builders import version, write_extract
 from tests.compare import assert_same_rows, run_sql
 
@@ -23,6 +25,20 @@ def large_routes(monkeypatch, as_if_large):
     monkeypatch.setattr(key_blocks, "MAX_PLAIN_ROWS", 0)
     monkeypatch.setattr(key_blocks, "BLOCK_BITS", 6)
     monkeypatch.setattr(key_ranges, "MAX_BROADCAST_KEYS", 20)
+    monkeypatch.setattr(merge, "MIN_PIECE_ROWS", 10)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The ``shuffles`` behind everything that is written during a test."""
+    found, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        found.extend(shuffles(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return found
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +116,13 @@ def test_many_neighbouring_keys_pick_exactly_their_rows_without_a_shuffle(spark)
     assert shuffles(keys.narrow(rows)) == shuffles(keys.lacking(rows)) == []
     assert_same_rows(keys.narrow(rows), wanted)
     assert_same_rows(keys.lacking(rows), [[None], *others])
+
+
+def test_a_merge_shuffles_only_the_small_pieces_of_a_range(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    merge.rebuild(table, materialize(spark.range(0, 100, 1, 2).selectExpr("id", "0 AS v")), "id")
+    for key in (3, 60, 100):
+        merge.merge(table, small_frame(spark, [(key, 1)], "id bigint, v int"), "id")
+    assert_same_rows(table.read(), [(key, int(key in (3, 60, 100))) for key in range(101)])
+    files = table.read().groupBy("_metadata.file_path").count()
+    assert_same_rows(files.select("count"), [[49], [49], [3]])
