@@ -13,8 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 
 from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS
+from starmill.functions.bits import distinct_in_word, word_of
 from starmill.functions.columns import literal, named
-from starmill.models.marts import FACT_COLUMNS, INCREMENTAL_COLUMNS, current_lines
+from starmill.functions.money import total
+from starmill.models.marts import COMPLETED, FACT_COLUMNS, INCREMENTAL_COLUMNS, current_lines
 from starmill.models.star import Star
 from starmill.operators.joins import skew_join
 from starmill.operators.key_ranges import narrowed_to
@@ -133,5 +135,22 @@ def drift(incremental: DataFrame, full: DataFrame) -> DataFrame:
     )
 
 
+def summarize(target: DataFrame) -> DataFrame:
+    """The fact's rows, distinct items, completed revenue and watermark, as one row."""
+    per_word = named(
+        lines="count(*)",
+        items=distinct_in_word(LINE_KEY),
+        completed=total(where=COMPLETED),
+        newest=f"max({INGESTED_AT})",
+    )
+    overall = named(
+        row_count="ifnull(sum(lines), 0)",
+        item_count="ifnull(sum(items), 0)",
+        completed_total=total("completed"),
+        watermark="max(newest)",
+    )
+    return target.groupBy(*named(word=word_of(LINE_KEY))).agg(*per_word).agg(*overall)
+
+
 def _exceeds(column: str, watermark: datetime | None) -> str:
     return f"{column} > {literal(watermark)}" if watermark else "true"

@@ -9,10 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.datasets import CUSTOMERS, INGESTED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
-from starmill.functions.columns import literal, named
-from starmill.functions.money import total
+from starmill.functions.columns import literal
 from starmill.models import incremental, views
-from starmill.models.marts import COMPLETED
 from starmill.models.star import Star
 from starmill.operators.key_ranges import narrowed_to
 from starmill.operators.merge import merge, rebuild
@@ -138,14 +136,8 @@ def fact_merge_restart(
     for phase, run in phases.items():
         with suppress(Interrupted):
             run(Table(spark, location))
-        measures = named(
-            phase=literal(phase),
-            row_count="count(*)",
-            item_count="count(DISTINCT order_item_id)",
-            completed_total=total(where=COMPLETED),
-            watermark=f"max({INGESTED_AT})",
-        )
-        states.append(Table(spark, location).read().agg(*measures))
+        summary = incremental.summarize(Table(spark, location).read())
+        states.append(summary.selectExpr(f"{literal(phase)} AS phase", "*"))
     return union_all(states)
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starmill.models import incremental
 from starmill.models.star import Star
 from starmill.operators import key_blocks, key_ranges, merge
 from starmill.plain_sql import plain_sql
@@ -15,7 +16,7 @@ from starmill.query_index import ready_made_queries
 from starmill.session import materialize, small_frame
 from starmill.sources.table import Table
 from tests.builders import version, write_extract
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 BLOCK = key_blocks.BLOCK
 
@@ -126,3 +127,16 @@ def test_a_merge_shuffles_only_the_small_pieces_of_a_range(spark, tmp_path):
     assert_same_rows(table.read(), [(key, int(key in (3, 60, 100))) for key in range(101)])
     files = table.read().groupBy("_metadata.file_path").count()
     assert_same_rows(files.select("count"), [[49], [49], [3]])
+
+
+def test_the_summary_counts_items_without_shuffling_each(spark, shop):
+    lines = materialize(Star.of_extract(spark, shop).fact_sales_incremental)
+    for target in (lines.union(lines), lines.where("quantity > 99")):
+        expected = target.selectExpr(
+            "count(*)",
+            "count(DISTINCT order_item_id)",
+            "ifnull(sum(sales_amount) FILTER (WHERE status = 'completed'), 0)",
+            "max(_ingestion_timestamp)",
+        )
+        assert "order_item_id" not in shuffles(incremental.summarize(target))
+        assert_same_rows(incremental.summarize(target), rows_of(expected))
