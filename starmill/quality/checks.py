@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.functions.columns import listed, literal, named, record, row_per_match
 from starmill.functions.money import as_money
 from starmill.operators.joins import skew_join
+from starmill.operators.key_blocks import KeyBlocks
+from starmill.operators.key_ranges import KeyRanges, are_integers
 from starmill.operators.sets import union_all
 from starmill.reports import Report
 from starmill.session import small_frame
@@ -81,7 +83,9 @@ class Unique(Check):
 
     def violations(self, read: ReadModel) -> DataFrame:
         filled = read(self.model).where(f"{self.column} IS NOT NULL")
-        return value_counts(filled, self.column).where("occurrences > 1")
+        repeated = KeyBlocks.of(filled.select(self.column)).repeated_keys(filled)
+        suspects = repeated.narrow(filled) if repeated else filled
+        return value_counts(suspects, self.column).where("occurrences > 1")
 
 
 @dataclass(frozen=True)
@@ -118,8 +122,13 @@ class Relationship(Check):
         return self._orphans(read(self.model), read)
 
     def failures(self, read: ReadModel) -> DataFrame:
+        ids, parents = (read(name).select(self.column) for name in (self.model, self.parent))
+        if are_integers(ids) and are_integers(parents):
+            known = KeyRanges.of(parents)
+            if known.can_broadcast:
+                return known.lacking(ids.dropna()).selectExpr("1L AS failures")
         # Counting first means that one row per id is shuffled, not one per fact line.
-        mentions = value_counts(read(self.model), self.column)
+        mentions = value_counts(ids, self.column)
         return self._orphans(mentions, read).selectExpr("occurrences AS failures")
 
     def _orphans(self, rows: DataFrame, read: ReadModel) -> DataFrame:

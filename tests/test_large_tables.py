@@ -12,6 +12,7 @@ from starmill.models import incremental
 from starmill.models.star import Star
 from starmill.operators import key_blocks, key_ranges, merge
 from starmill.plain_sql import plain_sql
+from starmill.quality.checks import Relationship, Unique, run_checks
 from starmill.query_index import ready_made_queries
 from starmill.session import materialize, small_frame
 from starmill.sources.table import Table
@@ -140,3 +141,12 @@ def test_the_summary_counts_items_without_shuffling_each(spark, shop):
         )
         assert "order_item_id" not in shuffles(incremental.summarize(target))
         assert_same_rows(incremental.summarize(target), rows_of(expected))
+
+
+def test_key_checks_shuffle_only_the_offenders(spark):
+    ids = {"child": [None, None, 7, 7, 500, 500, *range(200)], "parent": [None, *range(199)]}
+    models = {name: small_frame(spark, [[key] for key in ids[name]], "id bigint") for name in ids}
+    unique, related = Unique("child", "id"), Relationship("child", "id", "parent")
+    assert run_checks([unique, related], models.get).failures == {unique: 2, related: 3}
+    assert shuffles(related.failures(models.get)) == []
+    assert "LeftSemi" in unique.violations(models.get)._jdf.queryExecution().toString()
