@@ -20,6 +20,7 @@ from starmill.datasets import (
 from starmill.functions.columns import listed, literal, named
 from starmill.history.timeline import load_order, without_repeats
 from starmill.operators.joins import skew_join
+from starmill.operators.key_ranges import KeyRanges
 from starmill.operators.merge import pack
 from starmill.operators.sets import union_all
 from starmill.operators.versions import latest_values, latest_versions
@@ -118,9 +119,8 @@ def _verdicts(
     faults = {"no key": f"{dataset.key} IS NULL", **FAULTS[dataset]}
     for parent in PARENTS.get(dataset, ()):
         remaining = earlier[parent].where("quarantine_reason IS NULL")
-        marked = remaining.selectExpr(parent.key, f"true AS _in_{parent.name}")
-        current = skew_join(current, marked, parent.key, "left")
-        faults[f"no remaining {parent.key}"] = f"_in_{parent.name} IS NULL"
+        current = KeyRanges.of(remaining.select(parent.key)).mark(current, f"_in_{parent.name}")
+        faults[f"no remaining {parent.key}"] = f"NOT _in_{parent.name}"
     cases = " ".join(f"WHEN {fault} THEN {literal(reason)}" for reason, fault in faults.items())
     return current.selectExpr(dataset.key, f"CASE {cases} END AS quarantine_reason")
 
@@ -130,12 +130,14 @@ def _set_aside(warehouse: Warehouse, dataset: Dataset, verdicts: DataFrame) -> i
     raw, quarantine = warehouse.raw(dataset), warehouse.table(QUARANTINE_SCHEMA, dataset.raw_table)
     history, source = raw.read(), {"taken_from": raw.contents().folders}
     offenders = verdicts.where("quarantine_reason IS NOT NULL")
-    staged = quarantine.stage(skew_join(history, offenders, dataset.key, nulls_match=True))
+    keys = KeyRanges.of(offenders.select(dataset.key))
+    suspects = keys.narrow(history)
+    staged = quarantine.stage(skew_join(suspects, offenders, dataset.key, nulls_match=True))
     moved = staged.read(warehouse.spark).count()
     if quarantine.notes() != source:
         quarantine.append(staged, source)
     if moved:
-        raw.replace(skew_join(history, offenders, dataset.key, "anti", nulls_match=True))
+        raw.replace(keys.lacking(history, nulls_match=True))
     return moved
 
 

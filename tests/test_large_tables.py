@@ -8,6 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starmill.datasets import ORDER_ITEMS
+from starmill.history.maintenance import quarantine_offenders
 from starmill.models import incremental
 from starmill.models.star import Star
 from starmill.operators import key_blocks, key_ranges, merge
@@ -16,6 +18,7 @@ from starmill.quality.checks import Relationship, Unique, run_checks
 from starmill.query_index import ready_made_queries
 from starmill.session import materialize, small_frame
 from starmill.sources.table import Table
+from starmill.sources.warehouse import Warehouse
 from tests.builders import version, write_extract
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -150,3 +153,19 @@ def test_key_checks_shuffle_only_the_offenders(spark):
     assert run_checks([unique, related], models.get).failures == {unique: 2, related: 3}
     assert shuffles(related.failures(models.get)) == []
     assert "LeftSemi" in unique.violations(models.get)._jdf.queryExecution().toString()
+
+
+def test_quarantine_shuffles_neither_children_by_parent_nor_what_stays(spark, tmp_path, written):
+    day, price = date(2025, 1, 1), Decimal(1)
+    extract = write_extract(
+        tmp_path,
+        raw_customers=[version(n, "a", "b", "c" if n else None, "d", day) for n in range(30)],
+        raw_products=[version(n, "a", "b", price) for n in range(30)],
+        raw_orders=[version(n, n, day, "completed") for n in range(30)],
+        raw_order_items=[version(n, n // 2, n % 31, 1, price) for n in range(60)],
+    )
+    warehouse = Warehouse.trial(spark, extract)
+    assert quarantine_offenders(warehouse) == 5
+    staying = warehouse.history(ORDER_ITEMS).select("order_item_id")
+    assert_same_rows(staying, [[n] for n in range(2, 60) if n != 30])
+    assert [written.count(key) for key in ("product_id", "order_item_id")] == [0, 1]
