@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starmill.datasets import LINEAGE, Dataset
-from starmill.functions.columns import listed
-from starmill.functions.text import cleaned_columns
-from starmill.operators.versions import descending_rank, latest_versions, version_order
+from starmill.functions.columns import listed, record
+from starmill.functions.text import cleaned, cleaned_columns
+from starmill.operators.versions import latest_versions, version_order
 
 
 def staging(history: DataFrame, dataset: Dataset) -> DataFrame:
@@ -28,5 +28,9 @@ def deduped(history: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def deduped_sql(source: str, dataset: Dataset) -> str:
-    rank = descending_rank([dataset.key], version_order(dataset))
-    return f"{staging_sql(f'(SELECT *, {rank} AS _rank FROM {source})', dataset)} WHERE _rank = 1"
+    """An aggregate and not a rank, so that a reader of only keys or counts shuffles only keys."""
+    parts = {value: f"part_{at}" for at, value in enumerate(version_order(dataset))}
+    latest = f"max({record(**{part: value for value, part in parts.items()})})"
+    columns = [f"{latest}.{parts[cleaned(one)]} AS {one.name}" for one in dataset.attributes]
+    columns += [f"{latest}.{parts[name]} AS {name}" for name in LINEAGE]
+    return f"SELECT {dataset.key}, {listed(columns)} FROM {source} GROUP BY {dataset.key}"

@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starmill.datasets import ORDER_ITEMS
+from starmill.datasets import ORDERS, ORDER_ITEMS
 from starmill.history.maintenance import quarantine_offenders
-from starmill.models import incremental
+from starmill.models import incremental, views
 from starmill.models.star import Star
 from starmill.operators import key_blocks, key_ranges, merge
 from starmill.plain_sql import plain_sql
@@ -169,3 +169,10 @@ def test_quarantine_shuffles_neither_children_by_parent_nor_what_stays(spark, tm
     staying = warehouse.history(ORDER_ITEMS).select("order_item_id")
     assert_same_rows(staying, [[n] for n in range(2, 60) if n != 30])
     assert [written.count(key) for key in ("product_id", "order_item_id")] == [0, 1]
+
+
+def test_counting_a_current_view_reads_only_its_key(spark, shop):
+    view = spark.sql(views.deduped_sql(f"parquet.`{shop}/raw_orders.parquet`", ORDERS))
+    assert_same_rows(view, rows_of(checked(spark, shop, "int_orders_deduped")))
+    plan = view.groupBy().count()._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<order_id:bigint>" in plan
