@@ -70,15 +70,18 @@ def data_dictionary(environment: Environment) -> DataFrame:
     )
 
 
-def summarize_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Row counts of two states of a table. A changed row is one removed and one added."""
+def summarize_change(before: DataFrame, after: DataFrame, key: str | None = None) -> DataFrame:
+    """Row counts of two states of a table. A changed row is one removed and one added.
+
+    Naming the ``key`` of a stored table makes the comparison cheaper, and changes no count.
+    """
     totals = {
         "rows_before": "left_copies",
         "rows_after": "right_copies",
         "rows_added": "greatest(right_copies - left_copies, 0)",
         "rows_removed": "greatest(left_copies - right_copies, 0)",
     }
-    return copies_on_each_side(before, after).agg(
+    return copies_on_each_side(before, after, key).agg(
         *named(**{name: f"ifnull(sum({copies}), 0)" for name, copies in totals.items()})
     )
 

@@ -101,7 +101,7 @@ def deploy_production(
     before = {name: production.read(name) for name in _MART_NAMES}
     failed = [check.model for check in runs.deploy(production.warehouse, production.target).failed]
     return union_all(
-        summarize_change(old_rows, production.read(name)).selectExpr(
+        summarize_change(old_rows, production.read(name), MODELS[name].key).selectExpr(
             f"{literal(name)} AS model", "*", f"{failed.count(name)} AS failed_checks"
         )
         for name, old_rows in before.items()

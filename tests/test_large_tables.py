@@ -14,6 +14,7 @@ from starmill.models import incremental, views
 from starmill.models.star import Star
 from starmill.operators import key_blocks, key_ranges, merge
 from starmill.plain_sql import plain_sql
+from starmill.plans.inventory import summarize_change
 from starmill.quality.checks import Relationship, Unique, run_checks
 from starmill.query_index import ready_made_queries
 from starmill.session import materialize, small_frame
@@ -176,3 +177,11 @@ def test_counting_a_current_view_reads_only_its_key(spark, shop):
     assert_same_rows(view, rows_of(checked(spark, shop, "int_orders_deduped")))
     plan = view.groupBy().count()._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<order_id:bigint>" in plan
+
+
+def test_two_states_are_compared_by_blocks_counting_repeats_and_nulls(spark):
+    before = small_frame(spark, [(1, "a"), (1, "a"), (None, None), (2, "b")], "id int, v string")
+    after = small_frame(spark, [(1, "a"), (None, None), (2, None)], "id int, v string")
+    change = summarize_change(before, after, "id")
+    assert shuffles(change) == [BLOCK]
+    assert_same_rows(change, [(4, 3, 1, 2)])
