@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starmill.datasets import Dataset, Field, Kind
+from starmill.functions.bits import distinct_in_word, word_of
 from starmill.functions.columns import listed, literal, named, record
 from starmill.functions.text import text_form
 from starmill.operators.sets import union_all
@@ -12,6 +13,7 @@ from starmill.session import small_frame
 
 _SLOTS = {kind: f"{kind.name.lower()}_value" for kind in Kind}
 _TEXT = _SLOTS[Kind.TEXT]
+_INTEGER = _SLOTS[Kind.INTEGER]
 _COLUMN = ("dataset", "column_name")
 
 
@@ -20,6 +22,7 @@ def profile_columns(histories: dict[Dataset, DataFrame]) -> DataFrame:
 
     Every cell is counted by value first, so one scan and one large shuffle serve all statistics,
     and frequent values shrink before that shuffle. Values keep their type, so they compare in it.
+    Neighbouring integers are counted together, so a task does not hold an entry for every id.
     """
     cells = union_all(
         history.selectExpr(
@@ -29,21 +32,27 @@ def profile_columns(histories: dict[Dataset, DataFrame]) -> DataFrame:
         for dataset, history in histories.items()
     )
     slots = list(_SLOTS.values())
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
+    others = [slot for slot in slots if slot != _INTEGER]
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in ("word", *others))
+    per_value = named(
+        n="count(*)",
+        integers=distinct_in_word(_INTEGER),
+        min_integer=f"min({_INTEGER})",
+        max_integer=f"max({_INTEGER})",
+    )
     counts = {
         "row_count": "sum(n)",
         "null_count": f"sum(n) FILTER (WHERE {is_null})",
-        "distinct_count": f"count_if(NOT ({is_null}))",
+        "distinct_count": f"sum(greatest(integers, 1)) FILTER (WHERE NOT ({is_null}))",
         "blank_count": f"sum(n) FILTER (WHERE trim({_TEXT}) = '')",
         "padded_count": f"sum(n) FILTER (WHERE trim({_TEXT}) NOT IN ('', {_TEXT}))",
     }
     extremes = {
-        f"{extreme}_value": f"coalesce({listed(text_form(f'{extreme}({s})') for s in slots)})"
-        for extreme in ("min", "max")
+        f"{end}_value": _extreme(end, [f"{end}_integer", *others]) for end in ("min", "max")
     }
     measured = (
-        cells.groupBy(*_COLUMN, *slots)
-        .agg(*named(n="count(*)"))
+        cells.groupBy(*_COLUMN, *others, *named(word=word_of(_INTEGER)))
+        .agg(*per_value)
         .groupBy(*_COLUMN)
         .agg(*named(**counts, **extremes))
     )
@@ -55,6 +64,10 @@ def profile_columns(histories: dict[Dataset, DataFrame]) -> DataFrame:
     return every_column.join(measured, list(_COLUMN), "left").fillna(0, list(counts))
 
 
+def _extreme(end: str, slots: list[str]) -> str:
+    return f"coalesce({listed(text_form(f'{end}({slot})') for slot in slots)})"
+
+
 def _cell(field: Field) -> str:
     values = {
         slot: field.name if kind is field.kind else f"CAST(NULL AS {kind.value})"

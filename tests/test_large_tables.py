@@ -185,3 +185,10 @@ def test_two_states_are_compared_by_blocks_counting_repeats_and_nulls(spark):
     change = summarize_change(before, after, "id")
     assert shuffles(change) == [BLOCK]
     assert_same_rows(change, [(4, 3, 1, 2)])
+
+
+def test_a_profile_holds_one_entry_for_many_neighbouring_ids(spark, shop):
+    profile = checked(spark, shop, "column_profile")
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
+    assert groupings and not [keys for keys in groupings if "integer_value" in keys]
