@@ -8,12 +8,10 @@ from starmill.datasets import ORDER_ITEMS, ORDERS, Dataset
 from starmill.functions.columns import named
 from starmill.functions.money import total
 from starmill.models.incremental import LINE_KEY, affected_items
-from starmill.models.marts import FACT_COLUMNS, sales_lines
-from starmill.operators.joins import skew_join
-from starmill.operators.key_ranges import narrowed_to
+from starmill.models.marts import FACT_COLUMNS, current_lines
+from starmill.operators.key_ranges import KeyRanges, narrowed_to
 from starmill.operators.merge import merge
 from starmill.operators.sets import union_all
-from starmill.operators.versions import latest_values
 from starmill.session import Scratch
 from starmill.streaming.job import HistoryJob
 
@@ -31,7 +29,7 @@ class LiveSales(HistoryJob):
         with Scratch(self.spark) as scratch:
             items = scratch.store(affected)
             versions = narrowed_to(self.history(ORDERS), items.select(ORDERS.key))
-            lines = sales_lines(items, latest_values(versions, ORDERS)).selectExpr(*FACT_COLUMNS)
+            lines = current_lines(items, versions).selectExpr(*FACT_COLUMNS)
             self.exchange_lines(items.select(LINE_KEY), scratch.store(lines), batch_id)
 
     def exchange_lines(self, keys: DataFrame, lines: DataFrame, batch_id: int) -> None:
@@ -52,8 +50,8 @@ class DailyRevenue(LiveSales):
         if self.result.notes().get("batch", -1) < batch_id:
             entries = [_as_entries(lines, sign=1)]
             if fact.exists():
-                likely = narrowed_to(fact.read(), keys)
-                withdrawn = skew_join(likely, keys, LINE_KEY, "semi", nulls_match=True)
+                changed = KeyRanges.of(keys)
+                withdrawn = changed.having(changed.narrow(fact.read()), nulls_match=True)
                 entries += [_as_entries(withdrawn, sign=-1), self.result.read()]
             sums = named(
                 line_count="sum(line_count)",

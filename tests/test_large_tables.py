@@ -192,3 +192,8 @@ def test_a_profile_holds_one_entry_for_many_neighbouring_ids(spark, shop):
     plan = profile._jdf.queryExecution().executedPlan().toString()
     groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
     assert groupings and not [keys for keys in groupings if "integer_value" in keys]
+
+
+def test_live_totals_take_lines_back_without_shuffling_the_fact(spark, shop, written):
+    checked(spark, shop, "stream_daily_revenue")
+    assert BLOCK in written and not {"order_item_id", "order_id"} & set(written)
