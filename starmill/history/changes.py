@@ -8,11 +8,16 @@ from starmill.datasets import INGESTED_AT, ORDERS, RUN_ID, Dataset
 from starmill.functions.columns import listed, literal, named, record, row_per_match
 from starmill.functions.dates import hours_between
 from starmill.functions.text import cleaned, text_form
-from starmill.history.timeline import load_order, states, status_spells, without_repeats
+from starmill.history.timeline import (
+    load_order,
+    states,
+    status_spells,
+    with_previous_load,
+    without_repeats,
+)
 from starmill.operators.joins import skew_join
 from starmill.operators.ordering import exact_median
 from starmill.operators.sets import union_all
-from starmill.operators.versions import latest_versions
 from starmill.session import materialize
 
 
@@ -70,7 +75,6 @@ def run_effects(history: DataFrame, dataset: Dataset) -> DataFrame:
     """
     stored = f"struct({listed(dataset.attribute_names)})"
     clean = record(**{field.name: cleaned(field) for field in dataset.attributes})
-    keyed = history.where(f"{dataset.key} IS NOT NULL")
     counts = named(
         new_keys="count_if(was IS NULL)",
         real_changes=f"count_if(was_clean != {clean})",
@@ -78,8 +82,7 @@ def run_effects(history: DataFrame, dataset: Dataset) -> DataFrame:
         unchanged_versions=f"count_if(was = {stored})",
     )
     return (
-        load_order(history, dataset)
-        .with_previous(latest_versions(keyed, dataset, INGESTED_AT), was=stored, was_clean=clean)
+        with_previous_load(history, dataset, was=stored, was_clean=clean)
         .groupBy(*named(dataset=literal(dataset.name), run_id=RUN_ID))
         .agg(*counts)
     )

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from starmill.datasets import INGESTED_AT, ORDERS, Dataset
 from starmill.functions.columns import listed
 from starmill.functions.dates import day_of
+from starmill.operators.key_blocks import BLOCK, per_key
 from starmill.operators.ordering import Ordering
-from starmill.operators.versions import latest_values
+from starmill.operators.versions import greatest_per_key, latest_values, version_order
 
 # The longest timeline that one task is asked to sort.
 MAX_UNSPLIT_LOADS = 100_000
@@ -38,6 +39,20 @@ def load_order(history: DataFrame, dataset: Dataset) -> Ordering:
     return Ordering([dataset.key], INGESTED_AT)
 
 
+def with_previous_load(history: DataFrame, dataset: Dataset, **values: str) -> DataFrame:
+    """Each non-null key's greatest raw row of every load, with ``values`` of the load before.
+
+    A block of keys is bounded in size, so its timelines need no splitting and only one shuffle.
+    """
+
+    def compare(versions: DataFrame, keys: list[str]) -> DataFrame:
+        order = Ordering(keys, INGESTED_AT) if BLOCK in keys else load_order(versions, dataset)
+        loads = greatest_per_key(versions, [*keys, INGESTED_AT], version_order(dataset))
+        return order.with_previous(loads, **values)
+
+    return per_key(history.where(f"{dataset.key} IS NOT NULL"), dataset.key, compare)
+
+
 def without_repeats(rows: DataFrame, order: Ordering, columns: Sequence[str]) -> DataFrame:
     """Drop each row whose ``columns`` all equal those of the row before; null equals null."""
     values = f"struct({listed(columns)})"

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmill.datasets import ORDERS, ORDER_ITEMS
+from starmill.history import timeline
 from starmill.history.maintenance import quarantine_offenders
 from starmill.models import incremental, views
 from starmill.models.star import Star
@@ -197,3 +198,8 @@ def test_a_profile_holds_one_entry_for_many_neighbouring_ids(spark, shop):
 def test_live_totals_take_lines_back_without_shuffling_the_fact(spark, shop, written):
     checked(spark, shop, "stream_daily_revenue")
     assert BLOCK in written and not {"order_item_id", "order_id"} & set(written)
+
+
+def test_run_effects_take_one_shuffle_however_many_loads_there_were(spark, shop, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_UNSPLIT_LOADS", 0)
+    assert shuffles(checked(spark, shop, "run_change_summary"))[1::2] == [BLOCK] * 4
