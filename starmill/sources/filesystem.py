@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import cache, partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # The schemes of storage on which an upload is atomic and a rename is not.
 _OBJECT_STORES = ("s3", "s3a", "gs")
@@ -38,9 +38,14 @@ def without_globbing(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that stores ascending ids and times as differences, under Zstandard."""
+    return rows.write.option("compression", "zstd").option("parquet.writer.version", "v2")
+
+
 def write_into(spark: SparkSession, new_folder: str, rows: DataFrame) -> DataFrame:
     """Write Parquet into a folder that was just made for it, and return a scan of that."""
-    rows.write.mode("append").parquet(new_folder)
+    compact_writer(rows).mode("append").parquet(new_folder)
     return spark.read.schema(rows.schema).parquet(without_globbing(new_folder))
 
 

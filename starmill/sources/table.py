@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.functions.columns import identifier, listed
 from starmill.session import arrow_rows, small_frame
-from starmill.sources.filesystem import FileSystem, without_globbing
+from starmill.sources.filesystem import FileSystem, compact_writer, without_globbing
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -84,13 +84,13 @@ class Table:
         if isinstance(rows, Contents):
             return rows
         folder = self._new_folder()
-        rows.write.mode("append").parquet(folder)
+        compact_writer(rows).mode("append").parquet(folder)
         return Contents(schema_of(rows), [folder])
 
     def stage_partitions(self, rows: DataFrame, column: str) -> Contents:
         """``stage``, with a folder for each value of a helper ``column`` that is not stored."""
         folder = self._new_folder()
-        rows.write.mode("append").partitionBy(column).parquet(folder)
+        compact_writer(rows).mode("append").partitionBy(column).parquet(folder)
         names = [name for name in self.files.names(folder) if name.startswith(f"{column}=")]
         return Contents(schema_of(rows.drop(column)), [f"{folder}/{name}" for name in names])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starmill.datasets import Dataset
 from starmill.session import in_parallel, scratch_folder
-from starmill.sources.filesystem import FileSystem
+from starmill.sources.filesystem import FileSystem, compact_writer
 from starmill.streaming.job import StreamJob, read_versions
 
 
@@ -22,7 +22,7 @@ def replay(job: StreamJob, histories: dict[Dataset, DataFrame], waves: int = 3)
     def deal(dataset: Dataset) -> DataFrame:
         history, inbox = histories[dataset], f"{folder}/inbox/{dataset.name}"
         dealt = history.selectExpr("*", f"pmod(xxhash64(*), {waves}) AS wave")
-        dealt.write.partitionBy("wave").parquet(f"{folder}/waiting/{dataset.name}")
+        compact_writer(dealt).partitionBy("wave").parquet(f"{folder}/waiting/{dataset.name}")
         # A file without rows makes sure that even an empty history gives the job a batch.
         history.where("false").write.parquet(inbox)
         return read_versions(spark, inbox, dataset)

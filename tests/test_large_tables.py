@@ -5,6 +5,7 @@ import re
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -203,3 +204,10 @@ def test_live_totals_take_lines_back_without_shuffling_the_fact(spark, shop, wri
 def test_run_effects_take_one_shuffle_however_many_loads_there_were(spark, shop, monkeypatch):
     monkeypatch.setattr(timeline, "MAX_UNSPLIT_LOADS", 0)
     assert shuffles(checked(spark, shop, "run_change_summary"))[1::2] == [BLOCK] * 4
+
+
+def test_ascending_ids_are_stored_in_less_than_a_byte_each(spark, tmp_path):
+    ids = spark.range(2**40, 2**40 + 50_000, 1, 1)
+    for stored in (materialize(ids), Table(spark, str(tmp_path / "ids")).replace(ids).read()):
+        (file,) = stored.inputFiles()
+        assert pq.read_metadata(file).row_group(0).column(0).total_compressed_size < 5_000
