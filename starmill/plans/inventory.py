@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from starmill.functions.columns import listed, literal, named, null_cells, record
 from starmill.models.definitions import Model
+from starmill.operators.key_blocks import per_key
 from starmill.operators.sets import copies_on_each_side, union_all
 from starmill.plans.environment import Environment
 from starmill.session import in_parallel, small_frame
@@ -90,7 +91,13 @@ def column_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Per column: for how many keys of both states it differs, was filled, or was emptied.
 
     ``key`` is unique on both sides. The states can as well be one model in two environments.
+    Their keys are read beforehand, so pass stored ones.
     """
+
+    def pair(states: DataFrame, keys: list[str]) -> DataFrame:
+        paired = states.groupBy(*keys).agg(*named(old="first(old, true)", new="first(new, true)"))
+        return paired.where("old IS NOT NULL AND new IS NOT NULL")
+
     columns = [column for column in after.columns if column != key]
     old, new = (
         rows.selectExpr(key, f"struct({listed(columns)}) AS {name}")
@@ -106,4 +113,5 @@ def column_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         )
         for column in columns
     )
-    return old.join(new, key).selectExpr(f"inline(array({counts}))")
+    both = old.unionByName(new, allowMissingColumns=True).where(f"{key} IS NOT NULL")
+    return per_key(both, key, pair).selectExpr(f"inline(array({counts}))")

@@ -11,7 +11,7 @@ from starmill.datasets import DATASETS, ORDER_ITEMS, ORDERS, RUN_ID
 from starmill.functions.columns import literal
 from starmill.history.maintenance import quarantine_offenders
 from starmill.ingestion.loader import ingest_folder
-from starmill.models.definitions import FULL_FACT, MARTS, MODELS, models_in
+from starmill.models.definitions import FULL_FACT, MARTS, MODELS, Model, models_in
 from starmill.models.star import Star
 from starmill.operators.sets import union_all
 from starmill.plans import runs
@@ -26,7 +26,7 @@ from starmill.plans.refunds import REFUNDS_MART, REFUNDS_PROJECT
 from starmill.plans.sampling import write_sample
 from starmill.quality.checks import WHOLE_ROW
 from starmill.quality.suite import COMPLETED_REVENUE, MART_SIZES, SUITE
-from starmill.session import in_parallel, small_frame
+from starmill.session import in_parallel, materialize, small_frame
 from starmill.sources.archive import drop_number, trial_drops
 from starmill.sources.warehouse import Warehouse
 
@@ -159,12 +159,14 @@ def deployment_preview(
     """Which columns of already published rows the next deployment would change, and how often."""
     now = Star.of_extract(spark, extract)
     then = now.before(last_deployment)
-    return union_all(
-        column_changes(model.rows(then), model.rows(now), model.key).selectExpr(
-            f"{literal(model.name)} AS model", "*"
-        )
-        for model in (MODELS["dim_customers"], MODELS["dim_products"], FULL_FACT)
-    )
+
+    def compare(model: Model) -> DataFrame:
+        before, after = in_parallel(spark, lambda star: materialize(model.rows(star)), (then, now))
+        changes = column_changes(before, after, model.key)
+        return changes.selectExpr(f"{literal(model.name)} AS model", "*")
+
+    models = MODELS["dim_customers"], MODELS["dim_products"], FULL_FACT
+    return union_all(in_parallel(spark, compare, models))
 
 
 def publish_environments(spark: SparkSession, extract: str) -> DataFrame:

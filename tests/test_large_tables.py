@@ -211,3 +211,7 @@ def test_ascending_ids_are_stored_in_less_than_a_byte_each(spark, tmp_path):
     for stored in (materialize(ids), Table(spark, str(tmp_path / "ids")).replace(ids).read()):
         (file,) = stored.inputFiles()
         assert pq.read_metadata(file).row_group(0).column(0).total_compressed_size < 5_000
+
+
+def test_a_preview_pairs_each_model_in_one_shuffle_by_blocks(spark, shop):
+    assert shuffles(checked(spark, shop, "deployment_preview")) == [BLOCK] * 3
