@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starmill.datasets import INGESTED_AT, ORDERS, RUN_ID, Dataset
 from starmill.functions.columns import listed, literal, named, record, row_per_match
 from starmill.functions.dates import hours_between
-from starmill.functions.text import cleaned, text_form
+from starmill.functions.text import cleaned, cleaned_columns, text_form
 from starmill.history.timeline import (
     load_order,
     states,
@@ -53,10 +53,11 @@ def attribute_changes(history: DataFrame, dataset: Dataset) -> DataFrame:
         )
         for name in names
     ]
+    clean = record(**{field.name: cleaned(field) for field in dataset.attributes})
     return (
-        load_order(history, dataset)
-        .with_previous(states(history, dataset), before=f"struct({listed(names)})")
+        with_previous_load(history, dataset, before=clean)
         .where("before IS NOT NULL")
+        .selectExpr(*cleaned_columns(dataset), INGESTED_AT, RUN_ID, "before")
         .selectExpr(
             f"{literal(dataset.name)} AS dataset",
             f"{dataset.key} AS business_key",

@@ -215,3 +215,8 @@ def test_ascending_ids_are_stored_in_less_than_a_byte_each(spark, tmp_path):
 
 def test_a_preview_pairs_each_model_in_one_shuffle_by_blocks(spark, shop):
     assert shuffles(checked(spark, shop, "deployment_preview")) == [BLOCK] * 3
+
+
+def test_the_change_feed_takes_one_shuffle_however_many_loads_there_were(spark, shop, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_UNSPLIT_LOADS", 0)
+    assert shuffles(checked(spark, shop, "attribute_change_feed")) == [BLOCK] * 4
