@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starmill.datasets import ORDERS, ORDER_ITEMS
+from starmill.datasets import DATASETS, ORDERS, ORDER_ITEMS
 from starmill.history import timeline
 from starmill.history.maintenance import quarantine_offenders
 from starmill.models import incremental, views
 from starmill.models.star import Star
 from starmill.operators import key_blocks, key_ranges, merge
 from starmill.plain_sql import plain_sql
+from starmill.plans.environment import Environment
 from starmill.plans.inventory import summarize_change
 from starmill.quality.checks import Relationship, Unique, run_checks
 from starmill.query_index import ready_made_queries
@@ -220,3 +221,8 @@ def test_a_preview_pairs_each_model_in_one_shuffle_by_blocks(spark, shop):
 def test_the_change_feed_takes_one_shuffle_however_many_loads_there_were(spark, shop, monkeypatch):
     monkeypatch.setattr(timeline, "MAX_UNSPLIT_LOADS", 0)
     assert shuffles(checked(spark, shop, "attribute_change_feed")) == [BLOCK] * 4
+
+
+def test_a_build_shuffles_no_table_key_by_key(spark, shop, written):
+    Environment(Warehouse.trial(spark, shop)).build()
+    assert BLOCK in written and not {dataset.key for dataset in DATASETS} & set(written)
