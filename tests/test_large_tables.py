@@ -226,3 +226,8 @@ def test_the_change_feed_takes_one_shuffle_however_many_loads_there_were(spark,
 def test_a_build_shuffles_no_table_key_by_key(spark, shop, written):
     Environment(Warehouse.trial(spark, shop)).build()
     assert BLOCK in written and not {dataset.key for dataset in DATASETS} & set(written)
+
+
+def test_the_flat_export_shuffles_lines_singly_only_for_its_dimensions(spark, shop, written):
+    checked(spark, shop, "sales_wide_export")
+    assert [written.count(dataset.key) for dataset in DATASETS] == [1, 1, 0, 0]
