@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from starmill.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
 from starmill.functions.columns import named
 from starmill.models.star import Star
-from starmill.operators.joins import having_keys, skew_join
+from starmill.operators.joins import skew_join
+from starmill.operators.key_ranges import KeyRanges
 from starmill.operators.ordering import Ordering
 from starmill.session import materialize, run_together
 from starmill.sources.warehouse import Warehouse
@@ -38,11 +39,12 @@ def write_sample(star: Star, sample: Warehouse, share: float = 0.1, seed: int =
     """
 
     def copy(dataset: Dataset, naming_rows: DataFrame) -> DataFrame:
-        rows = having_keys(star.history(dataset), naming_rows.select(dataset.key))
+        rows = KeyRanges.of(naming_rows.select(dataset.key)).having(star.history(dataset))
         return sample.raw(dataset).replace(rows).read()
 
     def copy_children(dataset: Dataset, parents: DataFrame, parent: Dataset) -> DataFrame:
-        return copy(dataset, having_keys(star.history(dataset), parents.select(parent.key)))
+        children = KeyRanges.of(parents.select(parent.key)).having(star.history(dataset))
+        return copy(dataset, materialize(children.select(dataset.key)))
 
     chosen = materialize(choose_customers(star.dim_customers, share, seed))
     _, orders = run_together(

@@ -18,6 +18,7 @@ from starmill.operators import key_blocks, key_ranges, merge
 from starmill.plain_sql import plain_sql
 from starmill.plans.environment import Environment
 from starmill.plans.inventory import summarize_change
+from starmill.plans.sampling import write_sample
 from starmill.quality.checks import Relationship, Unique, run_checks
 from starmill.query_index import ready_made_queries
 from starmill.session import materialize, small_frame
@@ -231,3 +232,13 @@ def test_a_build_shuffles_no_table_key_by_key(spark, shop, written):
 def test_the_flat_export_shuffles_lines_singly_only_for_its_dimensions(spark, shop, written):
     checked(spark, shop, "sales_wide_export")
     assert [written.count(dataset.key) for dataset in DATASETS] == [1, 1, 0, 0]
+
+
+def test_a_sample_is_copied_without_shuffling_any_history(spark, shop, written):
+    star, sample = Star.of_extract(spark, shop), Warehouse.trial(spark)
+    write_sample(star, sample, share=0.5)
+    orders = {row.order_id for row in sample.history(ORDERS).collect()}
+    items = rows_of(star.history(ORDER_ITEMS))
+    wanted = {item for item, order, *_ in items if order in orders} - {None}
+    assert_same_rows(sample.history(ORDER_ITEMS), [row for row in items if row[0] in wanted])
+    assert wanted and not {dataset.key for dataset in DATASETS} & set(written)
