@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starmill.functions.bits import word_of
 from starmill.functions.columns import named
 from starmill.operators.joins import skew_join
+from starmill.operators.key_ranges import are_integers
 from starmill.operators.overlaps import LARGE_GROUP
 from starmill.session import Scratch, cached, materialize
 
@@ -13,25 +16,32 @@ from starmill.session import Scratch, cached, materialize
 MAX_BROADCAST_ITEMS = 2_000_000
 ITERATIONS_PER_CHECKPOINT = 4
 
+# An array with the scores of 64 neighbouring items takes the memory of so many single scores.
+_ARRAY_COST = 12
+
 
 def group_pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``item, total_weight, score``, where an edge weighs as many groups as its two items share.
 
     The edges are never built. An item offers each groupmate its score over its total weight, so
     what an item receives from a group is the group's summed offers less its own. An iteration
-    thus costs one pass over the memberships, however large the groups are.
+    thus costs one pass over the memberships, however large the groups are. While the scores fit in
+    an executor, each core adds up all that it has for an item before anything is shuffled.
     """
     linked = members.where("group_size > 1")
     items, largest = linked.selectExpr("count(DISTINCT item)", "ifnull(max(group_size), 0)").first()
     large = linked.where(f"group_size > {LARGE_GROUP}") if largest > LARGE_GROUP else None
     even_share = f"{1 / max(items, 1)!r}D"
     total_weight = "sum(group_size - 1)"
+    few = items <= MAX_BROADCAST_ITEMS
+    as_arrays = not few and _fit_as_arrays(linked.select("item"))
+    cores = members.sparkSession.sparkContext.defaultParallelism
 
     def with_offers(rows: DataFrame, scores: DataFrame) -> DataFrame:
         offers = scores.selectExpr("item", "score / total_weight AS offer")
-        if items <= MAX_BROADCAST_ITEMS:
+        if few:
             return rows.join(offers.hint("broadcast"), "item")
-        return skew_join(rows, offers, "item")
+        return _join_arrays(rows, offers) if as_arrays else skew_join(rows, offers, "item")
 
     # Large groups read the scores twice, which would double the plan with every iteration.
     checkpoint_every = ITERATIONS_PER_CHECKPOINT if large is None else 1
@@ -47,6 +57,8 @@ def group_pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -
             received = with_offers(small, scores).selectExpr(
                 "*", "sum(offer) OVER (PARTITION BY group) AS offers"
             )
+            if few or as_arrays:
+                received = received.coalesce(cores)
             if large is not None:
                 offered = with_offers(large, scores)
                 sums = offered.groupBy("group").agg(*named(offers="sum(offer)"))
@@ -56,3 +68,21 @@ def group_pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -
             if done % checkpoint_every == 0 and done < iterations:
                 scores = saved = scratch.store(scores, saved)
         return materialize(scores)
+
+
+def _fit_as_arrays(items: DataFrame) -> bool:
+    if not are_integers(items):
+        return False
+    arrays = items.selectExpr(word_of("item")).distinct().count()
+    return arrays * _ARRAY_COST <= MAX_BROADCAST_ITEMS
+
+
+def _join_arrays(rows: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add each item's ``offer`` from a broadcast in which neighbouring items share a row."""
+    arrays = (
+        offers.groupBy(*named(_word=word_of("item")))
+        .agg(*named(by_place="map_from_entries(collect_list(struct(int(item & 63), offer)))"))
+        .selectExpr("_word", "transform(sequence(0, 63), at -> by_place[at]) AS _offers")
+    )
+    joined = rows.join(arrays.hint("broadcast"), F.expr(f"{word_of('item')} = _word"))
+    return joined.selectExpr(*rows.columns, "_offers[int(item & 63)] AS offer")

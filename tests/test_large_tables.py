@@ -14,7 +14,8 @@ from starmill.history import timeline
 from starmill.history.maintenance import quarantine_offenders
 from starmill.models import incremental, views
 from starmill.models.star import Star
-from starmill.operators import key_blocks, key_ranges, merge
+from starmill.operators import key_blocks, key_ranges, merge, pagerank
+from starmill.operators.overlaps import memberships
 from starmill.plain_sql import plain_sql
 from starmill.plans.environment import Environment
 from starmill.plans.inventory import summarize_change
@@ -242,3 +243,12 @@ def test_a_sample_is_copied_without_shuffling_any_history(spark, shop, written):
     wanted = {item for item, order, *_ in items if order in orders} - {None}
     assert_same_rows(sample.history(ORDER_ITEMS), [row for row in items if row[0] in wanted])
     assert wanted and not {dataset.key for dataset in DATASETS} & set(written)
+
+
+def test_scores_too_many_to_broadcast_singly_still_spare_the_shuffles(spark, monkeypatch, written):
+    pairs = [(group, group * step % 90 - 20) for group in range(60) for step in (1, 7, 11)]
+    members = memberships(small_frame(spark, pairs, "g bigint, i bigint"), "g", "i")
+    expected = rows_of(pagerank.group_pagerank(members, 3))
+    monkeypatch.setattr(pagerank, "MAX_BROADCAST_ITEMS", 40)
+    assert_same_rows(pagerank.group_pagerank(members, 3), expected)
+    assert len(expected) > 40 and "_right_item" not in written
