@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.columns import literal, named, record
+from starmill.functions.columns import listed, literal, named, record
 from starmill.models.marts import COMPLETED
 from starmill.operators.joins import skew_join
+from starmill.operators.key_blocks import KeyBlocks
 from starmill.operators.ordering import RANGE_BLOCK, Ordering, with_range_blocks
 from starmill.operators.overlaps import memberships, overlapping_pairs
 from starmill.operators.sets import union_all
@@ -19,6 +20,7 @@ from starmill.session import materialize, run_together
 SHRINKAGE_ORDERS = 10
 
 _PAGE = 1024
+_BEST_FIRST = "score DESC, product_id"
 
 
 def recommend(
@@ -47,29 +49,35 @@ def recommend(
     rules, chart = run_together(
         fact.sparkSession, lambda: _rules(lines, min_orders, min_strength), lambda: _chart(bought)
     )
-    by_rule = skew_join(bought, rules, "product_id").selectExpr(
-        "customer_id", "partner AS product_id", "strength"
+    # Popularity joins the few rules, so that the many candidates need no shuffle by product.
+    targets = skew_join(rules, chart.selectExpr("product_id AS partner", "popularity"), "partner")
+    by_rule = skew_join(bought, targets, "product_id").selectExpr(
+        "customer_id", "partner AS product_id", "strength", "popularity"
     )
-    by_popularity = skew_join(_chart_places(bought, per_customer), chart, "place")
+    # So far down the chart, enough products are left that a customer cannot have bought.
+    depths = materialize(
+        bought.groupBy("customer_id").agg(*named(depth=f"count(*) + {per_customer}"))
+    )
+    by_popularity = _best_sellers(depths, chart).select(*bought.columns, "popularity")
     evidence = union_all(
         [
             by_rule.selectExpr("*", "false AS owned"),
-            by_popularity.selectExpr(*bought.columns, "0D AS strength", "false AS owned"),
-            bought.selectExpr("*", "0D AS strength", "true AS owned"),
+            by_popularity.selectExpr("*", "0D AS strength", "false AS owned"),
+            bought.selectExpr("*", "0D AS strength", "0D AS popularity", "true AS owned"),
         ]
     )
-    candidates = (
-        evidence.groupBy("customer_id", "product_id")
-        .agg(*named(strength="sum(strength)", owned="bool_or(owned)"))
-        .where("NOT owned")
-    )
-    rank = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)"
-    return (
-        skew_join(candidates, chart, "product_id")
-        .selectExpr("*", "strength + popularity AS score")
-        .selectExpr("customer_id", f"{rank} AS rank_no", "product_id", "score")
-        .where(f"rank_no <= {per_customer}")
-    )
+
+    def best(rows: DataFrame, customer: list[str]) -> DataFrame:
+        rank = f"row_number() OVER (PARTITION BY {listed(customer)} ORDER BY {_BEST_FIRST})"
+        return (
+            rows.groupBy(*customer, "product_id")
+            .agg(*named(score="sum(strength) + max(popularity)", owned="bool_or(owned)"))
+            .where("NOT owned")
+            .selectExpr("customer_id", f"{rank} AS rank_no", "product_id", "score")
+            .where(f"rank_no <= {per_customer}")
+        )
+
+    return KeyBlocks.of(bought.select("customer_id"), bits=6).apply(evidence, best, fan_out=4)
 
 
 def _rules(lines: DataFrame, min_orders: int, min_strength: float) -> DataFrame:
@@ -95,12 +103,16 @@ def _chart(bought: DataFrame) -> DataFrame:
     return materialize(chart)
 
 
-def _chart_places(bought: DataFrame, wanted: int) -> DataFrame:
-    """For each customer, enough top places that ``wanted`` of them cannot have been bought.
+def _best_sellers(depths: DataFrame, chart: DataFrame) -> DataFrame:
+    """For each customer, the rows of the chart down to their ``depth``.
 
-    The places are unfolded page by page, so that a huge buyer never needs one huge array.
+    The places are unfolded page by page, so that a huge buyer never needs one huge array. The
+    first page, which is all that most customers need, is broadcast.
     """
-    depths = bought.groupBy("customer_id").agg(*named(depth=f"count(*) + {wanted}"))
     pages = depths.selectExpr("*", f"explode(sequence(1L, depth, {_PAGE})) AS top")
-    places = f"sequence(top, least(top + {_PAGE - 1}, depth))"
-    return pages.selectExpr("customer_id", f"explode({places}) AS place")
+    places = f"explode(sequence(top, least(top + {_PAGE - 1}, depth))) AS place"
+    first, later = (
+        pages.where(which).selectExpr("customer_id", places) for which in ("top = 1", "top > 1")
+    )
+    first_page = F.broadcast(chart.where(f"place <= {_PAGE}"))
+    return first.join(first_page, "place").unionByName(skew_join(later, chart, "place"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from starmill.datasets import DATASETS, ORDERS, ORDER_ITEMS
 from starmill.history import timeline
 from starmill.history.maintenance import quarantine_offenders
+from starmill.learning import recommendations
 from starmill.models import incremental, views
 from starmill.models.star import Star
 from starmill.operators import key_blocks, key_ranges, merge, pagerank
@@ -252,3 +253,14 @@ def test_scores_too_many_to_broadcast_singly_still_spare_the_shuffles(spark, mon
     monkeypatch.setattr(pagerank, "MAX_BROADCAST_ITEMS", 40)
     assert_same_rows(pagerank.group_pagerank(members, 3), expected)
     assert len(expected) > 40 and "_right_item" not in written
+
+
+def test_candidates_are_scored_and_ranked_in_one_shuffle(spark, shop, monkeypatch):
+    fact, today = materialize(Star.of_extract(spark, shop).fact_sales), date(2026, 1, 1)
+    with monkeypatch.context() as plain:
+        plain.setattr(key_blocks, "MAX_PLAIN_ROWS", 10_000)
+        expected = rows_of(recommendations.recommend(fact, today, min_orders=1))
+    monkeypatch.setattr(recommendations, "_PAGE", 4)
+    found = recommendations.recommend(fact, today, min_orders=1)
+    assert expected and shuffles(found)[0] == BLOCK and "customer_id" not in shuffles(found)
+    assert_same_rows(found, expected)
