@@ -18,8 +18,7 @@ from starmill.functions.columns import literal, named
 from starmill.functions.money import total
 from starmill.models.marts import COMPLETED, FACT_COLUMNS, INCREMENTAL_COLUMNS, current_lines
 from starmill.models.star import Star
-from starmill.operators.joins import skew_join
-from starmill.operators.key_ranges import narrowed_to
+from starmill.operators.key_ranges import KeyRanges, narrowed_to
 from starmill.operators.merge import merge, rebuild
 from starmill.operators.sets import copies_on_each_side
 from starmill.operators.versions import latest_values, newest_load
@@ -112,8 +111,8 @@ def pending_changes(target: DataFrame, star: Star) -> DataFrame:
     new_item = _exceeds("item_loaded_at", watermark)
     new_order = _exceeds("order_loaded_at", watermark)
     lines = materialize(changed_lines(star, watermark))
-    known = narrowed_to(target, lines.select(LINE_KEY)).selectExpr(LINE_KEY, "true AS _known")
-    return skew_join(lines, known, LINE_KEY, "left").selectExpr(
+    known = KeyRanges.of(narrowed_to(target, lines.select(LINE_KEY)).select(LINE_KEY))
+    return known.mark(lines, "_known").selectExpr(
         *INCREMENTAL_COLUMNS,
         f"CAST({literal(watermark) if watermark else 'NULL'} AS TIMESTAMP_NTZ) AS watermark",
         f"IF({new_item}, IF({new_order}, 'both', 'item'), 'order') AS changed_side",

@@ -264,3 +264,7 @@ def test_candidates_are_scored_and_ranked_in_one_shuffle(spark, shop, monkeypatc
     found = recommendations.recommend(fact, today, min_orders=1)
     assert expected and shuffles(found)[0] == BLOCK and "customer_id" not in shuffles(found)
     assert_same_rows(found, expected)
+
+
+def test_pending_changes_are_told_from_inserts_without_a_shuffle(spark, shop):
+    assert shuffles(checked(spark, shop, "high_watermark_filter")) == []
