@@ -11,7 +11,9 @@ from starmill.functions.dates import calendar_attributes, month_number, month_of
 from starmill.functions.money import LINE_AMOUNT, UNITS, or_zero, ratio, total
 from starmill.models.marts import COMPLETED, with_category, with_country
 from starmill.operators.joins import skew_join
+from starmill.operators.key_blocks import KeyBlocks
 from starmill.operators.ordering import into_trailing_windows
+from starmill.session import materialize
 
 
 def wide_table(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -35,23 +37,28 @@ def cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFram
     A plain cube with two distinct counts would shuffle every line 24 times. But an order has one
     year and one customer, and a customer one country. So lines are rolled up to orders, orders to
     customers and customers to countries, adding one subtotal at a time, and counts become sums.
+    One shuffle by blocks of customers serves the first two steps.
     """
-    lines = with_category(fact.where(COMPLETED), products).selectExpr(
-        "*", "year(order_date) AS order_year", "0 AS total_level"
-    )
+    needed = ["order_id", "customer_id", "product_id", "quantity", "sales_amount"]
+    sold = materialize(fact.where(COMPLETED).selectExpr(*needed, "year(order_date) AS order_year"))
     sums = {"line_count": "sum(line_count)", "units": "sum(units)", "revenue": total("revenue")}
-    per_order = _with_subtotal(
-        lines,
-        ["order_id", "customer_id", "order_year"],
-        across=("category", 1),
-        measures={"line_count": "count(*)", "units": UNITS, "revenue": total()},
-    )
-    per_customer = _with_subtotal(
-        per_order,
-        ["customer_id", "category"],
-        across=("order_year", 4),
-        measures=dict(sums, order_count="count(*)"),
-    )
+
+    def roll_up(lines: DataFrame, customer: list[str]) -> DataFrame:
+        per_order = _with_subtotal(
+            lines.selectExpr("*", "0 AS total_level"),
+            ["order_id", *customer, "order_year"],
+            across=("category", 1),
+            measures={"line_count": "count(*)", "units": UNITS, "revenue": total()},
+        )
+        return _with_subtotal(
+            per_order,
+            [*customer, "category"],
+            across=("order_year", 4),
+            measures=dict(sums, order_count="count(*)"),
+        )
+
+    buyers = KeyBlocks.of(sold.select("customer_id"), bits=6)
+    per_customer = buyers.apply(with_category(sold, products), roll_up, fan_out=4)
     return _with_subtotal(
         with_country(per_customer, customers),
         ["order_year", "category"],
@@ -169,9 +176,10 @@ def _with_subtotal(
 ) -> DataFrame:
     """Group by ``keys`` with and without one more column, whose flag marks the subtotals."""
     column, flag = across
-    keys = [*keys, "total_level"]
-    return (
-        rows.groupingSets([[*keys, column], keys], *keys, column)
-        .agg(*named(level=f"total_level + {flag} * grouping({column})", **measures))
-        .selectExpr("level AS total_level", "* EXCEPT (level, total_level)")
+    # Unlike grouping sets, a generator keeps the rows' partitioning.
+    twice = rows.selectExpr("*", f"explode(array(0, {flag})) AS _flag").selectExpr(
+        f"* EXCEPT (total_level, {column})",
+        "total_level + _flag AS total_level",
+        f"IF(_flag = 0, {column}, NULL) AS {column}",
     )
+    return twice.groupBy("total_level", *keys, column).agg(*named(**measures))

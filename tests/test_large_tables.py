@@ -268,3 +268,8 @@ def test_candidates_are_scored_and_ranked_in_one_shuffle(spark, shop, monkeypatc
 
 def test_pending_changes_are_told_from_inserts_without_a_shuffle(spark, shop):
     assert shuffles(checked(spark, shop, "high_watermark_filter")) == []
+
+
+def test_the_cube_rolls_lines_up_to_customers_in_one_shuffle(spark, shop):
+    steps = shuffles(checked(spark, shop, "sales_cube"))
+    assert steps[:4] == ["total_level", "customer_id", BLOCK, "product_id"]
