@@ -10,8 +10,8 @@ from starmill.functions.columns import named
 from starmill.functions.dates import calendar_attributes, month_number, month_of
 from starmill.functions.money import LINE_AMOUNT, UNITS, or_zero, ratio, total
 from starmill.models.marts import COMPLETED, with_category, with_country
-from starmill.operators.joins import skew_join
 from starmill.operators.key_blocks import KeyBlocks
+from starmill.operators.lookups import with_dimensions
 from starmill.operators.ordering import into_trailing_windows
 from starmill.session import materialize
 
@@ -23,7 +23,8 @@ def wide_table(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     """
     buyers = customers.select("customer_id", "email", "country")
     goods = products.selectExpr("product_id", "product_name", "category", "price AS list_price")
-    lines = skew_join(skew_join(fact, buyers, "customer_id", "left"), goods, "product_id", "left")
+    dimensions = {"customer_id": buyers, "product_id": goods}
+    lines = with_dimensions(materialize(fact), "order_item_id", dimensions)
     calendar = calendar_attributes("order_date")
     wanted = ("year", "quarter", "month_name", "day_name")
     return lines.selectExpr("*", *(f"{calendar[name]} AS {name}" for name in wanted))

@@ -70,6 +70,11 @@ class KeyBlocks:
     def worthwhile(self) -> bool:
         return self.count > MAX_PLAIN_ROWS
 
+    @property
+    def number(self) -> str:
+        """An expression for the block that a row lies in."""
+        return _block_of(self.key, self.bits)
+
     def gather(self, rows: DataFrame, fan_out: int = 1) -> DataFrame:
         """The rows outside crowded blocks, shuffled by their ``BLOCK`` into tasks of even size.
 

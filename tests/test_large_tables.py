@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starmill.analytics.sales import wide_table
 from starmill.datasets import DATASETS, ORDERS, ORDER_ITEMS
 from starmill.history import timeline
 from starmill.history.maintenance import quarantine_offenders
@@ -16,6 +17,7 @@ from starmill.learning import recommendations
 from starmill.models import incremental, views
 from starmill.models.star import Star
 from starmill.operators import key_blocks, key_ranges, merge, pagerank
+from starmill.operators.lookups import with_dimensions
 from starmill.operators.overlaps import memberships
 from starmill.plain_sql import plain_sql
 from starmill.plans.environment import Environment
@@ -236,6 +238,42 @@ def test_the_flat_export_shuffles_lines_singly_only_for_its_dimensions(spark, sh
     assert [written.count(dataset.key) for dataset in DATASETS] == [1, 1, 0, 0]
 
 
+def test_the_flat_table_moves_its_lines_once_and_without_their_details(spark, shop, capsys):
+    star = Star.of_extract(spark, shop)
+    flat = wide_table(materialize(star.fact_sales), star.dim_customers, star.dim_products)
+    flat.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    lines = [columns for columns in moved if "order_item_id" in columns]
+    assert len(lines) == 1 and not re.search("email|product_name", lines[0])
+
+
+@pytest.mark.parametrize("max_block_rows", [10, 1000])
+def test_dimensions_are_added_as_by_left_joins(spark, monkeypatch, max_block_rows):
+    monkeypatch.setattr(key_blocks, "MAX_BLOCK_ROWS", max_block_rows)
+    rows = [(key, 1 if key % 3 else key % 7, key % 5 or None) for key in range(-100, 400)]
+    rows += [(None, None, None), (None, 2, 3), *rows[::50]]
+    shops = [(None, "none"), (0, None), (1, "hot"), (2, "one"), (2, "other"), (99, "unused")]
+    sizes = [(None, 0), (1, 10), (3, 30), (3, 30)]
+
+    def matches(dimension, wanted):
+        return [value for key, value in dimension if key == wanted and key is not None] or [None]
+
+    dimensions = {
+        "shop": small_frame(spark, shops, "shop bigint, name string"),
+        "size": small_frame(spark, sizes, "size bigint, width int"),
+    }
+    stored = materialize(small_frame(spark, rows, "id bigint, shop bigint, size int"))
+    joined = with_dimensions(stored, "id", dimensions)
+    expected = [
+        (key, shop, size, name, width)
+        for key, shop, size in rows
+        for name in matches(shops, shop)
+        for width in matches(sizes, size)
+    ]
+    assert joined.columns == ["id", "shop", "size", "name", "width"]
+    assert_same_rows(joined, expected)
+
+
 def test_a_sample_is_copied_without_shuffling_any_history(spark, shop, written):
     star, sample = Star.of_extract(spark, shop), Warehouse.trial(spark)
     write_sample(star, sample, share=0.5)
