fact_sales_incremental: scan each history twice per merge

Symptom: Each merge of the incremental fact scanned the item history 15 times and the order history up to 12 times.
Evidence: The touched keys and their versions stayed lazy, so every range count, block count and broadcast ran the whole chain of semi joins again. On the small input, the profiler saw 48,664,609 rows read, 155 scans, 186 stages and 29 MB shuffled; on the large input it stopped at 1,507 MB of application memory in the third of five builds, after 249,014,450 rows.
Fix: One scan per history finds the touched keys and one fetches their versions, all with pushed filters. Both go to scratch storage for the later steps and are freed once the changed lines are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2748 -> 2103 s, shuffle 1.71 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 17.97 -> 9.09 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10468 -> 8274 s, shuffle 10.31 -> 10.22 GB, spill 0.00 -> 0.00 GB, read 107.81 -> 54.41 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3373 -> 2242 s, shuffle 1.73 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 20.14 -> 9.79 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 
-from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS
+from starmill.datasets import INGESTED_AT, ORDER_ITEMS, ORDERS, SOURCE_FILE
 from starmill.functions.bits import distinct_in_word, word_of
 from starmill.functions.columns import literal, named
 from starmill.functions.money import total
@@ -22,7 +22,7 @@ from starmill.operators.key_ranges import KeyRanges, narrowed_to
 from starmill.operators.merge import merge, rebuild
 from starmill.operators.sets import copies_on_each_side
 from starmill.operators.versions import latest_values, newest_load
-from starmill.session import Scratch, materialize, run_together
+from starmill.session import Scratch, Store, materialize, run_together, unstored
 from starmill.sources.table import Table
 from starmill.sources.watermarks import watermark_note, watermark_of
 
@@ -33,34 +33,38 @@ def newer_than(rows: DataFrame, watermark: datetime | None) -> DataFrame:
     return rows.where(_exceeds(INGESTED_AT, watermark))
 
 
-def affected_versions(history: DataFrame, new_items: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """All versions of at least the items that got a version, or whose order may have."""
-    of_new_orders = narrowed_to(history, new_orders.select(ORDERS.key))
-    item_ids = new_items.select(LINE_KEY).union(of_new_orders.select(LINE_KEY))
-    return narrowed_to(history, item_ids)
+def affected_versions(history: DataFrame, touched: DataFrame) -> DataFrame:
+    """All versions of at least the ``touched`` items, which got a version or whose order did."""
+    return narrowed_to(history, touched.select(LINE_KEY))
 
 
 def affected_items(history: DataFrame, new_items: DataFrame, new_orders: DataFrame) -> DataFrame:
     """The current values among the ``affected_versions``."""
-    return latest_values(affected_versions(history, new_items, new_orders), ORDER_ITEMS)
+    of_new_orders = narrowed_to(history, new_orders.select(ORDERS.key))
+    touched = new_items.select(LINE_KEY).union(of_new_orders.select(LINE_KEY))
+    return latest_values(affected_versions(history, touched), ORDER_ITEMS)
 
 
-def changed_lines(star: Star, watermark: datetime | None) -> DataFrame:
+def changed_lines(star: Star, watermark: datetime | None, store: Store = unstored) -> DataFrame:
     """The sales lines whose item or order was loaded strictly after ``watermark``.
 
     The optimizer cannot push that condition below the join, since it looks at both sides. So the
     keys that can be involved are found first, among the files loaded since, and every other scan
     is limited to their ranges.
+
+    Those keys and their versions are read several times. With a ``store`` for them, each history
+    is scanned only twice: once for the keys and once for the versions.
     """
     if watermark is None:
         return star.lines
     items, orders = star.history(ORDER_ITEMS), star.history(ORDERS)
-    new_items, new_orders = newer_than(items, watermark), newer_than(orders, watermark)
-    order_ids = new_orders.select(ORDERS.key).union(new_items.select(ORDERS.key))
+    new_orders = KeyRanges.of(store(newer_than(orders, watermark).select(ORDERS.key)))
+    touched = new_orders.narrow_or(items, _exceeds(INGESTED_AT, watermark))
+    keys = store(touched.select(LINE_KEY, ORDERS.key))
     item_versions, order_versions = run_together(
         items.sparkSession,
-        lambda: affected_versions(items, new_items, new_orders),
-        lambda: narrowed_to(orders, order_ids),
+        lambda: store(affected_versions(items, keys).drop(SOURCE_FILE)),
+        lambda: store(narrowed_to(orders, keys.select(ORDERS.key)).drop(SOURCE_FILE)),
     )
     current_items = latest_values(item_versions, ORDER_ITEMS)
     return newer_than(current_lines(current_items, order_versions, item_versions), watermark)
@@ -99,10 +103,13 @@ def merge_changes(
     before_commit: Callable[[], None] | None = None,
 ) -> None:
     """Bring the target up to date with the history, creating it on the first run."""
-    changed = changed_lines(star, None if full_refresh else watermark_of(target))
-    lines, newest = observing_newest(changed.selectExpr(*INCREMENTAL_COLUMNS))
+    watermark = None if full_refresh else watermark_of(target)
     with Scratch(target.spark) as scratch:
-        merge_lines(target, scratch.store(lines), newest(), full_refresh, before_commit)
+        with Scratch(target.spark) as versions:
+            changed = changed_lines(star, watermark, versions.store)
+            lines, newest = observing_newest(changed.selectExpr(*INCREMENTAL_COLUMNS))
+            stored = scratch.store(lines)
+        merge_lines(target, stored, newest(), full_refresh, before_commit)
 
 
 def pending_changes(target: DataFrame, star: Star) -> DataFrame:
@@ -110,7 +117,8 @@ def pending_changes(target: DataFrame, star: Star) -> DataFrame:
     watermark = newest_load([target])
     new_item = _exceeds("item_loaded_at", watermark)
     new_order = _exceeds("order_loaded_at", watermark)
-    lines = materialize(changed_lines(star, watermark))
+    with Scratch(target.sparkSession) as versions:
+        lines = materialize(changed_lines(star, watermark, versions.store))
     known = KeyRanges.of(narrowed_to(target, lines.select(LINE_KEY)).select(LINE_KEY))
     return known.mark(lines, "_known").selectExpr(
         *INCREMENTAL_COLUMNS,

@@ -85,6 +85,21 @@ class KeyRanges:
         wanted = F.broadcast(self.keys.selectExpr(f"{filled} AS _wanted"))
         return within_spans.join(wanted, F.expr(f"{filled} = _wanted"), "semi")
 
+    def narrow_or(self, rows: DataFrame, condition: str) -> DataFrame:
+        """What ``narrow`` keeps, and from the same scan the rows that meet ``condition``."""
+        (key,) = self.keys.columns
+        candidates = rows.where(f"({condition}) OR {self._filter(key)}")
+        if not self.spans or not self.can_broadcast:
+            return candidates
+        if self.count > MAX_BROADCAST_KEYS:
+            marked = self._join(candidates, "left", nulls_match=True)
+            return marked.where(f"({condition}) OR _found").drop("_found")
+        filled = f"ifnull({key}, {STAND_IN_FOR_NULL})"
+        wanted = F.broadcast(self.keys.selectExpr(f"{filled} AS _wanted"))
+        # A row that meets the condition is looked up under the least key, which is always found.
+        looked_up = f"IF({condition}, {self.spans[0][0]}L, {filled})"
+        return candidates.join(wanted, F.expr(f"{looked_up} = _wanted"), "semi")
+
     def having(self, rows: DataFrame, nulls_match: bool = False) -> DataFrame:
         """Exactly the rows with one of the keys. They are shuffled unless ``can_broadcast``."""
         return self._join(rows, "semi", nulls_match)

@@ -22,6 +22,8 @@ from starmill.sources.filesystem import FileSystem, write_into
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+# What a job does with rows that it will read several times, such as ``Scratch.store``.
+Store = Callable[[DataFrame], DataFrame]
 
 MAX_PARALLEL_JOBS = 8
 RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -131,6 +133,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).store(rows)
 
 
+def unstored(rows: DataFrame) -> DataFrame:
+    """The ``Store`` that writes nothing, so that every reader computes the rows anew."""
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block."""
