@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmill.operators import key_ranges
@@ -23,6 +23,8 @@ _PARTITION = re.compile(r"/_range(?P<bits>\d+)=(?:(?P<number>-?\d+)|\w+)$")
 MIN_PIECE_ROWS = 8192
 # It bounds what the application has to hold. The rows of any further pieces are shuffled.
 MAX_PIECES = 100_000
+# A partition's file holds one range, so from this size on it is a large piece without any count.
+MIN_WHOLE_FILE_BYTES = 128 << 10
 
 _FILE = "_file"
 # A task sorts all that it reads, which takes some twenty times the size of the files.
@@ -67,8 +69,16 @@ def merge(
     if loose := [folder for folder in stored.folders if folder not in first_keys]:
         touched = KeyRanges.of(outgoing.union(stored.read(spark, loose).select(key)), changed.bits)
     old = [*loose, *(folder for folder, first in first_keys.items() if touched.reaches(first))]
-    staying = changed.lacking(_with_file(stored.read(spark, old)), nulls_match)
-    staged = _stage_ranges(table, staying.unionByName(_with_file(rows)), key, touched.bits)
+    pieces = counted = _with_file(rows)
+    whole = None
+    if old:
+        large_files, others = _by_file_size(stored.read(spark, old), partitioned=not loose)
+        # Counting the replaced rows too spares that pass the join.
+        counted = others.unionByName(pieces)
+        pieces = changed.lacking(others, nulls_match).unionByName(pieces)
+        whole = changed.lacking(large_files, nulls_match)
+    large = _large_pieces(counted, key, touched.bits)
+    staged = _stage_ranges(table, pieces, key, touched.bits, large, whole)
     if before_commit:
         before_commit()
     table.exchange(base, old, staged, notes)
@@ -76,8 +86,8 @@ def merge(
 
 def rebuild(table: Table, rows: DataFrame, key: str, notes: dict | None = None) -> None:
     """Make ``rows``, which is read twice, the whole content, partitioned for later merges."""
-    bits = KeyRanges.of(rows.select(key)).bits
-    table.replace(_stage_ranges(table, _with_file(rows), key, bits), notes)
+    bits, pieces = KeyRanges.of(rows.select(key)).bits, _with_file(rows)
+    table.replace(_stage_ranges(table, pieces, key, bits, _large_pieces(pieces, key, bits)), notes)
 
 
 def pack(table: Table, key: str) -> None:
@@ -95,21 +105,50 @@ def _with_file(rows: DataFrame) -> DataFrame:
         return rows.withColumn(_FILE, F.lit(None).cast("bigint"))
 
 
-def _stage_ranges(table: Table, rows: DataFrame, key: str, bits: int) -> Contents:
-    """Large pieces of a range stay in the task that reads them, and only the rest is shuffled.
+def _by_file_size(scan: DataFrame, partitioned: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows in large files of partitions, and all others ``_with_file``.
+
+    Spark applies a filter on the size while it lists the files, so each is read by one side only.
+    """
+    size = scan.metadataColumn("_metadata").file_size
+    is_large = size >= MIN_WHOLE_FILE_BYTES if partitioned else F.lit(False)
+    return scan.where(is_large), _with_file(scan.where(~is_large))
+
+
+def _with_range(rows: DataFrame, key: str, bits: int) -> DataFrame:
+    return rows.selectExpr("*", f"shiftright(bigint({key}), {bits}) AS _range{bits}")
+
+
+def _large_pieces(rows: DataFrame, key: str, bits: int) -> list[Row]:
+    """The pairs of a file and a range that have enough rows to be written on their own."""
+    piece = [_FILE, f"_range{bits}"]
+    sizes = _with_range(rows, key, bits).select(*piece).dropna().groupBy(*piece).count()
+    return sizes.where(f"count >= {MIN_PIECE_ROWS}").select(*piece).take(MAX_PIECES)
+
+
+def _stage_ranges(
+    table: Table,
+    rows: DataFrame,
+    key: str,
+    bits: int,
+    large_pieces: list[Row],
+    whole_files: DataFrame | None = None,
+) -> Contents:
+    """Large pieces and whole files stay in the task that reads them; only the rest is shuffled.
 
     Rebalancing unites that rest in as few files as its size allows, so small ones never pile up.
     """
     number = f"_range{bits}"
-    ranged = rows.selectExpr("*", f"shiftright(bigint({key}), {bits}) AS {number}")
-    piece = [_FILE, number]
-    sizes = ranged.select(*piece).dropna().groupBy(*piece).count()
-    if found := sizes.where(f"count >= {MIN_PIECE_ROWS}").select(*piece).take(MAX_PIECES):
-        large = F.broadcast(small_frame(table.spark, found, f"{_FILE} bigint, {number} bigint"))
+    ranged = _with_range(rows, key, bits)
+    if large_pieces:
+        piece, schema = [_FILE, number], f"{_FILE} bigint, {number} bigint"
+        large = F.broadcast(small_frame(table.spark, large_pieces, schema))
         scattered = ranged.join(large, piece, "anti").drop(_FILE).hint("rebalance", number)
         placed = ranged.join(large, piece, "semi").drop(_FILE).unionByName(scattered)
     else:
         placed = ranged.drop(_FILE).hint("rebalance", number)
+    if whole_files is not None:
+        placed = _with_range(whole_files, key, bits).unionByName(placed)
     with configured(placed.sparkSession, *_SMALL_SPLITS):
         return table.stage_partitions(placed.sortWithinPartitions(number, key), number)
 

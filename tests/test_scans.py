@@ -11,8 +11,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 from starmill.datasets import INGESTED_AT
 from starmill.models import incremental
 from starmill.models.star import Star
-from starmill.operators import key_blocks, key_ranges
-from starmill.session import Scratch, small_frame
+from starmill.operators import key_blocks, key_ranges, merge
+from starmill.session import Scratch, materialize, small_frame
 from starmill.sources.table import Table
 from tests.builders import at, version, write_extract
 from tests.compare import assert_same_rows
@@ -125,3 +125,34 @@ def test_keys_and_a_condition_pick_each_row_once_without_a_shuffle(
     picked = keys.narrow_or(small_frame(spark, rows, "id bigint, new boolean"), "new")
     assert "SortMergeJoin" not in picked._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(picked, [(key, new) for key, new in rows if new or key in wanted])
+
+
+def test_a_merge_reads_a_large_stored_file_once_and_unites_the_small_ones(spark, table, scans):
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("id", "xxhash64(id) AS v")
+    merge.rebuild(table, materialize(rows), "id")
+    (file,) = table.read().inputFiles()
+    for key in (3, 60, 40_000):
+        merge.merge(table, small_frame(spark, [(key, 0)], "id bigint, v bigint"), "id")
+    assert len(scans_of(file.rpartition("/")[2], scans)) == 1
+    files = table.read().groupBy("_metadata.file_path").count()
+    assert_same_rows(files.select("count"), [[39_998], [3]])
+    assert_same_rows(table.read().where("v = 0"), [(3, 0), (60, 0), (40_000, 0)])
+
+
+@pytest.mark.parametrize("broadcast_limit", [key_ranges.MAX_BROADCAST_KEYS, 0])
+def test_files_rewritten_whole_keep_the_rules_for_null_and_repeated_keys(
+    spark, table, as_if_large, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(key_ranges, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(merge, "MIN_WHOLE_FILE_BYTES", 0)
+
+    def merged(rows, **options):
+        merge.merge(table, small_frame(spark, rows, "id bigint, v string"), "id", **options)
+        return table.read()
+
+    kept, new = [(-1, None), (-1, None), (1, "a")], [(2, "x"), (2, None), (3, "y")]
+    assert_same_rows(merged([]), [])
+    merged([*kept, (2, "b"), (2, "c"), (None, "d")])
+    assert_same_rows(merged([*new, (None, "z")]), [*kept, *new, (None, "d"), (None, "z")])
+    assert_same_rows(merged([(None, None)], nulls_match=True), [*kept, *new, (None, None)])
+    assert_same_rows(merged([]), [*kept, *new, (None, None)])
