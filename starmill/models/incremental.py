@@ -82,10 +82,12 @@ def merge_lines(
     newest: datetime | None,
     full_refresh: bool = False,
     before_commit: Callable[[], None] | None = None,
+    store: Store = unstored,
 ) -> None:
     """Merge the stored ``lines``, loaded up to ``newest``, that are newer than the target.
 
     A ``full_refresh`` replaces the target by all of them, which is what removes stale rows.
+    A merge reads the newer lines several times, so pass a ``store`` if they lie among many others.
     """
     if full_refresh:
         rebuild(target, lines, LINE_KEY, watermark_note(newest))
@@ -93,6 +95,7 @@ def merge_lines(
     watermark = watermark_of(target)
     if watermark is None or (newest and newest > watermark):
         changed, notes = newer_than(lines, watermark), watermark_note(newest)
+        changed = store(changed) if watermark else changed
         merge(target, changed, LINE_KEY, notes=notes, before_commit=before_commit)
 
 

@@ -13,6 +13,7 @@ from starmill.functions.columns import literal
 from starmill.models import marts, views
 from starmill.operators.key_ranges import narrowed_to
 from starmill.operators.versions import latest_values
+from starmill.session import Store, unstored
 from starmill.sources.extract import read_history
 
 
@@ -34,16 +35,17 @@ class Star:
         """The models of only those rows that were loaded at ``moment`` or later."""
         return self._from_rows(f"{INGESTED_AT} >= {literal(moment)}")
 
-    def focused_on(self, dataset: Dataset, condition: str) -> Star:
+    def focused_on(self, dataset: Dataset, condition: str, store: Store = unstored) -> Star:
         """The models cut down to the keys of ``dataset`` that ever met a rare ``condition``.
 
         A filter on attributes cannot move below the choice of current versions. But a key can only
         meet it now if some version does, so all other keys are dropped before they are shuffled.
         Filtering the resulting models on the condition gives what the whole ones would.
+        With a ``store`` for those keys and their versions, the history is scanned once for each.
         """
         history = self.history(dataset)
         suspects = views.staging(history, dataset).where(condition)
-        narrowed = {dataset: narrowed_to(history, suspects.select(dataset.key))}
+        narrowed = {dataset: store(narrowed_to(history, store(suspects.select(dataset.key))))}
         if dataset == ORDER_ITEMS:
             order_ids = suspects.select(ORDERS.key)
             narrowed[ORDERS] = narrowed_to(self.history(ORDERS), order_ids)

@@ -117,6 +117,10 @@ class KeyRanges:
         (key,) = self.keys.columns
         if self.count <= MAX_BROADCAST_KEYS or not self.can_broadcast:
             keys = self.keys.distinct().selectExpr("*", "true AS _found")
+            if self.can_broadcast and not nulls_match:
+                # A single integer as the join key gets Spark's most compact hash table.
+                wanted = F.broadcast(keys.withColumnRenamed(key, "_wanted"))
+                return rows.join(wanted, F.expr(f"{key} = _wanted"), how).drop("_wanted")
             keys = F.broadcast(keys) if self.can_broadcast else keys
             return skew_join(rows, keys, key, how, nulls_match)
         number, place = _in_bitmap(key)

@@ -24,7 +24,7 @@ from starmill.models.definitions import (
 )
 from starmill.models.star import Star
 from starmill.plans.project import SHOP, Project
-from starmill.session import in_parallel, run_together
+from starmill.session import Scratch, in_parallel, run_together
 from starmill.sources import catalog
 from starmill.sources.table import Table, schema_of
 from starmill.sources.warehouse import RAW_SCHEMA, Warehouse
@@ -142,7 +142,9 @@ class Environment:
         staged = table.stage(lines)
         table.replace(replace(staged, schema=schema_of(lines.drop(INGESTED_AT))))
         if INCREMENTAL_FACT in facts:
-            incremental.merge_lines(merged, staged.read(self.spark), newest(), full_refresh)
+            written = staged.read(self.spark)
+            with Scratch(self.spark) as newer:
+                incremental.merge_lines(merged, written, newest(), full_refresh, store=newer.store)
 
     def _publish(self, model: Model) -> None:
         name, description = self.name_of(model), model.description

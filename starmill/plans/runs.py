@@ -15,6 +15,7 @@ from starmill.plans.project import SHOP, Project
 from starmill.quality.checks import Check, Measure, QualityReport, RowWise, run_checks
 from starmill.quality.deliveries import DeliveryReport, validate_folder
 from starmill.reports import Report
+from starmill.session import Scratch
 from starmill.sources.warehouse import Warehouse
 
 
@@ -131,9 +132,11 @@ def check_environment(
         if model.layer != INTERMEDIATE or not all(isinstance(one, RowWise) for one in readers):
             return environment.read(name)
         offending = " OR ".join(f"({check.offending})" for check in readers)
-        return model.rows(Star(environment.warehouse.history).focused_on(model.dataset, offending))
+        star = Star(environment.warehouse.history)
+        return model.rows(star.focused_on(model.dataset, offending, scratch.store))
 
-    return run_checks(checks, read, measures)
+    with Scratch(environment.spark) as scratch:
+        return run_checks(checks, read, measures)
 
 
 def gated_build(warehouse: Warehouse, target: str = "ci", project: Project = SHOP) -> GatedReport:

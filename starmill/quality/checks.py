@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -122,11 +122,9 @@ class Relationship(Check):
         return self._orphans(read(self.model), read)
 
     def failures(self, read: ReadModel) -> DataFrame:
-        ids, parents = (read(name).select(self.column) for name in (self.model, self.parent))
-        if are_integers(ids) and are_integers(parents):
-            known = KeyRanges.of(parents)
-            if known.can_broadcast:
-                return known.lacking(ids.dropna()).selectExpr("1L AS failures")
+        ids = read(self.model).select(self.column)
+        if are_integers(ids) and (known := _keys_to_broadcast(read, self.parent, self.column)):
+            return known.lacking(ids.dropna()).selectExpr("1L AS failures")
         # Counting first means that one row per id is shuffled, not one per fact line.
         mentions = value_counts(ids, self.column)
         return self._orphans(mentions, read).selectExpr("occurrences AS failures")
@@ -180,19 +178,24 @@ class QualityReport(Report):
 def run_checks(
     checks: Sequence[Check], read: ReadModel, measures: Sequence[Measure] = ()
 ) -> QualityReport:
-    """Run all checks as one query, in which a model's row checks and measures share a scan."""
+    """Run all checks as one query, in which a model's row checks and measures share a scan.
+
+    So do its relationships to parents whose keys can be broadcast.
+    """
     if not checks and not measures:
         return QualityReport({})
     read, parts, in_one_scan = cache(read), [], defaultdict(list)
     numbered = list(dict.fromkeys([*checks, *measures]))
+    marked, offending = _mark_parents([c for c in numbered if isinstance(c, Relationship)], read)
+    offending |= {one: one.offending for one in numbered if isinstance(one, RowCheck)}
     for number, one in enumerate(numbered):
-        if isinstance(one, RowCheck | Measure):
-            value = one.aggregate if isinstance(one, Measure) else f"count_if({one.offending})"
+        if one in offending or isinstance(one, Measure):
+            value = one.aggregate if isinstance(one, Measure) else f"count_if({offending[one]})"
             in_one_scan[one.model].append(record(number=str(number), value=as_money(value)))
         else:
             parts.append(one.failures(read).selectExpr(f"{number} AS number", "failures AS value"))
     for model, values in in_one_scan.items():
-        parts.append(read(model).selectExpr(f"inline(array({listed(values)}))"))
+        parts.append(marked.get(model, read(model)).selectExpr(f"inline(array({listed(values)}))"))
     totals = union_all(parts).groupBy("number").sum("value").collect()
     found = {numbered[number]: total for number, total in totals}
     return QualityReport(
@@ -240,6 +243,26 @@ def outside(column: str, values: Iterable[str]) -> str:
     return f"{column} NOT IN ({listed(map(literal, values))})"
 
 
+def _keys_to_broadcast(read: ReadModel, model: str, column: str) -> KeyRanges | None:
+    """A model's keys, if they are integers that fit in an executor."""
+    keys = read(model).select(column)
+    known = KeyRanges.of(keys) if are_integers(keys) else None
+    return known if known and known.can_broadcast else None
+
+
+def _mark_parents(
+    checks: Sequence[Relationship], read: ReadModel
+) -> tuple[dict[str, DataFrame], dict[Check, str]]:
+    """Models with a flag for each parent that can be broadcast, and those checks as predicates."""
+    keys_of, marked, offending = cache(partial(_keys_to_broadcast, read)), {}, {}
+    for number, check in enumerate(checks):
+        rows, column = marked.get(check.model, read(check.model)), check.column
+        if are_integers(rows.select(column)) and (known := keys_of(check.parent, column)):
+            marked[check.model] = known.mark(rows, f"_known_{number}")
+            offending[check] = f"{column} IS NOT NULL AND NOT _known_{number}"
+    return marked, offending
+
+
 def _row_checks_by_model(checks: Iterable[Check]) -> dict[str, list[RowCheck]]:
     grouped = defaultdict(list)
     for check in checks:

@@ -10,10 +10,16 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from starmill.datasets import INGESTED_AT
 from starmill.models import incremental
+from starmill.models.definitions import FULL_FACT, INCREMENTAL_FACT
 from starmill.models.star import Star
 from starmill.operators import key_blocks, key_ranges, merge
+from starmill.plans.environment import Environment
+from starmill.plans.runs import check_environment
+from starmill.quality.checks import Measure, Relationship, not_null, run_checks
+from starmill.quality.suite import KNOWN_STATUS
 from starmill.session import Scratch, materialize, small_frame
 from starmill.sources.table import Table
+from starmill.sources.warehouse import Warehouse
 from tests.builders import at, version, write_extract
 from tests.compare import assert_same_rows
 
@@ -156,3 +162,51 @@ def test_files_rewritten_whole_keep_the_rules_for_null_and_repeated_keys(
     assert_same_rows(merged([*new, (None, "z")]), [*kept, *new, (None, "d"), (None, "z")])
     assert_same_rows(merged([(None, None)], nulls_match=True), [*kept, *new, (None, None)])
     assert_same_rows(merged([]), [*kept, *new, (None, None)])
+
+
+@pytest.mark.parametrize("broadcast_limit", BROADCAST_LIMITS)
+def test_relationships_share_the_scan_of_the_row_checks(
+    spark, table, scans, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(key_ranges, "MAX_BROADCAST_KEYS", broadcast_limit)
+    rows = [(1, 1, None), (1, 1, None), (None, 99, 1), (77, None, 1), (77, -1, None), (78, 2, 2)]
+    parents = [[key] for key in (None, *range(30))] * 2
+    models = {
+        "child": table.replace(small_frame(spark, rows, "a bigint, b int, c bigint")).read(),
+        "a": small_frame(spark, parents, "a bigint"),
+        "b": small_frame(spark, parents, "b bigint"),
+        "c": small_frame(spark, [], "c bigint"),
+    }
+    checks = [*(Relationship("child", name, name) for name in "abc"), *not_null("child", "a")]
+    size = Measure("child", "rows", "count(*)")
+    report = run_checks(checks, models.get, [size])
+    assert list(report.failures.values()) == [3, 2, 3, 1] and report.figures == {size: 6}
+    assert len(scans_of("/table/data/", scans)) == (1 if broadcast_limit else 3)
+
+
+def test_checks_on_a_current_view_scan_its_history_twice(spark, tmp_path, scans):
+    statuses = {1: ["lost", "pending"], 2: ["pending", "lost"], 3: ["lost", None], None: ["odd"]}
+    orders = [
+        version(key, 1, DAY, status, hour=hour)
+        for key, history in statuses.items()
+        for hour, status in enumerate(history)
+    ]
+    warehouse = Warehouse.trial(spark, write_extract(tmp_path, raw_orders=orders * 2))
+    checks = [KNOWN_STATUS, *not_null(KNOWN_STATUS.model, "order_id", "customer_id", "status")]
+    report = check_environment(Environment(warehouse), checks)
+    assert list(report.failures.values()) == [2, 1, 0, 1]
+    assert len(scans_of("raw_orders", scans)) == 2
+
+
+def test_a_later_build_scans_the_full_fact_once_for_its_newer_lines(spark, tmp_path, scans):
+    items = [version(key, 1, 1, 1, PRICE, hour=hour) for hour, key in enumerate([7, None, 7, None])]
+    extract = write_extract(tmp_path, raw_orders=[version(1, 1, DAY, None)], raw_order_items=items)
+    environment = Environment(Warehouse.trial(spark, extract))
+    star, facts = Star(environment.warehouse.history), [FULL_FACT, INCREMENTAL_FACT]
+    environment.prepare()
+    environment.build_models(facts, star.before(at(2)))
+    scans.clear()
+    environment.build_models(facts, star)
+    assert len(scans_of("/fact_sales/", scans)) == 1
+    merged = environment.read(INCREMENTAL_FACT.name).select("order_item_id", INGESTED_AT)
+    assert_same_rows(merged, [(None, at(1)), (7, at(2)), (None, at(3))])
